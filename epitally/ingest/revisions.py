@@ -1,0 +1,62 @@
+"""A history table that keeps every version of each weekly ILI figure, with the time it was valid."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from epitally.folders import materialize
+from epitally.operators.keyed import join_skewed
+from epitally.operators.sequence import in_sequence
+from epitally.sources.records import valid_ili
+from epitally.store import Layout, Store
+
+ILI_HISTORY = Layout(
+    "ili_history",
+    "region_key BIGINT, epiweek INT, version_number INT, num_ili BIGINT, valid_from TIMESTAMP_NTZ, "
+    "valid_to TIMESTAMP_NTZ, report_id BIGINT",
+    key=("region_key", "epiweek", "version_number"),
+    revisable=True,
+)
+
+_FIGURE = ["region_key", "epiweek"]
+
+
+def _version() -> Column:
+    return F.struct("version_number", "num_ili", "valid_from", "valid_to", "report_id")
+
+
+def merge_ili_revisions(store: Store, reports: DataFrame, regions: DataFrame, run_id: str) -> None:
+    """Merge a load of ILI reports into the history. Loads must follow each other in order of arrival.
+
+    A report opens a version if its figure differs from the one before, and closes the version that it
+    supersedes. Only those rows are written. Merging a load again changes nothing.
+    """
+    history = store.table(ILI_HISTORY)
+    current = history.read().where(F.col("valid_to").isNull()).select(*_FIGURE, _version().alias("current"))
+    sent = valid_ili(reports, regions, store.study).select(
+        *_FIGURE, "report_id", "num_ili", F.col("landed_at").alias("valid_from")
+    )
+    is_first = F.col("current").isNull()
+    unseen = join_skewed(sent.distinct(), current, _FIGURE).where(
+        is_first | (F.col("report_id") > F.col("current.report_id"))
+    )
+
+    ordered = in_sequence(unseen, _FIGURE, "report_id", position="place", previous={"sent_before": "num_ili"})
+    leads = F.col("place") == 0
+    figure_before = F.when(leads, F.col("current.num_ili")).otherwise(F.col("sent_before"))
+    openings = ordered.where((leads & is_first) | ~F.col("num_ili").eqNullSafe(figure_before))
+
+    versions = in_sequence(
+        materialize(openings.drop("place", "sent_before"), "openings"),
+        _FIGURE,
+        "report_id",
+        position="place",
+        following={"valid_to": "valid_from"},
+    )
+    number = F.coalesce("current.version_number", F.lit(0)) + F.col("place") + 1
+    superseded = F.when(leads, F.col("current").withField("valid_to", F.col("valid_from")))
+    changes = (
+        versions.withColumn("version_number", number.cast("int"))
+        .select(*_FIGURE, F.inline(F.array(_version(), superseded)))
+        .where(F.col("version_number").isNotNull())
+    )
+    history.upsert(changes, run_id)

@@ -1,0 +1,104 @@
+"""Numbering rows and looking at their neighbours in groups of any size.
+
+A plain window sorts each group in one task. That suits dated series, but nothing bounds the raw reports
+of a region or the revisions of one figure. Here a large group is cut into slices of the order column.
+Each slice is sorted by its own task, and a summary with one row per slice carries counts and edge values
+across the cuts.
+"""
+
+import math
+from collections import Counter
+from collections.abc import Sequence
+
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+SLICE_ROWS = 100_000
+# Bounds the sample of cut points that is collected and broadcast. Beyond it slices just grow longer.
+MAX_SLICES = 100_000
+
+
+def in_sequence(
+    rows: DataFrame,
+    key: Sequence[str],
+    order: str,
+    *,
+    position: str | None = None,
+    previous: dict[str, str] | None = None,
+    following: dict[str, str] | None = None,
+    slice_rows: int = SLICE_ROWS,
+) -> DataFrame:
+    """Put each key's rows in ``order``, a number that is unique within the key, and add columns.
+
+    ``position`` names a column that counts the rows from 0. ``previous`` and ``following`` map new column
+    names to columns of the neighbouring rows; they are null at the ends of the group.
+    """
+    previous, following = previous or {}, following or {}
+    sliced = _slice_large_groups(rows, key, order, slice_rows)
+    group = [*key] if sliced is None else [*key, "slice"]
+    window = Window.partitionBy(*group).orderBy(order)
+    added = {name: F.lag(source).over(window) for name, source in previous.items()}
+    added |= {name: F.lead(source).over(window) for name, source in following.items()}
+    if position:
+        added[position] = F.row_number().over(window).cast("bigint") - 1
+    if sliced is None:
+        return rows.withColumns(added)
+
+    opens_slice, closes_slice = F.lag(order).over(window).isNull(), F.lead(order).over(window).isNull()
+    for name, source in previous.items():
+        added[name] = F.when(opens_slice, F.col("row_before")[source]).otherwise(added[name])
+    for name, source in following.items():
+        added[name] = F.when(closes_slice, F.col("row_after")[source]).otherwise(added[name])
+    if position:
+        added[position] += F.coalesce("earlier_rows", F.lit(0))
+    edges = _slice_edges(sliced, key, order, sorted({order, *previous.values(), *following.values()}))
+    return (
+        sliced.fillna({"slice": 0})
+        .repartition(*group)
+        .join(edges, group, "left")
+        .select(*rows.columns, *[column.alias(name) for name, column in added.items()])
+    )
+
+
+def _slice_large_groups(rows: DataFrame, key: Sequence[str], order: str, slice_rows: int) -> DataFrame | None:
+    """Add ``slice``, which rises with ``order`` in large groups and is null in the others.
+
+    About one row in ``slice_rows`` is drawn by hash, and a group that is drawn twice counts as large.
+    The drawn rows are the cut points, so slices are even however the order values are spread.
+    Gives None if no group is large.
+    """
+    draw = F.xxhash64(*key, order)
+    drawn = rows.select(*key, order).where(draw % slice_rows == 0).orderBy(draw).limit(MAX_SLICES).collect()
+    large = {group for group, times in Counter(row[:-1] for row in drawn).items() if times > 1}
+    if not large:
+        return None
+    cuts = sorted({float(row[-1]) for row in drawn if row[:-1] in large})
+    slicer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=order, outputCol="slice")
+    large_groups = rows.sparkSession.createDataFrame(list(large), rows.select(*key).schema)
+    return (
+        slicer.transform(rows)
+        .join(F.broadcast(large_groups.withColumn("is_large", F.lit(True))), list(key), "left")
+        .withColumn("slice", F.when(F.col("is_large"), F.col("slice").cast("int")))
+    )
+
+
+def _slice_edges(sliced: DataFrame, key: Sequence[str], order: str, columns: Sequence[str]) -> DataFrame:
+    """Per slice: the number of rows before it, and ``columns`` of the rows just before and after it."""
+    slices = Window.partitionBy(*key).orderBy("slice")
+    return (
+        sliced.where(F.col("is_large"))
+        .groupBy(*key, "slice")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.struct(*[F.min_by(name, order).alias(name) for name in columns]).alias("first_row"),
+            F.struct(*[F.max_by(name, order).alias(name) for name in columns]).alias("last_row"),
+        )
+        .select(
+            *key,
+            "slice",
+            (F.sum("n_rows").over(slices) - F.col("n_rows")).alias("earlier_rows"),
+            F.lag("last_row").over(slices).alias("row_before"),
+            F.lead("first_row").over(slices).alias("row_after"),
+        )
+    )
