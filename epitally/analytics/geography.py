@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitally.analytics.cases import incidence
+from epitally.folders import materialize
 from epitally.functions.measures import if_positive
 from epitally.operators.graph import reachable
 from epitally.operators.spatial import nearest_within, proximity_clusters
+from epitally.session import run_together
 
 NATION_CODE = "nat"
 LOCAL_KINDS = ("county", "town")
@@ -18,6 +20,7 @@ LOCAL_KINDS = ("county", "town")
 def national_share(weekly: DataFrame, regions: DataFrame) -> DataFrame:
     """Every other region's weeks beside the nation's own: as a share, and as a rate relative to the nation's."""
     listed = weekly.join(regions.select("region_key", "region_code", "population"), "region_key", "left")
+    listed = materialize(listed, "weeks")
     is_nation = F.col("region_code").eqNullSafe(NATION_CODE)
     # Grouping by week bounds this side by the length of the study, which makes it safe to broadcast.
     national = (
@@ -70,17 +73,13 @@ def incidence_quantiles(weekly: DataFrame, regions: DataFrame, rank_error: float
     )
 
 
-def _with_parent(weekly: DataFrame, regions: DataFrame, how: str) -> DataFrame:
-    return weekly.join(regions.select("region_key", "parent_key"), "region_key", how)
-
-
 def parent_child_reconciliation(weekly: DataFrame, regions: DataFrame) -> DataFrame:
     """What a region reported itself in a week against the sum of the regions directly below it."""
     # Booking each week to the region and to its parent takes one pass, where a self-join would take two.
     bookings = F.stack(F.lit(2), "region_key", F.lit(True), "parent_key", F.lit(False)).alias("booked_to", "is_own")
     own, cases = F.col("is_own"), F.col("weekly_cases")
     return (
-        _with_parent(weekly, regions, "left")
+        weekly.join(regions.select("region_key", "parent_key"), "region_key", "left")
         .select("week_start", "weekly_cases", bookings)
         .groupBy(F.col("booked_to").alias("region_key"), "week_start")
         .agg(
@@ -98,25 +97,24 @@ def hierarchy_rollup(weekly: DataFrame, regions: DataFrame) -> DataFrame:
 
     Leaves are first summed per parent, so only those sums travel up the hierarchy.
     """
-    listed = regions.select(F.col("region_key").alias("parent_key"))
-    links = regions.select("region_key", "parent_key").join(listed, "parent_key", "left_semi")
+    links = regions.where(F.col("parent_key").isNotNull()).select("region_key", "parent_key")
     parents = links.select(F.col("parent_key").alias("region_key")).distinct()
     leaves = links.join(parents, "region_key", "left_anti")
-    enclosing = reachable(
-        starts=leaves.select(F.col("parent_key").alias("node")).distinct(),
-        links=links.join(parents, "region_key", "left_semi").select(
-            F.col("region_key").alias("node"), F.col("parent_key").alias("successor")
-        ),
+    upper_links = links.join(parents, "region_key", "left_semi").toDF("node", "successor")
+    sums = [F.sum("leaf_cases").alias("leaf_cases"), F.sum("n_leaves").alias("n_leaves")]
+    leaf_weeks = weekly.join(leaves, "region_key").select(
+        F.col("parent_key").alias("node"), "week_start", F.col("weekly_cases").alias("leaf_cases"), F.lit(1).alias("n_leaves")
     )
-    by_parent = (
-        _with_parent(weekly, leaves, "inner")
-        .groupBy(F.col("parent_key").alias("node"), "week_start")
-        .agg(F.sum("weekly_cases").alias("leaf_cases"), F.count("*").alias("n_leaves"))
+    by_parent, enclosing = run_together(
+        weekly.sparkSession,
+        lambda: materialize(leaf_weeks.groupBy("node", "week_start").agg(*sums), "by-parent"),
+        lambda: reachable(leaves.select(F.col("parent_key").alias("node")).distinct(), upper_links),
     )
     return (
         by_parent.join(enclosing, "node")
         .groupBy(F.col("reached").alias("region_key"), "week_start")
-        .agg(F.sum("leaf_cases").alias("leaf_cases"), F.sum("n_leaves").alias("n_leaves"))
+        .agg(*sums)
+        .join(regions, "region_key", "left_semi")
     )
 
 

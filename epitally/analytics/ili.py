@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from epitally.functions.measures import if_positive
-from epitally.operators.series import days_back, pack_series, unpack_series
+from epitally.operators.series import day_of_peak, days_back, pack_series, unpack_series
 
 # A week is judged against the eight before it, if at least six of them have a figure.
 BASELINE_WEEKS = 8
@@ -28,6 +28,31 @@ def year_over_year(weeks: DataFrame) -> DataFrame:
     )
 
 
+def season_timing(weeks: DataFrame, min_weeks: int = 26) -> DataFrame:
+    """When each region's flu year started in earnest, peaked and wound down.
+
+    A flu year runs from July to June and is named after the year it starts in. ``onset_week`` and
+    ``end_week`` are the first and last week with at least half the visits of the peak.
+    """
+    flu_year = Window.partitionBy("region_key", "flu_year")
+    near_peak = F.when(F.col("num_ili") >= F.col("peak_ili") / 2, F.col("week_date"))
+    return (
+        usable_figures(weeks)
+        .withColumn("flu_year", F.year(F.add_months("week_date", -6)))
+        .withColumn("peak_ili", F.max("num_ili").over(flu_year))
+        .groupBy("region_key", "flu_year")
+        .agg(
+            F.count("*").alias("n_weeks"),
+            F.sum("num_ili").alias("total_ili"),
+            F.max("num_ili").alias("peak_ili"),
+            F.min(near_peak).alias("onset_week"),
+            day_of_peak("week_date", "num_ili").alias("peak_week"),
+            F.max(near_peak).alias("end_week"),
+        )
+        .where((F.col("n_weeks") >= min_weeks) & (F.col("peak_ili") > 0))
+    )
+
+
 def baseline_window() -> WindowSpec:
     """The earlier weeks of the region that a week is judged against."""
     return days_back("region_key", "week_date", 7 * BASELINE_WEEKS, 7)

@@ -1,6 +1,6 @@
 """Cases, ILI and temperature on one calendar, and how the diseases move with the weather."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitally.analytics.cases import with_population
@@ -67,6 +67,31 @@ def temperature_lag_correlation(panel: DataFrame, max_lag_weeks: int = 4, min_we
     )
 
 
+def covid_flu_lead_lag(epiweeks: DataFrame, max_lag_weeks: int = 8, min_weeks: int = 26) -> DataFrame:
+    """Per region, the shift at which cases and ILI visits, on the scale ln(1 + count), correlate best.
+
+    ``epiweeks`` is the result of ``cases_ili_by_epiweek``. A positive ``flu_lead_weeks`` means that ILI
+    moves first. Negative counts are left out, and ties go to the lower shift.
+    """
+    levels = epiweeks.withColumns(
+        {name: F.when(F.col(name) >= 0, F.log1p(name)) for name in ("weekly_cases", "num_ili")}
+    )
+    leads = range(-max_lag_weeks, max_lag_weeks + 1)
+    shifted = F.array(*[weeks_earlier("num_ili", lead, "region_key", "epiweek_start") for lead in leads])
+    ranking = Window.partitionBy("region_key").orderBy(F.round("correlation", 9).desc(), "flu_lead_weeks")
+    return (
+        levels.withColumn("shifted", shifted)
+        .select("region_key", "weekly_cases", F.posexplode("shifted").alias("place", "num_ili"))
+        .dropna()
+        .groupBy("region_key", (F.col("place") - max_lag_weeks).alias("flu_lead_weeks"))
+        .agg(F.count("*").alias("n_weeks"), correlation("weekly_cases", "num_ili").alias("correlation"))
+        .where((F.col("n_weeks") >= min_weeks) & F.col("correlation").isNotNull())
+        .withColumn("rank", F.row_number().over(ranking))
+        .where(F.col("rank") == 1)
+        .drop("rank")
+    )
+
+
 def illness_by_temperature_band(panel: DataFrame, band_width_f: int = 10) -> DataFrame:
     """The mean weekly rate of each disease per band of temperature. Every region-week weighs the same."""
     # Cutting to six decimals keeps a mean that is exactly on a band's edge from slipping below it.

@@ -5,13 +5,16 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from epitally.analytics.geography import NATION_CODE
+from epitally.analytics.ili import usable_figures
 from epitally.folders import materialize
 from epitally.functions.measures import landing_delay
-from epitally.functions.weeks import monday_week, next_month_start, parse_day
+from epitally.functions.statistics import clamp
+from epitally.functions.weeks import monday_week, month_starts, next_month_start, parse_day
 from epitally.operators.keyed import stack
 from epitally.operators.sequence import in_sequence
 from epitally.operators.series import pack_series
-from epitally.sources.records import dated_case_reports
+from epitally.sources.records import dated_case_reports, valid_ili
 from epitally.sources.responses import accepted_responses, gate_case_responses
 from epitally.study import STUDY, Study
 
@@ -66,6 +69,33 @@ def reporting_gaps(daily: DataFrame, tolerated_days: int = 7) -> DataFrame:
     )
 
 
+def reporting_cadence(daily: DataFrame) -> DataFrame:
+    """How each region reports: its usual days between totals, its weekend habits, and a name for the pattern.
+
+    The ``cadence`` is ``daily``, ``weekdays`` (daily, but under 5% of totals fall on weekends), ``weekly``
+    or ``irregular``. It tells whether a region's daily figures mean anything or only its weeks do.
+    """
+    usual, on_weekend = F.col("usual_days_apart"), F.weekday("report_day") >= 5
+    cadence = (
+        F.when((usual == 1) & (F.col("weekend_report_share") < 0.05), "weekdays")
+        .when(usual == 1, "daily")
+        .when(usual == 7, "weekly")
+        .otherwise("irregular")
+    )
+    by_distance = daily.groupBy("region_key", F.datediff("report_day", "previous_day").alias("days_apart")).agg(
+        F.count("*").alias("n_reports"), F.count_if(on_weekend).alias("on_weekends")
+    )
+    return (
+        by_distance.groupBy("region_key")
+        .agg(
+            F.sum("n_reports").alias("n_reports"),
+            F.max_by("days_apart", F.struct("n_reports", -F.col("days_apart"))).alias("usual_days_apart"),
+            (F.sum("on_weekends") / F.sum("n_reports")).alias("weekend_report_share"),
+        )
+        .withColumn("cadence", cadence)
+    )
+
+
 def downward_corrections(daily: DataFrame) -> DataFrame:
     """The days on which a running total fell, with the first later day on which it was back at its level."""
     changes = daily.where(F.col("new_cases") != 0).withColumn("previous_cases", F.col("cases") - F.col("new_cases"))
@@ -116,12 +146,48 @@ def totals_known_as_of(reports: DataFrame, study: Study = STUDY) -> DataFrame:
     known_until = F.coalesce(F.date_sub(F.lead("known_from").over(in_order), 1), F.lit(study.last_day))
     return (
         monthly.withColumns({"best": F.max("best").over(in_order), "known_until": known_until})
-        .withColumn("as_of", F.explode(F.sequence("known_from", "known_until", F.expr("INTERVAL 1 MONTH"))))
+        .withColumn("as_of", F.explode(month_starts("known_from", "known_until")))
         .select("region_key", "as_of", "best.report_day", "best.cases")
         .withColumn("age_days", F.datediff("as_of", "report_day"))
     )
 
 
+def ili_reporting_triangle(
+    reports: DataFrame, regions: DataFrame, study: Study = STUDY, max_weeks: int = 12
+) -> DataFrame:
+    """Per epiweek and whole weeks after its end: the regions heard from and the visits known by then.
+
+    ``share_of_final`` sets the known visits against the sum of the latest figures, and so shows how long a
+    week keeps growing. The nation is left out, since it contains the other regions.
+    """
+    figures = valid_ili(usable_figures(reports).where(F.col("region_code") != NATION_CODE), regions, study)
+    # What lands before the week is over counts for week 0, and what lands after the horizon only as final.
+    weeks_after = clamp(F.floor((landing_delay("week_date") - 7) / 7), 0, max_weeks + 1).cast("int")
+    in_order = Window.partitionBy("region_key", "epiweek").orderBy("weeks_after")
+    changes = (
+        figures.groupBy("region_key", "epiweek", weeks_after.alias("weeks_after"))
+        .agg(F.max("report_id").alias("report_id"), F.max_by("num_ili", "report_id").alias("num_ili"))
+        .withColumn("standing", F.max_by("num_ili", "report_id").over(in_order))
+        .withColumn("stood_before", F.lag("standing").over(in_order))
+        .groupBy("epiweek", "weeks_after")
+        .agg(
+            F.count_if(F.col("stood_before").isNull()).alias("n_regions"),
+            F.sum(F.col("standing") - F.coalesce("stood_before", F.lit(0))).alias("known_ili"),
+        )
+    )
+    return (
+        changes.withColumn("final_ili", F.sum("known_ili").over(Window.partitionBy("epiweek")))
+        .where(F.col("weeks_after") <= max_weeks)
+        .withColumn("weeks_after", F.explode(F.sequence("weeks_after", F.lit(max_weeks))))
+        .groupBy("epiweek", "weeks_after")
+        .agg(
+            F.sum("n_regions").alias("n_regions"),
+            F.sum("known_ili").alias("known_ili"),
+            F.try_divide(F.sum("known_ili"), F.max("final_ili")).alias("share_of_final"),
+        )
+    )
+
+
 def payload_changes(fetched: DataFrame) -> DataFrame:
     """Per accepted case response: the days it added, dropped and revised against the region's previous one."""
     histories = materialize(accepted_responses(gate_case_responses(fetched), "region_key"), "histories")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epitally.functions.measures import count_label
-from epitally.functions.weeks import decode_week, next_month_start, quarter_label
+from epitally.functions.weeks import decode_week, month_starts, quarter_label
 from epitally.operators.intervals import join_intervals
 from epitally.operators.series import day_of_peak
 from epitally.store import Store
@@ -62,7 +62,7 @@ def seasonal_report(cases_weekly: DataFrame, ili_weekly: DataFrame, seasons: Dat
             "week_id",
             "week_start",
             F.col(value).alias("value"),
-            count_label(value).alias("value_label"),
+            count_label(F.col(value)).alias("value_label"),
         )
 
     covid = labelled(COVID, cases_series(cases_weekly), "weekly_cases")
@@ -70,17 +70,18 @@ def seasonal_report(cases_weekly: DataFrame, ili_weekly: DataFrame, seasons: Dat
     return tag_seasons(covid.unionByName(flu), "week_start", seasons)
 
 
+def stored_report(store: Store, seasons: DataFrame, region_keys: Sequence[int] | None = None) -> DataFrame:
+    """The seasonal report of a store. Fails with one error that names every table it needs and lacks."""
+    needed = (CASES_WEEKLY, ILI_WEEKLY)
+    store.require(needed)
+    return seasonal_report(*[filter_regions(store.read(layout), region_keys) for layout in needed], seasons)
+
+
 def publish_report(
     store: Store, seasons: DataFrame, folder: str, region_keys: Sequence[int] | None = None
 ) -> DataFrame:
-    """Write a store's seasonal report to the new ``folder``, sorted across its files, and return it.
-
-    Fails with one error that names every table that the report needs and the store lacks.
-    """
-    needed = (CASES_WEEKLY, ILI_WEEKLY)
-    store.require(needed)
-    cases_weekly, ili_weekly = (filter_regions(store.read(layout), region_keys) for layout in needed)
-    report = seasonal_report(cases_weekly, ili_weekly, seasons)
+    """Write a store's seasonal report to the new ``folder``, sorted across its files, and return it."""
+    report = stored_report(store, seasons, region_keys)
     report.orderBy(*REPORT_ORDER).write.parquet(folder)
     return store.spark.read.schema(report.schema).parquet(folder)
 
@@ -125,12 +126,9 @@ def winter_summer_ratio(report: DataFrame) -> DataFrame:
 
 def month_spine(rows: DataFrame, series: str, day: str) -> DataFrame:
     """A calendar for charts: the month starts between each series' first and last day, with axis labels."""
-    spans = rows.groupBy(series).agg(
-        next_month_start(F.date_sub(F.min(day), 1)).alias("first_month"), F.max(day).alias("last_day")
-    )
-    months = F.sequence("first_month", "last_day", F.expr("INTERVAL 1 MONTH"))
     return (
-        spans.where(F.col("first_month") <= F.col("last_day"))
-        .select(series, F.explode(months).alias("month_start"))
+        rows.groupBy(series)
+        .agg(month_starts(F.min(day), F.max(day)).alias("months"))
+        .select(series, F.explode("months").alias("month_start"))
         .withColumn("month_label", quarter_label("month_start"))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from epitally.analytics.report import tag_seasons
 from epitally.functions.measures import fahrenheit
 from epitally.functions.weeks import monday_of
+from epitally.operators.keyed import join_skewed
 from epitally.operators.series import with_streak
 from epitally.sources.records import TEMPERATURES
 
@@ -18,24 +19,46 @@ def plausible_days(days: DataFrame) -> DataFrame:
     return days.where(F.col("tavg").between(COLDEST_PLAUSIBLE, HOTTEST_PLAUSIBLE))
 
 
+def _location_weeks(days: DataFrame) -> DataFrame:
+    return (
+        days.where(F.col("tavg").isNotNull())
+        .groupBy("location_id", monday_of("obs_day").alias("week_start"))
+        .agg(F.avg(fahrenheit("tavg")).alias("tavg_f"))
+    )
+
+
 def regional_weekly_temperature(days: DataFrame, locations: DataFrame) -> DataFrame:
     """One mean Fahrenheit temperature per region and week from Monday to Sunday.
 
     It is the mean of the locations' own weekly means, so each weighs the same however often it reported.
     """
-    by_location = (
-        days.where(F.col("tavg").isNotNull())
-        .groupBy("location_id", monday_of("obs_day").alias("week_start"))
-        .agg(F.avg(fahrenheit("tavg")).alias("tavg_f"))
-    )
     assigned = locations.where(F.col("region_key").isNotNull()).select("location_id", "region_key")
     return (
-        by_location.join(assigned, "location_id")
+        _location_weeks(days)
+        .join(assigned, "location_id")
         .groupBy("region_key", "week_start")
         .agg(F.avg("tavg_f").alias("tavg_f"), F.count("*").alias("n_locations"))
     )
 
 
+def nearby_weekly_temperature(days: DataFrame, nearest: DataFrame) -> DataFrame:
+    """Weekly Fahrenheit temperatures of regions from the locations near them, given with ``distance_km``.
+
+    A location weighs by its inverse distance, which counts as at least a kilometre. Days from broken sensors
+    are left out.
+    """
+    weight = 1 / F.greatest("distance_km", F.lit(1.0))
+    return (
+        join_skewed(nearest, _location_weeks(plausible_days(days)), ["location_id"], "inner")
+        .groupBy("region_key", "week_start")
+        .agg(
+            (F.sum(F.col("tavg_f") * weight) / F.sum(weight)).alias("tavg_f"),
+            F.count("*").alias("n_locations"),
+            F.min("distance_km").alias("nearest_km"),
+        )
+    )
+
+
 def season_temperatures(days: DataFrame, seasons: DataFrame) -> DataFrame:
     """Per location and season: its days, its mean temperature and its extremes, in Fahrenheit."""
     return (

@@ -29,9 +29,9 @@ def per_100k(count: str, population: str = "population") -> Column:
     return F.col(count) * 100_000.0 / if_positive(population)
 
 
-def count_label(count: str) -> Column:
+def count_label(count: Column) -> Column:
     """A count cut to a whole number, with a comma between thousands."""
-    return F.format_number(F.col(count).cast("bigint"), 0)
+    return F.format_number(count.cast("bigint"), 0)
 
 
 def landing_delay(day: str | Column) -> Column:

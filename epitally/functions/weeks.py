@@ -90,6 +90,12 @@ def next_month_start(day: str | Column) -> Column:
     return F.date_add(F.last_day(day), 1)
 
 
+def month_starts(first_day: str | Column, last_day: str | Column) -> Column:
+    """The first days of months from ``first_day`` through ``last_day``; null if there are none."""
+    first = next_month_start(F.date_sub(first_day, 1))
+    return F.when(first <= _column(last_day), F.sequence(first, last_day, F.expr("INTERVAL 1 MONTH")))
+
+
 def quarter_label(month_start: str | Column) -> Column:
     """A label such as ``Mar 2020`` for March, June, September and December, else the empty text."""
     return F.when(F.month(month_start) % 3 == 0, F.date_format(month_start, "MMM yyyy")).otherwise("")

@@ -5,6 +5,7 @@ Every series is at its own stage, and one run advances all of them together.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,13 +13,12 @@ from pyspark.sql import functions as F
 from epitally.folders import materialize
 from epitally.ingest.feeds import CASES, ILI, ILI_REQUESTS, WEATHER, Delivery, Feed
 from epitally.ingest.ledger import run_label, series_state
-from epitally.ingest.load import load
+from epitally.ingest.load import load, store_rows
 from epitally.operators.keyed import first_per_key, join_skewed
 from epitally.operators.sequence import in_sequence
-from epitally.session import cached, run_together
+from epitally.session import run_together
 from epitally.sources import responses
-from epitally.sources.records import TEMPERATURES, dated_readings
-from epitally.sources.rejects import as_rejects
+from epitally.sources.records import TEMPERATURES, dated_readings, rejected_readings
 from epitally.store import Store
 from epitally.store.layouts import LOAD_LEDGER, QUARANTINE
 
@@ -66,27 +66,21 @@ def next_batch(reports: DataFrame, ledger: DataFrame, stages: Stages = STAGES) -
     return numbered.where(stages.offers()).select("report_id", "region_key", "src_pos", "report_date", "cases")
 
 
-def staged_run(
-    store: Store, feed: Feed, numbered: DataFrame, series: DataFrame, run_id: str, stages: Stages = STAGES
-) -> None:
-    """Advance each of the distinct ``series`` by one run, taking its stage and offset from the ledger.
+def waiting_series(store: Store, feed: Feed, series: DataFrame, stages: Stages = STAGES) -> DataFrame:
+    """Those of the distinct ``series`` that have a run ahead, with their stage and offset from the ledger.
 
-    ``numbered`` holds rows for the feed's table with their place in the series as ``src_pos``. Since the
-    offset moves only when a run is recorded, a run that is started again offers the same rows.
+    The offset moves only when a run is recorded, so a run that is started again offers the same rows.
     """
     state = series_state(store.read(LOAD_LEDGER), feed)
-    active = stages.unfinished(series.select(feed.series).join(state, feed.series, "left"))
-    with cached(active):
-        any_full, lowest, highest = active.select(
-            F.bool_or(F.col("next_load") == "full"), F.min("stored_rows"), F.max("stored_rows")
-        ).first()
-        if any_full is None:
-            return
-        if not any_full:
-            # Cuts the feed down at the scan, before any of it is joined.
-            numbered = numbered.where(F.col("src_pos").between(lowest, highest + stages.batch_size - 1))
-        offered = numbered.join(active, feed.series).where(stages.offers()).select(*numbered.columns)
-        load(store, Delivery(feed, first_per_key(offered, feed.table.key, "src_pos"), active), run_id)
+    return stages.unfinished(series.select(feed.series).join(state, feed.series, "left"))
+
+
+def staged_run(
+    store: Store, feed: Feed, numbered: DataFrame, waiting: DataFrame, run_id: str, stages: Stages = STAGES
+) -> None:
+    """Advance the ``waiting`` series by one run over ``numbered``: rows for the feed's table with a ``src_pos``."""
+    offered = numbered.join(waiting, feed.series).where(stages.offers()).select(*numbered.columns)
+    load(store, Delivery(feed, first_per_key(offered, feed.table.key, "src_pos"), participants=waiting), run_id)
 
 
 def backfill_weather(store: Store, readings: DataFrame, run_ids: Sequence[str], stages: Stages = STAGES) -> None:
@@ -94,17 +88,29 @@ def backfill_weather(store: Store, readings: DataFrame, run_ids: Sequence[str],
     # Batches never skip ahead, so a day enters with its first reading and the others only take up places.
     days = (
         dated_readings(readings, store.study)
+        .dropDuplicates(["reading_id"])
         .groupBy("location_id", "obs_day")
         .agg(
             *[F.min_by(name, "reading_id").alias(name) for name in TEMPERATURES],
             F.min("reading_id").alias("source_id"),
-            F.count_distinct("reading_id").alias("places"),
+            F.count("*").alias("places"),
         )
     )
     taken = F.sum("places").over(Window.partitionBy("location_id").orderBy("obs_day"))
-    numbered = materialize(days.withColumn("src_pos", taken - F.col("places")).drop("places"), "numbered")
+    numbered, _ = run_together(
+        store.spark,
+        lambda: materialize(days.withColumn("src_pos", taken - F.col("places")).drop("places"), "numbered"),
+        lambda: store.table(QUARANTINE).upsert(rejected_readings(readings), run_label(WEATHER, run_ids[0])),
+    )
+    locations = materialize(numbered.where(F.col("src_pos") == 0).select("location_id"), "locations")
     for run_id in run_ids:
-        staged_run(store, WEATHER, numbered, numbered.where(F.col("src_pos") == 0), run_id, stages)
+        waiting = waiting_series(store, WEATHER, locations, stages)
+        any_full, furthest = waiting.select(F.bool_or(F.col("next_load") == "full"), F.max("stored_rows")).first()
+        if furthest is None:
+            continue
+        # While all locations take batches, most of the feed can be dropped before it is joined.
+        in_reach = F.lit(any_full) | (F.col("src_pos") < furthest + stages.batch_size)
+        staged_run(store, WEATHER, numbered.where(in_reach), waiting, run_id, stages)
 
 
 def backfill_cases(store: Store, fetched: DataFrame, name: str, stages: Stages = STAGES) -> DataFrame:
@@ -112,29 +118,22 @@ def backfill_cases(store: Store, fetched: DataFrame, name: str, stages: Stages =
 
     ``name`` identifies this backfill in the ledger; give it again to resume after a failure.
     """
-
-    def usable_entries(accepted: DataFrame) -> DataFrame:
-        dated = responses.case_entries(accepted).where(F.col("reject_reason").isNull())
-        return dated.select("response_id", "src_pos", "region_key", "report_day", "cases")
-
     gated = materialize(responses.gate_case_responses(fetched), "gated")
-    rejects = as_rejects(gated, CASES.name, "case_responses", fetched.columns)
-    return _backfill_responses(store, CASES, gated, rejects, usable_entries, name, stages)
+    rejects = responses.case_rejects(gated)
+    return _backfill_responses(store, CASES, gated, rejects, responses.storable_case_entries, name, stages)
 
 
-def backfill_ili(
-    store: Store, fetched: DataFrame, regions: DataFrame, name: str, stages: Stages = STAGES
-) -> DataFrame:
-    """Like ``backfill_cases``, per requested list of regions. All regions of a list share one offset."""
-
-    def usable_entries(accepted: DataFrame) -> DataFrame:
-        entries = responses.ili_entries(accepted, regions)
-        valid = entries.where(F.col("reject_reason").isNull() & store.study.covers_epiweek("epiweek"))
-        return valid.drop("region_code", "reject_reason", "bad_value")
+def backfill_ili(store: Store, fetched: DataFrame, regions: DataFrame, name: str, stages: Stages = STAGES) -> DataFrame:
+    """Like ``backfill_cases``, per requested list of regions. All regions of a list share one offset.
 
+    Lists overlap, so each keeps its own rows. What they hold together is then added to the ILI table.
+    """
     gated = materialize(responses.gate_ili_responses(fetched), "gated")
-    rejects = as_rejects(gated, ILI.name, "ili_responses", fetched.columns)
-    return _backfill_responses(store, ILI_REQUESTS, gated, rejects, usable_entries, name, stages)
+    storable = partial(responses.storable_ili_entries, regions=regions, study=store.study)
+    runs = _backfill_responses(store, ILI_REQUESTS, gated, responses.ili_rejects(gated, regions), storable, name, stages)
+    weeks = first_per_key(store.read(ILI_REQUESTS.table).drop("requested", "run_id"), ILI.table.key, "source_id")
+    store_rows(store, Delivery(ILI, weeks), name)
+    return runs
 
 
 def _backfill_responses(
@@ -142,7 +141,7 @@ def _backfill_responses(
     feed: Feed,
     gated: DataFrame,
     rejects: DataFrame,
-    usable_entries: Callable[[DataFrame], DataFrame],
+    storable_entries: Callable[[DataFrame], DataFrame],
     name: str,
     stages: Stages,
 ) -> DataFrame:
@@ -154,7 +153,7 @@ def _backfill_responses(
     used = responses.accepted_responses(gated.join(turns, "response_id", "left_semi"), feed.series)
     position = F.row_number().over(Window.partitionBy("response_id").orderBy("src_pos")) - 1
     entries = (
-        usable_entries(used)
+        storable_entries(used)
         .withColumn("src_pos", position)
         .join(turns.drop(feed.series), "response_id")
         .withColumnRenamed("response_id", "source_id")
@@ -166,7 +165,8 @@ def _backfill_responses(
     )
     for number in range(1, stages.total_runs + 1):
         this_turn = F.col("turn") == number
-        staged_run(store, feed, numbered.where(this_turn), turns.where(this_turn), f"{name}-{number}", stages)
+        waiting = waiting_series(store, feed, turns.where(this_turn), stages)
+        staged_run(store, feed, numbered.where(this_turn), waiting, f"{name}-{number}", stages)
 
     runs = turns.withColumn("run_id", F.concat_ws("-", F.lit(name), "turn"))
     return _report_runs(store.read(LOAD_LEDGER), feed, accepted, runs)

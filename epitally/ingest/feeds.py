@@ -4,11 +4,9 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from epitally.ingest.rollups import affected_case_weeks, affected_weather_weeks
 from epitally.sources import records, responses
-from epitally.sources.rejects import as_rejects
 from epitally.store import Layout, layouts
 from epitally.study import STUDY, Study
 
@@ -35,79 +33,64 @@ class Delivery:
     """What one run offers to a feed.
 
     ``rows`` has one row per key of the feed's table, and ``rejects`` holds what could not be made into
-    such rows. The series named in ``participants`` get a ledger entry, even if they gain nothing.
-    ``reused`` lists costly frames behind these, which are cached while the delivery is loaded.
+    such rows. Every series in ``rows`` takes part in the run, even if it gains nothing, unless
+    ``participants`` names the series instead. ``reused`` lists costly frames behind these, which are
+    cached while the delivery is loaded.
     """
 
     feed: Feed
     rows: DataFrame
-    participants: DataFrame
     rejects: DataFrame | None = None
+    participants: DataFrame | None = None
     reused: tuple[DataFrame, ...] = ()
 
 
 def from_case_reports(reports: DataFrame) -> Delivery:
     """Deliver case reports. Days outside the study are stored too, though they are not rolled up."""
-    return Delivery(
-        CASES,
-        rows=records.case_days(reports),
-        participants=records.dated_case_reports(reports),
-        rejects=records.rejected_case_reports(reports),
-    )
+    return Delivery(CASES, records.case_days(reports), records.rejected_case_reports(reports))
 
 
 def from_weather_readings(readings: DataFrame, study: Study = STUDY) -> Delivery:
     """Deliver the weather readings of the study."""
-    return Delivery(
-        WEATHER,
-        rows=records.weather_days(readings, study),
-        participants=records.dated_readings(readings, study),
-        rejects=records.rejected_readings(readings),
-    )
+    return Delivery(WEATHER, records.weather_days(readings, study), records.rejected_readings(readings))
 
 
 def from_ili_reports(reports: DataFrame, regions: DataFrame, study: Study = STUDY) -> Delivery:
     """Deliver the ILI reports of the study."""
-    weeks = records.ili_weeks(reports, regions, study)
-    return Delivery(ILI, rows=weeks, participants=weeks, rejects=records.rejected_ili_reports(reports, regions))
+    return Delivery(ILI, records.ili_weeks(reports, regions, study), records.rejected_ili_reports(reports, regions))
 
 
 def from_case_responses(fetched: DataFrame) -> Delivery:
     """Deliver answers of the case service. The earliest entry for a region and day stands."""
     gated = responses.gate_case_responses(fetched)
-    entries = responses.case_entries(gated)
-    dated = entries.where(F.col("reject_reason").isNull())
-    failed = as_rejects(gated, CASES.name, "case_responses", fetched.columns)
-    undated = as_rejects(entries, CASES.name, "case_responses", ["response_id", "region_key", "date", "cases"])
-    return Delivery(
-        CASES,
-        rows=responses.first_entry_per_key(dated, ["region_key", "report_day"], ["cases"]),
-        participants=gated.where(F.col("reject_reason").isNull()),
-        rejects=failed.unionByName(undated),
-        reused=(gated,),
-    )
+    days = responses.first_entry_per_key(responses.storable_case_entries(gated), CASES.table.key)
+    accepted = gated.where(gated["reject_reason"].isNull())
+    return Delivery(CASES, days, responses.case_rejects(gated), participants=accepted, reused=(gated,))
 
 
 def from_ili_responses(fetched: DataFrame, regions: DataFrame, study: Study = STUDY) -> Delivery:
     """Deliver answers of the ILI service. The earliest entry for a region and epiweek stands."""
     gated = responses.gate_ili_responses(fetched)
-    entries = responses.ili_entries(gated, regions)
-    valid = entries.where(F.col("reject_reason").isNull() & study.covers_epiweek("epiweek"))
-    failed = as_rejects(gated, ILI.name, "ili_responses", fetched.columns)
-    invalid = as_rejects(entries, ILI.name, "ili_responses", ["response_id", "region_code", "epiweek", "num_ili"])
-    return Delivery(
-        ILI,
-        rows=responses.first_entry_per_key(valid, ["region_key", "week_date", "week_id", "epiweek"], ["num_ili"]),
-        participants=valid,
-        rejects=failed.unionByName(invalid),
-        reused=(gated,),
-    )
+    entries = responses.storable_ili_entries(gated, regions, study).drop("requested")
+    weeks = responses.first_entry_per_key(entries, ILI.table.key)
+    return Delivery(ILI, weeks, responses.ili_rejects(gated, regions), reused=(gated,))
+
+
+def from_records(
+    readings: DataFrame, case_reports: DataFrame, ili_reports: DataFrame, regions: DataFrame, study: Study = STUDY
+) -> list[Delivery]:
+    """The three deliveries of a collection in which cases and ILI arrive record by record."""
+    return [
+        from_weather_readings(readings, study),
+        from_case_reports(case_reports),
+        from_ili_reports(ili_reports, regions, study),
+    ]
 
 
 def from_services(
     readings: DataFrame, case_responses: DataFrame, ili_responses: DataFrame, regions: DataFrame, study: Study = STUDY
 ) -> list[Delivery]:
-    """The three deliveries of a whole collection."""
+    """The three deliveries of a collection in which cases and ILI are fetched from their services."""
     return [
         from_weather_readings(readings, study),
         from_case_responses(case_responses),

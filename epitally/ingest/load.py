@@ -40,20 +40,27 @@ def refresh_weekly(store: Store, feed: Feed) -> None:
         catch_up(store.table(feed.table), store.table(feed.weekly_table), feed.series, derive)
 
 
+def store_and_roll_up(store: Store, delivery: Delivery, run_id: str) -> None:
+    """Write the delivery's data, without the bookkeeping of a whole ``load``."""
+    store_rows(store, delivery, run_id)
+    refresh_weekly(store, delivery.feed)
+
+
 def load(store: Store, delivery: Delivery, run_id: str) -> bool:
     """Load one delivery. Gives False, and changes nothing, if the ledger already has this run."""
     feed = delivery.feed
     if ledger.is_recorded(store, feed, run_id):
         log.info("Run %s of %s has finished before; skipping it", run_id, feed.name)
         return False
-
-    def store_and_roll_up() -> None:
-        store_rows(store, delivery, run_id)
-        refresh_weekly(store, feed)
-
+    was_blank = store.table(feed.table).is_blank()
     with cached(*delivery.reused):
-        run_together(store.spark, store_and_roll_up, partial(quarantine_rejects, store, delivery, run_id))
-        ledger.record_run(store, feed, delivery.participants, run_id)
+        steps = (store_and_roll_up, quarantine_rejects)
+        run_together(store.spark, *[partial(step, store, delivery, run_id) for step in steps])
+        participants = delivery.participants
+        if participants is None:
+            # A blank table has taken every row, and is cheaper to read than the delivery.
+            participants = (store.read(feed.table) if was_blank else delivery.rows).select(feed.series).distinct()
+        ledger.record_run(store, feed, participants, run_id)
     log.info("Run %s of %s finished", run_id, feed.name)
     return True
 

@@ -96,6 +96,23 @@ def forecast_next_week(counts: DataFrame, week: str, count: str, first_week: dat
     return targets.select("region_key", week, count, "previous", predicted.alias("predicted"))
 
 
+def forecast_skill(forecast: DataFrame, week: str, actual: str, previous: str, predicted: str) -> DataFrame:
+    """Per month, the error of a forecast beside that of repeating last week's count.
+
+    Both are root mean squared errors on the scale ln(1 + count). ``skill`` is the share of the naive error
+    that the model removes; a month in which it is negative calls for retraining.
+    """
+
+    def error(guess: str) -> Column:
+        return F.sqrt(F.avg(F.pow(F.log1p(guess) - F.log1p(actual), 2)))
+
+    return (
+        forecast.groupBy(F.trunc(week, "month").alias("month_start"))
+        .agg(F.count("*").alias("n_forecasts"), error(predicted).alias("model_error"), error(previous).alias("naive_error"))
+        .withColumn("skill", 1 - F.try_divide("model_error", "naive_error"))
+    )
+
+
 def _history_features(week: str, count: str) -> dict[str, Column]:
     """Features made of the columns ``lag_<n>``. A missing week is stood in for by the next later one."""
     levels = [F.log1p(F.coalesce(*[f"lag_{n}" for n in range(lag, 0, -1)])) for lag in range(1, HISTORY_WEEKS + 1)]

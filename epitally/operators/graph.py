@@ -21,20 +21,20 @@ def reachable(starts: DataFrame, links: DataFrame) -> DataFrame:
     following shortcuts that are twice as long as before.
     """
     paths = starts.select("node", F.col("node").alias("reached"), F.lit(0).alias("steps"))
-    shortcuts = links.select(F.col("node").alias("reached"), "successor")
+    shortcuts = single_steps = links.select(F.col("node").alias("reached"), "successor")
     length = 1
     while True:
-        shortcuts = materialize(shortcuts, "shortcuts")
         longer = paths.join(shortcuts, "reached").select(
             "node", F.col("successor").alias("reached"), (F.col("steps") + length).alias("steps")
         )
         shortest = paths.unionByName(longer).groupBy("node", "reached").agg(F.min("steps").alias("steps"))
         paths = materialize(shortest, "paths")
         length *= 2
-        if paths.where(F.col("steps") == length - 1).isEmpty():
+        if paths.where(F.col("steps") == length - 1).join(single_steps, "reached", "left_semi").isEmpty():
             return paths.drop("steps")
-        second_leg = shortcuts.select(F.col("reached").alias("successor"), F.col("successor").alias("end"))
-        shortcuts = shortcuts.join(second_leg, "successor").select("reached", F.col("end").alias("successor"))
+        second_leg = shortcuts.toDF("successor", "end")
+        doubled = shortcuts.join(second_leg, "successor").select("reached", F.col("end").alias("successor"))
+        shortcuts = materialize(doubled, "shortcuts")
 
 
 def connected_components(edges: DataFrame, scope: str, batches_per_chunk: int = 100) -> DataFrame:

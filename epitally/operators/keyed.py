@@ -50,7 +50,7 @@ def align(frames: Iterable[DataFrame], key: Sequence[str]) -> DataFrame:
 
 
 def join_skewed(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows``, in which a key may be hot, to a computed ``lookup`` that is unique by key.
+    """Join ``rows``, in which a key may be hot, to a computed ``lookup`` that has few rows per key.
 
     Spark broadcasts a lookup that is small enough, and otherwise splits a hot key over many tasks. But it
     does not split if the lookup comes straight from an aggregation, or if the next step would reuse the

@@ -56,3 +56,14 @@ def approx_reporting_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_landing_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how late each region's case reports arrive, and so when its weeks can be trusted."""
     return quality.landing_delays(read_table(spark, data_dir, "case_reports"))
+
+
+def reporting_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell whether each region reports daily, on weekdays, weekly or irregularly."""
+    return quality.reporting_cadence(Inputs(spark, data_dir).daily_cases())
+
+
+def ili_reporting_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how each epiweek's ILI visits filled in over the twelve weeks after it."""
+    inputs = Inputs(spark, data_dir)
+    return quality.ili_reporting_triangle(inputs.table("ili_reports"), inputs.regions())

@@ -80,3 +80,28 @@ delays AS (SELECT region_key, (landed_at::DATE - report_day)::INT AS delay FROM
 SELECT region_key, count(*) AS n_rows, max(delay) AS max_delay, quantile_disc(delay, 0.5) AS p50,
        quantile_disc(delay, 0.9) AS p90, quantile_disc(delay, 0.99) AS p99
 FROM delays GROUP BY ALL"""
+
+REPORTING_CADENCE = f"""
+WITH {CASES},
+spaced AS (
+    SELECT *, (report_day - previous_day)::INT AS days_apart, count(*) OVER (PARTITION BY region_key, days_apart) AS times
+    FROM daily_cases)
+SELECT region_key, count(*) AS n_reports, first(days_apart ORDER BY times DESC, days_apart) AS usual_days_apart,
+       avg((isodow(report_day) > 5)::INT) AS weekend_report_share,
+       CASE usual_days_apart WHEN 1 THEN if(weekend_report_share < 0.05, 'weekdays', 'daily') WHEN 7 THEN 'weekly'
+            ELSE 'irregular' END AS cadence
+FROM spaced GROUP BY region_key"""
+
+ILI_REPORTING_TRIANGLE = f"""
+WITH {ILI},
+figures AS (FROM valid_ili WHERE num_ili >= 0 AND region_code <> 'nat'),
+finals AS (
+    SELECT epiweek, sum(num_ili) AS final_ili
+    FROM (SELECT region_key, epiweek, arg_max(num_ili, report_id) AS num_ili FROM figures GROUP BY ALL) GROUP BY ALL),
+known AS (
+    SELECT region_key, epiweek, weeks_after::INT AS weeks_after, arg_max(num_ili, report_id) AS num_ili
+    FROM figures JOIN range(13) AS horizon(weeks_after) ON landed_at::DATE - week_date < 14 + 7 * weeks_after
+    GROUP BY ALL)
+SELECT epiweek, weeks_after, count(*) AS n_regions, sum(num_ili)::BIGINT AS known_ili,
+       known_ili / nullif(final_ili, 0) AS share_of_final
+FROM known JOIN finals USING (epiweek) GROUP BY epiweek, weeks_after, final_ili"""

@@ -9,7 +9,7 @@ from epitally.functions.measures import landing_delay
 from epitally.functions.weeks import parse_day
 from epitally.ingest import feeds
 from epitally.ingest.ledger import growth_by_run
-from epitally.ingest.load import collect_all, load, store_rows
+from epitally.ingest.load import collect_all, load, store_and_roll_up, store_rows
 from epitally.ingest.revisions import ILI_HISTORY, merge_ili_revisions
 from epitally.ingest.rollups import case_weeks
 from epitally.plans.inputs import Inputs
@@ -125,9 +125,9 @@ def refresh_weekly_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.scratch(spark)
     weekly = store.table(layouts.CASES_WEEKLY)
     on_time, late = _on_time_and_late(read_table(spark, data_dir, "case_reports"), "report_date")
-    load(store, feeds.from_case_reports(on_time), "on-time")
+    store_and_roll_up(store, feeds.from_case_reports(on_time), "on-time")
     before = weekly.version()
-    load(store, feeds.from_case_reports(late), "late")
+    store_and_roll_up(store, feeds.from_case_reports(late), "late")
     cases_before, cases_after = F.col("weekly_cases_before"), F.col("weekly_cases")
     return (
         weekly.compare_with(before)
@@ -141,9 +141,9 @@ def refresh_weekly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.scratch(spark)
     weekly = store.table(layouts.WEATHER_WEEKLY)
     on_time, late = _on_time_and_late(read_table(spark, data_dir, "weather_readings"), "obs_time")
-    load(store, feeds.from_weather_readings(on_time), "on-time")
+    store_and_roll_up(store, feeds.from_weather_readings(on_time), "on-time")
     before = weekly.version()
-    load(store, feeds.from_weather_readings(late), "late")
+    store_and_roll_up(store, feeds.from_weather_readings(late), "late")
     return (
         weekly.compare_with(before)
         .where(F.col("outcome") != "kept")

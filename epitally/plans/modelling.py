@@ -1,12 +1,18 @@
 """Jobs that fit models. Those that predict learn from the study's first two years and predict the third."""
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from epitally.analytics import panel, weather
+from epitally.analytics.report import COVID, FLU
 from epitally.models import attribution, curves, forecast, ili, repair, transmission
+from epitally.operators.keyed import stack
 from epitally.plans.inputs import Inputs
+from epitally.session import run_together
 
 # Where the third year starts in each calendar, and the Monday of the study's last full week.
 HELD_OUT_DAY = date(2022, 3, 1)
@@ -27,6 +33,17 @@ def forecast_ili_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_ili(inputs.ili_weeks(), inputs.regional_temperatures(), HELD_OUT_SUNDAY)
 
 
+def forecast_skill_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score both forecasts month by month against repeating last week's count, to see when they fail."""
+
+    def scored(disease: str, job: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
+        rows = job(spark, data_dir).drop("region_key")
+        return forecast.forecast_skill(rows, *rows.columns).select(F.lit(disease).alias("disease"), "*")
+
+    covid, flu = partial(scored, COVID, forecast_weekly_cases), partial(scored, FLU, forecast_ili_with_weather)
+    return stack(run_together(spark, covid, flu))
+
+
 def nowcast_ili_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn how first ILI figures get revised, and estimate the final figure from the first."""
     inputs = Inputs(spark, data_dir)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epitally.analytics import geography
+from epitally.analytics import geography, weather
 from epitally.plans.inputs import Inputs
 
 
@@ -46,3 +46,9 @@ def hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group hard-hit counties and towns within 20 km of each other into outbreak areas, week by week."""
     inputs = Inputs(spark, data_dir)
     return geography.hotspot_clusters(inputs.weekly_cases(), inputs.regions())
+
+
+def nearby_weekly_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every region within reach of a weather location a weekly temperature, weighted by distance."""
+    nearest = nearest_weather_locations(spark, data_dir)
+    return weather.nearby_weekly_temperature(Inputs(spark, data_dir).weather_days(), nearest)

@@ -1,6 +1,6 @@
 """What the jobs in ``places`` return, in DuckDB SQL. It compares by brute force and suits small data only."""
 
-from epitally.plans.shared_sql import CASES
+from epitally.plans.shared_sql import CASES, WEATHER
 
 _ON_THE_GLOBE = "latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180"
 
@@ -71,3 +71,12 @@ connected(region_key, week_start, member) AS (
     SELECT region_key, week_start, region_key FROM hot
     UNION SELECT region_key, week_start, neighbour FROM connected JOIN links USING (week_start, member))
 SELECT region_key, week_start, min(member) AS cluster_key, count(*) AS cluster_size FROM connected GROUP BY ALL"""
+
+NEARBY_WEEKLY_TEMPERATURE = f"""
+WITH {WEATHER},
+sound_weeks AS (
+    SELECT location_id, date_trunc('week', obs_day)::DATE AS week_start, avg(tavg) * 9 / 5 + 32 AS tavg_f
+    FROM weather_days WHERE tavg BETWEEN -90 AND 60 GROUP BY ALL)
+SELECT region_key, week_start, weighted_avg(tavg_f, 1 / greatest(distance_km, 1)) AS tavg_f, count(*) AS n_locations,
+       min(distance_km) AS nearest_km
+FROM ({NEAREST_WEATHER_LOCATIONS}) JOIN sound_weeks USING (location_id) GROUP BY ALL"""

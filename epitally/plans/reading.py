@@ -9,7 +9,6 @@ from epitally.operators.keyed import stack
 from epitally.plans.inputs import Inputs
 from epitally.session import run_together
 from epitally.sources import landing, records, responses
-from epitally.sources.rejects import as_rejects
 from epitally.sources.tables import read_table
 from epitally.store import Store
 from epitally.store.layouts import QUARANTINE
@@ -20,9 +19,8 @@ def gate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine = Store.scratch(spark).table(QUARANTINE)
 
     def verdicts(feed: str, table: str, gate: responses.Gate) -> DataFrame:
-        fetched = read_table(spark, data_dir, table)
-        gated = materialize(gate(fetched).withColumn("n_records", F.array_size("entries")).drop("entries"), "gated")
-        quarantine.upsert(as_rejects(gated, feed, table, fetched.columns), feed)
+        gated = materialize(gate(read_table(spark, data_dir, table)).drop("entries"), "gated")
+        quarantine.upsert(responses.rejected_responses(gated, feed, table), feed)
         return gated.select(F.lit(feed).alias("feed"), "response_id", "reject_reason", "api_message", "n_records")
 
     both = run_together(

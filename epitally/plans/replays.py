@@ -19,6 +19,13 @@ def stream_weekly_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(CASES_WEEKLY)
 
 
+def stream_cases_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vet, flatten and store the case responses as they arrive, and keep the weekly new cases current."""
+    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
+    replay(partial(ingest.ingest_case_responses, store), case_responses=inputs.table("case_responses"))
+    return store.read(CASES_WEEKLY)
+
+
 def stream_weekly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily readings and weekly Fahrenheit means current while the readings arrive."""
     inputs, store = Inputs(spark, data_dir), Store.scratch(spark)

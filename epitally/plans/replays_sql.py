@@ -5,6 +5,8 @@ from epitally.plans.shared_sql import CASE_RESPONSES, CASES, ILI_RESPONSES, IN_S
 
 STREAM_WEEKLY_CASES = loading_sql.WEEKLY_NEW_CASES
 
+STREAM_CASES_INGEST = loading_sql.LOAD_CASES_FEED
+
 STREAM_WEEKLY_WEATHER = loading_sql.WEEKLY_WEATHER
 
 STREAM_ILI_INGEST = loading_sql.LOAD_ILI_FEED

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epitally.analytics import report
+from epitally.analytics import charts, report
 from epitally.ingest import feeds
 from epitally.ingest.load import collect_all
 from epitally.ingest.rollups import case_weeks
@@ -62,3 +62,9 @@ def season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def winter_summer_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell per region how much higher each disease runs in winter than in summer."""
     return report.winter_summer_ratio(_unstored_report(Inputs(spark, data_dir)))
+
+
+def seasonal_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw every region's weekly series of both diseases over shaded summers and winters, as SVG."""
+    inputs = Inputs(spark, data_dir)
+    return charts.seasonal_charts(_unstored_report(inputs), inputs.regions(), inputs.table("seasons"))

@@ -57,3 +57,13 @@ def cases_ili_by_epiweek(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put new cases and ILI visits side by side over the same weeks from Sunday to Saturday."""
     inputs = Inputs(spark, data_dir)
     return panel.cases_ili_by_epiweek(inputs.daily_cases(), inputs.ili_weeks())
+
+
+def ili_season_timing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date the onset, peak and end of each region's flu seasons."""
+    return ili.season_timing(Inputs(spark, data_dir).ili_weeks())
+
+
+def covid_flu_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find per region by how many weeks ILI visits run ahead of new cases, or behind them."""
+    return panel.covid_flu_lead_lag(cases_ili_by_epiweek(spark, data_dir))

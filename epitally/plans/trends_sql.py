@@ -77,3 +77,24 @@ summed AS (
     FROM daily_cases JOIN epiweeks ON report_day BETWEEN week_date AND week_date + 6 GROUP BY ALL)
 SELECT region_key, epiweek, week_date AS epiweek_start, weekly_cases, num_ili
 FROM summed FULL JOIN ili_weeks USING (region_key, epiweek, week_date)"""
+
+ILI_SEASON_TIMING = f"""
+WITH {ILI},
+weeks AS (
+    SELECT *, (year(week_date) - if(month(week_date) < 7, 1, 0))::INT AS flu_year,
+           2 * num_ili >= max(num_ili) OVER (PARTITION BY region_key, flu_year) AS near_peak
+    FROM ili_weeks WHERE num_ili >= 0)
+SELECT region_key, flu_year, count(*) AS n_weeks, sum(num_ili)::BIGINT AS total_ili, max(num_ili) AS peak_ili,
+       min(week_date) FILTER (near_peak) AS onset_week, first(week_date ORDER BY num_ili DESC, week_date) AS peak_week,
+       max(week_date) FILTER (near_peak) AS end_week
+FROM weeks GROUP BY ALL HAVING n_weeks >= 26 AND peak_ili > 0"""
+
+COVID_FLU_LEAD_LAG = f"""
+WITH weeks AS ({CASES_ILI_BY_EPIWEEK}),
+shifts AS (
+    SELECT region_key, ((covid.epiweek_start - flu.epiweek_start) // 7)::INT AS flu_lead_weeks, count(*) AS n_weeks,
+           corr(ln(1 + covid.weekly_cases), ln(1 + flu.num_ili)) AS correlation
+    FROM (FROM weeks WHERE weekly_cases >= 0) AS covid JOIN (FROM weeks WHERE num_ili >= 0) AS flu USING (region_key)
+    WHERE abs(flu_lead_weeks) <= 8 GROUP BY ALL
+    HAVING n_weeks >= 26 AND count(DISTINCT covid.weekly_cases) > 1 AND count(DISTINCT flu.num_ili) > 1)
+FROM shifts QUALIFY row_number() OVER (PARTITION BY region_key ORDER BY round(correlation, 9) DESC, flu_lead_weeks) = 1"""

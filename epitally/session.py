@@ -16,6 +16,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Response bodies reach 100 KB, so the usual batch of 4,096 rows would take 400 MB per task.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    # Nearly every group of the main aggregations is one row, so a small first-level hash map only misses.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # Loads repeat a few hundred generated classes; the default cache of 100 would compile them every run.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every expression takes longer than building the plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

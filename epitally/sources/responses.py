@@ -1,12 +1,13 @@
 """Whole answers of the case and ILI services: deciding which may be loaded, and flattening their JSON."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epitally.operators.keyed import first_per_key
-from epitally.sources.records import check_ili, with_day
+from epitally.sources.records import check_ili, valid_ili, with_day
+from epitally.sources.rejects import as_rejects
 from epitally.study import STUDY, Study
 
 # What the services send: the name of the record array and the fields that are read from its entries.
@@ -64,6 +65,7 @@ def _gate(responses: DataFrame, status_ok: Column, array: str, entry: str, check
         .withColumns(
             {
                 "api_message": F.when(F.col("reject_reason") == "api_error", F.col("answer.message")),
+                "n_records": F.when(accepted, F.array_size(entries)),
                 "entries": F.when(accepted, entries),
                 "body": F.when(~accepted, F.col("body")),
             }
@@ -75,9 +77,9 @@ def _gate(responses: DataFrame, status_ok: Column, array: str, entry: str, check
 def gate_case_responses(responses: DataFrame) -> DataFrame:
     """Judge each case response.
 
-    An accepted one trades its body for the typed array ``entries``. A rejected one keeps its body and gets
-    the first ``reject_reason`` that applies: ``http_error`` (any status but 200), ``bad_json`` (no JSON
-    object) or ``no_records`` (the array is missing, empty or no array).
+    An accepted one trades its body for the typed array ``entries`` of length ``n_records``. A rejected one
+    keeps its body and gets the first ``reject_reason`` that applies: ``http_error`` (any status but 200),
+    ``bad_json`` (no JSON object) or ``no_records`` (the array is missing, empty or no array).
     """
     return _gate(responses, F.col("http_status") == 200, CASE_ARRAY, CASE_ENTRY, check_result=False)
 
@@ -133,9 +135,39 @@ def requested_ili_entries(responses: DataFrame, study: Study = STUDY) -> DataFra
     return _flatten_ili(asked, wanted)
 
 
-def first_entry_per_key(entries: DataFrame, key: list[str], values: list[str]) -> DataFrame:
-    """``values`` of each key's earliest entry, by response and then position, with its ``source_id``."""
+def rejected_responses(gated: DataFrame, feed: str, source: str) -> DataFrame:
+    """The gated responses that were turned down, whole and ready for the quarantine."""
+    verdict = ("reject_reason", "api_message", "n_records", "entries")
+    return as_rejects(gated, feed, source, [name for name in gated.columns if name not in verdict])
+
+
+def case_rejects(gated: DataFrame) -> DataFrame:
+    """The rejected case responses, and the entries without a day in the accepted ones."""
+    entries = as_rejects(case_entries(gated), "cases", "case_responses", ["response_id", "region_key", "date", "cases"])
+    return rejected_responses(gated, "cases", "case_responses").unionByName(entries)
+
+
+def ili_rejects(gated: DataFrame, regions: DataFrame) -> DataFrame:
+    """The rejected ILI responses, and the entries with an unknown region or unreal epiweek in the accepted ones."""
+    sent = ["response_id", "region_code", "epiweek", "num_ili"]
+    entries = as_rejects(ili_entries(gated, regions), "ili", "ili_responses", sent)
+    return rejected_responses(gated, "ili", "ili_responses").unionByName(entries)
+
+
+def storable_case_entries(responses: DataFrame) -> DataFrame:
+    """The entries of gated case responses that have a day."""
+    dated = case_entries(responses).where(F.col("reject_reason").isNull())
+    return dated.select("response_id", "src_pos", "region_key", "report_day", "cases")
+
+
+def storable_ili_entries(responses: DataFrame, regions: DataFrame, study: Study = STUDY) -> DataFrame:
+    """The entries of gated ILI responses that have a known region and a real epiweek of the study."""
+    return valid_ili(_flatten_ili(responses, F.col("entries")), regions, study).drop("region_code")
+
+
+def first_entry_per_key(entries: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key's earliest entry, by response and then by position, with its response as ``source_id``."""
     # One decimal in place of a pair keeps this a hash aggregation. Positions are below 2 ** 31.
     arrival = F.col("response_id").cast("decimal(19,0)") * 2**31 + F.col("src_pos")
-    rows = entries.select(*key, *values, F.col("response_id").alias("source_id"), arrival.alias("arrival"))
-    return first_per_key(rows, key, "arrival").drop("arrival")
+    first = first_per_key(entries.withColumn("arrival", arrival), key, "arrival")
+    return first.drop("arrival", "src_pos").withColumnRenamed("response_id", "source_id")

@@ -63,6 +63,10 @@ class Table:
         """Whether the table was created or written to."""
         return bool(self.parts())
 
+    def is_blank(self) -> bool:
+        """Whether no rows were ever written to the table."""
+        return not self._parts_with_rows()
+
     def version(self) -> int:
         """The number of the last finished write; 0 if there is none."""
         return max((part.version for part in self.parts()), default=0)
@@ -122,7 +126,8 @@ class Table:
     def compact(self) -> None:
         """Merge all parts into one, so that reads are plain scans again.
 
-        Folders with a lower number are not read any more, and a retention policy may expire them.
+        Run it while nothing else writes. Folders with a lower number are not read any more, and a
+        retention policy may expire them.
         """
         parts = self._parts_with_rows()
         if len(parts) > 1:
