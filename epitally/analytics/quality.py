@@ -101,14 +101,16 @@ def downward_corrections(daily: DataFrame) -> DataFrame:
     changes = daily.where(F.col("new_cases") != 0).withColumn("previous_cases", F.col("cases") - F.col("new_cases"))
     packed = pack_series(changes, ["region_key"], "report_day", "previous_cases", "cases")
 
-    def with_recovery(fall: Column) -> Column:
-        recovered = F.filter(
-            "points", lambda day: (day["report_day"] > fall["report_day"]) & (day["cases"] >= fall["previous_cases"])
-        )
-        return fall.withField("recovered_day", F.get(recovered, 0)["report_day"])
+    def if_fall(point: Column, place: Column) -> Column:
+        def recovery_within(n_points: Column) -> Column:
+            later = F.slice("points", place + 2, n_points)
+            return F.get(F.filter(later, lambda total: total["cases"] >= point["previous_cases"]), 0)["report_day"]
+
+        # Most totals recover within days, so the rest of the series is searched only for those that do not.
+        recovered_day = F.coalesce(recovery_within(F.lit(16)), recovery_within(F.size("points")))
+        return F.when(point["cases"] < point["previous_cases"], point.withField("recovered_day", recovered_day))
 
-    falls = F.filter("points", lambda day: day["cases"] < day["previous_cases"])
-    return packed.select("region_key", F.inline(F.transform(falls, with_recovery)))
+    return packed.select("region_key", F.inline(F.array_compact(F.transform("points", if_fall))))
 
 
 def ignored_revisions(reports: DataFrame, study: Study = STUDY) -> DataFrame:
@@ -191,9 +193,9 @@ def ili_reporting_triangle(
 def payload_changes(fetched: DataFrame) -> DataFrame:
     """Per accepted case response: the days it added, dropped and revised against the region's previous one."""
     histories = materialize(accepted_responses(gate_case_responses(fetched), "region_key"), "histories")
-    paired = in_sequence(
-        histories, ["region_key"], "response_id", previous={"previous_id": "response_id", "old_entries": "entries"}
-    )
+    previous = {"previous_id": "response_id", "old_entries": "entries"}
+    # A row here is a whole history of up to a thousand days, so slices are that much shorter.
+    paired = in_sequence(histories, ["region_key"], "response_id", previous=previous, slice_rows=200)
     response = ["response_id", "region_key", "previous_id"]
     both = F.concat("entries", F.coalesce("old_entries", F.array()))
     entries = paired.select(*response, F.size("entries").alias("n_new"), F.posexplode(both).alias("place", "entry"))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epitally.functions.binding import once
 from epitally.functions.measures import count_label
 from epitally.functions.weeks import decode_week, month_starts, quarter_label
 from epitally.operators.intervals import join_intervals
@@ -33,7 +34,7 @@ def reportable_weeks(weeks: DataFrame, week_id: str, value: str) -> DataFrame:
     """
     return (
         weeks.where(F.col(value) > 0)
-        .select("region_key", week_id, F.explode(F.array(decode_week(week_id))).alias("week_start"), value)
+        .select("region_key", week_id, once(decode_week(week_id)).alias("week_start"), value)
         .where(F.col("week_start").isNotNull())
     )
 

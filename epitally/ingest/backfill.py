@@ -75,12 +75,9 @@ def waiting_series(store: Store, feed: Feed, series: DataFrame, stages: Stages =
     return stages.unfinished(series.select(feed.series).join(state, feed.series, "left"))
 
 
-def staged_run(
-    store: Store, feed: Feed, numbered: DataFrame, waiting: DataFrame, run_id: str, stages: Stages = STAGES
-) -> None:
-    """Advance the ``waiting`` series by one run over ``numbered``: rows for the feed's table with a ``src_pos``."""
-    offered = numbered.join(waiting, feed.series).where(stages.offers()).select(*numbered.columns)
-    load(store, Delivery(feed, first_per_key(offered, feed.table.key, "src_pos"), participants=waiting), run_id)
+def offered_rows(feed: Feed, numbered: DataFrame, waiting: DataFrame, stages: Stages = STAGES) -> DataFrame:
+    """What the next run of the ``waiting`` series takes from ``numbered``, a feed with a ``src_pos``."""
+    return numbered.join(waiting, feed.series).where(stages.offers()).select(*numbered.columns)
 
 
 def backfill_weather(store: Store, readings: DataFrame, run_ids: Sequence[str], stages: Stages = STAGES) -> None:
@@ -110,7 +107,8 @@ def backfill_weather(store: Store, readings: DataFrame, run_ids: Sequence[str],
             continue
         # While all locations take batches, most of the feed can be dropped before it is joined.
         in_reach = F.lit(any_full) | (F.col("src_pos") < furthest + stages.batch_size)
-        staged_run(store, WEATHER, numbered.where(in_reach), waiting, run_id, stages)
+        offered = offered_rows(WEATHER, numbered.where(in_reach), waiting, stages)
+        load(store, Delivery(WEATHER, offered, participants=waiting), run_id)
 
 
 def backfill_cases(store: Store, fetched: DataFrame, name: str, stages: Stages = STAGES) -> DataFrame:
@@ -166,7 +164,8 @@ def _backfill_responses(
     for number in range(1, stages.total_runs + 1):
         this_turn = F.col("turn") == number
         waiting = waiting_series(store, feed, turns.where(this_turn), stages)
-        staged_run(store, feed, numbered.where(this_turn), waiting, f"{name}-{number}", stages)
+        offered = first_per_key(offered_rows(feed, numbered.where(this_turn), waiting, stages), feed.table.key, "src_pos")
+        load(store, Delivery(feed, offered, participants=waiting), f"{name}-{number}")
 
     runs = turns.withColumn("run_id", F.concat_ws("-", F.lit(name), "turn"))
     return _report_runs(store.read(LOAD_LEDGER), feed, accepted, runs)

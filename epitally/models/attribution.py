@@ -111,14 +111,20 @@ def _with_cold_terms(panel: DataFrame) -> DataFrame:
     return with_weather.withColumns(lagged).dropna(subset=list(lagged)).withColumn("terms", F.array(*terms))
 
 
+def _time_basis(days: np.ndarray) -> np.ndarray:
+    """Cubic B-splines on evenly spaced knots. Straight pieces would leave some of the season to the cold terms."""
+    position = (days - days[0]) / KNOT_SPACING_DAYS
+    distance = np.abs(position[:, None] - np.arange(-1, position[-1] + 2))
+    return np.maximum(2 - distance, 0) ** 3 - 4 * np.maximum(1 - distance, 0) ** 3
+
+
 def regional_evidence(days: np.ndarray, counts: np.ndarray, terms: np.ndarray) -> np.ndarray:
     """What one series says about the cold coefficients: their information matrix, with the score as last row.
 
     This form, unlike an estimate, exists even where a region never froze. Weeks that fit badly, mostly
-    reporting errors, are given Huber weights.
+    reporting errors, are weighted down until they count no more than an ordinary large residual.
     """
-    knots = np.arange(days[0], days[-1] + KNOT_SPACING_DAYS, KNOT_SPACING_DAYS)
-    curve = np.maximum(1 - np.abs(days[:, None] - knots) / KNOT_SPACING_DAYS, 0)
+    curve = _time_basis(days)
     observed = np.column_stack([terms.reshape(len(days), _N_TERMS), np.log1p(counts)])
     root_weight = np.ones((len(days), 1))
     for _ in range(4):
@@ -127,8 +133,8 @@ def regional_evidence(days: np.ndarray, counts: np.ndarray, terms: np.ndarray) -
         cold, level = departures[:, :-1], departures[:, -1]
         residuals = level - cold @ np.linalg.lstsq(cold, level, rcond=None)[0]
         misfit = np.abs(residuals[:, None]) / root_weight
-        ordinary = max(2 * np.median(misfit), 1e-3)
-        root_weight = np.sqrt(ordinary / np.maximum(misfit, ordinary))
+        ordinary = max(4 * np.median(misfit), 1e-3)
+        root_weight = ordinary / np.maximum(misfit, ordinary)
     variance = residuals @ residuals / max(len(days) - curve_rank - _N_TERMS, 1)
     # Counts vary at least by chance, so a flat series of small counts is weak evidence and not perfect.
     variance = max(variance, np.mean(0.25 / (1 + counts)))

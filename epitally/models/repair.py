@@ -82,7 +82,8 @@ def nowcast_ili_revisions(
     weight = F.least("first_ili", F.lit(50)) / 50
     known_factor = F.when(F.col("epiweek") < first_epiweek, log_factor)
     fitted = with_pooled_mean(revised, "region_key", known_factor, weight, prior_weight=0.5, name="log_factor")
-    return fitted.withColumn("predicted_ili", F.col("first_ili") * F.exp("log_factor")).drop("log_factor")
+    held_out = fitted.where(F.col("epiweek") >= first_epiweek)
+    return held_out.withColumn("predicted_ili", F.col("first_ili") * F.exp("log_factor")).drop("log_factor")
 
 
 def impute_mean_temperature(days: DataFrame, first_held_out: date) -> DataFrame:

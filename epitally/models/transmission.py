@@ -121,7 +121,8 @@ def trend_phases(
 
     ``weekly_growth`` is the fitted change per week (0.25 is a rise by a quarter), and ``trend`` is
     ``growth``, ``decline`` or, within ``plateau_growth`` of no change, ``plateau``. Where the direction
-    reverses, ``turning_point`` marks the phase's first week as a ``peak`` or a ``trough``.
+    reverses, ``turning_point`` is ``peak`` or ``trough``, and ``turning_week`` is the highest or lowest week
+    of this phase and the one before.
     """
 
     @F.pandas_udf("array<int>")
@@ -135,10 +136,7 @@ def trend_phases(
         .withColumns({"time": F.unix_date("week_start") / 7, "level": F.log1p("cases")})
     )
     packed = pack_series(weeks, ["region_key"], "week_start", "cases", "time", "level").where(F.size("points") > 1)
-    growth, trend = F.col("weekly_growth"), F.col("trend")
-    earlier = Window.partitionBy("region_key").orderBy("phase").rowsBetween(Window.unboundedPreceding, -1)
-    last_direction = F.last(F.when(trend != "plateau", trend), ignorenulls=True).over(earlier)
-    return (
+    phases = (
         unpack_series(packed, ["region_key"], "phase", phase_numbers("points.time", "points.level"))
         .groupBy("region_key", "phase")
         .agg(
@@ -147,13 +145,23 @@ def trend_phases(
             F.count("*").alias("n_weeks"),
             F.round(F.sum("cases")).cast("bigint").alias("total_cases"),
             F.expm1(F.regr_slope("level", "time")).alias("weekly_growth"),
+            F.max(F.struct("cases", "week_start")).alias("highest"),
+            F.min(F.struct("cases", "week_start")).alias("lowest"),
         )
-        .withColumn(
-            "trend",
-            F.when(growth > plateau_growth, "growth").when(growth < -plateau_growth, "decline").otherwise("plateau"),
-        )
-        .withColumn(
-            "turning_point",
-            F.when(trend != last_direction, F.when(trend == "decline", "peak").when(trend == "growth", "trough")),
-        )
+    )
+    growth = F.col("weekly_growth")
+    trend = F.when(growth > plateau_growth, "growth").when(growth < -plateau_growth, "decline").otherwise("plateau")
+    return _with_turning_points(phases.withColumn("trend", trend)).drop("highest", "lowest")
+
+
+def _with_turning_points(phases: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy("region_key").orderBy("phase")
+    earlier, with_previous = in_order.rowsBetween(Window.unboundedPreceding, -1), in_order.rowsBetween(-1, 0)
+    trend = F.col("trend")
+    last_direction = F.last(F.when(trend != "plateau", trend), ignorenulls=True).over(earlier)
+    is_peak = (trend == "decline") & (last_direction == "growth")
+    is_trough = (trend == "growth") & (last_direction == "decline")
+    extreme = F.when(is_peak, F.max("highest").over(with_previous)).when(is_trough, F.min("lowest").over(with_previous))
+    return phases.withColumns(
+        {"turning_point": F.when(is_peak, "peak").when(is_trough, "trough"), "turning_week": extreme["week_start"]}
     )

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitally.folders import materialize
+from epitally.functions.binding import let
 
 # A regressor with less variation left than this adds nothing to the ones before it.
 _NEGLIGIBLE_SQUARES = 1e-18
@@ -56,10 +57,9 @@ def with_pooled_mean(
 def as_vectors(rows: DataFrame, series: str, index: Column, value: Column, length: int) -> DataFrame:
     """One dense ``vector`` per series from at most one value per ``index``; absent places are 0."""
     by_index = F.map_from_entries(F.collect_list(F.struct(index.cast("int"), value.cast("double"))))
-    dense = F.transform(
-        F.sequence(F.lit(0), F.lit(length - 1)), lambda place: F.coalesce(F.col("by_index")[place], F.lit(0.0))
-    )
-    return rows.groupBy(series).agg(by_index.alias("by_index")).select(series, dense.alias("vector"))
+    places = F.sequence(F.lit(0), F.lit(length - 1))
+    dense = let(by_index, lambda values: F.transform(places, lambda place: F.coalesce(values[place], F.lit(0.0))))
+    return rows.groupBy(series).agg(dense.alias("vector"))
 
 
 def sum_matrices(rows: DataFrame, matrix_of: Callable[[pd.DataFrame], np.ndarray]) -> np.ndarray:

@@ -7,9 +7,11 @@ across the cuts.
 """
 
 import math
-from collections import Counter
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
+import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,8 +34,10 @@ def in_sequence(
     """Put each key's rows in ``order``, a number that is unique within the key, and add columns.
 
     ``position`` names a column that counts the rows from 0. ``previous`` and ``following`` map new column
-    names to columns of the neighbouring rows; they are null at the ends of the group.
+    names to columns of the neighbouring rows; they are null at the ends of the group. Rows with a null key
+    belong to no group and are dropped.
     """
+    rows = rows.where(reduce(and_, [F.col(name).isNotNull() for name in key]))
     previous, following = previous or {}, following or {}
     sliced = _slice_large_groups(rows, key, order, slice_rows)
     group = [*key] if sliced is None else [*key, "slice"]
@@ -69,13 +73,15 @@ def _slice_large_groups(rows: DataFrame, key: Sequence[str], order: str, slice_r
     Gives None if no group is large.
     """
     draw = F.xxhash64(*key, order)
-    drawn = rows.select(*key, order).where(draw % slice_rows == 0).orderBy(draw).limit(MAX_SLICES).collect()
-    large = {group for group, times in Counter(row[:-1] for row in drawn).items() if times > 1}
-    if not large:
+    sample = rows.select(*key, order).where(draw % slice_rows == 0).orderBy(draw).limit(MAX_SLICES)
+    drawn = sample.toArrow().to_pandas()
+    drawn = drawn[drawn.duplicated(list(key), keep=False)]
+    if drawn.empty:
         return None
-    cuts = sorted({float(row[-1]) for row in drawn if row[:-1] in large})
+    cuts = sorted(set(map(float, drawn[order])))
     slicer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=order, outputCol="slice")
-    large_groups = rows.sparkSession.createDataFrame(list(large), rows.select(*key).schema)
+    large = pa.Table.from_pandas(drawn[list(key)].drop_duplicates(), preserve_index=False)
+    large_groups = rows.sparkSession.createDataFrame(large)
     return (
         slicer.transform(rows)
         .join(F.broadcast(large_groups.withColumn("is_large", F.lit(True))), list(key), "left")

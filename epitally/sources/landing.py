@@ -36,7 +36,8 @@ def read_csv(spark: SparkSession, folder: str, table: str, columns: Sequence[str
         columns = spark.read.options(**_CSV_OPTIONS).csv(folder).columns
     declared = {field.name: field for field in StructType.fromDDL(SCHEMAS[table])}
     schema = StructType([declared.get(name, StructField(name, StringType())) for name in columns])
-    rows = spark.read.schema(schema).options(**_CSV_OPTIONS, enforceSchema="false").csv(folder)
+    # Without a null marker that no file holds, a quoted empty text would read as null too.
+    rows = spark.read.schema(schema).options(**_CSV_OPTIONS, enforceSchema="false", nullValue="\0").csv(folder)
     return conform_columns(rows, SCHEMAS[table])
 
 

@@ -7,6 +7,7 @@ is missing, so that a figure never changes once it has been published.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epitally.functions.binding import once
 from epitally.functions.measures import finite
 from epitally.functions.weeks import epiweek_start, parse_day, sunday_week
 from epitally.operators.keyed import first_per_key
@@ -18,8 +19,7 @@ TEMPERATURES = ("tavg", "tmin", "tmax")
 
 def with_day(rows: DataFrame, text: str, day: str) -> DataFrame:
     """Add the column ``day``, parsed from the date text ``text``; null if that holds no day."""
-    # The generator keeps the optimizer from copying the parser into every later filter on the day.
-    return rows.withColumn(day, F.explode(F.array(parse_day(text))))
+    return rows.withColumn(day, once(parse_day(text)))
 
 
 def dated_case_reports(reports: DataFrame, study: Study | None = None) -> DataFrame:
@@ -64,7 +64,7 @@ def lookup_region_key(rows: DataFrame, regions: DataFrame, how: str = "left") ->
 
 def with_ili_dates(rows: DataFrame) -> DataFrame:
     """Add the epiweek's Sunday as ``week_date`` and that day's Sunday week as ``week_id``."""
-    dated = rows.withColumn("week_date", F.explode(F.array(epiweek_start("epiweek"))))
+    dated = rows.withColumn("week_date", once(epiweek_start("epiweek")))
     return dated.withColumn("week_id", sunday_week("week_date"))
 
 

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epitally.functions.binding import let, once
 from epitally.operators.keyed import first_per_key
 from epitally.sources.records import check_ili, valid_ili, with_day
 from epitally.sources.rejects import as_rejects
@@ -25,7 +26,7 @@ def _parse_exactly(body: Column, data_type: str) -> Column:
     # The parser stops after the first value. The envelope makes it notice any text that trails the body.
     envelope = F.concat(F.lit('{"body":'), body, F.lit(',"complete":true}'))
     parsed = F.from_json(envelope, f"body {data_type}, complete BOOLEAN, _corrupt STRING", _JSON_OPTIONS)
-    return F.get(F.filter(F.array(parsed), lambda each: each["complete"] & each["_corrupt"].isNull()), 0)["body"]
+    return let(parsed, lambda whole: F.when(whole["complete"] & whole["_corrupt"].isNull(), whole["body"]))
 
 
 def _parse_answer(body: Column, array: str, entry: str) -> Column:
@@ -40,11 +41,10 @@ def _parse_answer(body: Column, array: str, entry: str) -> Column:
 
     def with_typed_entries(answer: Column) -> Column:
         entries = F.transform(answer[array], lambda text: F.from_json(text, entry, _JSON_OPTIONS))
-        return F.struct(answer["result"].alias("result"), answer["message"].alias("message"), entries.alias(array))
+        return answer.withField(array, entries)
 
     untyped = F.from_json(body, f"{header}, {array} ARRAY<STRING>", _JSON_OPTIONS)
-    irregular = F.get(F.transform(F.array(untyped), with_typed_entries), 0)
-    return F.coalesce(regular, F.when(is_object, irregular))
+    return F.coalesce(regular, F.when(is_object, let(untyped, with_typed_entries)))
 
 
 def _gate(responses: DataFrame, status_ok: Column, array: str, entry: str, check_result: bool) -> DataFrame:
@@ -59,8 +59,7 @@ def _gate(responses: DataFrame, status_ok: Column, array: str, entry: str, check
     )
     accepted = F.col("reject_reason").isNull()
     return (
-        # The generator keeps the optimizer from parsing the body again for every later filter.
-        responses.withColumn("answer", F.explode(F.array(answer)))
+        responses.withColumn("answer", once(answer))
         .withColumn("reject_reason", reason)
         .withColumns(
             {
@@ -128,7 +127,7 @@ def requested_ili_entries(responses: DataFrame, study: Study = STUDY) -> DataFra
 
     ``src_pos`` numbers a response's kept entries without gaps.
     """
-    asked = responses.withColumn("codes", F.explode(F.array(F.split("requested", ","))))
+    asked = responses.withColumn("codes", once(F.split("requested", ",")))
     wanted = F.filter(
         "entries", lambda entry: F.array_contains("codes", entry["region"]) & study.covers_epiweek(entry["epiweek"])
     )

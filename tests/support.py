@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
 import math
+from contextlib import contextmanager
 from datetime import date, datetime
 
 import duckdb
@@ -43,6 +44,19 @@ def write_tables(folder, **tables):
         pq.write_table(arrow_table(name, tables.get(name, [])), f"{folder}/{name}.parquet")
 
 
+@contextmanager
+def settings(spark, changed):
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def _sort_key(row):
     exact = [(value is not None, value) for value in row if not isinstance(value, float)]
     return repr(exact), [value for value in row if isinstance(value, float)]
