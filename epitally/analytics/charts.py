@@ -63,7 +63,9 @@ def seasonal_charts(report: DataFrame, regions: DataFrame, seasons: DataFrame, s
         )
     )
     heading = F.format_string(f'<text class="heading" x="{LEFT}" y="28">%s</text>', _escaped(F.col("title")))
-    svg = F.concat_ws("\n", F.lit(_HEADER), heading, _bands(), _grid(), _month_axis(), _line(), _dots(), F.lit("</svg>"))
+    svg = F.concat_ws(
+        "\n", F.lit(_HEADER), heading, _bands(), _grid(), _month_axis(), _line(), _dots(), F.lit("</svg>")
+    )
     return framed.select(*series, "title", F.size("points").alias("n_weeks"), svg.alias("svg"))
 
 
@@ -95,7 +97,9 @@ def _bands() -> Column:
         label = _escaped(season["season"])
         shape = f'<rect class="%s" x="%.1f" y="{TOP}" width="%.1f" height="{BOTTOM - TOP}"/>'
         caption = f'<text x="%.1f" y="{TOP - 6}">%s</text>'
-        return F.when(left < right, F.format_string(shape + caption, label, left, right - left, (left + right) / 2, label))
+        return F.when(
+            left < right, F.format_string(shape + caption, label, left, right - left, (left + right) / 2, label)
+        )
 
     return F.transform("seasons", band)
 
@@ -120,7 +124,9 @@ def _month_axis() -> Column:
 
 
 def _line() -> Column:
-    corners = F.transform("points", lambda week: F.format_string("%.1f,%.1f", _x(week["week_start"]), _y(week["value"])))
+    corners = F.transform(
+        "points", lambda week: F.format_string("%.1f,%.1f", _x(week["week_start"]), _y(week["value"]))
+    )
     return F.format_string('<polyline points="%s"/>', F.array_join(corners, " "))
 
 

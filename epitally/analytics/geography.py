@@ -103,7 +103,9 @@ def hierarchy_rollup(weekly: DataFrame, regions: DataFrame) -> DataFrame:
     upper_links = links.join(parents, "region_key", "left_semi").toDF("node", "successor")
     sums = [F.sum("leaf_cases").alias("leaf_cases"), F.sum("n_leaves").alias("n_leaves")]
     leaf_weeks = weekly.join(leaves, "region_key").select(
-        F.col("parent_key").alias("node"), "week_start", F.col("weekly_cases").alias("leaf_cases"), F.lit(1).alias("n_leaves")
+        F.col("parent_key").alias("node"), "week_start", F.col(
+            "weekly_cases"
+        ).alias("leaf_cases"), F.lit(1).alias("n_leaves")
     )
     by_parent, enclosing = run_together(
         weekly.sparkSession,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from epitally.functions.measures import if_positive
 from epitally.operators.series import day_of_peak, days_back, pack_series, unpack_series
 
-# A week is judged against the eight before it, if at least six of them have a figure.
+# A week is measured against the eight before it, if at least six of them have a figure.
 BASELINE_WEEKS = 8
 MIN_BASELINE_WEEKS = 6
 ALERT_SCORE = 3
@@ -54,7 +54,7 @@ def season_timing(weeks: DataFrame, min_weeks: int = 26) -> DataFrame:
 
 
 def baseline_window() -> WindowSpec:
-    """The earlier weeks of the region that a week is judged against."""
+    """The earlier weeks of the region that a week is measured against."""
     return days_back("region_key", "week_date", 7 * BASELINE_WEEKS, 7)
 
 

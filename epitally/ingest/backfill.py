@@ -128,7 +128,9 @@ def backfill_ili(store: Store, fetched: DataFrame, regions: DataFrame, name: str
     """
     gated = materialize(responses.gate_ili_responses(fetched), "gated")
     storable = partial(responses.storable_ili_entries, regions=regions, study=store.study)
-    runs = _backfill_responses(store, ILI_REQUESTS, gated, responses.ili_rejects(gated, regions), storable, name, stages)
+    runs = _backfill_responses(
+        store, ILI_REQUESTS, gated, responses.ili_rejects(gated, regions), storable, name, stages
+    )
     weeks = first_per_key(store.read(ILI_REQUESTS.table).drop("requested", "run_id"), ILI.table.key, "source_id")
     store_rows(store, Delivery(ILI, weeks), name)
     return runs
@@ -164,7 +166,9 @@ def _backfill_responses(
     for number in range(1, stages.total_runs + 1):
         this_turn = F.col("turn") == number
         waiting = waiting_series(store, feed, turns.where(this_turn), stages)
-        offered = first_per_key(offered_rows(feed, numbered.where(this_turn), waiting, stages), feed.table.key, "src_pos")
+        offered = first_per_key(
+            offered_rows(feed, numbered.where(this_turn), waiting, stages), feed.table.key, "src_pos"
+        )
         load(store, Delivery(feed, offered, participants=waiting), f"{name}-{number}")
 
     runs = turns.withColumn("run_id", F.concat_ws("-", F.lit(name), "turn"))

@@ -64,7 +64,9 @@ def cold_attributable_illness(panel: DataFrame, min_weeks: int = 52) -> DataFram
 
     weeks = (
         _with_cold_terms(panel)
-        .select("region_key", F.unix_date("week_start").alias("day"), "terms", by_disease("weekly_cases", "num_ili", "ill"))
+        .select(
+            "region_key", F.unix_date("week_start").alias("day"), "terms", by_disease("weekly_cases", "num_ili", "ill")
+        )
         .where(F.col("ill") >= 0)
     )
     series = (

@@ -68,4 +68,6 @@ def cluster_epidemic_curves(daily: DataFrame, study: Study = STUDY, clusters: in
     means = assigned.groupBy("cluster_id").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("mean"))
     squares = F.zip_with("vector", "mean", lambda share, mean: (share - mean) * (share - mean))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return assigned.join(F.broadcast(means), "cluster_id").select("region_key", "cluster_id", distance.alias("distance"))
+    return assigned.join(F.broadcast(means), "cluster_id").select(
+        "region_key", "cluster_id", distance.alias("distance")
+    )

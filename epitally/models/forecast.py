@@ -108,7 +108,11 @@ def forecast_skill(forecast: DataFrame, week: str, actual: str, previous: str, p
 
     return (
         forecast.groupBy(F.trunc(week, "month").alias("month_start"))
-        .agg(F.count("*").alias("n_forecasts"), error(predicted).alias("model_error"), error(previous).alias("naive_error"))
+        .agg(
+            F.count("*").alias("n_forecasts"),
+            error(predicted).alias("model_error"),
+            error(previous).alias("naive_error"),
+        )
         .withColumn("skill", 1 - F.try_divide("model_error", "naive_error"))
     )
 

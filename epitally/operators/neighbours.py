@@ -55,7 +55,8 @@ def nearest_neighbours(vectors: DataFrame, key: str, search: Search = Search())
     if count == 0:
         return _ranked(_compare(vectors, vectors, ["id"], search), search).withColumnRenamed("id", key)
     n_cells = min(math.ceil(count / max(search.min_cell_size, math.sqrt(count))), MAX_CELLS)
-    sample = np.stack(vectors.orderBy(F.xxhash64("id"), "id").limit(n_cells + AUDIT_SIZE).toArrow()["vector"].to_numpy())
+    drawn = vectors.orderBy(F.xxhash64("id"), "id").limit(n_cells + AUDIT_SIZE)
+    sample = np.stack(drawn.toArrow()["vector"].to_numpy())
     pivots = vectors.sparkSession.sparkContext.broadcast(np.unique(sample[:n_cells], axis=0))
 
     nearest_cell = _cells_to_search(pivots, np.ones(len(pivots.value)), budget=1)[0]

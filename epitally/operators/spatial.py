@@ -199,7 +199,9 @@ def _descend(
         *[F.min(axis).alias(f"low_{axis}") for axis in _AXES],
         *[F.max(axis).alias(f"high_{axis}") for axis in _AXES],
     )
-    gaps = [(F.col(f"low_{axis}") - F.col(start), F.col(start) - F.col(f"high_{axis}")) for axis, start in _FROM.items()]
+    gaps = [
+        (F.col(f"low_{axis}") - F.col(start), F.col(start) - F.col(f"high_{axis}")) for axis, start in _FROM.items()
+    ]
     nearest = _length([F.greatest(below, above, F.lit(0.0)) for below, above in gaps])
     furthest = _length([F.least(below, above) for below, above in gaps])
     of_origin = Window.partitionBy(*origin)

@@ -32,7 +32,8 @@ FROM daily_cases WHERE report_day - previous_day > 7"""
 
 DOWNWARD_CORRECTIONS = f"""
 WITH {CASES},
-falls AS (SELECT region_key, report_day, cases - new_cases AS previous_cases, cases FROM daily_cases WHERE new_cases < 0)
+falls AS (
+    SELECT region_key, report_day, cases - new_cases AS previous_cases, cases FROM daily_cases WHERE new_cases < 0)
 SELECT *, (
     SELECT min(later.report_day) FROM daily_cases AS later
     WHERE later.region_key = falls.region_key AND later.report_day > falls.report_day AND later.cases >= previous_cases
@@ -84,7 +85,8 @@ FROM delays GROUP BY ALL"""
 REPORTING_CADENCE = f"""
 WITH {CASES},
 spaced AS (
-    SELECT *, (report_day - previous_day)::INT AS days_apart, count(*) OVER (PARTITION BY region_key, days_apart) AS times
+    SELECT *, (report_day - previous_day)::INT AS days_apart,
+           count(*) OVER (PARTITION BY region_key, days_apart) AS times
     FROM daily_cases)
 SELECT region_key, count(*) AS n_reports, first(days_apart ORDER BY times DESC, days_apart) AS usual_days_apart,
        avg((isodow(report_day) > 5)::INT) AS weekend_report_share,

@@ -31,7 +31,8 @@ WEEKLY_PANEL = f"WITH {PANEL} FROM panel"
 TEMPERATURE_LAG_CORRELATION = f"""
 WITH {PANEL},
 counts AS (
-    SELECT region_key, week_start, unnest(['covid', 'flu']) AS disease, unnest([weekly_cases, num_ili]) AS ill FROM panel)
+    SELECT region_key, week_start, unnest(['covid', 'flu']) AS disease, unnest([weekly_cases, num_ili]) AS ill
+    FROM panel)
 SELECT counts.region_key, disease, ((counts.week_start - panel.week_start) // 7)::INT AS lag_weeks, count(*) AS n_weeks,
        if(min(ill) < max(ill) AND max(tavg_f) - min(tavg_f) > 1e-9, corr(ill, tavg_f), NULL) AS correlation
 FROM counts JOIN panel ON counts.region_key = panel.region_key AND counts.week_start - panel.week_start BETWEEN 0 AND 28

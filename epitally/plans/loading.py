@@ -12,10 +12,11 @@ from epitally.ingest.ledger import growth_by_run
 from epitally.ingest.load import collect_all, load, store_and_roll_up, store_rows
 from epitally.ingest.revisions import ILI_HISTORY, merge_ili_revisions
 from epitally.ingest.rollups import case_weeks
+from epitally.operators.keyed import align
 from epitally.plans.inputs import Inputs
 from epitally.session import run_together
 from epitally.sources.tables import read_table, split_by_arrival
-from epitally.store import Store, layouts
+from epitally.store import Layout, Store, layouts
 
 # Jobs that load twice give the first load everything that arrived before this day.
 SECOND_LOAD_FROM = date(2022, 1, 1)
@@ -166,13 +167,17 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
     load(reopened, second, "second")
     load(reopened, second, "second")
 
+    def per_region(layout: Layout, **measures: Column) -> DataFrame:
+        return reopened.read(layout).groupBy("region_key").agg(*[value.alias(name) for name, value in measures.items()])
+
     added = F.when(F.col("run_id") == "second", F.col("rows_after") - F.col("rows_before"))
-    days = reopened.read(layouts.CASES_DAILY).groupBy("region_key").agg(F.count("*").alias("stored_days"))
-    runs = reopened.read(layouts.LOAD_LEDGER).groupBy("region_key")
-    weeks = reopened.read(layouts.CASES_WEEKLY).groupBy("region_key")
+    summaries = [
+        per_region(layouts.LOAD_LEDGER, finished_runs=F.count("*"), added_by_run_2=F.sum(added)),
+        per_region(layouts.CASES_DAILY, stored_days=F.count("*")),
+        per_region(layouts.CASES_WEEKLY, weekly_rows=F.count("*"), total_cases=F.sum("weekly_cases")),
+    ]
     return (
-        days.join(runs.agg(F.count("*").alias("finished_runs"), F.sum(added).alias("added_by_run_2")), "region_key")
-        .join(weeks.agg(F.count("*").alias("weekly_rows"), F.sum("weekly_cases").alias("total_cases")), "region_key", "left")
+        align(summaries, ["region_key"])
         .fillna(0)
         .select("region_key", "finished_runs", "stored_days", "added_by_run_2", "weekly_rows", "total_cases")
     )

@@ -100,6 +100,7 @@ def reproduction_number(spark: SparkSession, data_dir: str) -> DataFrame:
 def temperature_attributable_illness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the illness due to cold, allowing for delayed and non-linear effects and pooling regions."""
     inputs = Inputs(spark, data_dir)
-    temperatures = weather.regional_weekly_temperature(weather.plausible_days(inputs.weather_days()), inputs.locations())
+    sound_days = weather.plausible_days(inputs.weather_days())
+    temperatures = weather.regional_weekly_temperature(sound_days, inputs.locations())
     weeks = panel.weekly_panel(inputs.weekly_cases(), inputs.ili_weeks(), temperatures, inputs.regions())
     return attribution.cold_attributable_illness(weeks)

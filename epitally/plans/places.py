@@ -19,7 +19,7 @@ def top_incidence_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_incidence_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each week's spread of case rates over the regions, as a band to judge one region against."""
+    """Estimate each week's spread of case rates over the regions, as a band to hold one region against."""
     inputs = Inputs(spark, data_dir)
     return geography.incidence_quantiles(inputs.weekly_cases(), inputs.regions())
 

@@ -28,7 +28,8 @@ WITH real_epiweeks AS (
 SELECT 'cases' AS feed, report_id AS record_id, 'bad_date' AS reject_reason, report_date AS bad_value
 FROM case_reports WHERE {day_of("report_date")} IS NULL
 UNION SELECT 'weather', reading_id, 'bad_date', obs_time FROM weather_readings WHERE {day_of("obs_time")} IS NULL
-UNION SELECT 'ili', report_id, 'unknown_region', region_code FROM ili_reports ANTI JOIN health_regions USING (region_code)
+UNION SELECT 'ili', report_id, 'unknown_region', region_code
+FROM ili_reports ANTI JOIN health_regions USING (region_code)
 UNION SELECT 'ili', report_id, 'bad_epiweek', epiweek::VARCHAR
 FROM ili_reports SEMI JOIN health_regions USING (region_code) ANTI JOIN real_epiweeks USING (epiweek)"""
 

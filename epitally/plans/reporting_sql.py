@@ -37,7 +37,8 @@ SELECT region_key, week_code,
 FROM split WHERE year > 0 AND week <= 53"""
 
 ILI_SERIES = f"""
-WITH {ILI} SELECT region_key, week_id, week_date + 1 AS week_start, num_ili AS total_ili FROM ili_weeks WHERE num_ili > 0"""
+WITH {ILI}
+SELECT region_key, week_id, week_date + 1 AS week_start, num_ili AS total_ili FROM ili_weeks WHERE num_ili > 0"""
 
 MONTH_SPINE = f"""
 WITH {CASES},

@@ -97,4 +97,5 @@ shifts AS (
     FROM (FROM weeks WHERE weekly_cases >= 0) AS covid JOIN (FROM weeks WHERE num_ili >= 0) AS flu USING (region_key)
     WHERE abs(flu_lead_weeks) <= 8 GROUP BY ALL
     HAVING n_weeks >= 26 AND count(DISTINCT covid.weekly_cases) > 1 AND count(DISTINCT flu.num_ili) > 1)
-FROM shifts QUALIFY row_number() OVER (PARTITION BY region_key ORDER BY round(correlation, 9) DESC, flu_lead_weeks) = 1"""
+FROM shifts
+QUALIFY row_number() OVER (PARTITION BY region_key ORDER BY round(correlation, 9) DESC, flu_lead_weeks) = 1"""

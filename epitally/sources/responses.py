@@ -74,7 +74,7 @@ def _gate(responses: DataFrame, status_ok: Column, array: str, entry: str, check
 
 
 def gate_case_responses(responses: DataFrame) -> DataFrame:
-    """Judge each case response.
+    """Vet each case response.
 
     An accepted one trades its body for the typed array ``entries`` of length ``n_records``. A rejected one
     keeps its body and gets the first ``reject_reason`` that applies: ``http_error`` (any status but 200),
@@ -84,7 +84,7 @@ def gate_case_responses(responses: DataFrame) -> DataFrame:
 
 
 def gate_ili_responses(responses: DataFrame) -> DataFrame:
-    """Judge each ILI response like ``gate_case_responses``, with two differences.
+    """Vet each ILI response like ``gate_case_responses``, with two differences.
 
     Any status below 400 will do, and a body that does not declare success is an ``api_error``, for which
     ``api_message`` holds the service's own explanation.

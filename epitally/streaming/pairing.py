@@ -47,7 +47,8 @@ def pair_cases_with_weather(
         pairs = store.table(CASE_WEATHER_PAIRS)
         if any(part.label == run_id for part in pairs.parts()):
             return
-        run_together(store.spark, *[partial(remember, batch, side, run_id) for side in (TIMELY_TOTALS, TIMELY_READINGS)])
+        sides = (TIMELY_TOTALS, TIMELY_READINGS)
+        run_together(store.spark, *[partial(remember, batch, side, run_id) for side in sides])
         pairs.append(_completed_pairs(store, locations, run_id), run_id)
 
     totals = dated_case_reports(reports, store.study).withColumnRenamed("report_day", "obs_day")

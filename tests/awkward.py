@@ -24,8 +24,8 @@ BAD_BODIES = [
     '[{"result": 1, "ARRAY": [{"date": "2021-01-01", "cases": 1}]}]',
     '{"result": 1, "ARRAY": []}', '{"result": 1, "ARRAY": null}', '{"result": 1, "ARRAY": "[1]"}',
     '{"ARRAY": {"date": "2021-01-01"}, "result": 1}', '{"result": 1, "Array": [{}]}', '{"result": 1, "ARRAY": [null]}',
-    '{"result": "1", "ARRAY": [{}]}', '{"result": true, "ARRAY": [{}], "message": "odd"}', '{"Result": 1, "ARRAY": [{}]}',
-    '{"ARRAY": [3], "result": -2, "message": "none \\u2013 \\"yet\\""}',
+    '{"result": "1", "ARRAY": [{}]}', '{"result": true, "ARRAY": [{}], "message": "odd"}',
+    '{"Result": 1, "ARRAY": [{}]}', '{"ARRAY": [3], "result": -2, "message": "none \\u2013 \\"yet\\""}',
 ]
 ODD_ENTRIES = [None, 5, "text", [], [{"cases": 1}], {}, {"date": 20210101, "region": 7}, {"Date": "2021-05-05"}]
 ODD_NUMBERS = [None, "12", 12.5, True, [1], {"value": 1}, 10**30]
@@ -72,7 +72,9 @@ def write_awkward_tables(folder, seed=7):
         weather_readings=_as_feed(chance, _weather_readings(chance)),
         ili_reports=_as_feed(chance, _ili_reports(chance)),
         case_responses=_as_feed(chance, _responses(chance, "actualsTimeseries", [1, 2, 2, 2, 3, 77], _case_entries)),
-        ili_responses=_as_feed(chance, _responses(chance, "epidata", ["aa,nat", "aa,nat", "nat, aa", "zz,"], _ili_entries)),
+        ili_responses=_as_feed(
+            chance, _responses(chance, "epidata", ["aa,nat", "aa,nat", "nat, aa", "zz,"], _ili_entries)
+        ),
         load_ledger=_as_feed(chance, _ledger(chance)),
         provisional_weeks=list(_provisional_weeks(chance)),
         health_regions=REGIONS,
@@ -106,7 +108,8 @@ def _deliveries(chance, reporting_share):
 
 
 def _case_reports(chance):
-    for region, share in {1: 1, 2: 1, 3: 0.9, 4: 0.5, 5: 0.9, 6: 0.8, 7: 0.8, 8: 0.15, 9: 0.01, -10: 0.5, 77: 0.5}.items():
+    shares = {1: 1, 2: 1, 3: 0.9, 4: 0.5, 5: 0.9, 6: 0.8, 7: 0.8, 8: 0.15, 9: 0.01, -10: 0.5, 77: 0.5}
+    for region, share in shares.items():
         for number, text, landed_at in _deliveries(chance, share):
             total = number * 3 + chance.randrange(8)
             yield region, text, _sometimes(chance, 0.08, [None, None, 0, total * 10], total), landed_at
@@ -132,14 +135,20 @@ def _ili_reports(chance):
     for code in ("nat", "aa", "aa-1", "aa-2", "AA", "éa", "loop-1"):
         for epiweek in _epiweeks():
             for _ in range(chance.choice([0, 1, 1, 1, 2, 2, 4])):
-                figure = 9 if code == "aa-1" else _sometimes(chance, 0.2, [None, None, 0, -1, 1500], chance.randrange(20, 24))
+                figure = 9 if code == "aa-1" else _sometimes(
+                    chance, 0.2, [None, None, 0, -1, 1500], chance.randrange(20, 24)
+                )
                 landed_at = datetime(2021, 1, 1) + timedelta(seconds=chance.randrange(10**8))
-                yield _sometimes(chance, 0.04, BAD_CODES, code), _sometimes(chance, 0.04, BAD_EPIWEEKS, epiweek), figure, landed_at
+                yield _sometimes(chance, 0.04, BAD_CODES, code), _sometimes(
+                    chance, 0.04, BAD_EPIWEEKS, epiweek
+                ), figure, landed_at
 
 
 def _case_entries(chance):
     for number, text, _ in _deliveries(chance, chance.choice([0.05, 0.5])):
-        yield {"cases": _sometimes(chance, 0.1, ODD_NUMBERS, number * 500 + chance.randrange(3)), "date": text, "more": [1]}
+        yield {
+            "cases": _sometimes(chance, 0.1, ODD_NUMBERS, number * 500 + chance.randrange(3)), "date": text, "more": [1]
+        }
 
 
 def _ili_entries(chance):

@@ -23,14 +23,18 @@ def test_collect_compact_report_and_chart(spark, awkward_dir, store, tmp_path, c
 
 
 def test_a_staged_backfill_ends_like_a_full_load(awkward_dir, store):
-    assert main(["backfill", "--data", awkward_dir, "--store", store.folder, "--run-id", "fill", "--batch-runs", "1"]) == 0
+    assert main(
+        ["backfill", "--data", awkward_dir, "--store", store.folder, "--run-id", "fill", "--batch-runs", "1"]
+    ) == 0
     assert_matches_sql(stored_weekly_weather(store), loading_sql.WEEKLY_WEATHER, awkward_dir)
 
 
 def test_a_stream_loads_what_has_landed(awkward_dir, store, tmp_path):
     (tmp_path / "ili_responses").mkdir()
     shutil.copy(f"{awkward_dir}/ili_responses.parquet", tmp_path / "ili_responses")
-    assert main(["stream", "ili-responses", "--data", awkward_dir, "--store", store.folder, "--landing", str(tmp_path)]) == 0
+    assert main(
+        ["stream", "ili-responses", "--data", awkward_dir, "--store", store.folder, "--landing", str(tmp_path)]
+    ) == 0
     assert_matches_sql(stored_ili(store), loading_sql.LOAD_ILI_FEED, awkward_dir)
 
 

@@ -39,7 +39,9 @@ def test_case_forecasts_beat_repeating_last_week(spark, data_dir):
         WHERE week.week_start BETWEEN '2022-03-07' AND '2023-02-20'"""
     assert_matches_sql(result.drop("predicted_cases"), targets, data_dir)
     rows = to_pandas(result)
-    model, naive = (np.linalg.norm(log_errors(rows, guess, "actual_cases")) for guess in ("predicted_cases", "previous_cases"))
+    model, naive = (
+        np.linalg.norm(log_errors(rows, guess, "actual_cases")) for guess in ("predicted_cases", "previous_cases")
+    )
     assert model < 0.9 * naive
 
 
@@ -67,7 +69,8 @@ def test_nowcasts_cover_the_revised_weeks_of_the_third_year(spark, data_dir):
 
 def test_nowcasts_beat_the_first_figure(spark, sample_dir):
     rows = to_pandas(modelling.nowcast_ili_revisions(spark, sample_dir))
-    assert log_errors(rows, "predicted_ili", "final_ili").mean() < 0.4 * log_errors(rows, "first_ili", "final_ili").mean()
+    model, naive = (log_errors(rows, guess, "final_ili").mean() for guess in ("predicted_ili", "first_ili"))
+    assert model < 0.4 * naive
 
 
 def test_imputed_means_beat_the_midpoint(spark, sample_dir):
@@ -83,7 +86,9 @@ def test_imputed_means_beat_the_midpoint(spark, sample_dir):
 
 def test_repaired_totals_meet_the_conditions_of_the_optimum(spark, data_dir):
     result = modelling.monotone_case_totals(spark, data_dir)
-    totals = f"WITH {CASES} SELECT region_key, report_day, cases FROM case_days WHERE cases IS NOT NULL AND report_day {IN_STUDY}"
+    totals = f"""
+        WITH {CASES}
+        SELECT region_key, report_day, cases FROM case_days WHERE cases IS NOT NULL AND report_day {IN_STUDY}"""
     assert_matches_sql(result.drop("repaired_cases"), totals, data_dir)
     for _, series in to_pandas(result).sort_values("report_day").groupby("region_key"):
         steps = np.append(np.diff(series.repaired_cases), 1)
@@ -112,7 +117,9 @@ def test_region_and_week_factors_agree_with_proportional_fitting(spark, data_dir
     expected = observed / observed
     for axis in [0, 1] * 500:
         expected *= np.nansum(observed, axis, keepdims=True) / np.nansum(expected, axis, keepdims=True)
-    np.testing.assert_allclose(rows.pivot(index="region_key", columns="epiweek", values="expected_ili"), expected, rtol=1e-8)
+    np.testing.assert_allclose(
+        rows.pivot(index="region_key", columns="epiweek", values="expected_ili"), expected, rtol=1e-8
+    )
     np.testing.assert_allclose(rows.excess_ratio, rows.num_ili / rows.expected_ili)
 
 
@@ -163,8 +170,8 @@ def test_incidence_quantiles_are_within_one_percent_of_their_rank(spark, data_di
 def test_reporting_reach_is_within_five_percent(spark, data_dir):
     exact = f"""
         WITH {CASES}
-        SELECT coalesce(month, 'all') AS landing_month, count(*) AS true_rows, count(DISTINCT region_key) AS true_regions,
-               count(DISTINCT (region_key, report_day)) AS true_days
+        SELECT coalesce(month, 'all') AS landing_month, count(*) AS true_rows,
+               count(DISTINCT region_key) AS true_regions, count(DISTINCT (region_key, report_day)) AS true_days
         FROM (SELECT *, strftime(landed_at, '%Y-%m') AS month FROM dated_cases) GROUP BY ROLLUP (month)"""
     months = to_pandas(auditing.approx_reporting_reach(spark, data_dir)).merge(query(exact, data_dir), how="outer")
     assert (months.n_rows == months.true_rows).all()

@@ -77,7 +77,9 @@ def test_the_next_run_repairs_what_an_abandoned_one_left_stale(spark, store):
     assert weeks_in(store) == WEEKS
     load(store, totals(spark, TOTALS[:1]), "c")
     assert weeks_in(store) == WEEKS_AFTER_LATE_TOTALS
-    assert rows_of(ledger.load_stats(store.read(layouts.LOAD_LEDGER)), "run_id", "unlogged_rows") == [("a", 0), ("c", 1)]
+    assert rows_of(
+        ledger.load_stats(store.read(layouts.LOAD_LEDGER)), "run_id", "unlogged_rows"
+    ) == [("a", 0), ("c", 1)]
 
 
 def test_loads_go_on_after_compaction(spark, store):
@@ -119,11 +121,15 @@ def test_bad_responses_and_entries_are_quarantined_and_the_rest_is_stored(spark,
     sent = [("nat", 202053, 10), ("nat", 202053, 99), ("zz", 202101, 5), ("aa", 202153, 1), ("aa", 202009, 1)]
     entries = [dict(zip(("region", "epiweek", "num_ili"), each)) for each in sent]
     bodies = [json.dumps({"result": 1, "epidata": entries}), '{"result": -2, "message": "no results"}']
-    fetched = frame(spark, "ili_responses", [(number, "aa,nat", LANDED, 200, body) for number, body in enumerate(bodies)])
+    fetched = frame(
+        spark, "ili_responses", [(number, "aa,nat", LANDED, 200, body) for number, body in enumerate(bodies)]
+    )
     for run_id in "ab":
         load(store, feeds.from_ili_responses(fetched, frame(spark, "health_regions", REGIONS)), run_id)
     assert rows_of(store.read(layouts.ILI_WEEKLY)) == [(2, day("2020-12-27"), 202052, 202053, 10, 0, "a")]
-    assert rows_of(store.read(layouts.QUARANTINE), "record_id", "src_pos", "reject_reason", "bad_value", "api_message") == [
+    assert rows_of(
+        store.read(layouts.QUARANTINE), "record_id", "src_pos", "reject_reason", "bad_value", "api_message"
+    ) == [
         (0, 2, "unknown_region", "zz", None),
         (0, 3, "bad_epiweek", "202153", None),
         (1, None, "api_error", None, "no results"),
@@ -131,7 +137,9 @@ def test_bad_responses_and_entries_are_quarantined_and_the_rest_is_stored(spark,
 
 
 def test_a_failing_feed_stops_no_other_and_is_loaded_by_the_retry(spark, store):
-    weather = feeds.from_weather_readings(frame(spark, "weather_readings", [(1, 1, "2021-01-01", 1.0, 0.0, 2.0, LANDED)]))
+    weather = feeds.from_weather_readings(
+        frame(spark, "weather_readings", [(1, 1, "2021-01-01", 1.0, 0.0, 2.0, LANDED)])
+    )
     broken = replace(weather, rows=weather.rows.withColumn("tavg", F.raise_error("unreadable")))
     collection = collect_all(store, [broken, totals(spark, TOTALS)], "a")
     assert not collection.succeeded and weeks_in(store) == WEEKS
@@ -158,11 +166,15 @@ def test_a_backfill_takes_four_batches_then_everything_and_can_be_repeated(spark
             2: [25, 30, 30, 30, 30, 30],
             3: [24, 48, 72, 96, 129, 129],
         }
-    assert rows_of(store.read(layouts.CASES_WEEKLY).groupBy("region_key").sum("weekly_cases")) == [(1, 129), (2, 29), (3, 128)]
+    assert rows_of(store.read(layouts.CASES_WEEKLY).groupBy("region_key").sum("weekly_cases")) == [
+        (1, 129), (2, 29), (3, 128)
+    ]
 
 
 def test_each_location_of_a_backfill_is_at_its_own_stage(spark, store):
-    readings = [(10 * place + n, place, f"2021-01-0{n}", 1.0, 0.0, 2.0, LANDED) for place in (1, 2) for n in range(1, 8)]
+    readings = [
+        (10 * place + n, place, f"2021-01-0{n}", 1.0, 0.0, 2.0, LANDED) for place in (1, 2) for n in range(1, 8)
+    ]
     stages = backfill.Stages(batch_size=3, batch_runs=1)
     backfill.backfill_weather(store, frame(spark, "weather_readings", readings[:7]), ["a"], stages)
     backfill.backfill_weather(store, frame(spark, "weather_readings", readings), ["b", "c", "d"], stages)
@@ -179,14 +191,18 @@ def test_an_ili_backfill_ends_in_the_ili_table(spark, store):
         return json.dumps({"result": 1, "epidata": [{"region": "nat", "epiweek": 202101, "num_ili": figure}]})
 
     fetched = frame(spark, "ili_responses", [(1, "nat", LANDED, 200, body(7)), (2, "aa,nat", LANDED, 200, body(8))])
-    backfill.backfill_ili(store, fetched, frame(spark, "health_regions", REGIONS), "fill", backfill.Stages(batch_runs=0))
+    backfill.backfill_ili(
+        store, fetched, frame(spark, "health_regions", REGIONS), "fill", backfill.Stages(batch_runs=0)
+    )
     assert rows_of(store.read(layouts.ILI_BY_REQUEST), "requested", "num_ili") == [("aa,nat", 8), ("nat", 7)]
     assert rows_of(store.read(layouts.ILI_WEEKLY), "region_key", "num_ili") == [(2, 7)]
 
 
 def test_revisions_merge_the_same_in_overlapping_loads(spark, store):
     landed = [LANDED + timedelta(number) for number in range(6)]
-    reports = [(number, "nat", 202101, figure, landed[number]) for number, figure in enumerate([5, 5, None, None, 5, 6])]
+    reports = [
+        (number, "nat", 202101, figure, landed[number]) for number, figure in enumerate([5, 5, None, None, 5, 6])
+    ]
     regions = frame(spark, "health_regions", REGIONS)
     for run_id, sent in enumerate([reports[:3], reports[1:5], reports]):
         merge_ili_revisions(store, frame(spark, "ili_reports", sent), regions, str(run_id))

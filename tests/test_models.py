@@ -25,7 +25,10 @@ def week(number):
 def test_repaired_totals_follow_the_max_min_formula(values):
     n = len(values)
     expected = [
-        max(min(sum(values[first : last + 1]) / (last + 1 - first) for last in range(place, n)) for first in range(place + 1))
+        max(
+            min(sum(values[first : last + 1]) / (last + 1 - first) for last in range(place, n))
+            for first in range(place + 1)
+        )
         for place in range(n)
     ]
     assert repair.pool_adjacent_violators(np.array(values)).tolist() == pytest.approx(expected)
@@ -38,7 +41,9 @@ def test_spikes_are_removed_and_rising_totals_are_not_touched(spark):
 
 
 def incidence_of(spark, new_cases):
-    totals = [(1, MONDAY + timedelta(number - 1), int(total)) for number, total in enumerate(accumulate([0, *new_cases]))]
+    totals = [
+        (1, MONDAY + timedelta(number - 1), int(total)) for number, total in enumerate(accumulate([0, *new_cases]))
+    ]
     return transmission.daily_incidence(frame(spark, TOTALS, [*totals, (2, MONDAY, 5), (3, MONDAY, None)]))
 
 
@@ -60,7 +65,9 @@ def test_turning_points_of_a_noisy_series_are_dated(spark):
     daily_means = 30 * np.exp(np.cumsum(np.repeat(weekly_growth, 7)) / 7)
     phases = transmission.trend_phases(incidence_of(spark, np.random.default_rng(2).poisson(daily_means)))
     first, second, third = phases.orderBy("phase").collect()
-    assert [math.log1p(each.weekly_growth) for each in (first, second, third)] == pytest.approx([0.25, -0.2, 0.15], abs=0.02)
+    assert [math.log1p(each.weekly_growth) for each in (first, second, third)] == pytest.approx(
+        [0.25, -0.2, 0.15], abs=0.02
+    )
     assert (first.turning_point, second.turning_point, third.turning_point) == (None, "peak", "trough")
     assert week(14) <= second.turning_week <= week(15) and week(34) <= third.turning_week <= week(35)
     assert first.n_weeks + second.n_weeks + third.n_weeks == 50
@@ -79,7 +86,8 @@ def test_a_known_effect_of_cold_is_recovered_and_seasons_are_not_mistaken_for_on
         rows += [(region, week(n), int(covid[n]), int(flu[n]), temperature[n], None, None) for n in range(156)]
     rows += [(98, week(n), 0, None, 80.0, None, None) for n in range(60)] + [(99, MONDAY, 1, 1, None, None, None)]
 
-    found = {(each.disease, each.region_key): each for each in attribution.cold_attributable_illness(frame(spark, WEEKLY_PANEL.columns, rows)).collect()}
+    estimates = attribution.cold_attributable_illness(frame(spark, WEEKLY_PANEL.columns, rows))
+    found = {(each.disease, each.region_key): each for each in estimates.collect()}
     assert len(found) == 61 and found["covid", 98].attributable_illness == 0
     for region, fraction in true_fraction.items():
         flu, covid = found["flu", region], found["covid", region]
@@ -89,7 +97,9 @@ def test_a_known_effect_of_cold_is_recovered_and_seasons_are_not_mistaken_for_on
 
 
 def test_region_and_week_factors_converge_on_a_thin_chain_of_regions(spark):
-    figures = [(region, 202101 + region + step, 10 ** (region % 5) + 7 * step) for region in range(40) for step in (0, 1)]
+    figures = [
+        (region, 202101 + region + step, 10 ** (region % 5) + 7 * step) for region in range(40) for step in (0, 1)
+    ]
     figures += [(50, 202201, 3), (50, 202202, 9), (51, 202201, 9), (51, 202202, 3)]
     weeks = frame(spark, "region_key BIGINT, epiweek INT, num_ili BIGINT", figures)
     fitted = ili.region_week_effects(weeks, frame(spark, "health_regions", []))
@@ -119,7 +129,9 @@ def test_an_ili_forecast_uses_only_weather_weeks_that_are_over(spark):
 
     def predictions(shift):
         rows = [(key, week(n), value + (shift if n == 34 else 0)) for (key, n), value in np.ndenumerate(temperature)]
-        result = forecast.forecast_ili(weeks, frame(spark, "region_key BIGINT, week_start DATE, tavg_f DOUBLE", rows), week(30))
+        result = forecast.forecast_ili(
+            weeks, frame(spark, "region_key BIGINT, week_start DATE, tavg_f DOUBLE", rows), week(30)
+        )
         return rows_of(result, "week_date", "region_key", "predicted_ili")
 
     changed = [one[0] for one, other in zip(predictions(0), predictions(-8)) if one[2] != pytest.approx(other[2])]
@@ -127,8 +139,12 @@ def test_an_ili_forecast_uses_only_weather_weeks_that_are_over(spark):
 
 
 def test_a_nowcast_uses_the_habit_of_its_region_or_else_of_all(spark):
-    regions = frame(spark, "health_regions", [(key, code, None, "state", None, 1, None, None) for key, code in enumerate("abc")])
-    history = [(code, 202100 + number, 100, final) for code, final in (("a", 200), ("b", 100)) for number in range(1, 51)]
+    regions = frame(
+        spark, "health_regions", [(key, code, None, "state", None, 1, None, None) for key, code in enumerate("abc")]
+    )
+    history = [
+        (code, 202100 + number, 100, final) for code, final in (("a", 200), ("b", 100)) for number in range(1, 51)
+    ]
     recent = [(code, 202210, 100, 5) for code in "abc"]
     reports = [
         (2 * number + step, code, epiweek, figures[step], LANDED)
@@ -143,7 +159,9 @@ def test_an_imputed_mean_ignores_held_out_days_and_stays_between_the_extremes(sp
     training = [(1, MONDAY + timedelta(number), 8.0, 0.0, 10.0) for number in range(7)]
     others = [(1, week(1), 0.0, 0.0, 20.0), (1, week(2), None, 3.0, 3.0), (2, MONDAY, None, 0.0, 5.0)]
     unusable = [(3, MONDAY, None, 5.0, 0.0), (3, week(1), None, None, 5.0), (3, week(2), None, 0.0, 99.9)]
-    days = frame(spark, "location_id BIGINT, obs_day DATE, tavg DOUBLE, tmin DOUBLE, tmax DOUBLE", training + others + unusable)
+    days = frame(
+        spark, "location_id BIGINT, obs_day DATE, tavg DOUBLE, tmin DOUBLE, tmax DOUBLE", training + others + unusable
+    )
     expected = [(1, week(1), 0.0, 16.0), (1, week(2), None, 3.0), (2, MONDAY, None, 4.0)]
     assert_same_rows(repair.impute_mean_temperature(days, week(1)).collect(), expected)
 
@@ -152,6 +170,8 @@ def test_an_imputed_mean_ignores_held_out_days_and_stays_between_the_extremes(sp
 def test_each_of_few_distinct_profiles_gets_a_cluster(spark, n_profiles):
     months = [1] * 40 + list(range(2, n_profiles + 1))
     rows = [(region, day(f"2021-0{month}-05"), region + 1) for region, month in enumerate(months)] + [(99, MONDAY, -3)]
-    clustered = curves.cluster_epidemic_curves(frame(spark, "region_key BIGINT, report_day DATE, new_cases BIGINT", rows))
+    clustered = curves.cluster_epidemic_curves(
+        frame(spark, "region_key BIGINT, report_day DATE, new_cases BIGINT", rows)
+    )
     found = rows_of(clustered, "cluster_id", "distance")
     assert len(found) == len(months) and set(found) == {(cluster, 0) for cluster in range(n_profiles)}

@@ -20,7 +20,10 @@ from tests.support import assert_same_rows, frame, rows_of, settings
 def test_sequences_continue_across_slices(spark):
     chance = random.Random(1)
     orders = chance.sample(range(-(2**62), 2**62, 2**20), 1500) + list(range(2**62, 2**62 + 500))
-    rows = [(chance.choice(["hot", "hot", str(chance.randrange(60))]), order, chance.choice([None, 1, 2])) for order in orders]
+    rows = [
+        (chance.choice(["hot", "hot", str(chance.randrange(60))]), order, chance.choice([None, 1, 2]))
+        for order in orders
+    ]
     groups = defaultdict(list)
     for key, order, value in sorted(rows, key=lambda row: row[1]):
         groups[key].append((order, value))
@@ -92,7 +95,9 @@ def test_components_are_merged_across_chunks(spark):
     chance = random.Random(2)
     path = chance.sample(range(-500, 500), 200)
     graphs = {"path": list(zip(path, path[1:])), "sparse": [tuple(chance.sample(range(300), 2)) for _ in range(170)]}
-    edges = frame(spark, "graph STRING, src BIGINT, dst BIGINT", [(name, *edge) for name in graphs for edge in graphs[name]])
+    edges = frame(
+        spark, "graph STRING, src BIGINT, dst BIGINT", [(name, *edge) for name in graphs for edge in graphs[name]]
+    )
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "60"}):
         found = rows_of(connected_components(edges, "graph", batches_per_chunk=1))
     assert found == sorted(
@@ -104,8 +109,9 @@ def test_components_are_merged_across_chunks(spark):
 
 def great_circle_km(one, other):
     (lat_a, lon_a), (lat_b, lon_b) = map(math.radians, one), map(math.radians, other)
-    haversine = math.sin((lat_a - lat_b) / 2) ** 2 + math.cos(lat_a) * math.cos(lat_b) * math.sin((lon_a - lon_b) / 2) ** 2
-    return 2 * 6371 * math.asin(math.sqrt(haversine))
+    north_south = math.sin((lat_a - lat_b) / 2) ** 2
+    east_west = math.cos(lat_a) * math.cos(lat_b) * math.sin((lon_a - lon_b) / 2) ** 2
+    return 2 * 6371 * math.asin(math.sqrt(north_south + east_west))
 
 
 def scattered_places(seed):
@@ -132,7 +138,9 @@ def test_nearest_targets_match_brute_force(spark, cell_capacity):
         rows = [(number, *place) for number, place in enumerate([*places, (None, 0.0), (math.nan, 0.0), (45.0, 267.0)])]
         return frame(spark, f"{name} BIGINT, latitude DOUBLE, longitude DOUBLE", rows)
 
-    found = nearest_within(placed("origin", origins), "origin", placed("target", targets), "target", 4, 35, cell_capacity)
+    found = nearest_within(
+        placed("origin", origins), "origin", placed("target", targets), "target", 4, 35, cell_capacity
+    )
     assert_same_rows(found.collect(), expected)
 
 
@@ -144,7 +152,9 @@ def test_clusters_match_brute_force(spark, cell_capacity):
         keys = range(len(places))
         links = [(one, other) for one in keys for other in keys if great_circle_km(places[one], places[other]) <= 20]
         rows += [(key, week, *places[key]) for key in keys]
-        expected += [(key, week, min(group), len(group)) for key, group in components_by_brute_force(keys, links).items()]
+        expected += [
+            (key, week, min(group), len(group)) for key, group in components_by_brute_force(keys, links).items()
+        ]
     points = frame(spark, "key BIGINT, week INT, latitude DOUBLE, longitude DOUBLE", rows)
     assert rows_of(proximity_clusters(points, "key", "week", 20, cell_capacity)) == sorted(expected)
 

@@ -41,7 +41,9 @@ def test_a_report_is_sorted_across_its_files(spark, store, tmp_path):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         report.publish_report(store, frame(spark, "seasons", []), str(tmp_path / "report"), region_keys=[1, 3])
     files = sorted(Path(tmp_path, "report").glob("*.parquet"))
-    written = [(row["region_key"], row["week_id"], row["value"]) for path in files for row in pq.read_table(path).to_pylist()]
+    written = [
+        (row["region_key"], row["week_id"], row["value"]) for path in files for row in pq.read_table(path).to_pylist()
+    ]
     assert len(files) > 1 and written == sorted(week for week in weeks if week[0] != 2)
 
 
@@ -54,4 +56,5 @@ def test_a_chart_is_valid_svg_with_one_point_per_week_inside_its_frame(spark):
     assert [band.get("class") for band in drawing.findall("{*}rect")] == ["summer", "Summer", "winter", "winter"]
     assert [dot.findtext("{*}title") for dot in dots] == ["Week of 2021-12-27: 235,567", "Week of 2022-04-11: 7"]
     for dot in dots:
-        assert charts.LEFT <= float(dot.get("cx")) <= charts.RIGHT and charts.TOP <= float(dot.get("cy")) <= charts.BOTTOM
+        assert charts.LEFT <= float(dot.get("cx")) <= charts.RIGHT
+        assert charts.TOP <= float(dot.get("cy")) <= charts.BOTTOM

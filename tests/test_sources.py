@@ -44,7 +44,9 @@ def test_an_ili_error_keeps_the_message_of_the_service(spark):
 
 
 def test_one_odd_entry_spoils_no_other(spark):
-    entries = [{"date": "2021-01-01", "cases": "5"}, 7, None, {"cases": 8, "date": [1]}, {"date": "2021-01-02", "cases": 9}]
+    entries = [
+        {"date": "2021-01-01", "cases": "5"}, 7, None, {"cases": 8, "date": [1]}, {"date": "2021-01-02", "cases": 9}
+    ]
     fetched = frame(spark, "case_responses", [(1, 1, LANDED, 200, json.dumps({"actualsTimeseries": entries}))])
     flat = responses.case_entries(responses.gate_case_responses(fetched))
     assert rows_of(flat, "src_pos", "report_day", "cases") == [
@@ -59,7 +61,9 @@ def test_one_odd_entry_spoils_no_other(spark):
 def test_a_rejected_record_is_kept_whole_and_once(spark):
     report = (7, 1, "17/04/2021", None, datetime(2021, 4, 18, 1, 2, 3, 456789))
     [reject] = records.rejected_case_reports(frame(spark, "case_reports", [report, report])).collect()
-    assert (reject.feed, reject.record_id, reject.reject_reason, reject.bad_value) == ("cases", 7, "bad_date", report[2])
+    assert (reject.feed, reject.record_id, reject.reject_reason, reject.bad_value) == (
+        "cases", 7, "bad_date", report[2]
+    )
     assert json.loads(reject.record) == {
         "report_id": 7,
         "region_key": 1,

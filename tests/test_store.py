@@ -55,7 +55,9 @@ def test_an_unfinished_write_is_invisible(spark, store):
     table.upsert(frame(spark, COLUMNS, [(1, "a")]), "one")
     # What a writer leaves behind that dies before it is done.
     half_done = frame(spark, f"{COLUMNS}, version INT", [(1, "lost", 2), (9, "lost", 2)]).write
-    half_done.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{table.folder}/000002-rows-two")
+    half_done.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        f"{table.folder}/000002-rows-two"
+    )
     assert (table.version(), rows_of(table.read())) == (1, [(1, "a")])
     table.upsert(frame(spark, COLUMNS, [(1, "b")]), "two")
     assert (table.version(), rows_of(table.read())) == (3, [(1, "b")])

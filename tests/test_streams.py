@@ -74,7 +74,9 @@ def test_the_board_does_not_depend_on_the_order_of_arrival(store, landing):
     drain(writer)
     landing.deliver("case_reports", (4, 1, "2021-01-09", 49, LANDED), (9, 1, "2021-01-02", 10, later))
     drain(writer)
-    assert rows_of(store.read(boards.LATEST_TOTALS)) == [(1, day("2021-01-09"), 49, later), (2, day("2021-01-01"), 7, LANDED)]
+    assert rows_of(store.read(boards.LATEST_TOTALS)) == [
+        (1, day("2021-01-09"), 49, later), (2, day("2021-01-01"), 7, LANDED)
+    ]
 
 
 def test_a_response_counts_once_across_batches(store, landing):
@@ -85,7 +87,9 @@ def test_a_response_counts_once_across_batches(store, landing):
     landing.deliver("case_responses", failed, (2, 1, LANDED, 200, '{"actualsTimeseries": [1]}'))
     landing.deliver("ili_responses", (1, "nat", LANDED, None, None))
     drain(writer)
-    assert rows_of(store.read(boards.FEED_HEALTH)) == [("cases", LANDED.date(), 2, 1, 28), ("ili", LANDED.date(), 1, 1, 0)]
+    assert rows_of(store.read(boards.FEED_HEALTH)) == [
+        ("cases", LANDED.date(), 2, 1, 28), ("ili", LANDED.date(), 1, 1, 0)
+    ]
 
 
 def test_a_pair_is_written_when_its_second_side_arrives(spark, store, landing):
