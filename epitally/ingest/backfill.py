@@ -71,7 +71,8 @@ def waiting_series(store: Store, feed: Feed, series: DataFrame, stages: Stages =
 
     The offset moves only when a run is recorded, so a run that is started again offers the same rows.
     """
-    state = series_state(store.read(LOAD_LEDGER), feed)
+    # A store enters a series once per run, so none is hot, and one shuffle serves both steps of the count.
+    state = series_state(store.read(LOAD_LEDGER).repartition(feed.series), feed)
     return stages.unfinished(series.select(feed.series).join(state, feed.series, "left"))
 
 
@@ -128,9 +129,8 @@ def backfill_ili(store: Store, fetched: DataFrame, regions: DataFrame, name: str
     """
     gated = materialize(responses.gate_ili_responses(fetched), "gated")
     storable = partial(responses.storable_ili_entries, regions=regions, study=store.study)
-    runs = _backfill_responses(
-        store, ILI_REQUESTS, gated, responses.ili_rejects(gated, regions), storable, name, stages
-    )
+    rejects = responses.ili_rejects(gated, regions)
+    runs = _backfill_responses(store, ILI_REQUESTS, gated, rejects, storable, name, stages)
     weeks = first_per_key(store.read(ILI_REQUESTS.table).drop("requested", "run_id"), ILI.table.key, "source_id")
     store_rows(store, Delivery(ILI, weeks), name)
     return runs
@@ -150,7 +150,7 @@ def _backfill_responses(
     turn = F.row_number().over(Window.partitionBy(feed.series).orderBy("response_id"))
     turns = materialize(accepted.withColumn("turn", turn).where(F.col("turn") <= stages.total_runs), "turns")
 
-    used = responses.accepted_responses(gated.join(turns, "response_id", "left_semi"), feed.series)
+    used = responses.accepted_responses(gated, feed.series).join(turns, "response_id", "left_semi")
     position = F.row_number().over(Window.partitionBy("response_id").orderBy("src_pos")) - 1
     entries = (
         storable_entries(used)

@@ -63,7 +63,7 @@ def from_ili_reports(reports: DataFrame, regions: DataFrame, study: Study = STUD
 def from_case_responses(fetched: DataFrame) -> Delivery:
     """Deliver answers of the case service. The earliest entry for a region and day stands."""
     gated = responses.gate_case_responses(fetched)
-    days = responses.first_entry_per_key(responses.storable_case_entries(gated), CASES.table.key)
+    days = responses.fetched_case_days(gated)
     accepted = gated.where(gated["reject_reason"].isNull())
     return Delivery(CASES, days, responses.case_rejects(gated), participants=accepted, reused=(gated,))
 
@@ -71,8 +71,7 @@ def from_case_responses(fetched: DataFrame) -> Delivery:
 def from_ili_responses(fetched: DataFrame, regions: DataFrame, study: Study = STUDY) -> Delivery:
     """Deliver answers of the ILI service. The earliest entry for a region and epiweek stands."""
     gated = responses.gate_ili_responses(fetched)
-    entries = responses.storable_ili_entries(gated, regions, study).drop("requested")
-    weeks = responses.first_entry_per_key(entries, ILI.table.key)
+    weeks = responses.fetched_ili_weeks(gated, regions, study)
     return Delivery(ILI, weeks, responses.ili_rejects(gated, regions), reused=(gated,))
 
 

@@ -73,7 +73,8 @@ def _slice_large_groups(rows: DataFrame, key: Sequence[str], order: str, slice_r
     Gives None if no group is large.
     """
     draw = F.xxhash64(*key, order)
-    sample = rows.select(*key, order).where(draw % slice_rows == 0).orderBy(draw).limit(MAX_SLICES)
+    highest_drawn = -(2**63) + (2**64 - 1) // slice_rows
+    sample = rows.select(*key, order).where(draw <= highest_drawn).orderBy(draw).limit(MAX_SLICES)
     drawn = sample.toArrow().to_pandas()
     drawn = drawn[drawn.duplicated(list(key), keep=False)]
     if drawn.empty:

@@ -164,8 +164,19 @@ def storable_ili_entries(responses: DataFrame, regions: DataFrame, study: Study
     return valid_ili(_flatten_ili(responses, F.col("entries")), regions, study).drop("region_code")
 
 
-def first_entry_per_key(entries: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each key's earliest entry, by response and then by position, with its response as ``source_id``."""
+def fetched_case_days(gated: DataFrame) -> DataFrame:
+    """One running total per region and day, from the earliest entry, with its response as ``source_id``."""
+    return _first_entry_per_key(storable_case_entries(gated), ["region_key", "report_day"])
+
+
+def fetched_ili_weeks(gated: DataFrame, regions: DataFrame, study: Study = STUDY) -> DataFrame:
+    """One figure per known region and epiweek of the study; see ``fetched_case_days``."""
+    entries = _flatten_ili(gated, F.col("entries")).drop("requested")
+    return valid_ili(_first_entry_per_key(entries, ["region_code", "epiweek"]), regions, study).drop("region_code")
+
+
+def _first_entry_per_key(entries: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key's earliest entry, by response and then by position."""
     # One decimal in place of a pair keeps this a hash aggregation. Positions are below 2 ** 31.
     arrival = F.col("response_id").cast("decimal(19,0)") * 2**31 + F.col("src_pos")
     first = first_per_key(entries.withColumn("arrival", arrival), key, "arrival")
