@@ -12,9 +12,9 @@ from epitally.functions.measures import landing_delay
 from epitally.functions.statistics import clamp
 from epitally.functions.weeks import monday_week, month_starts, next_month_start, parse_day
 from epitally.operators.keyed import stack
-from epitally.operators.sequence import in_sequence
 from epitally.operators.series import pack_series
-from epitally.sources.records import dated_case_reports, valid_ili
+from epitally.operators.skew import in_sequence
+from epitally.sources.records import dated_case_reports, valid_ili, with_ili_dates
 from epitally.sources.responses import accepted_responses, gate_case_responses
 from epitally.study import STUDY, Study
 
@@ -162,13 +162,15 @@ def ili_reporting_triangle(
     ``share_of_final`` sets the known visits against the sum of the latest figures, and so shows how long a
     week keeps growing. The nation is left out, since it contains the other regions.
     """
-    figures = valid_ili(usable_figures(reports).where(F.col("region_code") != NATION_CODE), regions, study)
+    figures = with_ili_dates(usable_figures(reports).where(F.col("region_code") != NATION_CODE))
     # What lands before the week is over counts for week 0, and what lands after the horizon only as final.
     weeks_after = clamp(F.floor((landing_delay("week_date") - 7) / 7), 0, max_weeks + 1).cast("int")
+    latest = figures.groupBy("region_code", "epiweek", weeks_after.alias("weeks_after")).agg(
+        F.max("report_id").alias("report_id"), F.max_by("num_ili", "report_id").alias("num_ili")
+    )
     in_order = Window.partitionBy("region_key", "epiweek").orderBy("weeks_after")
     changes = (
-        figures.groupBy("region_key", "epiweek", weeks_after.alias("weeks_after"))
-        .agg(F.max("report_id").alias("report_id"), F.max_by("num_ili", "report_id").alias("num_ili"))
+        valid_ili(latest, regions, study)
         .withColumn("standing", F.max_by("num_ili", "report_id").over(in_order))
         .withColumn("stood_before", F.lag("standing").over(in_order))
         .groupBy("epiweek", "weeks_after")
@@ -198,7 +200,9 @@ def payload_changes(fetched: DataFrame) -> DataFrame:
     paired = in_sequence(histories, ["region_key"], "response_id", previous=previous, slice_rows=200)
     response = ["response_id", "region_key", "previous_id"]
     both = F.concat("entries", F.coalesce("old_entries", F.array()))
-    entries = paired.select(*response, F.size("entries").alias("n_new"), F.posexplode(both).alias("place", "entry"))
+    entries = paired.repartition("response_id").select(
+        *response, F.size("entries").alias("n_new"), F.posexplode(both).alias("place", "entry")
+    )
     new_place = F.when(F.col("place") < F.col("n_new"), F.col("place"))
     old_place = F.when(F.col("place") >= F.col("n_new"), F.col("place"))
     days = entries.groupBy(*response, parse_day("entry.date").alias("day")).agg(

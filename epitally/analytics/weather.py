@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from epitally.analytics.report import tag_seasons
 from epitally.functions.measures import fahrenheit
 from epitally.functions.weeks import monday_of
-from epitally.operators.keyed import join_skewed
 from epitally.operators.series import with_streak
+from epitally.operators.skew import join_skewed
 from epitally.sources.records import TEMPERATURES
 
 # Just beyond the coldest and hottest air ever measured, in Celsius.
@@ -49,7 +49,7 @@ def nearby_weekly_temperature(days: DataFrame, nearest: DataFrame) -> DataFrame:
     """
     weight = 1 / F.greatest("distance_km", F.lit(1.0))
     return (
-        join_skewed(nearest, _location_weeks(plausible_days(days)), ["location_id"], "inner")
+        join_skewed(nearest, _location_weeks(plausible_days(days)), ["location_id"], ["region_key"], "inner")
         .groupBy("region_key", "week_start")
         .agg(
             (F.sum(F.col("tavg_f") * weight) / F.sum(weight)).alias("tavg_f"),

@@ -14,8 +14,8 @@ from epitally.folders import materialize
 from epitally.ingest.feeds import CASES, ILI, ILI_REQUESTS, WEATHER, Delivery, Feed
 from epitally.ingest.ledger import run_label, series_state
 from epitally.ingest.load import load, store_rows
-from epitally.operators.keyed import first_per_key, join_skewed
-from epitally.operators.sequence import in_sequence
+from epitally.operators.keyed import first_per_key
+from epitally.operators.skew import in_sequence, join_skewed
 from epitally.session import run_together
 from epitally.sources import responses
 from epitally.sources.records import TEMPERATURES, dated_readings, rejected_readings
@@ -61,7 +61,7 @@ STAGES = Stages()
 def next_batch(reports: DataFrame, ledger: DataFrame, stages: Stages = STAGES) -> DataFrame:
     """The case reports that each region's next run will offer, with their place ``src_pos`` in its feed."""
     sent = reports.select("report_id", "region_key", "report_date", "cases")
-    waiting = stages.unfinished(join_skewed(sent, series_state(ledger, CASES), ["region_key"]))
+    waiting = stages.unfinished(join_skewed(sent, series_state(ledger, CASES), ["region_key"], ["report_id"]))
     numbered = in_sequence(waiting.distinct(), ["region_key"], "report_id", position="src_pos")
     return numbered.where(stages.offers()).select("report_id", "region_key", "src_pos", "report_date", "cases")
 
@@ -186,7 +186,7 @@ def _report_runs(ledger: DataFrame, feed: Feed, accepted: DataFrame, runs: DataF
     )
     before, after = F.coalesce("rows_before", "stored_rows"), F.coalesce("rows_after", "stored_rows")
     return (
-        join_skewed(accepted, series_state(ledger, feed), [feed.series])
+        join_skewed(accepted, series_state(ledger, feed), [feed.series], ["response_id"])
         .join(entered, "response_id", "left")
         .select(
             "response_id",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from epitally.ingest.feeds import CASES, ILI, WEATHER, Feed
 from epitally.operators.keyed import first_per_key, stack
-from epitally.operators.sequence import in_sequence
+from epitally.operators.skew import in_sequence
 from epitally.store import Store
 from epitally.store.layouts import LOAD_LEDGER
 

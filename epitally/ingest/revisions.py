@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epitally.folders import materialize
-from epitally.operators.keyed import join_skewed
-from epitally.operators.sequence import in_sequence
+from epitally.operators.skew import in_sequence, join_skewed
 from epitally.sources.records import valid_ili
 from epitally.store import Layout, Store
 
@@ -32,11 +31,11 @@ def merge_ili_revisions(store: Store, reports: DataFrame, regions: DataFrame, ru
     """
     history = store.table(ILI_HISTORY)
     current = history.read().where(F.col("valid_to").isNull()).select(*_FIGURE, _version().alias("current"))
-    sent = valid_ili(reports, regions, store.study).select(
+    sent = valid_ili(reports, regions, store.study, row_id=["report_id"]).select(
         *_FIGURE, "report_id", "num_ili", F.col("landed_at").alias("valid_from")
     )
     is_first = F.col("current").isNull()
-    unseen = join_skewed(sent.distinct(), current, _FIGURE).where(
+    unseen = join_skewed(sent.distinct(), current, _FIGURE, ["report_id"]).where(
         is_first | (F.col("report_id") > F.col("current.report_id"))
     )
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epitally.folders import materialize
+from epitally.operators.skew import join_skewed
 from epitally.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -24,7 +25,7 @@ def reachable(starts: DataFrame, links: DataFrame) -> DataFrame:
     shortcuts = single_steps = links.select(F.col("node").alias("reached"), "successor")
     length = 1
     while True:
-        longer = paths.join(shortcuts, "reached").select(
+        longer = join_skewed(paths, shortcuts, ["reached"], ["node"], "inner").select(
             "node", F.col("successor").alias("reached"), (F.col("steps") + length).alias("steps")
         )
         shortest = paths.unionByName(longer).groupBy("node", "reached").agg(F.min("steps").alias("steps"))
@@ -33,8 +34,8 @@ def reachable(starts: DataFrame, links: DataFrame) -> DataFrame:
         if paths.where(F.col("steps") == length - 1).join(single_steps, "reached", "left_semi").isEmpty():
             return paths.drop("steps")
         second_leg = shortcuts.toDF("successor", "end")
-        doubled = shortcuts.join(second_leg, "successor").select("reached", F.col("end").alias("successor"))
-        shortcuts = materialize(doubled, "shortcuts")
+        doubled = join_skewed(shortcuts, second_leg, ["successor"], ["reached"], "inner")
+        shortcuts = materialize(doubled.select("reached", F.col("end").alias("successor")), "shortcuts")
 
 
 def connected_components(edges: DataFrame, scope: str, batches_per_chunk: int = 100) -> DataFrame:
@@ -68,7 +69,7 @@ def connected_components(edges: DataFrame, scope: str, batches_per_chunk: int =
     if ties.isEmpty():
         return lowest
     merged = connected_components(ties, scope, batches_per_chunk).toDF(scope, "component", "merged_into")
-    return lowest.join(materialize(merged, "merged"), [scope, "component"], "left").select(
+    return join_skewed(lowest, materialize(merged, "merged"), [scope, "component"], ["node"]).select(
         scope, "node", F.coalesce("merged_into", "component").alias("component")
     )
 

@@ -7,8 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from epitally.folders import materialize
-
 
 def conform_columns(rows: DataFrame, schema: str) -> DataFrame:
     """Keep the columns of ``schema``, in its order and types. A column that ``rows`` lacks is null."""
@@ -47,16 +45,3 @@ def align(frames: Iterable[DataFrame], key: Sequence[str]) -> DataFrame:
     """Full outer join of frames that are unique by ``key`` and share no other column, in one shuffle."""
     rows = stack(frames)
     return rows.groupBy(*key).agg(*[F.max(name).alias(name) for name in rows.columns if name not in key])
-
-
-def join_skewed(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows``, in which a key may be hot, to a computed ``lookup`` that has few rows per key.
-
-    Spark broadcasts a lookup that is small enough, and otherwise splits a hot key over many tasks. But it
-    does not split if the lookup comes straight from an aggregation, or if the next step would reuse the
-    join's partitioning. Writing the lookup out and joining on a copy of the key rules out both.
-    """
-    copies = {name: f"{name}_copy" for name in key}
-    stored = materialize(lookup, "lookup").withColumnsRenamed(copies)
-    with_copies = rows.withColumns({copy: F.col(name) for name, copy in copies.items()})
-    return with_copies.join(stored, list(copies.values()), how).drop(*copies.values())

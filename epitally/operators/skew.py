@@ -1,9 +1,8 @@
-"""Numbering rows and looking at their neighbours in groups of any size.
+"""Joining and numbering rows of which one key may hold any share.
 
-A plain window sorts each group in one task. That suits dated series, but nothing bounds the raw reports
-of a region or the revisions of one figure. Here a large group is cut into slices of the order column.
-Each slice is sorted by its own task, and a summary with one row per slice carries counts and edge values
-across the cuts.
+Most operators escape hot keys by aggregating first. These two are for raw rows that must stay as they are,
+such as the reports of a region or the revisions of one figure. Both find the large groups with a bounded
+sample, and cut only those into slices that different tasks work on. Every row is kept.
 """
 
 import math
@@ -16,9 +15,37 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SLICE_ROWS = 100_000
-# Bounds the sample of cut points that is collected and broadcast. Beyond it slices just grow longer.
-MAX_SLICES = 100_000
+from epitally.session import fits_broadcast
+
+SLICE_ROWS = 20_000
+# The sample, which is collected or broadcast, has at most this many buckets of this many rows.
+# Beyond that size slices just grow longer.
+_SAMPLE_BUCKETS, _BUCKET_ROWS = 100, 1_000
+
+
+def join_skewed(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    row_id: Sequence[str],
+    how: str = "left",
+    slice_rows: int = SLICE_ROWS,
+) -> DataFrame:
+    """Left or inner join of ``rows``, which ``row_id`` tells apart, to a ``lookup`` with few rows per key.
+
+    A lookup that is small enough is broadcast. Otherwise the rows of each large key are salted into slices,
+    and that key's lookup rows are repeated for every slice. Exact copies share a slice; if there are very
+    many, Spark's adaptive execution splits it further.
+    """
+    key = list(key)
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), key, how)
+    drawn = _one_row_per_slice(rows, key, row_id, slice_rows)
+    n_slices = F.broadcast(drawn.groupBy(*key).agg(F.count("*").alias("n_slices")))
+    of_key = F.coalesce("n_slices", F.lit(1))
+    salted = rows.join(n_slices, key, "left").withColumn("salt", F.pmod(F.hash(*row_id), of_key))
+    repeated = lookup.join(n_slices, key, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), of_key - 1)))
+    return salted.drop("n_slices").join(repeated.drop("n_slices"), [*key, "salt"], how).drop("salt")
 
 
 def in_sequence(
@@ -65,17 +92,23 @@ def in_sequence(
     )
 
 
+def _one_row_per_slice(rows: DataFrame, key: Sequence[str], row_id: Sequence[str], slice_rows: int) -> DataFrame:
+    """Key and id of about one row in ``slice_rows``. They are drawn by hash, so a retry draws the same."""
+    columns = list(dict.fromkeys([*key, *row_id]))
+    draw = F.xxhash64(*columns)
+    highest_drawn = -(2**63) + (2**64 - 1) // slice_rows
+    rank = F.row_number().over(Window.partitionBy(F.pmod(draw, _SAMPLE_BUCKETS)).orderBy(draw))
+    ranked = rows.select(*columns).where(draw <= highest_drawn).withColumn("rank", rank)
+    return ranked.where(F.col("rank") <= _BUCKET_ROWS).drop("rank")
+
+
 def _slice_large_groups(rows: DataFrame, key: Sequence[str], order: str, slice_rows: int) -> DataFrame | None:
     """Add ``slice``, which rises with ``order`` in large groups and is null in the others.
 
-    About one row in ``slice_rows`` is drawn by hash, and a group that is drawn twice counts as large.
-    The drawn rows are the cut points, so slices are even however the order values are spread.
-    Gives None if no group is large.
+    A group that is drawn twice counts as large, and the drawn rows are the cut points, so slices are even
+    however the order values are spread. Gives None if no group is large.
     """
-    draw = F.xxhash64(*key, order)
-    highest_drawn = -(2**63) + (2**64 - 1) // slice_rows
-    sample = rows.select(*key, order).where(draw <= highest_drawn).orderBy(draw).limit(MAX_SLICES)
-    drawn = sample.toArrow().to_pandas()
+    drawn = _one_row_per_slice(rows, key, [order], slice_rows).toArrow().to_pandas()
     drawn = drawn[drawn.duplicated(list(key), keep=False)]
     if drawn.empty:
         return None

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from epitally.folders import materialize
 from epitally.operators.graph import connected_components
-from epitally.operators.keyed import join_skewed, stack
+from epitally.operators.keyed import stack
+from epitally.operators.skew import join_skewed
 
 EARTH_RADIUS_KM = 6371.0
 CELL_CAPACITY = 128
@@ -75,15 +76,11 @@ def proximity_clusters(
     points = _as_points(members, key, scope).withColumns(_cells(size)).withColumn("node", _cell_id())
 
     spots = points.drop(key).distinct()
-    probes = (
-        spots.select(scope, "node", *_AXES)
-        .withColumnsRenamed(_FROM)
-        .join(_neighbouring_cells(points), "node")
-        .withColumnRenamed("node", "src")
-    )
+    starts = spots.select(scope, "node", *_AXES).withColumnsRenamed(_FROM)
+    probes = join_skewed(starts, _neighbouring_cells(points), ["node"], starts.columns, "inner")
     origin = [scope, "dst", *_FROM.values()]
     pairs = _candidate_pairs(probes, origin, spots.select(scope, *_AXES), [scope], 1, link_km, size, cell_capacity)
-    components = connected_components(pairs.select(scope, "src", "dst").distinct(), scope)
+    components = connected_components(pairs.select(scope, F.col("node").alias("src"), "dst").distinct(), scope)
 
     cells = (
         points.groupBy(scope, "node")
@@ -95,7 +92,7 @@ def proximity_clusters(
         F.min("lowest_key").alias("cluster_key"), F.sum("n_rows").alias("cluster_size")
     )
     by_cell = cells.join(clusters, [scope, "component"]).select(scope, "node", "cluster_key", "cluster_size")
-    clustered = join_skewed(points, by_cell, [scope, "node"]).select(key, scope, "cluster_key", "cluster_size")
+    clustered = join_skewed(points, by_cell, [scope, "node"], [key]).select(key, scope, "cluster_key", "cluster_size")
     alone = members.where(~_has_position()).select(
         key, scope, F.col(key).alias("cluster_key"), F.lit(1).alias("cluster_size")
     )
@@ -165,10 +162,10 @@ def _candidate_pairs(
     while True:
         crowded = targets.groupBy(*cell).count().where(F.col("count") > max(capacity, places)).drop("count")
         if size < _TOLERANCE_KM or crowded.isEmpty():
-            pairs.append(probes.join(targets, cell))
+            pairs.append(join_skewed(probes, targets, cell, origin, "inner"))
             break
         crowded = materialize(crowded, "crowded")
-        pairs.append(probes.join(targets.join(crowded, cell, "left_anti"), cell))
+        pairs.append(join_skewed(probes, targets.join(crowded, cell, "left_anti"), cell, origin, "inner"))
         targets = materialize(targets.join(crowded, cell, "left_semi"), "targets")
         size /= _SPLIT_FACTOR
         probes = materialize(_descend(probes, origin, targets, cell, places, radius_km, size), "probes")
@@ -207,7 +204,7 @@ def _descend(
     of_origin = Window.partitionBy(*origin)
     enough = F.sum("n_targets").over(of_origin.orderBy("furthest")) >= places
     return (
-        probes.join(materialize(boxes, "boxes"), cell)
+        join_skewed(probes, boxes, cell, origin, "inner")
         .select(*probes.columns, "part", "n_targets", nearest.alias("nearest"), furthest.alias("furthest"))
         .where(F.col("nearest") <= _chord_km(radius_km) + _TOLERANCE_KM)
         .withColumn("suffices", F.when(enough, F.col("furthest")))

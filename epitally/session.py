@@ -34,6 +34,12 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the optimizer's size estimate, which rests on file sizes, is within the session's broadcast limit."""
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions at once, so that one's last tasks do not leave the cluster idle.
 

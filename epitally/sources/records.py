@@ -4,6 +4,8 @@ Senders repeat and revise records. The first record to arrive for a day or week
 is missing, so that a figure never changes once it has been published.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from epitally.functions.binding import once
 from epitally.functions.measures import finite
 from epitally.functions.weeks import epiweek_start, parse_day, sunday_week
 from epitally.operators.keyed import first_per_key
+from epitally.operators.skew import join_skewed
 from epitally.sources.rejects import as_rejects
 from epitally.study import STUDY, Study
 
@@ -54,12 +57,13 @@ def weather_days(readings: DataFrame, study: Study = STUDY) -> DataFrame:
     return first_per_key(dated, ["location_id", "obs_day"], "source_id")
 
 
-def lookup_region_key(rows: DataFrame, regions: DataFrame, how: str = "left") -> DataFrame:
+def lookup_region_key(rows: DataFrame, regions: DataFrame, row_id: Sequence[str] = (), how: str = "left") -> DataFrame:
     """Add the ``region_key`` whose code equals ``region_code`` exactly; null for an unknown code.
 
-    Spark broadcasts the region list if its measured size allows, and else splits a hot code adaptively.
+    Among raw rows a code may be hot. For those, name in ``row_id`` the columns that tell them apart.
     """
-    return rows.join(regions.select("region_code", "region_key"), "region_code", how)
+    codes = regions.select("region_code", "region_key")
+    return join_skewed(rows, codes, ["region_code"], row_id, how) if row_id else rows.join(codes, "region_code", how)
 
 
 def with_ili_dates(rows: DataFrame) -> DataFrame:
@@ -68,10 +72,10 @@ def with_ili_dates(rows: DataFrame) -> DataFrame:
     return dated.withColumn("week_id", sunday_week("week_date"))
 
 
-def check_ili(rows: DataFrame, regions: DataFrame) -> DataFrame:
+def check_ili(rows: DataFrame, regions: DataFrame, row_id: Sequence[str]) -> DataFrame:
     """Give ILI rows their region key and dates, or a ``reject_reason`` and the ``bad_value``."""
     unknown, unreal = F.col("region_key").isNull(), F.col("week_date").isNull()
-    return with_ili_dates(lookup_region_key(rows, regions)).withColumns(
+    return with_ili_dates(lookup_region_key(rows, regions, row_id)).withColumns(
         {
             "reject_reason": F.when(unknown, "unknown_region").when(unreal, "bad_epiweek"),
             "bad_value": F.when(unknown, F.col("region_code")).when(unreal, F.col("epiweek").cast("string")),
@@ -79,9 +83,9 @@ def check_ili(rows: DataFrame, regions: DataFrame) -> DataFrame:
     )
 
 
-def valid_ili(rows: DataFrame, regions: DataFrame, study: Study = STUDY) -> DataFrame:
+def valid_ili(rows: DataFrame, regions: DataFrame, study: Study = STUDY, row_id: Sequence[str] = ()) -> DataFrame:
     """The ILI rows of known regions and real epiweeks of the study, with their region key and dates."""
-    known = lookup_region_key(rows.where(study.covers_epiweek("epiweek")), regions, "inner")
+    known = lookup_region_key(rows.where(study.covers_epiweek("epiweek")), regions, row_id, "inner")
     return with_ili_dates(known).where(F.col("week_date").isNotNull())
 
 
@@ -113,4 +117,4 @@ def rejected_readings(readings: DataFrame) -> DataFrame:
 
 def rejected_ili_reports(reports: DataFrame, regions: DataFrame) -> DataFrame:
     """The ILI reports with an unknown region or an unreal epiweek, ready for the quarantine."""
-    return as_rejects(check_ili(reports, regions), "ili", "ili_reports", reports.columns)
+    return as_rejects(check_ili(reports, regions, ["report_id"]), "ili", "ili_reports", reports.columns)

@@ -18,6 +18,7 @@ ILI_SUCCESS = 1
 
 Gate = Callable[[DataFrame], DataFrame]
 
+_ENTRY_ID = ("response_id", "src_pos")
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_corrupt"}
 
 
@@ -119,7 +120,7 @@ def _flatten_ili(responses: DataFrame, entries: Column) -> DataFrame:
 
 def ili_entries(responses: DataFrame, regions: DataFrame) -> DataFrame:
     """One row per entry of gated ILI responses, with its region key and dates or a ``reject_reason``."""
-    return check_ili(_flatten_ili(responses, F.col("entries")), regions)
+    return check_ili(_flatten_ili(responses, F.col("entries")), regions, _ENTRY_ID)
 
 
 def requested_ili_entries(responses: DataFrame, study: Study = STUDY) -> DataFrame:
@@ -161,7 +162,7 @@ def storable_case_entries(responses: DataFrame) -> DataFrame:
 
 def storable_ili_entries(responses: DataFrame, regions: DataFrame, study: Study = STUDY) -> DataFrame:
     """The entries of gated ILI responses that have a known region and a real epiweek of the study."""
-    return valid_ili(_flatten_ili(responses, F.col("entries")), regions, study).drop("region_code")
+    return valid_ili(_flatten_ili(responses, F.col("entries")), regions, study, _ENTRY_ID).drop("region_code")
 
 
 def fetched_case_days(gated: DataFrame) -> DataFrame:

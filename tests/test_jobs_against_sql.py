@@ -5,7 +5,7 @@ import importlib
 import pytest
 
 from epitally.plans import jobs
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, settings
 
 
 def sql_of(job):
@@ -23,3 +23,20 @@ def test_on_awkward_tables(spark, awkward_dir, job):
 @pytest.mark.parametrize("job", STATED_JOBS)
 def test_on_sample_tables(spark, sample_dir, job):
     assert assert_matches_sql(job(spark, sample_dir), sql_of(job), sample_dir) > 0
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "quarantine_records",
+        "next_batch",
+        "ili_revision_history",
+        "region_hierarchy_rollup",
+        "nearby_weekly_temperature",
+        "hotspot_clusters",
+    ],
+)
+def test_when_no_lookup_is_small_enough_to_broadcast(spark, awkward_dir, name):
+    job = jobs()[name]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_matches_sql(job(spark, awkward_dir), sql_of(job), awkward_dir)

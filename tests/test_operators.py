@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from epitally.operators.fitting import with_least_squares_fit
 from epitally.operators.graph import connected_components, reachable
-from epitally.operators.keyed import join_skewed
 from epitally.operators.neighbours import Search, nearest_neighbours
-from epitally.operators.sequence import in_sequence
+from epitally.operators.skew import in_sequence, join_skewed
 from epitally.operators.spatial import nearest_within, proximity_clusters
 from tests.support import assert_same_rows, frame, rows_of, settings
 
@@ -56,7 +55,18 @@ def test_a_hot_group_is_numbered_by_many_tasks(spark):
         assert largest_task_share(in_sequence(rows, ["key"], "id", position="place", slice_rows=100)) < 0.3
 
 
-def test_a_hot_key_is_joined_by_many_tasks_when_nothing_can_be_broadcast(spark):
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_hot_key_is_salted_when_nothing_can_be_broadcast(spark, how):
+    key = F.nullif(F.greatest(F.col("id") % 100, F.lit(70)), F.lit(99))
+    rows, lookup = spark.range(20_000).withColumn("key", key), spark.range(180).select(F.col("id") % 90, "id")
+    lookup = lookup.toDF("key", "value")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        joined = join_skewed(rows, lookup, ["key"], ["id"], how, slice_rows=100)
+        assert largest_task_share(joined) < 0.2
+        assert rows_of(joined) == rows_of(rows.join(lookup, "key", how))
+
+
+def test_a_hot_group_of_copies_is_joined_by_many_tasks(spark):
     rows = spark.range(0, 60_000, numPartitions=16).withColumn("key", F.greatest(F.col("id") % 100, F.lit(70)))
     small_limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -66,7 +76,7 @@ def test_a_hot_key_is_joined_by_many_tasks_when_nothing_can_be_broadcast(spark):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     with settings(spark, small_limits):
-        assert largest_task_share(join_skewed(rows, rows.groupBy("key").count(), ["key"])) < 0.2
+        assert largest_task_share(join_skewed(rows, rows.groupBy("key").count(), ["key"], row_id=["key"])) < 0.2
 
 
 def test_reachable_follows_long_chains_and_cycles(spark):
