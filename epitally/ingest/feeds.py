@@ -1,13 +1,12 @@
 """The feeds of a store, and how each kind of input becomes a delivery to one of them."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from epitally.ingest.rollups import affected_case_weeks, affected_weather_weeks
+from epitally.ingest.rollups import WEEKLY_CASES, WEEKLY_WEATHER
 from epitally.sources import records, responses
-from epitally.store import Layout, layouts
+from epitally.store import Derivation, Layout, layouts
 from epitally.study import STUDY, Study
 
 
@@ -18,12 +17,11 @@ class Feed:
     name: str
     series: str
     table: Layout
-    weekly_table: Layout | None = None
-    roll_up: Callable[[DataFrame, Study], DataFrame] | None = None
+    weekly: Derivation | None = None
 
 
-CASES = Feed("cases", "region_key", layouts.CASES_DAILY, layouts.CASES_WEEKLY, affected_case_weeks)
-WEATHER = Feed("weather", "location_id", layouts.WEATHER_DAILY, layouts.WEATHER_WEEKLY, affected_weather_weeks)
+CASES = Feed("cases", "region_key", layouts.CASES_DAILY, WEEKLY_CASES)
+WEATHER = Feed("weather", "location_id", layouts.WEATHER_DAILY, WEEKLY_WEATHER)
 ILI = Feed("ili", "region_key", layouts.ILI_WEEKLY)
 ILI_REQUESTS = Feed("ili_requests", "requested", layouts.ILI_BY_REQUEST)
 

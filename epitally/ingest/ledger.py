@@ -38,8 +38,8 @@ def record_run(store: Store, feed: Feed, participants: DataFrame, run_id: str) -
         store.read(feed.table).select(feed.series, (F.col("run_id") != run_id).alias("is_older")),
     ]
     weekly_rows = F.lit(None)
-    if feed.weekly_table:
-        marks.append(store.read(feed.weekly_table).select(feed.series, "week_id"))
+    if feed.weekly:
+        marks.append(store.read(feed.weekly.target).select(feed.series, "week_id"))
         weekly_rows = F.count("week_id")
     ledger = store.table(LOAD_LEDGER)
     entries = (

@@ -12,8 +12,7 @@ from functools import partial
 from pyspark.sql import functions as F
 
 from epitally.ingest import ledger
-from epitally.ingest.feeds import Delivery, Feed
-from epitally.ingest.rollups import catch_up
+from epitally.ingest.feeds import Delivery
 from epitally.session import cached, run_together
 from epitally.store import Store
 from epitally.store.layouts import QUARANTINE
@@ -33,17 +32,11 @@ def store_rows(store: Store, delivery: Delivery, run_id: str) -> None:
     store.table(delivery.feed.table).insert_if_absent(rows, ledger.run_label(delivery.feed, run_id))
 
 
-def refresh_weekly(store: Store, feed: Feed) -> None:
-    """Bring the feed's weekly table, if it has one, up to date with its stored days."""
-    if feed.weekly_table:
-        derive = partial(feed.roll_up, study=store.study)
-        catch_up(store.table(feed.table), store.table(feed.weekly_table), feed.series, derive)
-
-
 def store_and_roll_up(store: Store, delivery: Delivery, run_id: str) -> None:
-    """Write the delivery's data, without the bookkeeping of a whole ``load``."""
+    """Store the delivery's rows and refresh the feed's weekly table, without the bookkeeping of a whole ``load``."""
     store_rows(store, delivery, run_id)
-    refresh_weekly(store, delivery.feed)
+    if delivery.feed.weekly:
+        delivery.feed.weekly.catch_up(store)
 
 
 def load(store: Store, delivery: Delivery, run_id: str) -> bool:

@@ -1,36 +1,35 @@
 """Weekly tables, and how they follow the daily tables they are derived from."""
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epitally.functions.measures import fahrenheit
-from epitally.functions.weeks import monday_week
+from epitally.functions.weeks import monday_of, monday_week
+from epitally.operators.keyed import last_per_key, sharing_key
 from epitally.operators.series import cumulative_to_delta
 from epitally.sources.records import TEMPERATURES
-from epitally.store import Table
+from epitally.store import Derivation, layouts
 from epitally.study import STUDY, Study
 
-_COVERS = "through-"
 
+def _first_monday(gained: DataFrame, day: str, study: Study) -> Column:
+    """The start of the earliest week of the study that gained a day, as a constant that scans can filter by."""
+    monday = gained.where(study.covers_day(day)).select(monday_of(F.min(day))).first()[0]
+    return F.lit(monday).cast("date")
 
-def catch_up(source: Table, target: Table, series: str, derive: Callable[[DataFrame], DataFrame]) -> None:
-    """Upsert into ``target`` whatever follows from the rows that ``source`` gained since the last time.
 
-    ``derive`` receives all rows of the series that gained any, with the gains marked by ``is_new``. Each
-    write to ``target`` is labelled with the source version it covers, so rows left behind by an interrupted
-    load are picked up by the next call, whichever run makes it.
-    """
-    labels = [part.label for part in target.parts() if part.label.startswith(_COVERS)]
-    covered = max((int(label.removeprefix(_COVERS)) for label in labels), default=0)
-    latest = source.version()
-    if latest <= covered:
-        return
-    rows = source.history().withColumn("is_new", F.col("version") > covered)
-    if covered:
-        rows = rows.join(source.history(after=covered).select(series).distinct(), series, "left_semi")
-    target.upsert(derive(rows), f"{_COVERS}{latest}")
+def _case_context(days: DataFrame, gained: DataFrame, study: Study) -> DataFrame:
+    """The recent totals of the regions that gained days. Of older ones only the last matters, as a baseline."""
+    totals = days.where(F.col("cases").isNotNull()).select("region_key", "report_day", "cases", "is_new")
+    is_recent = F.col("report_day") >= _first_monday(gained, "report_day", study)
+    baselines = last_per_key(totals.where(~is_recent), ["region_key"], "report_day")
+    return sharing_key(totals.where(is_recent).unionByName(baselines), gained, "region_key")
+
+
+def _weather_context(days: DataFrame, gained: DataFrame, study: Study) -> DataFrame:
+    """The recent days of the locations that gained any."""
+    recent = days.where(F.col("obs_day") >= _first_monday(gained, "obs_day", study))
+    return sharing_key(recent, gained, "location_id")
 
 
 def affected_case_weeks(days: DataFrame, study: Study) -> DataFrame:
@@ -75,3 +74,7 @@ def affected_weather_weeks(days: DataFrame, study: Study) -> DataFrame:
         .where("affected")
         .drop("affected")
     )
+
+
+WEEKLY_CASES = Derivation(layouts.CASES_DAILY, layouts.CASES_WEEKLY, _case_context, affected_case_weeks)
+WEEKLY_WEATHER = Derivation(layouts.WEATHER_DAILY, layouts.WEATHER_WEEKLY, _weather_context, affected_weather_weeks)

@@ -78,10 +78,9 @@ def forecast_next_week(counts: DataFrame, week: str, count: str, first_week: dat
         .drop(*lagged),
         "examples",
     )
-    # One row per week of the study.
-    common = examples.groupBy(F.date_add(week, 7).alias(week)).agg(
-        F.avg(clamp(F.col("growth"), -1.0, 1.0)).alias("common_growth")
-    )
+    # One row per week of the study, fetched once because fitting passes over the examples several times.
+    by_week = examples.groupBy(week).agg(F.avg(clamp(F.col("growth"), -1.0, 1.0)).alias("common_growth")).toArrow()
+    common = counts.sparkSession.createDataFrame(by_week).withColumn(week, F.date_add(week, 7))
     names = [*history, *extras, "common_growth"]
     examples = examples.join(F.broadcast(common), week, "left").fillna(0.0, subset=names)
     examples = VectorAssembler(inputCols=names, outputCol="features").transform(examples)

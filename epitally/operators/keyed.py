@@ -36,6 +36,16 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: str | Column) -> Da
     return rows.groupBy(*key).agg(*[F.max_by(name, order).alias(name) for name in others])
 
 
+def sharing_key(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs in ``others``."""
+    return rows.join(others.select(key).distinct(), key, "left_semi")
+
+
+def on_same_days(rows: DataFrame, others: DataFrame, day: str) -> DataFrame:
+    """``sharing_key`` for a date column. The calendar bounds the days, so ``rows`` need not be shuffled."""
+    return rows.join(F.broadcast(others.select(day).distinct()), day, "left_semi")
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -1,6 +1,7 @@
 """Keyed Parquet tables, gathered in one folder."""
 
+from epitally.store.derived import Derivation
 from epitally.store.store import MissingTablesError, Store
 from epitally.store.table import Layout, Table
 
-__all__ = ["Layout", "MissingTablesError", "Store", "Table"]
+__all__ = ["Derivation", "Layout", "MissingTablesError", "Store", "Table"]

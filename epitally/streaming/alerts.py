@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from epitally.analytics.ili import ALERT_COLUMNS, baseline_window, with_outbreak_score
+from epitally.analytics.ili import ALERT_COLUMNS, BASELINE_WEEKS, baseline_window, with_outbreak_score
 from epitally.ingest.feeds import from_ili_reports
 from epitally.ingest.load import load
-from epitally.ingest.rollups import catch_up
-from epitally.store import Layout, Store
+from epitally.operators.keyed import sharing_key
+from epitally.store import Derivation, Layout, Store
 from epitally.store.layouts import ILI_WEEKLY
 from epitally.streaming.runner import for_each_batch
+from epitally.study import Study
 
 # A withdrawn alert keeps its row, with ``is_alert`` false, so that whoever was alerted can be told.
 ILI_ALERTS = Layout(
@@ -26,12 +27,18 @@ def standing_alerts(store: Store) -> DataFrame:
     return store.read(ILI_ALERTS).where("is_alert").select(*ALERT_COLUMNS)
 
 
+def _weeks_in_reach(weeks: DataFrame, gained: DataFrame, study: Study) -> DataFrame:
+    """The weeks of the regions that gained any, from the baseline of the earliest gain on."""
+    earliest = gained.select(F.date_sub(F.min("week_date"), 7 * BASELINE_WEEKS)).first()[0]
+    return sharing_key(weeks.where(F.col("week_date") >= F.lit(earliest)), gained, "region_key")
+
+
 def refresh_alerts(store: Store) -> None:
     """Score the newly stored ILI weeks, and score again the weeks that have one of them in their baseline."""
     key = list(ILI_ALERTS.key)
     raised = standing_alerts(store).select(*key, F.lit(True).alias("was_alert"))
 
-    def changed_alerts(weeks: DataFrame) -> DataFrame:
+    def changed_alerts(weeks: DataFrame, study: Study) -> DataFrame:
         return (
             with_outbreak_score(weeks)
             .withColumn("affected", F.col("is_new") | F.bool_or("is_new").over(baseline_window()))
@@ -40,7 +47,7 @@ def refresh_alerts(store: Store) -> None:
             .where(F.col("is_alert") | F.col("was_alert"))
         )
 
-    catch_up(store.table(ILI_WEEKLY), store.table(ILI_ALERTS), "region_key", changed_alerts)
+    Derivation(ILI_WEEKLY, ILI_ALERTS, _weeks_in_reach, changed_alerts).catch_up(store)
 
 
 def watch_for_outbreaks(store: Store, regions: DataFrame, reports: DataFrame) -> DataStreamWriter:

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from epitally.ingest.rollups import catch_up
+from epitally.operators.keyed import on_same_days
 from epitally.sources.records import dated_case_reports
 from epitally.sources.responses import Gate, gate_case_responses, gate_ili_responses
-from epitally.store import Layout, Store
+from epitally.store import Derivation, Layout, Store
 from epitally.streaming.runner import for_each_batch
+from epitally.study import Study
 
 LATEST_TOTALS = Layout(
     "latest_totals",
@@ -49,6 +50,18 @@ def track_latest_totals(store: Store, reports: DataFrame) -> DataStreamWriter:
     return for_each_batch(board, store, "latest_totals", store.table(LATEST_TOTALS).upsert).outputMode("update")
 
 
+def _touched_days(logged: DataFrame, gained: DataFrame, study: Study) -> DataFrame:
+    return on_same_days(logged, gained, "fetch_day")
+
+
+def _count_fetches(logged: DataFrame, study: Study) -> DataFrame:
+    return logged.groupBy(*FEED_HEALTH.key).agg(
+        F.count("*").alias("n_responses"),
+        F.count_if("is_rejected").alias("n_rejected"),
+        F.sum("body_bytes").alias("body_bytes"),
+    )
+
+
 def track_feed_health(store: Store, case_responses: DataFrame, ili_responses: DataFrame) -> DataStreamWriter:
     """Keep daily counts of fetches, failures and bytes for both services.
 
@@ -66,16 +79,9 @@ def track_feed_health(store: Store, case_responses: DataFrame, ili_responses: Da
             "body_bytes",
         )
 
-    def count_days(logged: DataFrame) -> DataFrame:
-        return logged.groupBy(*FEED_HEALTH.key).agg(
-            F.count("*").alias("n_responses"),
-            F.count_if("is_rejected").alias("n_rejected"),
-            F.sum("body_bytes").alias("body_bytes"),
-        )
-
     def process(batch: DataFrame, run_id: str) -> None:
         store.table(FETCH_LOG).insert_if_absent(batch.distinct(), run_id)
-        catch_up(store.table(FETCH_LOG), store.table(FEED_HEALTH), "fetch_day", count_days)
+        Derivation(FETCH_LOG, FEED_HEALTH, _touched_days, _count_fetches).catch_up(store)
 
     both = fetches("cases", case_responses, gate_case_responses).unionByName(
         fetches("ili", ili_responses, gate_ili_responses)

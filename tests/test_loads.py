@@ -1,5 +1,6 @@
 import json
 import math
+import random
 from dataclasses import replace
 from datetime import timedelta
 
@@ -10,6 +11,7 @@ from epitally import Store, Study
 from epitally.ingest import backfill, feeds, ledger
 from epitally.ingest.load import CollectionError, collect_all, load, store_and_roll_up, store_rows
 from epitally.ingest.revisions import ILI_HISTORY, merge_ili_revisions
+from epitally.ingest.rollups import case_weeks
 from epitally.store import layouts
 from tests.awkward import REGIONS
 from tests.support import LANDED, day, frame, rows_of
@@ -92,6 +94,20 @@ def test_loads_go_on_after_compaction(spark, store):
     assert weeks_in(store) == WEEKS_AFTER_LATE_TOTALS
 
 
+@pytest.mark.parametrize("seed", [1, 2])
+def test_loading_in_scattered_pieces_ends_like_one_load(spark, store, seed):
+    chance = random.Random(seed)
+    days = [day("2020-02-20") + timedelta(number) for number in range(120)] + [day("1970-01-01"), day("2202-01-01")]
+    sent = [(region, each) for region in range(12) for each in chance.sample(days, 10 * region + 1)]
+    sent.sort(key=lambda report: report[1].toordinal() + chance.expovariate(0.1))
+    totals_sent = [chance.choice([None, *range(9)]) for _ in sent]
+    reports = [(n, region, str(each), totals_sent[n], LANDED) for n, (region, each) in enumerate(sent)]
+    for piece in (reports[:300], reports[450:600], reports[300:450], reports[600:-3], reports[-3:]):
+        store_and_roll_up(store, feeds.from_case_reports(frame(spark, "case_reports", piece)), "piece")
+    at_once = case_weeks(feeds.from_case_reports(frame(spark, "case_reports", reports)).rows)
+    assert rows_of(store.read(layouts.CASES_WEEKLY)) == rows_of(at_once)
+
+
 def test_a_store_rolls_up_its_own_study_period(spark, store):
     store = replace(store, study=Study(day("2021-01-01"), day("2021-01-04"), 202101, 202101))
     load(store, totals(spark, TOTALS), "a")
