@@ -15,7 +15,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from epitally.session import fits_broadcast
+from epitally.sizes import fits_broadcast
 
 SLICE_ROWS = 20_000
 # The sample, which is collected or broadcast, has at most this many buckets of this many rows.
@@ -41,7 +41,7 @@ def join_skewed(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
     drawn = _one_row_per_slice(rows, key, row_id, slice_rows)
-    n_slices = F.broadcast(drawn.groupBy(*key).agg(F.count("*").alias("n_slices")))
+    n_slices = F.broadcast(drawn.groupBy(*key).agg(F.count("*").alias("n_slices")).where(F.col("n_slices") > 1))
     of_key = F.coalesce("n_slices", F.lit(1))
     salted = rows.join(n_slices, key, "left").withColumn("salt", F.pmod(F.hash(*row_id), of_key))
     repeated = lookup.join(n_slices, key, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), of_key - 1)))

@@ -24,9 +24,10 @@ _AXES = ("x", "y", "z")
 _CELL = [f"cell_{axis}" for axis in _AXES]
 _FROM = {axis: f"from_{axis}" for axis in _AXES}
 _SPLIT_FACTOR = 4
-# Distances that differ by less than this are the same: a millimetre, far above the arithmetic's error.
-_TOLERANCE_DIGITS = 6
-_TOLERANCE_KM = 10.0**-_TOLERANCE_DIGITS
+# Searches reach this much further than needed: a millimetre, far above the error of the arithmetic.
+_TOLERANCE_KM = 1e-6
+# Distances that agree to this many decimals of a kilometre are ties.
+_TIE_DECIMALS = 9
 # A cell's three indexes are packed into one integer with this many bits each.
 _CELL_BITS = 21
 
@@ -55,7 +56,7 @@ def nearest_within(
     contenders = _as_points(targets, target_id).withColumn("rank", rank_on_spot).where(F.col("rank") <= places)
 
     pairs = _candidate_pairs(probes, [origin_id], contenders.drop("rank"), [], places, radius_km, size, cell_capacity)
-    ranking = Window.partitionBy(origin_id).orderBy(F.round("distance_km", 9), target_id)
+    ranking = Window.partitionBy(origin_id).orderBy(F.round("distance_km", _TIE_DECIMALS), target_id)
     place = F.row_number().over(ranking).alias("place")
     return pairs.select(origin_id, place, target_id, "distance_km").where(F.col("place") <= places)
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epitally.sizes import dwarfs
 from epitally.store.store import Store
 from epitally.store.table import Layout
 from epitally.study import Study
@@ -17,9 +18,9 @@ _COVERS = "through-"
 class Derivation:
     """How the revisable table ``target`` follows the append-only table ``source``.
 
-    ``context(rows, gained, study)`` narrows the source down to what is needed to work out the effect of the
-    rows it gained. ``derive(rows, study)`` turns that into the target rows to upsert. Both find the gained
-    rows marked by ``is_new``.
+    ``derive(rows, study)`` turns source rows, among which the gained ones are marked by ``is_new``, into the
+    target rows to upsert. After a small gain, ``context(rows, gained, study)`` first narrows the source down
+    to what is needed for that.
     """
 
     source: Layout
@@ -39,7 +40,8 @@ class Derivation:
         latest = source.version()
         if latest <= covered:
             return
-        rows = source.history().withColumn("is_new", F.col("version") > covered).drop("version")
-        if covered:
-            rows = self.context(rows, source.history(after=covered), store.study)
+        history, gained = source.history(), source.history(after=covered)
+        rows = history.withColumn("is_new", F.col("version") > covered).drop("version")
+        if covered and dwarfs(history, gained):
+            rows = self.context(rows, gained, store.study)
         target.upsert(self.derive(rows, store.study), f"{_COVERS}{latest}")

@@ -16,10 +16,8 @@ from pyspark.sql import functions as F
 
 from epitally import folders
 from epitally.operators.keyed import conform_columns, last_per_key, on_same_days
-from epitally.session import estimated_bytes, fits_broadcast
+from epitally.sizes import dwarfs
 
-# A batch counts as small if the table is this many times its size.
-_SMALL_BATCH = 4
 _LABEL = r"[A-Za-z0-9_.-]+"
 _PART_NAME = re.compile(rf"(?P<version>[0-9]+)-(?P<kind>rows|snapshot|schema)-(?P<label>{_LABEL})")
 
@@ -120,7 +118,7 @@ class Table:
         key = list(self.layout.key)
         stored = self.history().select(*key)
         days = [name for name, kind in stored.dtypes if kind == "date"]
-        if days and not fits_broadcast(stored) and estimated_bytes(stored) > _SMALL_BATCH * estimated_bytes(rows):
+        if days and dwarfs(stored, rows):
             # A second look at a small batch is cheap, and keeps all other days of the table out of the shuffle.
             stored = on_same_days(stored, rows, days[0])
         self.append(rows.join(stored, key, "left_anti"), label)

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from epitally import Store, build_session
+from epitally import Store, build_session, sizes
 from tests.awkward import write_awkward_tables
 
 
@@ -18,6 +18,12 @@ def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture(params=[0, 1000], ids=["small batches", "large batches"])
+def any_batch_size(request, monkeypatch):
+    """Run a test once with every batch treated as small against its table, and once as large."""
+    monkeypatch.setattr(sizes, "SMALL_BATCH_RATIO", request.param)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """A realistic set of input tables with about 80 regions."""

@@ -49,6 +49,7 @@ def ledger_of(store):
     return rows_of(store.read(layouts.LOAD_LEDGER), "run_id", "rows_before", "rows_after", "weekly_rows")
 
 
+@pytest.mark.usefixtures("any_batch_size")
 def test_a_late_day_rewrites_just_its_week_and_that_of_the_next_report(spark, store):
     load(store, totals(spark, TOTALS), "a")
     assert weeks_in(store) == WEEKS
@@ -73,6 +74,7 @@ def test_a_restart_ends_like_an_undisturbed_load(spark, store, steps_before_the_
     assert ledger_of(store) == [("a", 0, 13, 7), ("b", 13, 14, 7)]
 
 
+@pytest.mark.usefixtures("any_batch_size")
 def test_the_next_run_repairs_what_an_abandoned_one_left_stale(spark, store):
     load(store, totals(spark, TOTALS), "a")
     store_rows(store, totals(spark, LATE_TOTALS), "abandoned")
@@ -84,6 +86,7 @@ def test_the_next_run_repairs_what_an_abandoned_one_left_stale(spark, store):
     ) == [("a", 0), ("c", 1)]
 
 
+@pytest.mark.usefixtures("any_batch_size")
 def test_loads_go_on_after_compaction(spark, store):
     load(store, totals(spark, TOTALS[:6]), "a")
     load(store, totals(spark, TOTALS[6:]), "b")
@@ -95,6 +98,7 @@ def test_loads_go_on_after_compaction(spark, store):
 
 
 @pytest.mark.parametrize("seed", [1, 2])
+@pytest.mark.usefixtures("any_batch_size")
 def test_loading_in_scattered_pieces_ends_like_one_load(spark, store, seed):
     chance = random.Random(seed)
     days = [day("2020-02-20") + timedelta(number) for number in range(120)] + [day("1970-01-01"), day("2202-01-01")]
@@ -132,6 +136,16 @@ def test_each_weekly_mean_skips_its_own_missing_values(spark, store):
     ]
 
 
+@pytest.mark.usefixtures("any_batch_size")
+def test_a_late_reading_is_averaged_with_the_rest_of_its_week(spark, store):
+    loads = [[(1, "2021-01-03", 5.0), (1, "2021-01-04", 0.0), (2, "2021-01-05", 0.0)], [(1, "2021-01-10", 20.0)], []]
+    for sent in loads:
+        readings = frame(spark, "weather_readings", [(n, *each, None, None, LANDED) for n, each in enumerate(sent)])
+        store_and_roll_up(store, feeds.from_weather_readings(readings), "a")
+    weeks = rows_of(store.read(layouts.WEATHER_WEEKLY), "location_id", "week_id", "tavg_f")
+    assert weeks == [(1, 202100, 41), (1, 202101, 50), (2, 202101, 32)]
+
+
 def test_bad_responses_and_entries_are_quarantined_and_the_rest_is_stored(spark, store):
     # Made-up answers of the ILI service.
     sent = [("nat", 202053, 10), ("nat", 202053, 99), ("zz", 202101, 5), ("aa", 202153, 1), ("aa", 202009, 1)]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from epitally import folders
 from epitally.store import Layout, MissingTablesError, layouts
-from tests.support import day, frame, rows_of, settings
+from tests.support import day, frame, rows_of
 
 COLUMNS = "id INT, value STRING"
 FIXED = Layout("fixed", COLUMNS, key=("id",))
@@ -27,13 +27,13 @@ def test_the_first_write_of_a_key_stays_and_its_files_are_untouched(spark, store
     assert before.items() <= files_in(table.folder).items()
 
 
-def test_a_small_batch_is_checked_against_a_large_table(spark, store):
+@pytest.mark.usefixtures("any_batch_size")
+def test_a_dated_key_is_new_unless_all_of_it_is_stored(spark, store):
     table = store.table(Layout("dated", "id BIGINT, day DATE, value BIGINT", key=("id", "day")))
     days = F.date_from_unix_date((F.col("id") % 100).cast("int"))
     table.append(spark.range(5_000).withColumns({"day": days, "value": F.col("id")}), "history")
     offered = [(1, day("1970-01-02"), -1), (1, day("1970-01-03"), -2), (1, day("2021-01-01"), -3)]
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        table.insert_if_absent(frame(spark, table.layout.columns, offered), "batch")
+    table.insert_if_absent(frame(spark, table.layout.columns, offered), "batch")
     assert rows_of(table.read().where("id = 1")) == [(1, day("1970-01-02"), 1), *offered[1:]]
 
 

@@ -55,11 +55,13 @@ def test_a_batch_that_failed_is_loaded_once_on_restart(store, landing, monkeypat
     assert rows_of(store.read(layouts.LOAD_LEDGER), "rows_before", "rows_after") == [(0, 2), (2, 3)]
 
 
+@pytest.mark.usefixtures("any_batch_size")
 def test_a_late_week_withdraws_an_alert(spark, store, landing):
     writer = alerts.watch_for_outbreaks(store, frame(spark, "health_regions", REGIONS), landing.stream("ili_reports"))
     quiet = [(week, "aa", 202100 + week, 10, LANDED) for week in range(2, 8)]
-    landing.deliver("ili_reports", *quiet, (8, "aa", 202108, 30, LANDED))
-    drain(writer)
+    for reports in (quiet, [(8, "aa", 202108, 30, LANDED)]):
+        landing.deliver("ili_reports", *reports)
+        drain(writer)
     assert rows_of(alerts.standing_alerts(store)) == [(1, day("2021-02-21"), 30, 10.0, 20.0)]
     landing.deliver("ili_reports", (9, "aa", 202101, 80, LANDED))
     drain(writer)
@@ -79,6 +81,7 @@ def test_the_board_does_not_depend_on_the_order_of_arrival(store, landing):
     ]
 
 
+@pytest.mark.usefixtures("any_batch_size")
 def test_a_response_counts_once_across_batches(store, landing):
     writer = boards.track_feed_health(store, landing.stream("case_responses"), landing.stream("ili_responses"))
     failed = (1, 1, LANDED, 200, "é")
