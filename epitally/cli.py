@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from epitally.analytics.charts import seasonal_charts
 from epitally.analytics.report import publish_report, stored_report
 from epitally.ingest import backfill, feeds
+from epitally.ingest.ledger import run_summary
 from epitally.ingest.load import CollectionError, collect_all
 from epitally.ingest.revisions import ILI_HISTORY
 from epitally.plans import jobs
@@ -86,14 +87,16 @@ def run_job(options: Options) -> None:
 
 
 def collect(options: Options) -> None:
-    """Load weather, cases and ILI into a store."""
-    inputs = _inputs(options)
+    """Load weather, cases and ILI into a store, and show what each feed gained."""
+    inputs, store = _inputs(options), _store(options)
     deliver, tables = {
         "responses": (feeds.from_services, ("weather_readings", "case_responses", "ili_responses")),
         "reports": (feeds.from_records, ("weather_readings", "case_reports", "ili_reports")),
     }[options.source]
     deliveries = deliver(*map(inputs.table, tables), inputs.regions(), inputs.study)
-    collect_all(_store(options), deliveries, options.run_id).raise_on_failure()
+    collection = collect_all(store, deliveries, options.run_id)
+    run_summary(store.read(layouts.LOAD_LEDGER), options.run_id).orderBy("feed").show()
+    collection.raise_on_failure()
 
 
 def run_backfill(options: Options) -> None:

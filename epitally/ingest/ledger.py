@@ -151,3 +151,16 @@ def growth_by_run(ledger: DataFrame, run_ids: Sequence[str]) -> DataFrame:
             "run_count",
         )
     )
+
+
+def run_summary(ledger: DataFrame, run_id: str) -> DataFrame:
+    """One line per feed for a run: the series it covered, and their rows before and after it."""
+    return (
+        ledger.where(F.col("run_id") == run_id)
+        .groupBy("feed")
+        .agg(
+            F.count("*").alias("n_series"),
+            *[F.sum(name).alias(name) for name in ("rows_before", "rows_after", "weekly_rows")],
+        )
+        .withColumn("rows_added", F.col("rows_after") - F.col("rows_before"))
+    )

@@ -75,6 +75,12 @@ SELECT response_id, region_key, previous_id, count(*) FILTER (change = 'added')
        count(*) FILTER (change = 'dropped') AS days_dropped, count(*) FILTER (change = 'revised') AS days_revised
 FROM pairs LEFT JOIN changes USING (response_id) GROUP BY ALL"""
 
+EXACT_REPORTING_REACH = f"""
+WITH {CASES}
+SELECT coalesce(month, 'all') AS landing_month, count(*) AS true_rows, count(DISTINCT region_key) AS true_regions,
+       count(DISTINCT (region_key, report_day)) AS true_days
+FROM (SELECT *, strftime(landed_at, '%Y-%m') AS month FROM dated_cases) GROUP BY ROLLUP (month)"""
+
 APPROX_LANDING_DELAY = f"""
 WITH {CASES},
 delays AS (SELECT region_key, (landed_at::DATE - report_day)::INT AS delay FROM dated_cases WHERE report_day {IN_STUDY})

@@ -29,6 +29,11 @@ SELECT week_start, region_kind,
        region_key, weekly_cases, per_100k
 FROM rates QUALIFY place <= 10"""
 
+SORTED_WEEKLY_RATES = f"""
+WITH {CASES}
+SELECT week_start, list_sort(list(weekly_cases::DOUBLE * 100000 / population)) AS rates
+FROM whole_weeks JOIN health_regions USING (region_key) WHERE population > 0 GROUP BY ALL"""
+
 PARENT_CHILD_RECONCILIATION = f"""
 WITH {CASES},
 children AS (

@@ -12,6 +12,8 @@ def test_collect_compact_report_and_chart(spark, awkward_dir, store, tmp_path, c
     assert main(["audit", "--store", store.folder, "--strict"]) == 1
     for run_id in ("monday", "tuesday"):
         assert main(["collect", *folders, "--run-id", run_id]) == 0
+    summaries = [line.split("|") for line in capsys.readouterr().out.splitlines() if "cases|" in line]
+    assert [int(summary[-2]) > 0 for summary in summaries] == [True, False]
     assert main(["compact", "--store", store.folder]) == 0
     assert main(["audit", "--store", store.folder, "--strict"]) == 0
     assert "weather_weekly" in capsys.readouterr().out

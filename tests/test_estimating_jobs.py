@@ -5,8 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from epitally.plans import auditing, modelling, places
-from epitally.plans.shared_sql import CASES, ILI, IN_STUDY, WEATHER
+from epitally.plans import auditing, auditing_sql, modelling, modelling_sql, places, places_sql
 from tests.support import assert_matches_sql, run_sql
 
 
@@ -30,13 +29,7 @@ def log_errors(rows, guess, truth):
 
 def test_case_forecasts_beat_repeating_last_week(spark, data_dir):
     result = modelling.forecast_weekly_cases(spark, data_dir)
-    targets = f"""
-        WITH {CASES}
-        SELECT week.region_key, week.week_start, greatest(week.weekly_cases, 0) AS actual_cases,
-               greatest(earlier.weekly_cases, 0) AS previous_cases
-        FROM whole_weeks AS week JOIN whole_weeks AS earlier
-        ON week.region_key = earlier.region_key AND week.week_start = earlier.week_start + 7
-        WHERE week.week_start BETWEEN '2022-03-07' AND '2023-02-20'"""
+    targets = modelling_sql.CASE_WEEKS_TO_FORECAST
     assert_matches_sql(result.drop("predicted_cases"), targets, data_dir)
     rows = to_pandas(result)
     model, naive = (
@@ -47,12 +40,7 @@ def test_case_forecasts_beat_repeating_last_week(spark, data_dir):
 
 def test_ili_forecasts_beat_repeating_last_week(spark, data_dir):
     result = modelling.forecast_ili_with_weather(spark, data_dir)
-    targets = f"""
-        WITH {ILI}
-        SELECT week.region_key, week.week_date, week.num_ili, earlier.num_ili AS previous_ili
-        FROM ili_weeks AS week JOIN ili_weeks AS earlier
-        ON week.region_key = earlier.region_key AND week.week_date = earlier.week_date + 7
-        WHERE week.week_date >= '2022-03-06' AND week.num_ili >= 0 AND earlier.num_ili >= 0"""
+    targets = modelling_sql.ILI_WEEKS_TO_FORECAST
     assert_matches_sql(result.drop("predicted_ili"), targets, data_dir)
     rows = to_pandas(result)
     model, naive = (np.linalg.norm(log_errors(rows, guess, "num_ili")) for guess in ("predicted_ili", "previous_ili"))
@@ -60,10 +48,7 @@ def test_ili_forecasts_beat_repeating_last_week(spark, data_dir):
 
 
 def test_nowcasts_cover_the_revised_weeks_of_the_third_year(spark, data_dir):
-    targets = f"""
-        WITH {ILI}
-        SELECT region_key, epiweek, arg_min(num_ili, report_id) AS first_ili, arg_max(num_ili, report_id) AS final_ili
-        FROM valid_ili WHERE num_ili >= 0 AND epiweek >= 202210 GROUP BY ALL HAVING count(*) > 1"""
+    targets = modelling_sql.ILI_WEEKS_TO_NOWCAST
     assert_matches_sql(modelling.nowcast_ili_revisions(spark, data_dir).drop("predicted_ili"), targets, data_dir)
 
 
@@ -74,9 +59,7 @@ def test_nowcasts_beat_the_first_figure(spark, sample_dir):
 
 
 def test_imputed_means_beat_the_midpoint(spark, sample_dir):
-    days = f"""
-        WITH {WEATHER} FROM weather_days
-        WHERE -90 <= tmin AND tmin <= tmax AND tmax <= 60 AND (tavg IS NULL OR obs_day >= '2022-03-01')"""
+    days = modelling_sql.DAYS_TO_IMPUTE
     result = modelling.impute_mean_temperature(spark, sample_dir)
     assert_matches_sql(result.drop("predicted_tavg"), f"SELECT location_id, obs_day, tavg FROM ({days})", sample_dir)
     rows = query(days, sample_dir).merge(to_pandas(result.drop("tavg")))
@@ -86,9 +69,7 @@ def test_imputed_means_beat_the_midpoint(spark, sample_dir):
 
 def test_repaired_totals_meet_the_conditions_of_the_optimum(spark, data_dir):
     result = modelling.monotone_case_totals(spark, data_dir)
-    totals = f"""
-        WITH {CASES}
-        SELECT region_key, report_day, cases FROM case_days WHERE cases IS NOT NULL AND report_day {IN_STUDY}"""
+    totals = modelling_sql.TOTALS_TO_REPAIR
     assert_matches_sql(result.drop("repaired_cases"), totals, data_dir)
     for _, series in to_pandas(result).sort_values("report_day").groupby("region_key"):
         steps = np.append(np.diff(series.repaired_cases), 1)
@@ -98,9 +79,7 @@ def test_repaired_totals_meet_the_conditions_of_the_optimum(spark, data_dir):
 
 def test_seasonal_baselines_are_least_squares_fits(spark, data_dir):
     result = modelling.ili_seasonal_baseline(spark, data_dir)
-    figures = f"""
-        WITH {ILI} SELECT region_key, week_date, num_ili FROM ili_weeks WHERE num_ili >= 0
-        QUALIFY count(*) OVER (PARTITION BY region_key) >= 52"""
+    figures = modelling_sql.YEAR_LONG_ILI_SERIES
     assert assert_matches_sql(result.drop("expected_ili", "excess_ratio"), figures, data_dir)
     for _, series in to_pandas(result).groupby("region_key"):
         years = (series.week_date.to_numpy("datetime64[D]") - np.datetime64("2020-03-01")).astype(float) / 365.25
@@ -112,7 +91,7 @@ def test_seasonal_baselines_are_least_squares_fits(spark, data_dir):
 
 def test_region_and_week_factors_agree_with_proportional_fitting(spark, data_dir):
     rows = to_pandas(modelling.ili_region_week_effects(spark, data_dir))
-    figures = query(f"WITH {ILI} FROM ili_weeks WHERE num_ili > 0 AND region_code <> 'nat'", data_dir)
+    figures = query(modelling_sql.POSITIVE_REGIONAL_ILI, data_dir)
     observed = figures.pivot(index="region_key", columns="epiweek", values="num_ili").to_numpy()
     expected = observed / observed
     for axis in [0, 1] * 500:
@@ -124,7 +103,7 @@ def test_region_and_week_factors_agree_with_proportional_fitting(spark, data_dir
 
 
 def test_similar_curves_are_nearly_the_most_similar(spark, data_dir):
-    weeks = query(f"WITH {CASES} FROM whole_weeks WHERE weekly_cases > 0", data_dir)
+    weeks = query(modelling_sql.POSITIVE_CASE_WEEKS, data_dir)
     curves = weeks.pivot(index="region_key", columns="week_start", values="weekly_cases").fillna(0)
     curves = curves.div(np.linalg.norm(curves, axis=1), axis=0)
     cosines = curves @ curves.T
@@ -140,9 +119,7 @@ def test_similar_curves_are_nearly_the_most_similar(spark, data_dir):
 
 
 def test_clusters_are_tight_and_stable(spark, data_dir):
-    months = f"""
-        WITH {CASES} SELECT region_key, date_trunc('month', report_day) AS month, sum(new_cases)::DOUBLE AS total
-        FROM daily_cases GROUP BY ALL HAVING total > 0"""
+    months = modelling_sql.POSITIVE_CASE_MONTHS
     profiles = query(months, data_dir).pivot(index="region_key", columns="month", values="total").fillna(0)
     rows = to_pandas(modelling.cluster_epidemic_curves(spark, data_dir)).sort_values("region_key")
     assert list(rows.region_key) == list(profiles.index) and set(rows.cluster_id) == {0, 1, 2, 3}
@@ -155,9 +132,7 @@ def test_clusters_are_tight_and_stable(spark, data_dir):
 
 
 def test_incidence_quantiles_are_within_one_percent_of_their_rank(spark, data_dir):
-    rates = f"""
-        WITH {CASES} SELECT week_start, list_sort(list(weekly_cases::DOUBLE * 100000 / population)) AS rates
-        FROM whole_weeks JOIN health_regions USING (region_key) WHERE population > 0 GROUP BY ALL"""
+    rates = places_sql.SORTED_WEEKLY_RATES
     weeks = to_pandas(places.approx_incidence_quantiles(spark, data_dir)).merge(query(rates, data_dir), how="outer")
     for week in weeks.itertuples():
         n = len(week.rates)
@@ -168,11 +143,7 @@ def test_incidence_quantiles_are_within_one_percent_of_their_rank(spark, data_di
 
 
 def test_reporting_reach_is_within_five_percent(spark, data_dir):
-    exact = f"""
-        WITH {CASES}
-        SELECT coalesce(month, 'all') AS landing_month, count(*) AS true_rows,
-               count(DISTINCT region_key) AS true_regions, count(DISTINCT (region_key, report_day)) AS true_days
-        FROM (SELECT *, strftime(landed_at, '%Y-%m') AS month FROM dated_cases) GROUP BY ROLLUP (month)"""
+    exact = auditing_sql.EXACT_REPORTING_REACH
     months = to_pandas(auditing.approx_reporting_reach(spark, data_dir)).merge(query(exact, data_dir), how="outer")
     assert (months.n_rows == months.true_rows).all()
     np.testing.assert_allclose(months[["n_regions", "n_region_days"]], months[["true_regions", "true_days"]], rtol=0.05)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from epitally import STUDY, Study
 from epitally.functions import measures, weeks
 from tests.awkward import BAD_DATES
-from tests.support import day, frame, rows_of
+from tests.support import day, frame, rows_of, settings
 
 HALF_A_CENTURY = [date(1990, 1, 1) + timedelta(number) for number in range(18_628)]
 
@@ -71,6 +71,15 @@ def test_text_bounds_of_a_study_agree_with_its_days(spark):
     assert rows.where(STUDY.covers_day("day")).count() == 1096 * 3
 
 
+@pytest.mark.parametrize("zone", ["America/Los_Angeles", "America/Asuncion", "Australia/Lord_Howe"])
+def test_month_starts_do_not_depend_on_summer_time(spark, zone):
+    firsts = [each for each in HALF_A_CENTURY[9_800:12_400] if each.day == 1]
+    spans = [(first + timedelta(late), last) for first in firsts for last in firsts[::7] for late in (0, 1)]
+    with settings(spark, {"spark.sql.session.timeZone": zone}):
+        found = frame(spark, "a DATE, b DATE", spans).select("*", weeks.month_starts("a", "b")).collect()
+    assert all((months or []) == [each for each in firsts if a <= each <= b] for a, b, months in found)
+
+
 def test_a_study_cannot_end_before_it_starts():
     with pytest.raises(ValueError):
         Study(day("2021-01-02"), day("2021-01-01"), 202101, 202102)
