@@ -90,10 +90,17 @@ def next_month_start(day: str | Column) -> Column:
     return F.date_add(F.last_day(day), 1)
 
 
+def month_number(day: str | Column) -> Column:
+    """The month of ``day`` as a number that rises by one from each month to the next."""
+    return F.year(day) * 12 + F.month(day)
+
+
 def month_starts(first_day: str | Column, last_day: str | Column) -> Column:
     """The first days of months from ``first_day`` through ``last_day``; null if there are none."""
     first = next_month_start(F.date_sub(first_day, 1))
-    return F.when(first <= _column(last_day), F.sequence(first, last_day, F.expr("INTERVAL 1 MONTH")))
+    further = month_number(last_day) - month_number(first)
+    # A sequence of dates would go through the session's time zone, and slip where summer time skips midnight.
+    return F.when(further >= 0, F.transform(F.sequence(F.lit(0), further), lambda step: F.add_months(first, step)))
 
 
 def quarter_label(month_start: str | Column) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitally.folders import materialize
+from epitally.functions.weeks import month_number
 from epitally.operators.fitting import as_vectors
 from epitally.operators.neighbours import Search, nearest_neighbours
 from epitally.session import cached, run_together
@@ -31,9 +32,9 @@ def similar_case_curves(weekly: DataFrame, study: Study = STUDY, search: Search
 
 def monthly_profiles(daily: DataFrame, study: Study = STUDY) -> DataFrame:
     """Per region, the ``vector`` of each calendar month's share of its cases. Negative months count as 0."""
-    first_month = study.first_day.year * 12 + study.first_day.month
-    n_months = study.last_day.year * 12 + study.last_day.month - first_month + 1
-    month = F.year("report_day") * 12 + F.month("report_day") - first_month
+    first, last = study.first_day, study.last_day
+    n_months = (last.year - first.year) * 12 + last.month - first.month + 1
+    month = month_number("report_day") - month_number(F.lit(first))
     shares = (
         daily.groupBy("region_key", month.alias("month"))
         .agg(F.sum("new_cases").cast("double").alias("cases"))

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epitally.functions.weeks import month_number
+
 
 def join_intervals(
     rows: DataFrame, day: str, intervals: DataFrame, start: str, end: str, how: str = "inner"
@@ -12,8 +14,8 @@ def join_intervals(
     Each interval is listed under the months it touches, which makes this an equi-join: a row meets only
     the intervals of its own month. An interval that ends before it starts holds no day.
     """
-    months = F.sequence(F.trunc(start, "month"), F.trunc(end, "month"), F.expr("INTERVAL 1 MONTH"))
+    months = F.sequence(month_number(start), month_number(end))
     by_month = intervals.where(F.col(start) <= F.col(end)).withColumn("interval_month", F.explode(months))
-    same_month = F.trunc(day, "month") == F.col("interval_month")
+    same_month = month_number(day) == F.col("interval_month")
     inside = F.col(day).between(F.col(start), F.col(end))
     return rows.join(by_month, same_month & inside, how).drop("interval_month")
