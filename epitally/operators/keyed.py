@@ -52,6 +52,9 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def align(frames: Iterable[DataFrame], key: Sequence[str]) -> DataFrame:
-    """Full outer join of frames that are unique by ``key`` and share no other column, in one shuffle."""
-    rows = stack(frames)
+    """Full outer join of frames that are unique by ``key`` and share no other column.
+
+    The key starts with the series. The one shuffle is by that alone, so later steps per series need none.
+    """
+    rows = stack(frames).repartition(key[0])
     return rows.groupBy(*key).agg(*[F.max(name).alias(name) for name in rows.columns if name not in key])

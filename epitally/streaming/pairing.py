@@ -35,30 +35,25 @@ def pair_cases_with_weather(
     They wait for their partner in tables, so that one feed may stall for any time without losing a pair.
     """
 
-    def timely(rows: DataFrame, side: Layout, arrival: str) -> DataFrame:
-        in_time = rows.where(landing_delay("obs_day").between(0, max_delay_days))
-        return in_time.withColumn("side", F.lit(side.name)).withColumnRenamed(arrival, "arrival")
-
-    def remember(batch: DataFrame, side: Layout, run_id: str) -> None:
-        first = first_per_key(batch.where(F.col("side") == side.name).drop("side"), side.key, "arrival")
-        store.table(side).insert_if_absent(first.withColumn("run_id", F.lit(run_id)), run_id)
+    def remember(side: Layout, dated: DataFrame, arrival: str, run_id: str) -> None:
+        timely = dated.where(landing_delay("obs_day").between(0, max_delay_days))
+        first = first_per_key(timely, side.key, arrival).withColumn("run_id", F.lit(run_id))
+        store.table(side).insert_if_absent(first, run_id)
 
     def process(batch: DataFrame, run_id: str) -> None:
         pairs = store.table(CASE_WEATHER_PAIRS)
         if any(part.label == run_id for part in pairs.parts()):
             return
-        sides = (TIMELY_TOTALS, TIMELY_READINGS)
-        run_together(store.spark, *[partial(remember, batch, side, run_id) for side in sides])
+        # A row has only its own feed's date text, so dating the batch also tells the two feeds apart.
+        totals = dated_case_reports(batch, store.study).withColumnRenamed("report_day", "obs_day")
+        run_together(
+            store.spark,
+            partial(remember, TIMELY_TOTALS, totals, "report_id", run_id),
+            partial(remember, TIMELY_READINGS, dated_readings(batch, store.study), "reading_id", run_id),
+        )
         pairs.append(_completed_pairs(store, locations, run_id), run_id)
 
-    totals = dated_case_reports(reports, store.study).withColumnRenamed("report_day", "obs_day")
-    both = stack(
-        [
-            timely(totals, TIMELY_TOTALS, "report_id"),
-            timely(dated_readings(readings, store.study), TIMELY_READINGS, "reading_id"),
-        ]
-    ).select("side", "arrival", "obs_day", "region_key", "cases", "location_id", "tavg")
-    return for_each_batch(both, store, "case_weather_pairs", process)
+    return for_each_batch(stack([reports, readings]), store, "case_weather_pairs", process)
 
 
 def _completed_pairs(store: Store, locations: DataFrame, run_id: str) -> DataFrame:

@@ -1,42 +1,53 @@
 """Every job that SQL can state returns what that SQL returns."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from epitally.plans import jobs
-from tests.support import assert_matches_sql, settings
+from tests.support import assert_matches_sql
 
 
 def sql_of(job):
     return getattr(importlib.import_module(f"{job.__module__}_sql"), job.__name__.upper(), None)
 
 
-STATED_JOBS = [pytest.param(job, id=name) for name, job in jobs().items() if sql_of(job)]
-
-
-@pytest.mark.parametrize("job", STATED_JOBS)
-def test_on_awkward_tables(spark, awkward_dir, job):
-    assert assert_matches_sql(job(spark, awkward_dir), sql_of(job), awkward_dir) > 0
-
-
-@pytest.mark.parametrize("job", STATED_JOBS)
-def test_on_sample_tables(spark, sample_dir, job):
-    assert assert_matches_sql(job(spark, sample_dir), sql_of(job), sample_dir) > 0
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "quarantine_records",
-        "next_batch",
-        "ili_revision_history",
-        "region_hierarchy_rollup",
-        "nearby_weekly_temperature",
-        "hotspot_clusters",
-    ],
-)
-def test_when_no_lookup_is_small_enough_to_broadcast(spark, awkward_dir, name):
-    job = jobs()[name]
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert_matches_sql(job(spark, awkward_dir), sql_of(job), awkward_dir)
+STATED_JOBS = [name for name, job in jobs().items() if sql_of(job)]
+# These take another path when their lookups are too large to broadcast.
+SALTING_JOBS = [
+    "quarantine_records",
+    "next_batch",
+    "ili_revision_history",
+    "region_hierarchy_rollup",
+    "nearby_weekly_temperature",
+    "hotspot_clusters",
+]
+CASES = [(name, setting) for setting in ("awkward", "sample") for name in STATED_JOBS]
+CASES += [(name, "no_broadcast") for name in SALTING_JOBS]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_dir, sample_dir):
+    """The selected comparisons, started side by side because one job on small tables leaves most cores idle."""
+    no_broadcast = spark.newSession()
+    no_broadcast.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    arguments = {
+        "awkward": (spark, awkward_dir),
+        "sample": (spark, sample_dir),
+        "no_broadcast": (no_broadcast, awkward_dir),
+    }
+
+    def compare(name, setting):
+        job, (session, data_dir) = jobs()[name], arguments[setting]
+        return assert_matches_sql(job(session, data_dir), sql_of(job), data_dir)
+
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {case: pool.submit(compare, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_a_job_returns_the_rows_of_its_sql(comparisons, case):
+    assert comparisons[case].result() > 0
