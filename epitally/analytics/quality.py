@@ -1,21 +1,13 @@
-"""How complete, punctual and stable the feeds are."""
+"""How complete, regular and punctual the feeds are."""
 
 import string
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from epitally.analytics.geography import NATION_CODE
-from epitally.analytics.ili import usable_figures
-from epitally.folders import materialize
 from epitally.functions.measures import landing_delay
-from epitally.functions.statistics import clamp
-from epitally.functions.weeks import monday_week, month_starts, next_month_start, parse_day
 from epitally.operators.keyed import stack
-from epitally.operators.series import pack_series
-from epitally.operators.skew import in_sequence
-from epitally.sources.records import dated_case_reports, valid_ili, with_ili_dates
-from epitally.sources.responses import accepted_responses, gate_case_responses
+from epitally.sources.records import dated_case_reports
 from epitally.study import STUDY, Study
 
 
@@ -96,129 +88,6 @@ def reporting_cadence(daily: DataFrame) -> DataFrame:
     )
 
 
-def downward_corrections(daily: DataFrame) -> DataFrame:
-    """The days on which a running total fell, with the first later day on which it was back at its level."""
-    changes = daily.where(F.col("new_cases") != 0).withColumn("previous_cases", F.col("cases") - F.col("new_cases"))
-    packed = pack_series(changes, ["region_key"], "report_day", "previous_cases", "cases")
-
-    def if_fall(point: Column, place: Column) -> Column:
-        def recovery_within(n_points: Column) -> Column:
-            later = F.slice("points", place + 2, n_points)
-            return F.get(F.filter(later, lambda total: total["cases"] >= point["previous_cases"]), 0)["report_day"]
-
-        # Most totals recover within days, so the rest of the series is searched only for those that do not.
-        recovered_day = F.coalesce(recovery_within(F.lit(16)), recovery_within(F.size("points")))
-        return F.when(point["cases"] < point["previous_cases"], point.withField("recovered_day", recovered_day))
-
-    return packed.select("region_key", F.inline(F.array_compact(F.transform("points", if_fall))))
-
-
-def ignored_revisions(reports: DataFrame, study: Study = STUDY) -> DataFrame:
-    """The Monday weeks whose new cases would differ if each day's latest total replaced its first."""
-    has_total = F.when(F.col("cases").isNotNull(), F.col("report_id"))
-    days = (
-        dated_case_reports(reports, study)
-        .groupBy("region_key", "report_day")
-        .agg(F.min_by("cases", "report_id").alias("stored"), F.max_by("cases", has_total).alias("revised"))
-    )
-    earlier = Window.partitionBy("region_key").orderBy("report_day").rowsBetween(Window.unboundedPreceding, -1)
-    growth = {name: F.col(name) - F.last(name, ignorenulls=True).over(earlier) for name in ("stored", "revised")}
-    return (
-        days.withColumns(growth)
-        .groupBy("region_key", monday_week("report_day").alias("week_id"))
-        .agg(F.sum("stored").alias("stored_cases"), F.sum("revised").alias("revised_cases"))
-        .where(~F.col("stored_cases").eqNullSafe(F.col("revised_cases")))
-    )
-
-
-def totals_known_as_of(reports: DataFrame, study: Study = STUDY) -> DataFrame:
-    """Each region's latest total among the reports that had landed before each month began.
-
-    Reports are first reduced to the best one per month in which they became known, and that is carried
-    forward; no report is ever paired with all later months.
-    """
-    known_from = next_month_start(F.greatest("report_day", F.col("landed_at").cast("date")))
-    monthly = (
-        dated_case_reports(reports.where(F.col("cases").isNotNull()), study)
-        .groupBy("region_key", known_from.alias("known_from"))
-        .agg(F.max(F.struct("report_day", "report_id", "cases")).alias("best"))
-        .where(F.col("known_from") <= F.lit(study.last_day))
-    )
-    in_order = Window.partitionBy("region_key").orderBy("known_from")
-    known_until = F.coalesce(F.date_sub(F.lead("known_from").over(in_order), 1), F.lit(study.last_day))
-    return (
-        monthly.withColumns({"best": F.max("best").over(in_order), "known_until": known_until})
-        .withColumn("as_of", F.explode(month_starts("known_from", "known_until")))
-        .select("region_key", "as_of", "best.report_day", "best.cases")
-        .withColumn("age_days", F.datediff("as_of", "report_day"))
-    )
-
-
-def ili_reporting_triangle(
-    reports: DataFrame, regions: DataFrame, study: Study = STUDY, max_weeks: int = 12
-) -> DataFrame:
-    """Per epiweek and whole weeks after its end: the regions heard from and the visits known by then.
-
-    ``share_of_final`` sets the known visits against the sum of the latest figures, and so shows how long a
-    week keeps growing. The nation is left out, since it contains the other regions.
-    """
-    figures = with_ili_dates(usable_figures(reports).where(F.col("region_code") != NATION_CODE))
-    # What lands before the week is over counts for week 0, and what lands after the horizon only as final.
-    weeks_after = clamp(F.floor((landing_delay("week_date") - 7) / 7), 0, max_weeks + 1).cast("int")
-    latest = figures.groupBy("region_code", "epiweek", weeks_after.alias("weeks_after")).agg(
-        F.max("report_id").alias("report_id"), F.max_by("num_ili", "report_id").alias("num_ili")
-    )
-    in_order = Window.partitionBy("region_key", "epiweek").orderBy("weeks_after")
-    changes = (
-        valid_ili(latest, regions, study)
-        .withColumn("standing", F.max_by("num_ili", "report_id").over(in_order))
-        .withColumn("stood_before", F.lag("standing").over(in_order))
-        .groupBy("epiweek", "weeks_after")
-        .agg(
-            F.count_if(F.col("stood_before").isNull()).alias("n_regions"),
-            F.sum(F.col("standing") - F.coalesce("stood_before", F.lit(0))).alias("known_ili"),
-        )
-    )
-    return (
-        changes.withColumn("final_ili", F.sum("known_ili").over(Window.partitionBy("epiweek")))
-        .where(F.col("weeks_after") <= max_weeks)
-        .withColumn("weeks_after", F.explode(F.sequence("weeks_after", F.lit(max_weeks))))
-        .groupBy("epiweek", "weeks_after")
-        .agg(
-            F.sum("n_regions").alias("n_regions"),
-            F.sum("known_ili").alias("known_ili"),
-            F.try_divide(F.sum("known_ili"), F.max("final_ili")).alias("share_of_final"),
-        )
-    )
-
-
-def payload_changes(fetched: DataFrame) -> DataFrame:
-    """Per accepted case response: the days it added, dropped and revised against the region's previous one."""
-    histories = materialize(accepted_responses(gate_case_responses(fetched), "region_key"), "histories")
-    previous = {"previous_id": "response_id", "old_entries": "entries"}
-    # A row here is a whole history of up to a thousand days, so slices are that much shorter.
-    paired = in_sequence(histories, ["region_key"], "response_id", previous=previous, slice_rows=200)
-    response = ["response_id", "region_key", "previous_id"]
-    both = F.concat("entries", F.coalesce("old_entries", F.array()))
-    entries = paired.repartition("response_id").select(
-        *response, F.size("entries").alias("n_new"), F.posexplode(both).alias("place", "entry")
-    )
-    new_place = F.when(F.col("place") < F.col("n_new"), F.col("place"))
-    old_place = F.when(F.col("place") >= F.col("n_new"), F.col("place"))
-    days = entries.groupBy(*response, parse_day("entry.date").alias("day")).agg(
-        F.min(new_place).isNotNull().alias("in_new"),
-        F.min(old_place).isNotNull().alias("in_old"),
-        F.min_by("entry.cases", new_place).eqNullSafe(F.min_by("entry.cases", old_place)).alias("is_same"),
-    )
-    # Entries without a day are kept up to here, so that a response with nothing else still gets its row.
-    dated, in_new, in_old = F.col("day").isNotNull(), F.col("in_new"), F.col("in_old")
-    return days.groupBy(*response).agg(
-        F.count_if(dated & ~in_old).alias("days_added"),
-        F.count_if(dated & ~in_new).alias("days_dropped"),
-        F.count_if(dated & in_new & in_old & ~F.col("is_same")).alias("days_revised"),
-    )
-
-
 def reporting_reach(reports: DataFrame, sketch_bits: int = 15) -> DataFrame:
     """Per month of landing, and over ``all``: rows, and estimates of distinct regions and region-days.
 

@@ -12,9 +12,9 @@ from pyspark.sql import SparkSession
 from epitally.analytics.charts import seasonal_charts
 from epitally.analytics.report import publish_report, stored_report
 from epitally.ingest import backfill, feeds
+from epitally.ingest.history import ILI_HISTORY
 from epitally.ingest.ledger import run_summary
 from epitally.ingest.load import CollectionError, collect_all
-from epitally.ingest.revisions import ILI_HISTORY
 from epitally.plans import jobs
 from epitally.plans.inputs import Inputs
 from epitally.session import build_session

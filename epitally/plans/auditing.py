@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epitally.analytics import quality
+from epitally.analytics import quality, revisions
 from epitally.ingest.ledger import known_series
 from epitally.plans.inputs import Inputs
 from epitally.sources.records import case_days
@@ -30,22 +30,22 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def downward_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the days on which a running total fell, and when it regained its level."""
-    return quality.downward_corrections(Inputs(spark, data_dir).daily_cases())
+    return revisions.downward_corrections(Inputs(spark, data_dir).daily_cases())
 
 
 def ignored_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the weeks whose cases would differ if revised totals replaced the first ones."""
-    return quality.ignored_revisions(read_table(spark, data_dir, "case_reports"))
+    return revisions.ignored_revisions(read_table(spark, data_dir, "case_reports"))
 
 
 def totals_known_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild what was known about each region's total at the start of every month, free of hindsight."""
-    return quality.totals_known_as_of(read_table(spark, data_dir, "case_reports"))
+    return revisions.totals_known_as_of(read_table(spark, data_dir, "case_reports"))
 
 
 def payload_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the days that each fetched case history added, revised or withdrew."""
-    return quality.payload_changes(read_table(spark, data_dir, "case_responses"))
+    return revisions.payload_changes(read_table(spark, data_dir, "case_responses"))
 
 
 def approx_reporting_reach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,4 +66,4 @@ def reporting_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
 def ili_reporting_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each epiweek's ILI visits filled in over the twelve weeks after it."""
     inputs = Inputs(spark, data_dir)
-    return quality.ili_reporting_triangle(inputs.table("ili_reports"), inputs.regions())
+    return revisions.ili_reporting_triangle(inputs.table("ili_reports"), inputs.regions())

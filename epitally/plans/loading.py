@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from epitally.functions.measures import landing_delay
 from epitally.functions.weeks import parse_day
 from epitally.ingest import feeds
+from epitally.ingest.history import ILI_HISTORY, merge_ili_revisions
 from epitally.ingest.ledger import growth_by_run
 from epitally.ingest.load import collect_all, load, store_and_roll_up, store_rows
-from epitally.ingest.revisions import ILI_HISTORY, merge_ili_revisions
 from epitally.ingest.rollups import case_weeks
 from epitally.operators.keyed import align
 from epitally.plans.inputs import Inputs

@@ -4,6 +4,7 @@ import pytest
 
 from epitally import Store, build_session, sizes
 from tests.awkward import write_awkward_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -36,3 +37,11 @@ def awkward_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_tables(folder)
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    """Input tables without a single row."""
+    folder = tmp_path_factory.mktemp("empty")
+    write_tables(folder)
+    return str(folder)

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from epitally.plans import auditing, auditing_sql, modelling, modelling_sql, places, places_sql
+from epitally.plans import auditing, auditing_sql, jobs, modelling, modelling_sql, places, places_sql
 from tests.support import assert_matches_sql, run_sql
 
 
@@ -167,3 +167,25 @@ def test_cold_accounts_for_part_of_the_flu(spark, sample_dir):
     rows = to_pandas(modelling.temperature_attributable_illness(spark, sample_dir))
     assert set(rows.disease) == {"covid", "flu"} and np.isfinite(rows.drop(columns="disease")).all(axis=None)
     assert rows[rows.disease == "flu"].attributable_fraction.between(0, 1).all()
+
+
+@pytest.mark.parametrize("name", [name for name, job in jobs().items() if job.__module__ == modelling.__name__])
+def test_without_rows_there_is_nothing_to_model(spark, empty_dir, name):
+    assert jobs()[name](spark, empty_dir).isEmpty()
+
+
+def test_monthly_skill_is_that_of_the_forecasts(spark, awkward_dir):
+    months = to_pandas(modelling.forecast_skill_by_month(spark, awkward_dir))
+    forecasts = {"covid": modelling.forecast_weekly_cases, "flu": modelling.forecast_ili_with_weather}
+    for disease, job in forecasts.items():
+        rows = to_pandas(job(spark, awkward_dir).toDF("region_key", "week", "actual", "previous", "predicted"))
+        scored = months[months.disease == disease]
+        assert scored.n_forecasts.sum() == len(rows)
+        for month in scored.itertuples():
+            weeks = rows[[week.replace(day=1) == month.month_start for week in rows.week]]
+            model, naive = (
+                np.mean(log_errors(weeks, guess, "actual") ** 2) ** 0.5 for guess in ("predicted", "previous")
+            )
+            assert (month.model_error, month.naive_error, month.skill) == pytest.approx(
+                (model, naive, 1 - model / naive)
+            )

@@ -23,18 +23,19 @@ SALTING_JOBS = [
     "nearby_weekly_temperature",
     "hotspot_clusters",
 ]
-CASES = [(name, setting) for setting in ("awkward", "sample") for name in STATED_JOBS]
+CASES = [(name, setting) for setting in ("awkward", "sample", "empty") for name in STATED_JOBS]
 CASES += [(name, "no_broadcast") for name in SALTING_JOBS]
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, awkward_dir, sample_dir):
+def comparisons(request, spark, awkward_dir, sample_dir, empty_dir):
     """The selected comparisons, started side by side because one job on small tables leaves most cores idle."""
     no_broadcast = spark.newSession()
     no_broadcast.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     arguments = {
         "awkward": (spark, awkward_dir),
         "sample": (spark, sample_dir),
+        "empty": (spark, empty_dir),
         "no_broadcast": (no_broadcast, awkward_dir),
     }
 
@@ -50,4 +51,5 @@ def comparisons(request, spark, awkward_dir, sample_dir):
 
 @pytest.mark.parametrize("case", CASES, ids="-".join)
 def test_a_job_returns_the_rows_of_its_sql(comparisons, case):
-    assert comparisons[case].result() > 0
+    rows_compared = comparisons[case].result()
+    assert rows_compared > 0 or "empty" in case

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from epitally import Store, Study
 from epitally.ingest import backfill, feeds, ledger
+from epitally.ingest.history import ILI_HISTORY, merge_ili_revisions
 from epitally.ingest.load import CollectionError, collect_all, load, store_and_roll_up, store_rows
-from epitally.ingest.revisions import ILI_HISTORY, merge_ili_revisions
 from epitally.ingest.rollups import case_weeks
 from epitally.store import layouts
 from tests.awkward import REGIONS

@@ -1,3 +1,4 @@
+from collections import Counter
 from pathlib import Path
 from xml.etree import ElementTree
 
@@ -5,10 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from epitally.analytics import charts, report
+from epitally.plans import reporting, reporting_sql
 from epitally.store import MissingTablesError
 from epitally.store.layouts import CASES_WEEKLY, ILI_WEEKLY
 from tests.awkward import SEASONS
-from tests.support import day, frame, rows_of, settings
+from tests.support import day, frame, rows_of, run_sql, settings
 
 CASE_WEEKS = [(1, 202152, 1_000), (1, 202200, 234_567), (1, 202215, 7), (1, 202216, 0), (1, 202217, -3), (1, 202254, 9)]
 
@@ -58,3 +60,16 @@ def test_a_chart_is_valid_svg_with_one_point_per_week_inside_its_frame(spark):
     for dot in dots:
         assert charts.LEFT <= float(dot.get("cx")) <= charts.RIGHT
         assert charts.TOP <= float(dot.get("cy")) <= charts.BOTTOM
+
+
+def test_the_figures_of_the_report_can_be_read_back_from_the_charts(spark, awkward_dir):
+    expected = Counter()
+    rows = run_sql(reporting_sql.SEASONAL_REPORT, awkward_dir).to_pandas()
+    for row in rows.drop_duplicates(["disease", "region_key", "week_id"]).itertuples():
+        expected[row.disease, row.region_key, f"Week of {row.week_start}"] += row.value
+    drawn = {}
+    for chart in reporting.seasonal_charts(spark, awkward_dir).collect():
+        for caption in ElementTree.fromstring(chart.svg).findall("{*}circle/{*}title"):
+            week, figure = caption.text.split(": ")
+            drawn[chart.disease, chart.region_key, week] = int(figure.replace(",", ""))
+    assert drawn == expected
