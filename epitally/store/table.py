@@ -74,11 +74,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows. A missing table reads as an empty one."""
-        parts = self._parts_with_rows()
-        rows = self._scan(parts)
-        if self.layout.revisable and len(parts) > 1:
-            rows = last_per_key(rows, self.layout.key, "version")
-        return rows.drop("version")
+        return self._current(self._parts_with_rows()).drop("version")
 
     def history(self, after: int = 0) -> DataFrame:
         """The rows written after version ``after``, replaced ones too, with the ``version`` that wrote them."""
@@ -136,11 +132,17 @@ class Table:
         retention policy may expire them.
         """
         parts = self._parts_with_rows()
-        if len(parts) > 1:
-            rows = self._scan(parts)
-            if self.layout.revisable:
-                rows = last_per_key(rows, self.layout.key, "version")
-            self._write(rows, "snapshot", parts[-1].label)
+        if len(parts) < 2:
+            return
+        # Under another layout a missing key column would read as null, and distinct rows would be merged.
+        absent = set(self.layout.key) - set(self.spark.read.parquet(parts[0].path).columns)
+        if absent:
+            raise ValueError(f"{self.folder} was written without the key columns {sorted(absent)}")
+        self._write(self._current(parts), "snapshot", parts[-1].label)
+
+    def _current(self, parts: list[Part]) -> DataFrame:
+        rows = self._scan(parts)
+        return last_per_key(rows, self.layout.key, "version") if self.layout.revisable and len(parts) > 1 else rows
 
     def _started_parts(self) -> list[Part]:
         names = (_PART_NAME.fullmatch(name) for name in folders.list_names(self.spark, self.folder))

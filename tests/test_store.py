@@ -85,6 +85,15 @@ def test_compaction_keeps_the_rows_and_needs_no_older_part(spark, store):
     assert rows_of(table.read()) == [(1, "d"), (2, "c")]
 
 
+def test_a_table_is_not_compacted_under_another_layout(spark, store):
+    hand_kept = store.table(layouts.HAND_KEPT_CASES_WEEKLY)
+    for code in ("202101", "tbd"):
+        hand_kept.upsert(frame(spark, hand_kept.layout.columns, [(1, code, 5)]), "entered")
+    with pytest.raises(ValueError, match="week_id"):
+        store.table(layouts.CASES_WEEKLY).compact()
+    assert hand_kept.read().count() == 2
+
+
 def test_a_strict_audit_names_every_missing_table(store):
     store.ensure_tables(layouts.REQUIRED[:4])
     with pytest.raises(MissingTablesError, match="cases_weekly, ili_weekly"):
