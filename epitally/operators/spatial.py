@@ -165,9 +165,11 @@ def _candidate_pairs(
         if size < _TOLERANCE_KM or crowded.isEmpty():
             pairs.append(join_skewed(probes, targets, cell, origin, "inner"))
             break
-        crowded = materialize(crowded, "crowded")
-        pairs.append(join_skewed(probes, targets.join(crowded, cell, "left_anti"), cell, origin, "inner"))
-        targets = materialize(targets.join(crowded, cell, "left_semi"), "targets")
+        flags = crowded.withColumn("is_crowded", F.lit(True))
+        flagged = materialize(join_skewed(targets, flags, cell, _AXES), "targets")
+        sparse = flagged.where(F.col("is_crowded").isNull()).drop("is_crowded")
+        pairs.append(join_skewed(probes, sparse, cell, origin, "inner"))
+        targets = flagged.where("is_crowded").drop("is_crowded")
         size /= _SPLIT_FACTOR
         probes = materialize(_descend(probes, origin, targets, cell, places, radius_km, size), "probes")
         targets = targets.withColumns(_cells(size))
