@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +29,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(hadoop_path)]
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and root that Spark gives it, for use by other file-system clients."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
+
+
+def publish(rows: DataFrame, path: str) -> None:
+    """Write a new table under a temporary name and rename it, so that ``path`` is whole or absent."""
+    file_system, target = _locate(rows.sparkSession, path)
+    pending = f"{target.getParent().toString()}/_pending-{uuid.uuid4().hex}"
+    rows.write.parquet(pending)
+    if file_system.exists(target) or not file_system.rename(_locate(rows.sparkSession, pending)[1], target):
+        raise FileExistsError(f"{path} has been written already")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
@@ -48,6 +65,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+@contextmanager
+def passing_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a scratch folder that lasts for the length of a block."""
+    folder = scratch_folder(spark, purpose)
+    file_system, made_here = _locate(spark, folder)
+    try:
+        yield folder
+    finally:
+        file_system.delete(made_here, True)
+
+
 def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Write ``rows`` to a scratch table and read them back.
 
