@@ -33,7 +33,7 @@ BUILT_IN = {word: tag for tag, words in _WORDS_BY_TAG.items() for word in words.
 
 TOKEN = re.compile(r"""\w+(?:'\w+)*|["“”„«»]""")
 
-_STEM_LENGTHS = range(4, 9)
+_STEM_LENGTHS = range(3, 9)
 # A text gives a stem one piece of evidence for each different word that has it, up to this many.
 _EVIDENCE_PER_TEXT = 3
 # A toxic text calls for further entries until this many of its words are known insults.
@@ -50,37 +50,40 @@ def tag_of(word: str, lexicon: dict[str, int]) -> int:
     return next((lexicon[entry] for entry in entries_for(word) if entry in lexicon), PLAIN)
 
 
-def learn_insults(examples: DataFrame, precision: float = 0.9, max_candidates: int = 2_000) -> list[str]:
+def learn_insults(examples: DataFrame, chance: float = 1e-6, max_candidates: int = 2_000) -> list[str]:
     """Entries that explain the ``toxic`` examples (lower-case ``text``) which the built-in insults do not.
 
-    A candidate is in toxic texts at a rate of ``precision`` or more, and too often for chance. Of the
-    ``max_candidates`` with most evidence, the one that explains most is taken again and again. That keeps out
-    the harmless words of a toxic text that has many near copies.
+    Most of a candidate's evidence is from toxic texts, and so much more than their share that the Chernoff
+    bound for that is below ``chance``. Of the ``max_candidates`` least likely, the one that explains most is
+    taken again and again. That keeps out the harmless words of a toxic text that has many near copies.
     """
     counts = dict(examples.groupBy("toxic").count().collect())
     if len(counts) < 2:
         return []
-    least_evidence = math.log(1e-6) / math.log(counts[True] / sum(counts.values()))
-    entries = map_texts(F.col("text"), _evidence, "map<string, int>").alias("entries")
-    toxic = F.col("toxic").cast("int")
-    toxic_evidence = F.sum(toxic * F.col("evidence"))
+    toxic, clean = F.col("in_toxic"), F.col("in_clean")
+    surprise = sum(
+        F.when(seen > 0, seen * F.log(seen / (toxic + clean) * sum(counts.values()) / counts[label])).otherwise(0)
+        for label, seen in ((True, toxic), (False, clean))
+    )
+    entries = F.explode_outer(map_texts(F.col("text"), _evidence, "map<string, int>")).alias("entry", "evidence")
+    from_toxic = F.col("toxic").cast("int") * F.col("evidence")
     candidates = (
-        examples.select("toxic", F.explode_outer(entries).alias("entry", "evidence"))
+        examples.select("toxic", entries)
         .groupBy("entry")
-        .agg(toxic_evidence.alias("evidence"), F.sum(1 - toxic).alias("clean"), F.avg(toxic).alias("rate"))
-        .where((F.col("evidence") >= least_evidence) & (F.col("rate") >= precision))
+        .agg(F.sum(from_toxic).alias("in_toxic"), F.sum(F.col("evidence") - from_toxic).alias("in_clean"))
+        .where((toxic > clean) & (toxic * counts[False] > clean * counts[True]) & (surprise >= -math.log(chance)))
         .where(~F.col("entry").isin(*BUILT_IN))
-        .orderBy(F.desc("evidence"), "entry")
+        .orderBy(surprise.desc(), "entry")
         .limit(max_candidates)
     )
-    clean_texts = {row.entry: row.clean for row in candidates.collect()}
+    in_clean = {row.entry: row.in_clean for row in candidates.collect()}
     known = {entry for entry, tag in BUILT_IN.items() if tag == SLUR}
 
     def relevant(texts: pa.Array) -> pa.Array:
-        return _evidence(texts, known | set(clean_texts))
+        return _evidence(texts, known | set(in_clean))
 
     toxic_texts = examples.where("toxic").select(map_texts(F.col("text"), relevant, "map<string, int>"))
-    return _cover([row[0] for row in toxic_texts.collect()], known, clean_texts)
+    return _cover([row[0] for row in toxic_texts.collect()], known, in_clean)
 
 
 def _evidence(texts: pa.Array, only: set[str] | None = None) -> pa.Array:
@@ -91,8 +94,8 @@ def _evidence(texts: pa.Array, only: set[str] | None = None) -> pa.Array:
     return pa.array(map(of_text, texts.to_pylist()), pa.map_(pa.string(), pa.int32()))
 
 
-def _cover(toxic_texts: list[dict[str, int]], known: set[str], clean_texts: dict[str, int]) -> list[str]:
-    """Greedy set cover: an entry gains what it explains of toxic texts, less the clean texts that have it."""
+def _cover(toxic_texts: list[dict[str, int]], known: set[str], in_clean: dict[str, int]) -> list[str]:
+    """Greedy set cover: an entry gains what it explains of toxic texts, less its evidence from clean ones."""
     texts_with = defaultdict(dict)
     for text, entries in enumerate(toxic_texts):
         for entry, evidence in entries.items():
@@ -101,12 +104,12 @@ def _cover(toxic_texts: list[dict[str, int]], known: set[str], clean_texts: dict
 
     def gain(entry: str) -> int:
         explained = sum(min(evidence, lacking[text]) for text, evidence in texts_with[entry].items())
-        return explained - _EXPLAINED_BY * clean_texts[entry]
+        return explained - in_clean[entry]
 
     def overlap(entry: str, other: str) -> bool:
         return entry in entries_for(other.rstrip("*")) or other in entries_for(entry.rstrip("*"))
 
-    chosen, candidates = [], list(clean_texts)
+    chosen, candidates = [], [entry for entry in in_clean if not any(overlap(entry, other) for other in known)]
     while candidates := [entry for entry in candidates if gain(entry) > 0]:
         best = max(candidates, key=lambda entry: (gain(entry), sum(texts_with[entry].values()), len(entry), entry))
         chosen.append(best)

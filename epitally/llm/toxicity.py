@@ -6,7 +6,7 @@ insults, in any language, and calibrate that function.
 """
 
 import re
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from functools import cache, partial
 
 import numpy as np
@@ -29,15 +29,15 @@ _CLAUSES = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "weight":
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon, and log-odds as ``intercept + strongest * heaviest clause + density * log(1 + weight per kB)``.
+    """A lexicon, and the log-odds of a text as a linear function of three measures of its matched clauses.
 
+    The ``slopes`` are for the weight of the heaviest clause, ln(1 + total weight) and ln(1 + weight per kB).
     The defaults need no training: an aimed insult or a threat is toxic, a denied or reported one is not.
     """
 
     lexicon: dict[str, int] = field(default_factory=BUILT_IN.copy)
-    intercept: float = -3.5
-    strongest: float = 2.0
-    density: float = 0.4
+    intercept: float = -4.0
+    slopes: tuple[float, ...] = (1.75, 1.0, 0.4)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, *, max_examples: int = 10_000) -> ToxicityModel:
@@ -53,17 +53,17 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, max_examples: int = 10_0
         examples = stage(folded, "examples", folder)
         lexicon = default.lexicon | dict.fromkeys(learn_insults(examples), SLUR)
         measured = _with_clauses(examples, lexicon).select(F.col("toxic").cast("double"), F.lit(1.0), *_measures())
-        table = np.array(sorted(measured.collect())).reshape(-1, 4)
+        table = np.array(sorted(measured.collect())).reshape(-1, 2 + len(default.slopes))
     toxic, measures = table[:, 0], table[:, 1:]
-    prior = np.array([default.intercept, default.strongest, default.density])
+    prior = np.array([default.intercept, *default.slopes])
 
     def penalized_loss(coefficients: np.ndarray) -> tuple[float, np.ndarray]:
         log_odds, drift = measures @ coefficients, coefficients - prior
         loss = np.logaddexp(0, log_odds).sum() - toxic @ log_odds + 0.05 * drift @ drift
         return loss, measures.T @ (sigmoid(log_odds) - toxic) + 0.1 * drift
 
-    intercept, strongest, density = minimize(penalized_loss, prior, tolerance=1e-10).tolist()
-    return replace(default, lexicon=lexicon, intercept=intercept, strongest=strongest, density=density)
+    intercept, *slopes = minimize(penalized_loss, prior, tolerance=1e-10).tolist()
+    return ToxicityModel(lexicon, intercept, tuple(slopes))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None = None) -> DataFrame:
@@ -74,8 +74,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None = None) -> DataF
     no clauses, and the score of any other text without a match.
     """
     model = model or ToxicityModel()
-    strongest, density = _measures()
-    log_odds = model.intercept + model.strongest * strongest + model.density * density
+    log_odds = model.intercept + sum(slope * measure for slope, measure in zip(model.slopes, _measures()))
     return _with_clauses(docs, model.lexicon).withColumn("score", 1 / (1 + F.exp(-log_odds)))
 
 
@@ -89,11 +88,11 @@ def _with_clauses(docs: DataFrame, lexicon: dict[str, int]) -> DataFrame:
     return docs.withColumn("clauses", once(map_texts(_valid_text(), match, returns)))
 
 
-def _measures() -> tuple[Column, Column]:
+def _measures() -> tuple[Column, Column, Column]:
     weights = F.col("clauses")["weight"]
     total = F.aggregate(weights, F.lit(0.0), lambda so_far, weight: so_far + weight)
     per_kilobyte = 1000 * total / F.greatest(F.octet_length("text"), F.lit(1))
-    return F.coalesce(F.array_max(weights), F.lit(0.0)), F.log1p(per_kilobyte)
+    return F.coalesce(F.array_max(weights), F.lit(0.0)), F.log1p(total), F.log1p(per_kilobyte)
 
 
 def _fold(texts: pa.Array) -> pa.Array:
