@@ -81,6 +81,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int)
     return docs.select(doc_id(), "text").join(drawn, "doc_id").select("text", label).dropna().distinct()
 
 
+def beside_texts(ids: DataFrame) -> DataFrame:
+    """Prepare narrow rows for a join with the texts. They grow with the corpus, so they are never broadcast.
+
+    A hash join on them spares the texts a sort.
+    """
+    return ids.hint("shuffle_hash")
+
+
 def group_count(spark: SparkSession, total: int | None, per_group: int) -> int:
     """How many groups hold ``total`` at ``per_group`` each; no fewer than a shuffle has partitions."""
     return max(math.ceil((total or 0) / per_group), int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -108,3 +116,8 @@ def stage(rows: DataFrame, name: str, folder: str | None = None) -> DataFrame:
     with freeing_shuffles(spark):
         rows.write.option("parquet.block.size", 32 << 20).parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def stage_ids(rows: DataFrame, name: str, folder: str | None = None) -> DataFrame:
+    """``stage`` for narrow rows of ids and counts, which get a file per core instead of a tiny one per partition."""
+    return stage(rows.repartition(rows.sparkSession.sparkContext.defaultParallelism), name, folder)

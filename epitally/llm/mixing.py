@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from epitally.llm.frames import doc_id, stage, unpack, unused_name
+from epitally.llm.frames import beside_texts, doc_id, stage, unpack, unused_name
 
 Source = str | None
 Weights = Mapping[Source, float]
@@ -53,7 +53,8 @@ class Mix:
         draw = F.col(name)
         draws = self.draws.select(F.struct("doc_id", "source", "epoch", "shard", "sort_key").alias(name))
         same = F.col("doc_id").eqNullSafe(draw["doc_id"]) & F.col("source").cast("string").eqNullSafe(draw["source"])
-        mixed = unpack(docs.join(draws, same).withColumn(name, draw.dropFields("doc_id", "source")), name)
+        drawn = docs.join(beside_texts(draws), same)
+        mixed = unpack(drawn.withColumn(name, draw.dropFields("doc_id", "source")), name)
         return mixed.repartition(self.n_shards, "shard").sortWithinPartitions("shard", "sort_key")
 
 
