@@ -14,6 +14,9 @@ from epitally.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# Spark hands rows to pandas in batches of this size, unless it is told otherwise.
+_BATCH_ROWS = 10_000
+
 
 def reachable(starts: DataFrame, links: DataFrame) -> DataFrame:
     """Every node ``reached`` from each ``node`` of ``starts``, itself included, each once even in a cycle.
@@ -38,13 +41,16 @@ def reachable(starts: DataFrame, links: DataFrame) -> DataFrame:
         shortcuts = materialize(doubled.select("reached", F.col("end").alias("successor")), "shortcuts")
 
 
-def connected_components(edges: DataFrame, scope: str, batches_per_chunk: int = 100) -> DataFrame:
+def connected_components(
+    edges: DataFrame, scope: str, batches_per_chunk: int = 100, n_edges: int | None = None
+) -> DataFrame:
     """The ``component`` of every ``node`` that has an edge, named by its lowest node.
 
     ``edges`` has the integer columns ``src`` and ``dst``; each value of ``scope`` is a graph of its own.
     Tasks solve chunks of bounded size in memory. Nodes that occur in several chunks tie their local
     components together, which is a much smaller graph that is solved in the same way. The closer the
-    ids of neighbouring nodes, the faster it shrinks.
+    ids of neighbouring nodes, the faster it shrinks. A caller that knows ``n_edges`` spares a graph
+    of one chunk those further passes.
     """
     pairs = edges.select(scope, "src", "dst")
 
@@ -52,6 +58,12 @@ def connected_components(edges: DataFrame, scope: str, batches_per_chunk: int =
         while chunk := list(islice(batches, batches_per_chunk)):
             yield _local_components(pd.concat(chunk), scope)
 
+    def solve_whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        if chunk := list(batches):
+            yield _local_components(pd.concat(chunk), scope).rename(columns={"root": "component"})
+
+    if n_edges is not None and n_edges <= batches_per_chunk * _BATCH_ROWS:
+        return pairs.coalesce(1).mapInPandas(solve_whole, pairs.toDF(scope, "node", "component").schema)
     local = materialize(
         pairs.repartitionByRange(*pairs.columns)
         .sortWithinPartitions(*pairs.columns)
