@@ -1,5 +1,6 @@
 """Whole answers of the case and ILI services: deciding which may be loaded, and flattening their JSON."""
 
+import secrets
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -19,15 +20,25 @@ ILI_SUCCESS = 1
 Gate = Callable[[DataFrame], DataFrame]
 
 _ENTRY_ID = ("response_id", "src_pos")
-_JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_corrupt"}
+_JSON_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_corrupt",
+}
+# No sender can know this word, so no body can imitate the envelope that it is parsed in.
+_SEAL = f"seal_{secrets.token_hex(16)}"
 
 
 def _parse_exactly(body: Column, data_type: str) -> Column:
-    """``body`` as ``data_type``; null unless all of it is valid JSON and every field has its type."""
-    # The parser stops after the first value. The envelope makes it notice any text that trails the body.
-    envelope = F.concat(F.lit('{"body":'), body, F.lit(',"complete":true}'))
-    parsed = F.from_json(envelope, f"body {data_type}, complete BOOLEAN, _corrupt STRING", _JSON_OPTIONS)
-    return let(parsed, lambda whole: F.when(whole["complete"] & whole["_corrupt"].isNull(), whole["body"]))
+    """``body`` as a ``data_type`` with a ``message``; null unless it is one JSON value with fields of those types."""
+    # The parser stops after the first value. The seal comes second in the envelope only if nothing trails the body.
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), body, F.lit(f',{{"message":"{_SEAL}"}}]}}'))
+
+    def if_sealed(whole: Column) -> Column:
+        sealed = F.get(whole[_SEAL], 1)["message"] == _SEAL
+        return F.when(sealed & whole["_corrupt"].isNull(), whole[_SEAL][0])
+
+    return let(F.from_json(envelope, f"{_SEAL} ARRAY<{data_type}>, _corrupt STRING", _JSON_OPTIONS), if_sealed)
 
 
 def _parse_answer(body: Column, array: str, entry: str) -> Column:
@@ -40,9 +51,14 @@ def _parse_answer(body: Column, array: str, entry: str) -> Column:
     regular = _parse_exactly(body, f"STRUCT<{header}, {array} ARRAY<STRUCT<{entry}>>>")
     is_object = _parse_exactly(body, "MAP<STRING, STRING>").isNotNull()
 
+    def typed_entry(text: Column, value: Column) -> Column:
+        """As text, an object looks just like a string that spells one; as a variant it does not."""
+        is_string = F.schema_of_variant(value).eqNullSafe("STRING")
+        return F.when(text.startswith("{") & ~is_string, F.from_json(text, entry, _JSON_OPTIONS))
+
     def with_typed_entries(answer: Column) -> Column:
-        entries = F.transform(answer[array], lambda text: F.from_json(text, entry, _JSON_OPTIONS))
-        return answer.withField(array, entries)
+        values = F.from_json(body, f"{array} ARRAY<VARIANT>", _JSON_OPTIONS)[array]
+        return answer.withField(array, F.zip_with(answer[array], F.coalesce(values, F.array()), typed_entry))
 
     untyped = F.from_json(body, f"{header}, {array} ARRAY<STRING>", _JSON_OPTIONS)
     return F.coalesce(regular, F.when(is_object, let(untyped, with_typed_entries)))
