@@ -1,14 +1,13 @@
 """One-week-ahead forecasts from a single regression that is trained on all regions.
 
-The model predicts growth on the scale ln(1 + count), on which small and large regions are comparable.
-Every feature of a week is computed from earlier weeks only.
+The model works on the scale ln(1 + count), on which small and large regions are comparable. It starts from a
+smoothed recent level, halfway between last week and the median of the last three, and learns departures from
+that: the more training rows, the further it goes. Every feature of a week is computed from earlier weeks only.
 """
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,11 +15,12 @@ from epitally.analytics.ili import usable_figures
 from epitally.folders import materialize
 from epitally.functions.measures import yearly_angle
 from epitally.functions.statistics import clamp, median_of_three
+from epitally.operators.fitting import ridge_weights
 from epitally.operators.series import weeks_earlier
 
 HISTORY_WEEKS = 4
-# With fewer training rows than this, last week's count is the safer forecast.
-MIN_TRAINING_ROWS = 100
+# The belief that the recent level will simply hold counts like this many training rows.
+PRIOR_ROWS = 300
 # Growth beyond this, on the log scale, is mostly a reporting error; the model gets it with and without.
 _ORDINARY_GROWTH = 0.5
 _LARGEST_LOG_COUNT = 44.0
@@ -71,28 +71,27 @@ def forecast_next_week(counts: DataFrame, week: str, count: str, first_week: dat
     """
     history = _history_features(week, count)
     lagged = {f"lag_{lag}": weeks_earlier(count, lag, "region_key", week) for lag in range(1, HISTORY_WEEKS + 1)}
+    last = F.log1p("lag_1")
     examples = materialize(
         counts.withColumns(lagged)
-        .withColumns({**history, "previous": F.col("lag_1"), "growth": F.log1p(count) - F.log1p("lag_1")})
+        .withColumns({**history, "previous": F.col("lag_1"), "growth": F.log1p(count) - last})
+        .withColumns({"recent_level": last - F.col("off_median") / 2, "constant": F.lit(1.0)})
         .where(F.col("previous").isNotNull())
         .drop(*lagged),
         "examples",
     )
-    # One row per week of the study, fetched once because fitting passes over the examples several times.
+    # One row per week of the study, fetched once because the examples are read several times.
     by_week = examples.groupBy(week).agg(F.avg(clamp(F.col("growth"), -1.0, 1.0)).alias("common_growth")).toArrow()
     common = counts.sparkSession.createDataFrame(by_week).withColumn(week, F.date_add(week, 7))
-    names = [*history, *extras, "common_growth"]
+    names = ["constant", *history, *extras, "common_growth"]
     examples = examples.join(F.broadcast(common), week, "left").fillna(0.0, subset=names)
-    examples = VectorAssembler(inputCols=names, outputCol="features").transform(examples)
 
     training = examples.where(F.col(week) < F.lit(first_week))
-    targets = examples.where(F.col(week) >= F.lit(first_week))
-    if training.count() < MIN_TRAINING_ROWS:
-        targets = targets.withColumn("prediction", F.lit(0.0))
-    else:
-        targets = LinearRegression(labelCol="growth", regParam=1e-3, solver="normal").fit(training).transform(targets)
-    predicted = F.expm1(clamp(F.log1p("previous") + F.col("prediction"), 0.0, _LARGEST_LOG_COUNT))
-    return targets.select("region_key", week, count, "previous", predicted.alias("predicted"))
+    training = training.withColumn("departure", F.log1p(count) - F.col("recent_level"))
+    weights = ridge_weights(training, names, "departure", PRIOR_ROWS)
+    level = F.col("recent_level") + sum(weight * F.col(name) for name, weight in zip(names, weights))
+    predicted = F.expm1(clamp(level, 0.0, _LARGEST_LOG_COUNT)).alias("predicted")
+    return examples.where(F.col(week) >= F.lit(first_week)).select("region_key", week, count, "previous", predicted)
 
 
 def forecast_skill(forecast: DataFrame, week: str, actual: str, previous: str, predicted: str) -> DataFrame:

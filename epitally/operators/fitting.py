@@ -38,6 +38,19 @@ def with_least_squares_fit(
     return fitted.withColumn(name, target - F.col(left[0])).drop(*terms)
 
 
+def ridge_weights(rows: DataFrame, features: Sequence[str], target: str, prior_rows: float) -> list[float]:
+    """Least-squares weights of ``features`` for ``target``, drawn towards 0 as if by ``prior_rows`` more rows.
+
+    One pass sums the normal equations. A feature that is never seen, as in an empty table, gets the weight 0.
+    """
+    products = ", ".join(f"sum({left} * {right})" for left in features for right in (*features, target))
+    n_rows, sums = rows.selectExpr("count(*)", f"array({products})").first()
+    sums = np.array([value or 0.0 for value in sums]).reshape(len(features), -1)
+    gram, with_target = sums[:, :-1], sums[:, -1]
+    penalty = np.diag(gram.diagonal() * prior_rows / max(n_rows, 1))
+    return np.linalg.lstsq(gram + penalty, with_target, rcond=None)[0].tolist()
+
+
 def with_pooled_mean(
     rows: DataFrame, series: str, value: Column, weight: Column, prior_weight: float, name: str
 ) -> DataFrame:
