@@ -36,6 +36,7 @@ KNOT_SPACING_DAYS = 46
 
 _DISEASES = (COVID, FLU)
 _N_TERMS = 2 * len(LAG_GROUPS)
+_USUAL_RESIDUAL = 0.5
 # The between-region variances of a coefficient among which the likelihood chooses.
 _VARIANCES = np.concatenate([[0.0], np.geomspace(1e-6, 1e-1, 11)])
 # The terms of a region that has been at freezing for a month. Cold is measured in tens of degrees.
@@ -51,11 +52,12 @@ class PooledEffect:
     between_regions: float
 
 
-def cold_attributable_illness(panel: DataFrame, min_weeks: int = 52) -> DataFrame:
-    """Per disease and region with enough weeks of illness and weather: the illness that cold accounts for.
+def cold_attributable_illness(panel: DataFrame) -> DataFrame:
+    """Per disease and region with any week of illness and weather: the illness that cold accounts for.
 
     ``attributable_fraction`` comes with a 95% interval. ``freezing_risk_ratio`` compares a month at freezing
-    with a mild one in this region, and ``pooled_risk_ratio`` does so for all regions.
+    with a mild one in this region, and ``pooled_risk_ratio`` does so for all regions. The fewer its ``n_weeks``,
+    the more a region's estimate is that of all regions, and the more its interval is the spread between them.
     """
 
     @F.pandas_udf("array<double>")
@@ -71,7 +73,6 @@ def cold_attributable_illness(panel: DataFrame, min_weeks: int = 52) -> DataFram
     )
     series = (
         pack_series(weeks, ["region_key", "disease"], "day", "ill", "terms")
-        .where(F.size("points") >= min_weeks)
         .select("disease", "region_key", "points.day", "points.ill", F.flatten("points.terms").alias("terms"))
     )
     series = materialize(series.withColumn("evidence", evidence("day", "ill", "terms")), "evidence")
@@ -137,7 +138,8 @@ def regional_evidence(days: np.ndarray, counts: np.ndarray, terms: np.ndarray) -
         misfit = np.abs(residuals[:, None]) / root_weight
         ordinary = max(4 * np.median(misfit), 1e-3)
         root_weight = ordinary / np.maximum(misfit, ordinary)
-    variance = residuals @ residuals / max(len(days) - curve_rank - _N_TERMS, 1)
+    # A short series is fitted exactly. One imagined residual keeps that from passing for strong evidence.
+    variance = (residuals @ residuals + _USUAL_RESIDUAL**2) / (max(len(days) - curve_rank - _N_TERMS, 0) + 1)
     # Counts vary at least by chance, so a flat series of small counts is weak evidence and not perfect.
     variance = max(variance, np.mean(0.25 / (1 + counts)))
     return np.vstack([cold.T @ cold, level @ cold]) / variance

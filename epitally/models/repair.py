@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from epitally.analytics.ili import usable_figures
 from epitally.analytics.weather import COLDEST_PLAUSIBLE, HOTTEST_PLAUSIBLE
 from epitally.functions.measures import if_positive
-from epitally.functions.statistics import clamp, median_of_three
+from epitally.functions.statistics import clamp
 from epitally.operators.fitting import with_pooled_mean
 from epitally.operators.series import pack_series, unpack_series
 from epitally.session import ship_with_tasks
@@ -49,13 +49,39 @@ def monotone_case_totals(totals: DataFrame, study: Study = STUDY) -> DataFrame:
 
 
 def without_spikes(totals: DataFrame, study: Study = STUDY) -> DataFrame:
-    """Totals with one-off errors, such as a drop to 0 or an extra digit, replaced by a neighbouring total.
+    """Totals without one-off errors, such as a drop to 0 or an extra digit.
 
-    Each total becomes the median of itself and its two neighbours, which leaves a rising series as it is.
+    Such a total lies outside the range of its two neighbours although these agree with each other. If that
+    holds for two totals in a row, the step between them is a correction instead, and both stay.
     """
     in_order = Window.partitionBy("region_key").orderBy("report_day")
-    before, after = (F.coalesce(step("cases").over(in_order), "cases") for step in (F.lag, F.lead))
-    return _reported_totals(totals, study).withColumn("cases", median_of_three(before, F.col("cases"), after))
+    before, after = (step("cases").over(in_order) for step in (F.lag, F.lead))
+    sticks_out = F.coalesce((before <= after) & ~F.col("cases").between(before, after), F.lit(False))
+    beside_another = F.lag("sticks_out", 1, False).over(in_order) | F.lead("sticks_out", 1, False).over(in_order)
+    return (
+        _reported_totals(totals, study)
+        .withColumn("sticks_out", sticks_out)
+        .withColumn("sticks_out", F.col("sticks_out") & ~beside_another)
+        .where(~F.col("sticks_out"))
+        .drop("sticks_out")
+    )
+
+
+def with_credible_growth(daily: DataFrame, reach: int = 7, leap: float = 5) -> DataFrame:
+    """``daily`` new cases, but null where the step between two totals says nothing about incidence.
+
+    That is so for a fall, and for a sudden rise that mirrors a fall within ``reach`` reports. The first and last
+    total have no second neighbour to expose them, so there it is so for a lone rise by the factor ``leap``.
+    """
+    in_order = Window.partitionBy("region_key").orderBy("report_day")
+    step = F.col("new_cases")
+    nearby_fall = -F.min(step).over(in_order.rowsBetween(-reach, reach))
+    stands_out = step > 2.0 * F.greatest(F.lag(step).over(in_order), F.lead(step).over(in_order), F.lit(0))
+    mirrors_fall = stands_out & step.between(nearby_fall / 2, nearby_fall * 2.0)
+    factor = F.try_divide(F.col("cases") + 1.0, F.col("cases") - step + 1.0)
+    before, after = F.lag(factor).over(in_order), F.lead(factor).over(in_order)
+    lone_leap = (before.isNull() | after.isNull()) & (factor >= leap * F.coalesce(before, after))
+    return daily.withColumn("new_cases", F.when((step < 0) | mirrors_fall | lone_leap, None).otherwise(step))
 
 
 def nowcast_ili_revisions(

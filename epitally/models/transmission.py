@@ -10,21 +10,30 @@ from pyspark.sql import functions as F
 from epitally.analytics.cases import daily_new_cases, spread_gap_growth
 from epitally.functions.statistics import Z_95
 from epitally.functions.weeks import monday_of
-from epitally.models.repair import without_spikes
+from epitally.models.repair import with_credible_growth, without_spikes
 from epitally.operators.series import pack_series, unpack_series
 from epitally.session import ship_with_tasks
 from epitally.study import STUDY, Study
 
 ship_with_tasks(__name__)
 
-# The gamma prior for the reproduction number of Cori et al. (2013): mean 5, standard deviation 5.
-PRIOR_SHAPE, PRIOR_RATE = 1.0, 0.2
+# A gamma prior for the reproduction number with mean 1. Its 95% interval is 0.03 to 3.7.
+PRIOR_SHAPE, PRIOR_RATE = 1.0, 1.0
+# The median of a squared standard normal variable.
+_MEDIAN_SQUARE = 0.4549
 
 
 def daily_incidence(totals: DataFrame, study: Study = STUDY) -> DataFrame:
-    """New cases for every calendar day: one-off errors removed, gaps shared out, corrections counted as 0."""
-    spread = spread_gap_growth(daily_new_cases(without_spikes(totals, study), study))
-    return spread.select("region_key", "calendar_day", F.greatest("new_cases", F.lit(0.0)).alias("new_cases"))
+    """New cases for every calendar day, with one-off errors removed and gaps shared out.
+
+    ``new_cases`` is null where a correction or error hides it. ``likely_cases`` has the recent level there.
+    """
+    daily = with_credible_growth(daily_new_cases(without_spikes(totals, study), study))
+    in_order = Window.partitionBy("region_key").orderBy("calendar_day")
+    week_so_far = F.when(F.col("new_cases").isNotNull(), F.avg("new_cases").over(in_order.rowsBetween(-6, 0)))
+    likely = F.coalesce("new_cases", F.last("level", ignorenulls=True).over(in_order), F.lit(0.0))
+    days = spread_gap_growth(daily).withColumn("level", week_so_far)
+    return days.select("region_key", "calendar_day", "new_cases", likely.alias("likely_cases"))
 
 
 def serial_interval(mean_days: float = 4.7, deviation_days: float = 2.9, max_days: int = 14) -> list[float]:
@@ -37,22 +46,30 @@ def serial_interval(mean_days: float = 4.7, deviation_days: float = 2.9, max_day
     return [value / sum(density) for value in density]
 
 
-def reproduction_number(
-    incidence: DataFrame, interval: list[float] | None = None, window_days: int = 7, min_infectious: float = 5
-) -> DataFrame:
+def reproduction_number(incidence: DataFrame, interval: list[float] | None = None, window_days: int = 7) -> DataFrame:
     """The cases that each case caused over the window up to each day, with a 95% credible interval.
 
     This is the method of Cori et al. (2013): new cases are set against the earlier cases, weighted by the
-    serial ``interval``, that could have caused them. A day gets an estimate once a full interval and window
-    of history lie behind it and at least ``min_infectious`` such cases. The interval reflects chance in
-    the counts, not errors in reporting.
+    serial ``interval``, that could have caused them. Days of unknown incidence are left out of a window. Counts
+    are divided by the region's ``dispersion``, which tells how much more they vary than chance would explain, so
+    few cases and erratic reporting both widen the interval. Every day has a row. One without an estimate gives
+    the ``reason``: ``short_history``, ``unknown_incidence`` or ``no_infectious_cases``.
     """
     interval = interval or serial_interval()
-    in_order = Window.partitionBy("region_key").orderBy("calendar_day")
+    region = Window.partitionBy("region_key")
+    in_order = region.orderBy("calendar_day")
     window = in_order.rowsBetween(1 - window_days, 0)
-    infectious = sum(share * F.lag("new_cases", day).over(in_order) for day, share in enumerate(interval, start=1))
-    shape = PRIOR_SHAPE + F.col("window_cases")
-    mean = shape / (PRIOR_RATE + F.col("window_infectious"))
+    infectious = sum(share * F.lag("likely_cases", day).over(in_order) for day, share in enumerate(interval, start=1))
+    # Steady growth or decline is a straight line on the log scale, so its bends over three windows are noise.
+    first, middle, last = (F.lag("window_cases", back * window_days).over(in_order) + 1 for back in (2, 1, 0))
+    squared_bend = F.pow(F.log(first * last / (middle * middle)), 2) / (1 / first + 4 / middle + 1 / last)
+    reason = (
+        F.when(F.col("days_with_history") < window_days, "short_history")
+        .when(F.col("window_cases").isNull(), "unknown_incidence")
+        .when(F.col("window_infectious") == 0, "no_infectious_cases")
+    )
+    shape = PRIOR_SHAPE + F.col("window_cases") / F.col("dispersion")
+    mean = F.when(reason.isNull(), shape / (PRIOR_RATE + F.col("window_infectious") / F.col("dispersion")))
 
     def quantile(z_score: float) -> Column:
         """Wilson and Hilferty's approximation to a quantile of the gamma posterior."""
@@ -63,11 +80,12 @@ def reproduction_number(
         .withColumns(
             {
                 "window_cases": F.sum("new_cases").over(window),
-                "window_infectious": F.sum("infectious").over(window),
-                "known_days": F.count("infectious").over(window),
+                "window_infectious": F.sum(F.when(F.col("new_cases").isNotNull(), F.col("infectious"))).over(window),
+                "days_with_history": F.count("infectious").over(window),
             }
         )
-        .where((F.col("known_days") == window_days) & (F.col("window_infectious") >= min_infectious))
+        .withColumn("squared_bend", F.when(middle > 1, squared_bend))
+        .withColumn("dispersion", F.greatest(F.median("squared_bend").over(region) / _MEDIAN_SQUARE, F.lit(1.0)))
         .select(
             "region_key",
             "calendar_day",
@@ -75,21 +93,25 @@ def reproduction_number(
             mean.alias("r_mean"),
             quantile(-Z_95).alias("r_low"),
             quantile(Z_95).alias("r_high"),
+            "dispersion",
+            reason.alias("reason"),
         )
     )
 
 
-def split_into_lines(time: np.ndarray, level: np.ndarray, min_length: int, strictness: float) -> np.ndarray:
+def split_into_lines(
+    time: np.ndarray, level: np.ndarray, trust: np.ndarray, min_length: int, strictness: float
+) -> np.ndarray:
     """Number each point by its stretch in the best split of a log-count series into straight lines.
 
     The split minimises the weighted squared error plus a penalty per line, exactly, by dynamic programming
-    (optimal partitioning). Low counts are noisier on the log scale and weigh less. The penalty is
-    ``strictness`` * ln(n) times the noise variance, which is estimated from the second differences.
+    (optimal partitioning). Low counts are noisier on the log scale and weigh less, as do points with a ``trust``
+    below 1. The penalty is ``strictness`` * ln(n) times the noise variance, estimated from second differences.
     """
     n = len(level)
     if n < 2 * min_length:
         return np.ones(n, dtype=np.int32)
-    weight = 1 / (np.exp(-level) + 0.01)
+    weight = trust / (np.exp(-level) + 0.01)
     bends = np.abs(np.diff(level, 2)) * np.sqrt(weight[1:-1] / 6)
     penalty = strictness * np.log(n) * max((1.4826 * np.median(bends)) ** 2, 0.5)
 
@@ -117,27 +139,31 @@ def split_into_lines(time: np.ndarray, level: np.ndarray, min_length: int, stric
 def trend_phases(
     incidence: DataFrame, min_weeks: int = 4, strictness: float = 4.0, plateau_growth: float = 0.03
 ) -> DataFrame:
-    """One row per phase of steady exponential growth or decline in a region's full weeks.
+    """One row per phase of steady exponential growth or decline in a region's weeks.
 
     ``weekly_growth`` is the fitted change per week (0.25 is a rise by a quarter), and ``trend`` is
     ``growth``, ``decline`` or, within ``plateau_growth`` of no change, ``plateau``. Where the direction
     reverses, ``turning_point`` is ``peak`` or ``trough``, and ``turning_week`` is the highest or lowest week
-    of this phase and the one before.
+    of this phase and the one before. A partial week is scaled up to seven days and trusted less. A series of
+    one week has no growth and the trend ``too_short``. ``total_cases`` leaves out days of unknown incidence.
     """
 
     @F.pandas_udf("array<int>")
-    def phase_numbers(times: pd.Series, levels: pd.Series) -> pd.Series:
-        return pd.Series([split_into_lines(*series, min_weeks, strictness) for series in zip(times, levels)])
+    def phase_numbers(times: pd.Series, levels: pd.Series, trusts: pd.Series) -> pd.Series:
+        return pd.Series([split_into_lines(*series, min_weeks, strictness) for series in zip(times, levels, trusts)])
 
     weeks = (
         incidence.groupBy("region_key", monday_of("calendar_day").alias("week_start"))
-        .agg(F.sum("new_cases").alias("cases"), F.count("*").alias("n_days"))
-        .where(F.col("n_days") == 7)
-        .withColumns({"time": F.unix_date("week_start") / 7, "level": F.log1p("cases")})
+        .agg(
+            F.coalesce(F.sum("new_cases"), F.lit(0.0)).alias("cases"),
+            F.log1p(7 * F.avg("likely_cases")).alias("level"),
+            F.pow((F.count("new_cases") + 1) / 8, 2).alias("trust"),
+        )
+        .withColumn("time", F.unix_date("week_start") / 7)
     )
-    packed = pack_series(weeks, ["region_key"], "week_start", "cases", "time", "level").where(F.size("points") > 1)
+    packed = pack_series(weeks, ["region_key"], "week_start", "cases", "time", "level", "trust")
     phases = (
-        unpack_series(packed, ["region_key"], "phase", phase_numbers("points.time", "points.level"))
+        unpack_series(packed, ["region_key"], "phase", phase_numbers("points.time", "points.level", "points.trust"))
         .groupBy("region_key", "phase")
         .agg(
             F.min("week_start").alias("first_week"),
@@ -145,12 +171,13 @@ def trend_phases(
             F.count("*").alias("n_weeks"),
             F.round(F.sum("cases")).cast("bigint").alias("total_cases"),
             F.expm1(F.regr_slope("level", "time")).alias("weekly_growth"),
-            F.max(F.struct("cases", "week_start")).alias("highest"),
-            F.min(F.struct("cases", "week_start")).alias("lowest"),
+            F.max(F.struct("level", "week_start")).alias("highest"),
+            F.min(F.struct("level", "week_start")).alias("lowest"),
         )
     )
     growth = F.col("weekly_growth")
-    trend = F.when(growth > plateau_growth, "growth").when(growth < -plateau_growth, "decline").otherwise("plateau")
+    trend = F.when(growth.isNull(), "too_short").when(F.abs(growth) <= plateau_growth, "plateau")
+    trend = trend.when(growth > 0, "growth").otherwise("decline")
     return _with_turning_points(phases.withColumn("trend", trend)).drop("highest", "lowest")
 
 

@@ -67,8 +67,8 @@ def nearest_neighbours(vectors: DataFrame, key: str, search: Search = Search())
 
     blocks = _parts_of_cell(sizes, search)
     members = members.withColumn("block", F.pmod(F.xxhash64("id"), blocks))
-    settled = _settle_in_block(members.where(blocks > 1), search) if sizes.max() > search.block_size else None
-    unsettled = vectors if settled is None else vectors.join(settled, "id", "left_anti")
+    settled = _settle_in_block(members, search)
+    unsettled = vectors.join(settled, "id", "left_anti")
 
     visits = materialize(unsettled.withColumn("cells", _cells_to_search(pivots, sizes, budget)), "visits")
     visits = visits.select("id", "vector", F.explode("cells").alias("cell"))
@@ -79,8 +79,7 @@ def nearest_neighbours(vectors: DataFrame, key: str, search: Search = Search())
         ["cell", "block", "lane"],
         search,
     )
-    neighbours = _ranked(found, search)
-    return (neighbours if settled is None else neighbours.unionByName(settled)).withColumnRenamed("id", key)
+    return _ranked(found, search).unionByName(settled).withColumnRenamed("id", key)
 
 
 def _rows_per_cell(rows: DataFrame, pivots: Broadcast) -> np.ndarray:
@@ -158,10 +157,10 @@ def _measure_budget(
 
 
 def _settle_in_block(members: DataFrame, search: Search) -> DataFrame:
-    """The neighbours of those members of overfull cells that need not look beyond their own block.
+    """The neighbours of those members that need not look beyond their own block.
 
-    Cells overfill when many vectors are nearly equal. No similarity exceeds 1, so a vector whose neighbours
-    are all within the tolerance of 1 is done, and such a crowd is never compared with all of itself.
+    No similarity exceeds 1, so a vector whose neighbours are all within the tolerance of 1 is done. A crowd of
+    nearly equal vectors is thus never compared with all of itself.
     """
     found = _ranked(_compare(members, members, ["cell", "block"], search), search)
     near_perfect = F.count_if(F.col("similarity") >= 1 - search.tolerance).over(Window.partitionBy("id"))

@@ -8,9 +8,11 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from epitally.analytics.panel import WEEKLY_PANEL
 from epitally.models import attribution, curves, forecast, ili, repair, transmission
+from epitally.plans.inputs import Inputs
 from tests.support import LANDED, assert_same_rows, day, frame, rows_of
 
 MONDAY = day("2020-03-02")
@@ -37,7 +39,7 @@ def test_repaired_totals_follow_the_max_min_formula(values):
 def test_spikes_are_removed_and_rising_totals_are_not_touched(spark):
     reported = [10, 12, 140, 16, 18, 0, 22, 24]
     totals = frame(spark, TOTALS, [(1, MONDAY + timedelta(number), cases) for number, cases in enumerate(reported)])
-    assert [cases for *_, cases in rows_of(repair.without_spikes(totals))] == [10, 12, 16, 18, 16, 18, 22, 24]
+    assert [cases for *_, cases in rows_of(repair.without_spikes(totals))] == [10, 12, 16, 18, 22, 24]
 
 
 def incidence_of(spark, new_cases):
@@ -54,12 +56,39 @@ def test_the_reproduction_number_of_a_simulated_epidemic_is_recovered(spark):
         new_cases.append(chance.poisson(true_value * np.dot(interval, new_cases[:-15:-1])))
     estimates = transmission.reproduction_number(incidence_of(spark, new_cases)).collect()
     by_day = {(each.calendar_day - MONDAY).days: each for each in estimates}
-    assert sorted(by_day) == list(range(20, 94))
+    assert [by_day[n].reason for n in sorted(by_day)] == ["short_history"] * 20 + [None] * 74
     settled = [(by_day[n], 1.4) for n in range(20, 54)] + [(by_day[n], 0.8) for n in range(60, 94)]
     assert all(each.r_mean == pytest.approx(true_value, rel=0.06) for each, true_value in settled)
     assert np.mean([each.r_low < true_value < each.r_high for each, true_value in settled]) > 0.85
 
 
+def test_an_extra_digit_in_the_last_total_does_not_move_the_estimate(spark):
+    estimates = transmission.reproduction_number(incidence_of(spark, [100] * 40 + [37_000]))
+    days = rows_of(estimates, "calendar_day", "r_mean")
+    assert len(days) == 41 and days[-1][1] == pytest.approx(1)
+
+
+@pytest.mark.parametrize("correction", [1_000, 3_000])
+def test_a_weekly_reporters_correction_is_unknown_incidence_and_no_rebound(spark, correction):
+    totals = [(1, week(n), 5_000 + 700 * n - correction * (n >= 7)) for n in range(14)]
+    days = transmission.reproduction_number(transmission.daily_incidence(frame(spark, TOTALS, totals))).collect()
+    assert [each.calendar_day for each in days if each.reason == "unknown_incidence"] == [week(7)]
+    assert all(each.r_mean == pytest.approx(1) for each in days if each.reason is None)
+
+
+def test_few_cases_and_erratic_weeks_widen_the_interval(spark):
+    def last_day(new_cases):
+        return transmission.reproduction_number(incidence_of(spark, new_cases)).orderBy("calendar_day").tail(1)[0]
+
+    steady, few, erratic = map(last_day, ([100] * 70, [1, 0, 0] * 24, np.repeat([50, 150] * 5, 7)))
+    assert steady.r_high / steady.r_low < 1.2 and min(few.r_high / few.r_low, erratic.r_high / erratic.r_low) > 5
+
+
+def test_a_series_of_a_few_days_keeps_its_row(spark):
+    phases = transmission.trend_phases(incidence_of(spark, [5, 6, 7]))
+    assert rows_of(phases, "n_weeks", "total_cases", "weekly_growth", "trend") == [(1, 18, None, "too_short")]
+
+
 def test_turning_points_of_a_noisy_series_are_dated(spark):
     weekly_growth = [0.25] * 15 + [-0.2] * 20 + [0.15] * 15
     daily_means = 30 * np.exp(np.cumsum(np.repeat(weekly_growth, 7)) / 7)
@@ -85,10 +114,12 @@ def test_a_known_effect_of_cold_is_recovered_and_seasons_are_not_mistaken_for_on
         covid[chance.integers(156, size=2)] = [-5, 40_000]
         rows += [(region, week(n), int(covid[n]), int(flu[n]), temperature[n], None, None) for n in range(156)]
     rows += [(98, week(n), 0, None, 80.0, None, None) for n in range(60)] + [(99, MONDAY, 1, 1, None, None, None)]
+    rows += [(97, *row[1:]) for row in rows[:9]]
 
     estimates = attribution.cold_attributable_illness(frame(spark, WEEKLY_PANEL.columns, rows))
     found = {(each.disease, each.region_key): each for each in estimates.collect()}
-    assert len(found) == 61 and found["covid", 98].attributable_illness == 0
+    assert len(found) == 63 and found["covid", 98].attributable_illness == 0
+    assert found["flu", 97].freezing_risk_ratio == pytest.approx(found["flu", 97].pooled_risk_ratio, rel=0.01)
     for region, fraction in true_fraction.items():
         flu, covid = found["flu", region], found["covid", region]
         assert flu.fraction_low < flu.attributable_fraction < flu.fraction_high
@@ -120,6 +151,16 @@ def test_a_case_forecast_never_sees_its_own_week_or_a_later_one(spark):
     assert_same_rows(predictions(1), predictions(100))
 
 
+@pytest.mark.parametrize("n_training_regions", [0, 1])
+def test_a_forecast_from_under_a_hundred_training_rows_beats_repeating_last_week(spark, sample_dir, n_training_regions):
+    weekly, first_week = Inputs(spark, sample_dir).weekly_cases(), day("2022-03-07")
+    trained = [key for (key,) in rows_of(weekly.where("week_start = '2021-01-04'"), "region_key")[:n_training_regions]]
+    starts = F.when(F.col("region_key").isin(trained), day("2020-06-01")).otherwise(first_week - timedelta(7))
+    result = forecast.forecast_weekly_cases(weekly.where(F.col("week_start") >= starts), first_week, day("2023-02-20"))
+    actual, previous, predicted = np.log1p(rows_of(result, "actual_cases", "previous_cases", "predicted_cases")).T
+    assert len(actual) > 1_000 and np.linalg.norm(predicted - actual) < 0.98 * np.linalg.norm(previous - actual)
+
+
 def test_an_ili_forecast_uses_only_weather_weeks_that_are_over(spark):
     chance = np.random.default_rng(5)
     temperature = chance.normal(50, 5, size=(8, 40))
