@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from epitally.functions.measures import if_positive
+from epitally.functions.statistics import median_of_three
 from epitally.operators.series import day_of_peak, days_back, pack_series, unpack_series
 
 # A week is measured against the eight before it, if at least six of them have a figure.
@@ -28,28 +29,41 @@ def year_over_year(weeks: DataFrame) -> DataFrame:
     )
 
 
-def season_timing(weeks: DataFrame, min_weeks: int = 26) -> DataFrame:
-    """When each region's flu year started in earnest, peaked and wound down.
+def season_timing(weeks: DataFrame) -> DataFrame:
+    """When the season of each region's flu year set in, peaked and ended.
 
-    A flu year runs from July to June and is named after the year it starts in. ``onset_week`` and
-    ``end_week`` are the first and last week with at least half the visits of the peak.
+    A flu year runs from July to June and is named after the year it starts in. Each week is judged by the median
+    of its figure and the two beside it, so that no single week makes or breaks a season. The season is the
+    unbroken run around the highest such level in which it is at least half of that. ``onset_week`` and
+    ``end_week`` are null unless a lower week of that flu year is known beyond them. ``status`` tells which:
+    ``complete``, ``no_onset_seen``, ``no_end_seen``, ``neither_seen`` or ``no_season``.
     """
+    in_order = Window.partitionBy("region_key").orderBy("week_date")
     flu_year = Window.partitionBy("region_key", "flu_year")
-    near_peak = F.when(F.col("num_ili") >= F.col("peak_ili") / 2, F.col("week_date"))
+    before, after = (F.coalesce(step("num_ili").over(in_order), "num_ili") for step in (F.lag, F.lead))
+    is_low = (F.col("level") < F.max("level").over(flu_year) / 2) | (F.col("level") == 0)
+    highest_run = F.max_by("lows_so_far", F.struct("level", -F.unix_date("week_date"))).over(flu_year)
+    in_season = ~F.col("is_low") & (F.col("lows_so_far") == F.col("highest_run"))
+    onset, end = F.col("onset_week").isNotNull(), F.col("end_week").isNotNull()
+    status = F.when(F.col("peak_week").isNull(), "no_season").when(onset & end, "complete")
     return (
         usable_figures(weeks)
         .withColumn("flu_year", F.year(F.add_months("week_date", -6)))
-        .withColumn("peak_ili", F.max("num_ili").over(flu_year))
+        .withColumn("level", median_of_three(before, F.col("num_ili"), after))
+        .withColumn("is_low", is_low)
+        .withColumn("lows_so_far", F.count_if("is_low").over(flu_year.orderBy("week_date")))
+        .withColumn("highest_run", highest_run)
+        .withColumns({f"season_{name}": F.when(in_season, F.col(name)) for name in ("week_date", "num_ili")})
         .groupBy("region_key", "flu_year")
         .agg(
             F.count("*").alias("n_weeks"),
             F.sum("num_ili").alias("total_ili"),
-            F.max("num_ili").alias("peak_ili"),
-            F.min(near_peak).alias("onset_week"),
-            day_of_peak("week_date", "num_ili").alias("peak_week"),
-            F.max(near_peak).alias("end_week"),
+            F.max("season_num_ili").alias("peak_ili"),
+            F.when(F.max("highest_run") > 0, F.min("season_week_date")).alias("onset_week"),
+            day_of_peak("season_week_date", "season_num_ili").alias("peak_week"),
+            F.when(F.max("lows_so_far") > F.max("highest_run"), F.max("season_week_date")).alias("end_week"),
         )
-        .where((F.col("n_weeks") >= min_weeks) & (F.col("peak_ili") > 0))
+        .withColumn("status", status.when(end, "no_onset_seen").when(onset, "no_end_seen").otherwise("neither_seen"))
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from epitally.analytics.cases import with_population
 from epitally.analytics.report import COVID, FLU
 from epitally.functions.measures import per_100k
-from epitally.functions.statistics import correlation
+from epitally.functions.statistics import Z_95, correlation
 from epitally.functions.weeks import epiweek_of, sunday_of
 from epitally.operators.keyed import align
 from epitally.operators.series import weeks_earlier
@@ -67,28 +67,40 @@ def temperature_lag_correlation(panel: DataFrame, max_lag_weeks: int = 4, min_we
     )
 
 
-def covid_flu_lead_lag(epiweeks: DataFrame, max_lag_weeks: int = 8, min_weeks: int = 26) -> DataFrame:
-    """Per region, the shift at which cases and ILI visits, on the scale ln(1 + count), correlate best.
+def covid_flu_lead_lag(epiweeks: DataFrame, max_lag_weeks: int = 8) -> DataFrame:
+    """Per region, the shift at which cases and ILI visits, on the scale ln(1 + count), correlate most surely.
 
-    ``epiweeks`` is the result of ``cases_ili_by_epiweek``. A positive ``flu_lead_weeks`` means that ILI
-    moves first. Negative counts are left out, and ties go to the lower shift.
+    ``epiweeks`` is the result of ``cases_ili_by_epiweek``. A positive ``flu_lead_weeks`` means that ILI moves
+    first. Shifts are ranked by ``correlation_low``, the lower end of Fisher's 95% interval, so that a few weeks
+    that happen to line up do not win. Negative counts are left out, and ties go to the shift with more weeks,
+    then to the lower one. A region without an estimate has the ``reason`` ``no_common_weeks`` or ``no_variation``.
     """
     levels = epiweeks.withColumns(
         {name: F.when(F.col(name) >= 0, F.log1p(name)) for name in ("weekly_cases", "num_ili")}
     )
     leads = range(-max_lag_weeks, max_lag_weeks + 1)
     shifted = F.array(*[weeks_earlier("num_ili", lead, "region_key", "epiweek_start") for lead in leads])
-    ranking = Window.partitionBy("region_key").orderBy(F.round("correlation", 9).desc(), "flu_lead_weeks")
+    paired = F.col("weekly_cases").isNotNull() & F.col("num_ili").isNotNull()
+    found, n_weeks = F.col("correlation"), F.col("n_weeks")
+    margin = F.tanh(Z_95 / F.sqrt(F.greatest(n_weeks - 3, F.lit(1))))
+    low = F.when(n_weeks > 3, (found - margin) / (1 - found * margin)).when(found.isNotNull(), -1.0)
+    ranking = Window.partitionBy("region_key").orderBy(F.round(low, 9).desc(), n_weeks.desc(), "flu_lead_weeks")
     return (
         levels.withColumn("shifted", shifted)
         .select("region_key", "weekly_cases", F.posexplode("shifted").alias("place", "num_ili"))
-        .dropna()
+        .withColumns({name: F.when(paired, F.col(name)) for name in ("weekly_cases", "num_ili")})
         .groupBy("region_key", (F.col("place") - max_lag_weeks).alias("flu_lead_weeks"))
-        .agg(F.count("*").alias("n_weeks"), correlation("weekly_cases", "num_ili").alias("correlation"))
-        .where((F.col("n_weeks") >= min_weeks) & F.col("correlation").isNotNull())
+        .agg(F.count("num_ili").alias("n_weeks"), correlation("weekly_cases", "num_ili").alias("correlation"))
         .withColumn("rank", F.row_number().over(ranking))
         .where(F.col("rank") == 1)
-        .drop("rank")
+        .select(
+            "region_key",
+            F.when(found.isNotNull(), F.col("flu_lead_weeks")).alias("flu_lead_weeks"),
+            "n_weeks",
+            "correlation",
+            low.alias("correlation_low"),
+            F.when(n_weeks == 0, "no_common_weeks").when(found.isNull(), "no_variation").alias("reason"),
+        )
     )
 
 

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epitally.analytics.geography import NATION_CODE
 from epitally.analytics.ili import usable_figures
 from epitally.folders import materialize
 from epitally.functions.measures import landing_delay
@@ -77,12 +76,12 @@ def totals_known_as_of(reports: DataFrame, study: Study = STUDY) -> DataFrame:
 def ili_reporting_triangle(
     reports: DataFrame, regions: DataFrame, study: Study = STUDY, max_weeks: int = 12
 ) -> DataFrame:
-    """Per epiweek and whole weeks after its end: the regions heard from and the visits known by then.
+    """Per kind of region, epiweek and whole weeks after its end: the regions heard from and the visits known.
 
     ``share_of_final`` sets the known visits against the sum of the latest figures, and so shows how long a
-    week keeps growing. The nation is left out, since it contains the other regions.
+    week keeps growing. Kinds are kept apart, since a state's visits include those of its counties.
     """
-    figures = with_ili_dates(usable_figures(reports).where(F.col("region_code") != NATION_CODE))
+    figures = with_ili_dates(usable_figures(reports))
     # What lands before the week is over counts for week 0, and what lands after the horizon only as final.
     weeks_after = clamp(F.floor((landing_delay("week_date") - 7) / 7), 0, max_weeks + 1).cast("int")
     latest = figures.groupBy("region_code", "epiweek", weeks_after.alias("weeks_after")).agg(
@@ -93,17 +92,18 @@ def ili_reporting_triangle(
         valid_ili(latest, regions, study)
         .withColumn("standing", F.max_by("num_ili", "report_id").over(in_order))
         .withColumn("stood_before", F.lag("standing").over(in_order))
-        .groupBy("epiweek", "weeks_after")
+        .join(regions.select("region_key", "region_kind"), "region_key")
+        .groupBy("region_kind", "epiweek", "weeks_after")
         .agg(
             F.count_if(F.col("stood_before").isNull()).alias("n_regions"),
             F.sum(F.col("standing") - F.coalesce("stood_before", F.lit(0))).alias("known_ili"),
         )
     )
     return (
-        changes.withColumn("final_ili", F.sum("known_ili").over(Window.partitionBy("epiweek")))
+        changes.withColumn("final_ili", F.sum("known_ili").over(Window.partitionBy("region_kind", "epiweek")))
         .where(F.col("weeks_after") <= max_weeks)
         .withColumn("weeks_after", F.explode(F.sequence("weeks_after", F.lit(max_weeks))))
-        .groupBy("epiweek", "weeks_after")
+        .groupBy("region_kind", "epiweek", "weeks_after")
         .agg(
             F.sum("n_regions").alias("n_regions"),
             F.sum("known_ili").alias("known_ili"),
@@ -115,9 +115,11 @@ def ili_reporting_triangle(
 def payload_changes(fetched: DataFrame) -> DataFrame:
     """Per accepted case response: the days it added, dropped and revised against the region's previous one."""
     histories = materialize(accepted_responses(gate_case_responses(fetched), "region_key"), "histories")
-    previous = {"previous_id": "response_id", "old_entries": "entries"}
-    # A row here is a whole history of up to a thousand days, so slices are that much shorter.
-    paired = in_sequence(histories, ["region_key"], "response_id", previous=previous, slice_rows=200)
+    # Only ids are put in order. The histories follow by id, on which no region is hot.
+    ids = in_sequence(histories.drop("entries"), ["region_key"], "response_id", previous={"previous_id": "response_id"})
+    by_id = histories.drop("region_key")
+    followers = ids.join(by_id.toDF("previous_id", "old_entries"), "previous_id").drop("region_key")
+    paired = histories.join(followers, "response_id", "left")
     response = ["response_id", "region_key", "previous_id"]
     both = F.concat("entries", F.coalesce("old_entries", F.array()))
     entries = paired.repartition("response_id").select(

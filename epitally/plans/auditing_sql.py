@@ -102,14 +102,15 @@ FROM spaced GROUP BY region_key"""
 
 ILI_REPORTING_TRIANGLE = f"""
 WITH {ILI},
-figures AS (FROM valid_ili WHERE num_ili >= 0 AND region_code <> 'nat'),
+figures AS (FROM valid_ili JOIN health_regions USING (region_key) WHERE num_ili >= 0),
 finals AS (
-    SELECT epiweek, sum(num_ili) AS final_ili
-    FROM (SELECT region_key, epiweek, arg_max(num_ili, report_id) AS num_ili FROM figures GROUP BY ALL) GROUP BY ALL),
+    SELECT region_kind, epiweek, sum(num_ili) AS final_ili
+    FROM (SELECT region_kind, region_key, epiweek, arg_max(num_ili, report_id) AS num_ili FROM figures GROUP BY ALL)
+    GROUP BY ALL),
 known AS (
-    SELECT region_key, epiweek, weeks_after::INT AS weeks_after, arg_max(num_ili, report_id) AS num_ili
+    SELECT region_kind, region_key, epiweek, weeks_after::INT AS weeks_after, arg_max(num_ili, report_id) AS num_ili
     FROM figures JOIN range(13) AS horizon(weeks_after) ON landed_at::DATE - week_date < 14 + 7 * weeks_after
     GROUP BY ALL)
-SELECT epiweek, weeks_after, count(*) AS n_regions, sum(num_ili)::BIGINT AS known_ili,
+SELECT region_kind, epiweek, weeks_after, count(*) AS n_regions, sum(num_ili)::BIGINT AS known_ili,
        known_ili / nullif(final_ili, 0) AS share_of_final
-FROM known JOIN finals USING (epiweek) GROUP BY epiweek, weeks_after, final_ili"""
+FROM known JOIN finals USING (region_kind, epiweek) GROUP BY region_kind, epiweek, weeks_after, final_ili"""

@@ -80,22 +80,41 @@ FROM summed FULL JOIN ili_weeks USING (region_key, epiweek, week_date)"""
 
 ILI_SEASON_TIMING = f"""
 WITH {ILI},
-weeks AS (
+smoothed AS (
     SELECT *, (year(week_date) - if(month(week_date) < 7, 1, 0))::INT AS flu_year,
-           2 * num_ili >= max(num_ili) OVER (PARTITION BY region_key, flu_year) AS near_peak
-    FROM ili_weeks WHERE num_ili >= 0)
-SELECT region_key, flu_year, count(*) AS n_weeks, sum(num_ili)::BIGINT AS total_ili, max(num_ili) AS peak_ili,
-       min(week_date) FILTER (near_peak) AS onset_week, first(week_date ORDER BY num_ili DESC, week_date) AS peak_week,
-       max(week_date) FILTER (near_peak) AS end_week
-FROM weeks GROUP BY ALL HAVING n_weeks >= 26 AND peak_ili > 0"""
+           list_sort([lag(num_ili, 1, num_ili) OVER weeks, num_ili, lead(num_ili, 1, num_ili) OVER weeks])[2] AS level
+    FROM ili_weeks WHERE num_ili >= 0 WINDOW weeks AS (PARTITION BY region_key ORDER BY week_date)),
+tops AS (
+    SELECT region_key, flu_year, max(level) AS top, first(week_date ORDER BY level DESC, week_date) AS top_week
+    FROM smoothed GROUP BY ALL),
+weeks AS (
+    SELECT *, max(week_date) FILTER (2 * level < top AND week_date < top_week) OVER years AS low_before,
+           min(week_date) FILTER (2 * level < top AND week_date > top_week) OVER years AS low_after,
+           top > 0 AND (week_date <= low_before OR week_date >= low_after) IS NOT TRUE AS in_season
+    FROM smoothed JOIN tops USING (region_key, flu_year) WINDOW years AS (PARTITION BY region_key, flu_year))
+SELECT region_key, flu_year, count(*) AS n_weeks, sum(num_ili)::BIGINT AS total_ili,
+       max(num_ili) FILTER (in_season) AS peak_ili, min(week_date) FILTER (week_date > low_before) AS onset_week,
+       first(week_date ORDER BY num_ili DESC, week_date) FILTER (in_season) AS peak_week,
+       max(week_date) FILTER (week_date < low_after) AS end_week,
+       CASE WHEN max(top) = 0 THEN 'no_season'
+            WHEN onset_week IS NULL THEN if(end_week IS NULL, 'neither_seen', 'no_onset_seen')
+            ELSE if(end_week IS NULL, 'no_end_seen', 'complete') END AS status
+FROM weeks GROUP BY region_key, flu_year"""
 
 COVID_FLU_LEAD_LAG = f"""
 WITH weeks AS ({CASES_ILI_BY_EPIWEEK}),
 shifts AS (
-    SELECT region_key, ((covid.epiweek_start - flu.epiweek_start) // 7)::INT AS flu_lead_weeks, count(*) AS n_weeks,
-           corr(ln(1 + covid.weekly_cases), ln(1 + flu.num_ili)) AS correlation
+    SELECT region_key, ((covid.epiweek_start - flu.epiweek_start) // 7)::INT AS shift, count(*) AS n,
+           if(count(DISTINCT covid.weekly_cases) > 1 AND count(DISTINCT flu.num_ili) > 1,
+              corr(ln(1 + covid.weekly_cases), ln(1 + flu.num_ili)), NULL) AS correlation
     FROM (FROM weeks WHERE weekly_cases >= 0) AS covid JOIN (FROM weeks WHERE num_ili >= 0) AS flu USING (region_key)
-    WHERE abs(flu_lead_weeks) <= 8 GROUP BY ALL
-    HAVING n_weeks >= 26 AND count(DISTINCT covid.weekly_cases) > 1 AND count(DISTINCT flu.num_ili) > 1)
-FROM shifts
-QUALIFY row_number() OVER (PARTITION BY region_key ORDER BY round(correlation, 9) DESC, flu_lead_weeks) = 1"""
+    WHERE abs(shift) <= 8 GROUP BY ALL),
+best AS (
+    SELECT *, CASE WHEN n > 3 THEN tanh(atanh(correlation * (1 - 1e-14)) - 1.959964 / sqrt(n - 3))
+                   WHEN correlation IS NOT NULL THEN -1 END AS correlation_low
+    FROM shifts
+    QUALIFY row_number() OVER (PARTITION BY region_key ORDER BY round(correlation_low, 9) DESC, n DESC, shift) = 1)
+SELECT region_key, if(correlation IS NULL, NULL, shift) AS flu_lead_weeks, coalesce(n, 0) AS n_weeks, correlation,
+       correlation_low,
+       CASE WHEN n IS NULL THEN 'no_common_weeks' WHEN correlation IS NULL THEN 'no_variation' END AS reason
+FROM (SELECT DISTINCT region_key FROM weeks) LEFT JOIN best USING (region_key)"""
