@@ -1,13 +1,11 @@
 """How complete, regular and punctual the feeds are."""
 
-import string
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitally.functions.measures import landing_delay
 from epitally.operators.keyed import stack
-from epitally.sources.records import dated_case_reports
+from epitally.sources.records import dated_case_reports, likely_regions, tidied_code
 from epitally.study import STUDY, Study
 
 
@@ -34,16 +32,14 @@ def series_row_counts(
 
 def region_codes_in_use(reports: DataFrame, regions: DataFrame) -> DataFrame:
     """Every code that ILI senders use, with its key, or the key it has apart from padding and capitals."""
-    tidied = F.translate(F.trim("region_code"), string.ascii_uppercase, string.ascii_lowercase)
     exact = regions.groupBy("region_code").agg(F.min("region_key").alias("region_key"))
-    likely = regions.groupBy(tidied.alias("tidied")).agg(F.min("region_key").alias("likely_key"))
     return (
         reports.where(F.col("region_code").isNotNull())
         .groupBy("region_code")
         .agg(F.count_distinct("report_id").alias("n_reports"))
         .join(exact, "region_code", "left")
-        .withColumn("tidied", tidied)
-        .join(likely, "tidied", "left")
+        .withColumn("tidied", tidied_code())
+        .join(likely_regions(regions), "tidied", "left")
         .withColumn("suggested_key", F.when(F.col("region_key").isNull(), F.col("likely_key")))
         .select("region_code", "n_reports", "region_key", "suggested_key")
     )

@@ -1,6 +1,8 @@
 """The seasonal report: both diseases' weekly series against the summer and winter periods."""
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Mapping, Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,11 +10,15 @@ from pyspark.sql import functions as F
 from epitally.functions.binding import once
 from epitally.functions.measures import count_label
 from epitally.functions.weeks import decode_week, month_starts, quarter_label
+from epitally.ingest.rollups import stored_case_weeks
 from epitally.operators.intervals import join_intervals
+from epitally.operators.keyed import stack
 from epitally.operators.series import day_of_peak
 from epitally.store import Store
 from epitally.store.layouts import CASES_WEEKLY, ILI_WEEKLY
 
+log = logging.getLogger(__name__)
+
 COVID, FLU = "covid", "flu"
 REPORT_ORDER = ("disease", "region_key", "week_id", "season_start")
 
@@ -23,18 +29,18 @@ def tag_seasons(rows: DataFrame, day: str, seasons: DataFrame, how: str = "left"
 
 
 def filter_regions(rows: DataFrame, region_keys: Sequence[int] | None) -> DataFrame:
-    """The rows of the given regions, or all rows if none are given."""
-    return rows.where(F.col("region_key").isin(*region_keys)) if region_keys else rows
+    """The rows of the given regions, or all rows if there is no list."""
+    return rows if region_keys is None else rows.where(F.col("region_key").isin(*region_keys))
 
 
-def reportable_weeks(weeks: DataFrame, week_id: str, value: str) -> DataFrame:
+def reportable_weeks(weeks: DataFrame, week_id: str, value: str, *further: str) -> DataFrame:
     """The weeks with a positive value and a readable id, dated by their Monday ``week_start``.
 
     The two halves of a week that is cut at New Year stay two rows with the same date.
     """
     return (
         weeks.where(F.col(value) > 0)
-        .select("region_key", week_id, once(decode_week(week_id)).alias("week_start"), value)
+        .select("region_key", week_id, once(decode_week(week_id)).alias("week_start"), value, *further)
         .where(F.col("week_start").isNotNull())
     )
 
@@ -71,11 +77,57 @@ def seasonal_report(cases_weekly: DataFrame, ili_weekly: DataFrame, seasons: Dat
     return tag_seasons(covid.unionByName(flu), "week_start", seasons)
 
 
+def _stored_weeks(store: Store, region_keys: Sequence[int] | None) -> tuple[DataFrame, DataFrame]:
+    store.require((CASES_WEEKLY, ILI_WEEKLY))
+    return filter_regions(stored_case_weeks(store), region_keys), filter_regions(store.read(ILI_WEEKLY), region_keys)
+
+
+def _weekly_values(cases_weekly: DataFrame, ili_weekly: DataFrame) -> DataFrame:
+    covid = cases_weekly.withColumnRenamed("weekly_cases", "value").withColumn("disease", F.lit(COVID))
+    flu = ili_weekly.groupBy("region_key", "week_id").agg(F.sum("num_ili").alias("value"), F.lit(FLU).alias("disease"))
+    return covid.unionByName(flu).where(F.col("week_id").isNotNull())
+
+
+def _empty_series(values: DataFrame, regions: Mapping[str | int, int | None]) -> list[tuple]:
+    """Name, key, disease and notice of each series of the named ``regions`` that has nothing to show; warns of each."""
+    highest = values.groupBy("region_key", "disease").max("value").collect()
+    peaks = {(key, disease): peak for key, disease, peak in highest}
+    empty = []
+    for (name, key), disease in product(regions.items(), (COVID, FLU)):
+        if (peaks.get((key, disease)) or 0) <= 0:
+            notice = "unknown_region" if key is None else "nothing_positive" if (key, disease) in peaks else "no_data"
+            log.warning("No %s series for region %r: %s", disease, name, notice)
+            empty.append((name, key, disease, notice))
+    return empty
+
+
+def region_series(store: Store, regions: DataFrame, codes: Sequence[str]) -> DataFrame:
+    """Both diseases' positive weeks for the regions with exactly these ``codes``; no other region is read.
+
+    A series without such a week is warned of, and has one row whose ``notice`` says why: ``unknown_region``,
+    ``no_data`` or ``nothing_positive``.
+    """
+    named = regions.where(F.col("region_code").isin(*codes)).select("region_code", "region_key")
+    keys = dict.fromkeys(codes) | dict(named.collect())
+    values = _weekly_values(*_stored_weeks(store, [key for key in keys.values() if key is not None]))
+    notices = store.spark.createDataFrame(
+        _empty_series(values, keys), "region_code STRING, region_key BIGINT, disease STRING, notice STRING"
+    )
+    weeks = values.where(F.col("value") > 0).join(F.broadcast(named), "region_key")
+    return stack([weeks.withColumn("week_start", decode_week("week_id")), notices]).select(
+        "region_code", "region_key", "disease", "week_id", "week_start", "value", "notice"
+    )
+
+
 def stored_report(store: Store, seasons: DataFrame, region_keys: Sequence[int] | None = None) -> DataFrame:
-    """The seasonal report of a store. Fails with one error that names every table it needs and lacks."""
-    needed = (CASES_WEEKLY, ILI_WEEKLY)
-    store.require(needed)
-    return seasonal_report(*[filter_regions(store.read(layout), region_keys) for layout in needed], seasons)
+    """The seasonal report of a store, or of some regions, with a warning for each of their series that is empty.
+
+    Fails with one error that names every table it needs and lacks.
+    """
+    weeks = _stored_weeks(store, region_keys)
+    if region_keys:
+        _empty_series(_weekly_values(*weeks), dict(zip(region_keys, region_keys)))
+    return seasonal_report(*weeks, seasons)
 
 
 def publish_report(

@@ -10,11 +10,11 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from epitally.analytics.charts import seasonal_charts
-from epitally.analytics.report import publish_report, stored_report
-from epitally.ingest import backfill, feeds
+from epitally.analytics.report import publish_report, region_series, stored_report
+from epitally.ingest import backfill, feeds, upkeep
 from epitally.ingest.history import ILI_HISTORY
 from epitally.ingest.ledger import run_summary
-from epitally.ingest.load import CollectionError, collect_all
+from epitally.ingest.load import Collection, CollectionError, collect_all
 from epitally.plans import jobs
 from epitally.plans.inputs import Inputs
 from epitally.session import build_session
@@ -29,9 +29,7 @@ log = logging.getLogger("epitally")
 Options = argparse.Namespace
 
 ALL_TABLES = (
-    *layouts.REQUIRED,
-    layouts.ILI_BY_REQUEST,
-    layouts.QUARANTINE,
+    *layouts.LOADED,
     ILI_HISTORY,
     alerts.ILI_ALERTS,
     boards.LATEST_TOTALS,
@@ -71,6 +69,11 @@ def _inputs(options: Options) -> Inputs:
     return Inputs(_spark(options), options.data, _study(options))
 
 
+def _sum_up(store: Store, collection: Collection) -> None:
+    run_summary(store.read(layouts.LOAD_LEDGER), collection.run_id).orderBy("feed").show()
+    collection.raise_on_failure()
+
+
 def list_jobs(options: Options) -> None:
     """List the ready-made jobs."""
     for name, job in jobs().items():
@@ -94,20 +97,33 @@ def collect(options: Options) -> None:
         "reports": (feeds.from_records, ("weather_readings", "case_reports", "ili_reports")),
     }[options.source]
     deliveries = deliver(*map(inputs.table, tables), inputs.regions(), inputs.study)
-    collection = collect_all(store, deliveries, options.run_id)
-    run_summary(store.read(layouts.LOAD_LEDGER), options.run_id).orderBy("feed").show()
-    collection.raise_on_failure()
+    _sum_up(store, collect_all(store, deliveries, options.run_id))
 
 
 def run_backfill(options: Options) -> None:
-    """Fill a store in stages: a few small batches per series, then everything."""
+    """Advance every feed by one stage: a small batch per series at first, in the end everything."""
     inputs, store = _inputs(options), _store(options)
+    arrived = map(inputs.table, ("weather_readings", "case_responses", "ili_responses"))
     stages = backfill.Stages(options.batch_size, options.batch_runs)
-    run_ids = [f"{options.run_id}-{number}" for number in range(1, stages.total_runs + 1)]
+    _sum_up(store, backfill.advance_all(store, *arrived, inputs.regions(), options.run_id, stages))
+
+
+def adopt(options: Options) -> None:
+    """Start a store from the hand-kept weeks and the ledger of an earlier installation."""
+    inputs, store = _inputs(options), _store(options)
+    upkeep.adopt(store, inputs.table("provisional_weeks"), inputs.table("load_ledger"))
     store.ensure_tables()
-    backfill.backfill_weather(store, inputs.table("weather_readings"), run_ids, stages)
-    backfill.backfill_cases(store, inputs.table("case_responses"), options.run_id, stages)
-    backfill.backfill_ili(store, inputs.table("ili_responses"), inputs.regions(), options.run_id, stages)
+
+
+def replay(options: Options) -> None:
+    """Offer the quarantined ILI reports again, forgiving padding and capitals in their region codes."""
+    outcomes = upkeep.replay_ili_quarantine(_store(options), _inputs(options).regions(), options.run_id)
+    outcomes.groupBy("outcome").count().orderBy("outcome").show()
+
+
+def series(options: Options) -> None:
+    """Write both diseases' weekly series of some regions, named by code, as Parquet."""
+    region_series(_store(options), _inputs(options).regions(), options.codes).write.parquet(options.out)
 
 
 def stream(options: Options) -> None:
@@ -146,9 +162,7 @@ def audit(options: Options) -> None:
 
 def compact(options: Options) -> None:
     """Merge the parts of each table. Run it while no load or stream writes to the store."""
-    store = _store(options)
-    for layout in ALL_TABLES:
-        store.table(layout).compact()
+    _store(options).compact(ALL_TABLES)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -188,6 +202,9 @@ def _parser() -> argparse.ArgumentParser:
     command("report", report, "data", "store", "out").add_argument("--regions", type=int, nargs="+")
     command("chart", chart, "data", "store", "out").add_argument("--regions", type=int, nargs="+", required=True)
     command("audit", audit, "store").add_argument("--strict", action="store_true", help="fail if a table is missing")
+    command("series", series, "data", "store", "out").add_argument("--codes", nargs="+", required=True)
+    command("adopt", adopt, "data", "store")
+    command("replay", replay, "data", "store", "run-id")
     command("compact", compact, "store")
     return parser
 

@@ -4,15 +4,24 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext):
+    """Hadoop's path class and settings. Looking them up takes seven calls into the JVM."""
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
+
+
 def _locate(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+    path_class, configuration = _hadoop(spark.sparkContext)
+    hadoop_path = path_class(path)
+    return hadoop_path.getFileSystem(configuration), hadoop_path
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -29,6 +38,26 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(hadoop_path)]
 
 
+def glob(spark: SparkSession, folder: str, pattern: str) -> set[str]:
+    """The paths under ``folder`` that match ``pattern``, in one call to the file system."""
+    file_system, hadoop_path = _locate(spark, f"{folder}/{pattern}")
+    depth = pattern.count("/") + 1
+    found = (status.getPath().toString().split("/") for status in file_system.globStatus(hadoop_path) or [])
+    return {"/".join([folder, *names[-depth:]]) for names in found}
+
+
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under an existing folder."""
+    file_system, hadoop_path = _locate(spark, folder)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Make a folder and its parents, unless they exist."""
+    file_system, hadoop_path = _locate(spark, folder)
+    file_system.mkdirs(hadoop_path)
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """``path`` with the scheme and root that Spark gives it, for use by other file-system clients."""
     file_system, hadoop_path = _locate(spark, path)

@@ -71,17 +71,28 @@ def epiweek_start(epiweek: str | Column) -> Column:
     return F.when(F.year(F.date_add(start, 3)) == year, start)
 
 
+def _read_week(week_code: str | Column) -> tuple[Column, Column, Column]:
+    """Whether a Monday week, given as an integer or as text, can be read; and its year and week number."""
+    text = _column(week_code).cast("string")
+    week = F.coalesce(F.substring(text, 5, 2).try_cast("int"), F.lit(0))
+    readable = text.rlike(_YEAR + r"[0-9]{0,2}\z") & (week <= _LAST_WEEK_NUMBER)
+    return readable, F.substring(text, 1, 4).try_cast("int"), week
+
+
+def week_id_of(week_code: str | Column) -> Column:
+    """The id of a Monday week that is written as ``decode_week`` accepts it; null if it cannot be read."""
+    readable, year, week = _read_week(week_code)
+    return F.when(readable, year * 100 + week)
+
+
 def decode_week(week_id: str | Column) -> Column:
     """The Monday of a Monday week given as an integer or as text; null if it cannot be read.
 
     The week number may be unpadded or absent (week 0). Week 0 starts on or before 1 January, so both
     halves of a week cut at New Year give the same date. Week 53 may start in the next year.
     """
-    text = _column(week_id).cast("string")
-    new_year = F.make_date(F.substring(text, 1, 4).try_cast("int"), F.lit(1), F.lit(1))
-    week = F.coalesce(F.substring(text, 5, 2).try_cast("int"), F.lit(0))
-    day_in_week = F.date_add(new_year, F.greatest(week * 7 - 1, F.lit(0)))
-    readable = text.rlike(_YEAR + r"[0-9]{0,2}\z") & (week <= _LAST_WEEK_NUMBER)
+    readable, year, week = _read_week(week_id)
+    day_in_week = F.date_add(F.make_date(year, F.lit(1), F.lit(1)), F.greatest(week * 7 - 1, F.lit(0)))
     return F.when(readable, monday_of(day_in_week))
 
 

@@ -1,19 +1,21 @@
 """Staged backfills: a few small batches that prove a new series, then its whole history, then nothing.
 
-Every series is at its own stage, and one run advances all of them together.
+Every series is at its own stage, and one run advances all of them together. Stages, offsets and the responses
+used so far are read from the ledger, so each call goes on where the last one stopped.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
+from itertools import count, islice
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitally.folders import materialize
-from epitally.ingest.feeds import CASES, ILI, ILI_REQUESTS, WEATHER, Delivery, Feed
-from epitally.ingest.ledger import run_label, series_state
-from epitally.ingest.load import load, store_rows
+from epitally.ingest.feeds import CASES, ILI, ILI_REQUESTS, WEATHER, Delivery, Feed, from_case_reports
+from epitally.ingest.ledger import is_recorded, run_label, series_state
+from epitally.ingest.load import Collection, load, run_feeds, store_rows
 from epitally.operators.keyed import first_per_key
 from epitally.operators.skew import in_sequence, join_skewed
 from epitally.session import run_together
@@ -40,13 +42,13 @@ class Stages:
         runs = F.col("run_count")
         return F.when(runs < self.batch_runs, "batch").when(runs == self.batch_runs, "full").otherwise("none")
 
-    def offers(self) -> Column:
-        """Whether the ``next_load`` offers the row at ``src_pos``.
+    def offers(self, places: Column | int = 1) -> Column:
+        """Whether the ``next_load`` offers any of so many ``places`` of the feed from ``src_pos`` on.
 
         A batch starts at the number of ``stored_rows``, so batches overlap if the feed repeats a key.
         """
         position, start = F.col("src_pos"), F.col("stored_rows")
-        in_batch = (position >= start) & (position - self.batch_size < start)
+        in_batch = (position + places > start) & (position - self.batch_size < start)
         return (F.col("next_load") == "full") | ((F.col("next_load") == "batch") & in_batch)
 
     def unfinished(self, with_state: DataFrame) -> DataFrame:
@@ -67,23 +69,47 @@ def next_batch(reports: DataFrame, ledger: DataFrame, stages: Stages = STAGES) -
 
 
 def waiting_series(store: Store, feed: Feed, series: DataFrame, stages: Stages = STAGES) -> DataFrame:
-    """Those of the distinct ``series`` that have a run ahead, with their stage and offset from the ledger.
+    """The rows of ``series`` whose series has a run ahead, with its stage and offset from the ledger.
 
     The offset moves only when a run is recorded, so a run that is started again offers the same rows.
     """
     # A store enters a series once per run, so none is hot, and one shuffle serves both steps of the count.
     state = series_state(store.read(LOAD_LEDGER).repartition(feed.series), feed)
-    return stages.unfinished(series.select(feed.series).join(state, feed.series, "left"))
+    return stages.unfinished(series.join(state, feed.series, "left"))
 
 
-def offered_rows(feed: Feed, numbered: DataFrame, waiting: DataFrame, stages: Stages = STAGES) -> DataFrame:
-    """What the next run of the ``waiting`` series takes from ``numbered``, a feed with a ``src_pos``."""
-    return numbered.join(waiting, feed.series).where(stages.offers()).select(*numbered.columns)
+def advance_all(
+    store: Store,
+    readings: DataFrame,
+    case_responses: DataFrame,
+    ili_responses: DataFrame,
+    regions: DataFrame,
+    run_id: str,
+    stages: Stages = STAGES,
+) -> Collection:
+    """Advance weather, cases and ILI by one stage, given everything that has arrived so far.
+
+    A series that is complete, or has no unused response, is passed by. A feed that fails stops no other, and
+    repeating the run id advances only the feeds that have not finished it.
+    """
+    loads = {
+        WEATHER.name: partial(backfill_weather, store, readings, [run_id], stages),
+        CASES.name: partial(backfill_cases, store, case_responses, [run_id], stages),
+        ILI.name: partial(backfill_ili, store, ili_responses, regions, [run_id], stages),
+    }
+    return run_feeds(store, loads, run_id)
+
+
+def advance_case_reports(store: Store, reports: DataFrame, run_id: str, stages: Stages = STAGES) -> None:
+    """Make one staged run over case reports: each region that is not complete is offered its ``next_batch``."""
+    offered = materialize(next_batch(reports, store.read(LOAD_LEDGER), stages).drop("src_pos"), "offered")
+    waiting = waiting_series(store, CASES, reports.select(CASES.series).distinct(), stages)
+    load(store, replace(from_case_reports(offered), participants=waiting), run_id)
 
 
 def backfill_weather(store: Store, readings: DataFrame, run_ids: Sequence[str], stages: Stages = STAGES) -> None:
     """Make one staged run per id over each location's readings, which are ordered by day and then by id."""
-    # Batches never skip ahead, so a day enters with its first reading and the others only take up places.
+    # A day is stored with its first reading; the others only take up places in the feed.
     days = (
         dated_readings(readings, store.study)
         .dropDuplicates(["reading_id"])
@@ -97,32 +123,35 @@ def backfill_weather(store: Store, readings: DataFrame, run_ids: Sequence[str],
     taken = F.sum("places").over(Window.partitionBy("location_id").orderBy("obs_day"))
     numbered, _ = run_together(
         store.spark,
-        lambda: materialize(days.withColumn("src_pos", taken - F.col("places")).drop("places"), "numbered"),
+        lambda: materialize(days.withColumn("src_pos", taken - F.col("places")), "numbered"),
         lambda: store.table(QUARANTINE).upsert(rejected_readings(readings), run_label(WEATHER, run_ids[0])),
     )
     locations = materialize(numbered.where(F.col("src_pos") == 0).select("location_id"), "locations")
     for run_id in run_ids:
-        waiting = waiting_series(store, WEATHER, locations, stages)
+        waiting = materialize(waiting_series(store, WEATHER, locations, stages), "waiting")
         any_full, furthest = waiting.select(F.bool_or(F.col("next_load") == "full"), F.max("stored_rows")).first()
         if furthest is None:
-            continue
+            return
         # While all locations take batches, most of the feed can be dropped before it is joined.
         in_reach = F.lit(any_full) | (F.col("src_pos") < furthest + stages.batch_size)
-        offered = offered_rows(WEATHER, numbered.where(in_reach), waiting, stages)
+        offered = numbered.where(in_reach).join(waiting, WEATHER.series).where(stages.offers(F.col("places")))
         load(store, Delivery(WEATHER, offered, participants=waiting), run_id)
 
 
-def backfill_cases(store: Store, fetched: DataFrame, name: str, stages: Stages = STAGES) -> DataFrame:
-    """Use each region's accepted responses as its next runs, and report what each of them did.
+def backfill_cases(store: Store, fetched: DataFrame, runs: str | Sequence[str], stages: Stages = STAGES) -> DataFrame:
+    """Use each region's unused accepted responses, lowest id first, as its next runs, and report on them all.
 
-    ``name`` identifies this backfill in the ledger; give it again to resume after a failure.
+    ``runs`` lists the ids of the runs to make. A single name instead makes as many as the responses allow,
+    numbered on from those that the ledger has under that name. Give the same again to resume after a failure.
     """
     gated = materialize(responses.gate_case_responses(fetched), "gated")
     rejects = responses.case_rejects(gated)
-    return _backfill_responses(store, CASES, gated, rejects, responses.storable_case_entries, name, stages)
+    return _backfill_responses(store, CASES, gated, rejects, responses.storable_case_entries, runs, stages)
 
 
-def backfill_ili(store: Store, fetched: DataFrame, regions: DataFrame, name: str, stages: Stages = STAGES) -> DataFrame:
+def backfill_ili(
+    store: Store, fetched: DataFrame, regions: DataFrame, runs: str | Sequence[str], stages: Stages = STAGES
+) -> DataFrame:
     """Like ``backfill_cases``, per requested list of regions. All regions of a list share one offset.
 
     Lists overlap, so each keeps its own rows. What they hold together is then added to the ILI table.
@@ -130,10 +159,15 @@ def backfill_ili(store: Store, fetched: DataFrame, regions: DataFrame, name: str
     gated = materialize(responses.gate_ili_responses(fetched), "gated")
     storable = partial(responses.storable_ili_entries, regions=regions, study=store.study)
     rejects = responses.ili_rejects(gated, regions)
-    runs = _backfill_responses(store, ILI_REQUESTS, gated, rejects, storable, name, stages)
+    report = _backfill_responses(store, ILI_REQUESTS, gated, rejects, storable, runs, stages)
     weeks = first_per_key(store.read(ILI_REQUESTS.table).drop("requested", "run_id"), ILI.table.key, "source_id")
-    store_rows(store, Delivery(ILI, weeks), name)
-    return runs
+    store_rows(store, Delivery(ILI, weeks), runs if isinstance(runs, str) else runs[-1])
+    return report
+
+
+def _unrecorded(store: Store, feed: Feed, runs: str | Sequence[str]) -> Iterator[str]:
+    run_ids = (f"{runs}-{number}" for number in count(1)) if isinstance(runs, str) else runs
+    return (run_id for run_id in run_ids if not is_recorded(store, feed, run_id))
 
 
 def _backfill_responses(
@@ -142,56 +176,52 @@ def _backfill_responses(
     gated: DataFrame,
     rejects: DataFrame,
     storable_entries: Callable[[DataFrame], DataFrame],
-    name: str,
+    runs: str | Sequence[str],
     stages: Stages,
 ) -> DataFrame:
     accepted = gated.where(F.col("reject_reason").isNull()).select("response_id", feed.series).distinct()
+    run_ids = list(islice(_unrecorded(store, feed, runs), stages.total_runs))
+    unused = accepted.join(store.read(LOAD_LEDGER).where(F.col("feed") == feed.name), "response_id", "left_anti")
     # Spark applies the limit before it shuffles, so a series with very many responses costs nothing extra.
     turn = F.row_number().over(Window.partitionBy(feed.series).orderBy("response_id"))
-    turns = materialize(accepted.withColumn("turn", turn).where(F.col("turn") <= stages.total_runs), "turns")
+    ahead = waiting_series(store, feed, unused.withColumn("turn", turn).where(F.col("turn") <= len(run_ids)), stages)
+    ahead = ahead.where(F.col("run_count") + F.col("turn") <= stages.total_runs)
+    turns = materialize(ahead.select(feed.series, "response_id", "turn"), "turns")
 
     used = responses.accepted_responses(gated, feed.series).join(turns, "response_id", "left_semi")
     position = F.row_number().over(Window.partitionBy("response_id").orderBy("src_pos")) - 1
-    entries = (
-        storable_entries(used)
-        .withColumn("src_pos", position)
-        .join(turns.drop(feed.series), "response_id")
-        .withColumnRenamed("response_id", "source_id")
-    )
-    numbered, _ = run_together(
+    entries = storable_entries(used).withColumn("src_pos", position).join(turns.drop(feed.series), "response_id")
+    numbered, n_turns, _ = run_together(
         store.spark,
-        lambda: materialize(entries, "numbered", partition_by="turn"),
-        lambda: store.table(QUARANTINE).upsert(rejects, run_label(feed, name)),
+        lambda: materialize(entries.withColumnRenamed("response_id", "source_id"), "numbered", partition_by="turn"),
+        lambda: turns.select(F.max("turn")).first()[0] or 0,
+        lambda: store.table(QUARANTINE).upsert(rejects, run_label(feed, "backfill")),
     )
-    for number in range(1, stages.total_runs + 1):
+    for number, run_id in enumerate(run_ids[:n_turns], start=1):
         this_turn = F.col("turn") == number
-        waiting = waiting_series(store, feed, turns.where(this_turn), stages)
-        offered = first_per_key(
-            offered_rows(feed, numbered.where(this_turn), waiting, stages), feed.table.key, "src_pos"
-        )
-        load(store, Delivery(feed, offered, participants=waiting), f"{name}-{number}")
-
-    runs = turns.withColumn("run_id", F.concat_ws("-", F.lit(name), "turn"))
-    return _report_runs(store.read(LOAD_LEDGER), feed, accepted, runs)
+        waiting = waiting_series(store, feed, turns.where(this_turn).drop("turn"), stages)
+        offered = numbered.where(this_turn).join(waiting, feed.series).where(stages.offers()).select(*numbered.columns)
+        rows = first_per_key(offered, feed.table.key, "src_pos")
+        load(store, Delivery(feed, rows, participants=waiting, reused=(waiting,)), run_id)
+    return _report_runs(store.read(LOAD_LEDGER), feed, accepted)
 
 
-def _report_runs(ledger: DataFrame, feed: Feed, accepted: DataFrame, runs: DataFrame) -> DataFrame:
-    """One row per accepted response: its run's ledger entry, or the final state if it came too late."""
-    finished = F.row_number().over(Window.partitionBy(feed.series).orderBy("entry_id"))
+def _report_runs(ledger: DataFrame, feed: Feed, accepted: DataFrame) -> DataFrame:
+    """One row per accepted response: its run's ledger entry, or the latest state if it has had no run."""
+    so_far = Window.partitionBy(feed.series).orderBy("entry_id")
     entered = (
         ledger.where(F.col("feed") == feed.name)
-        .withColumn("finished", finished)
-        .join(runs, [feed.series, "run_id"])
+        .withColumn("finished", F.size(F.collect_set("run_id").over(so_far)))
         .select("response_id", "finished", "rows_before", "rows_after")
     )
-    before, after = F.coalesce("rows_before", "stored_rows"), F.coalesce("rows_after", "stored_rows")
+    before, after = (F.coalesce(name, "stored_rows", F.lit(0)) for name in ("rows_before", "rows_after"))
     return (
         join_skewed(accepted, series_state(ledger, feed), [feed.series], ["response_id"])
         .join(entered, "response_id", "left")
         .select(
             "response_id",
             feed.series,
-            F.coalesce("finished", "run_count").cast("int").alias("run_count"),
+            F.coalesce("finished", "run_count", F.lit(0)).cast("int").alias("run_count"),
             before.alias("rows_before"),
             after.alias("rows_after"),
             (after - before).alias("rows_added"),

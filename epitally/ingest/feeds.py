@@ -12,12 +12,12 @@ from epitally.study import STUDY, Study
 
 @dataclass(frozen=True)
 class Feed:
-    """Where a feed's rows are kept, which column tells its series apart, and how they are rolled up."""
+    """Where a feed's rows are kept, which column tells its series apart, and the steps to its weekly table."""
 
     name: str
     series: str
     table: Layout
-    weekly: Derivation | None = None
+    rollups: tuple[Derivation, ...] = ()
 
 
 CASES = Feed("cases", "region_key", layouts.CASES_DAILY, WEEKLY_CASES)
@@ -33,7 +33,8 @@ class Delivery:
     ``rows`` has one row per key of the feed's table, and ``rejects`` holds what could not be made into
     such rows. Every series in ``rows`` takes part in the run, even if it gains nothing, unless
     ``participants`` names the series instead. ``reused`` lists costly frames behind these, which are
-    cached while the delivery is loaded.
+    cached while the delivery is loaded. If it is one batch of a ``stream``, a row takes the place of one with
+    a higher ``source_id`` that the same stream has stored, so that it does not matter which batch came first.
     """
 
     feed: Feed
@@ -41,6 +42,7 @@ class Delivery:
     rejects: DataFrame | None = None
     participants: DataFrame | None = None
     reused: tuple[DataFrame, ...] = ()
+    stream: str | None = None
 
 
 def from_case_reports(reports: DataFrame) -> Delivery:
@@ -62,7 +64,7 @@ def from_case_responses(fetched: DataFrame) -> Delivery:
     """Deliver answers of the case service. The earliest entry for a region and day stands."""
     gated = responses.gate_case_responses(fetched)
     days = responses.fetched_case_days(gated)
-    accepted = gated.where(gated["reject_reason"].isNull())
+    accepted = gated.where("reject_reason IS NULL").select(CASES.series)
     return Delivery(CASES, days, responses.case_rejects(gated), participants=accepted, reused=(gated,))
 
 

@@ -1,15 +1,18 @@
 """The ledger of finished loads, which has one entry per run and series, and what can be read from it."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitally.ingest.feeds import CASES, ILI, WEATHER, Feed
 from epitally.operators.keyed import first_per_key, stack
 from epitally.operators.skew import in_sequence
+from epitally.sizes import dwarfs
 from epitally.store import Store
 from epitally.store.layouts import LOAD_LEDGER
+from epitally.store.reach import EVERYWHERE, reach_of
 
 
 def run_label(feed: Feed, run_id: str) -> str:
@@ -28,51 +31,70 @@ def is_recorded(store: Store, feed: Feed, run_id: str) -> bool:
     return not ledger.read().where((F.col("feed") == feed.name) & (F.col("run_id") == run_id)).isEmpty()
 
 
-def record_run(store: Store, feed: Feed, participants: DataFrame, run_id: str) -> None:
-    """Enter the run for every series in ``participants``, with row counts taken from the tables.
+@dataclass(frozen=True)
+class Position:
+    """How far the ledger has come: its highest entry id, and the version of a feed's table that it has counted."""
 
-    Stored rows name the run that added them, so the counts also hold if it took several attempts.
-    """
-    marks = [
-        participants.select(feed.series, F.lit(True).alias("took_part")),
-        store.read(feed.table).select(feed.series, (F.col("run_id") != run_id).alias("is_older")),
-    ]
-    weekly_rows = F.lit(None)
-    if feed.weekly:
-        marks.append(store.read(feed.weekly.target).select(feed.series, "week_id"))
-        weekly_rows = F.count("week_id")
+    entry_id: int = 0
+    counted_version: int = 0
+
+
+def position(store: Store, feed: Feed) -> Position:
+    """Where the feed's next run will go on from. Entries of an earlier installation count too."""
     ledger = store.table(LOAD_LEDGER)
-    entries = (
-        stack(marks)
-        .groupBy(feed.series)
-        .agg(
-            F.bool_or("took_part").alias("took_part"),
-            F.count_if("is_older").alias("rows_before"),
-            F.count("is_older").alias("rows_after"),
-            weekly_rows.alias("weekly_rows"),
-            F.lit(ledger.version() + 1).alias("entry_id"),
-            F.lit(run_id).alias("run_id"),
-            F.lit(feed.name).alias("feed"),
-            F.localtimestamp().alias("finished_at"),
-        )
-        .where("took_part")
-    )
+    if ledger.is_blank():
+        return Position()
+    counted = F.when(F.col("feed") == feed.name, F.col("counted_version"))
+    highest = ledger.current(with_hidden=True).select(F.max("entry_id"), F.max(counted)).first()
+    return Position(*(value or 0 for value in highest))
+
+
+def record_run(store: Store, feed: Feed, participants: DataFrame, run_id: str, since: Position) -> None:
+    """Enter the run for every series in ``participants``, with the ``response_id`` that it used, if any.
+
+    A series' size is that of its last entry plus the rows stored ``since``, so no older row is read. Stored
+    rows name the run that added them, so the counts also hold if it took several attempts. A series that
+    gained rows only from an abandoned run gets a hidden entry, which just carries its size forward.
+    """
+    table, ledger = store.table(feed.table), store.table(LOAD_LEDGER)
+    gained = table.additions(since.counted_version).select(feed.series, (F.col("run_id") != run_id).alias("is_older"))
+    marks = stack([participants.withColumn("took_part", F.lit(True)), gained])
+    reach = reach_of(marks, feed.series) if since.counted_version and dwarfs(table.folder, gained) else EVERYWHERE
+    entered = ledger.current(reach, with_hidden=True).where(F.col("feed") == feed.name)
+    known = [marks, entered.select(feed.series, "entry_id", "rows_after")]
+    counts = {
+        "hidden": F.count("took_part") == 0,
+        "rows_before": _last_known_size() + F.count_if("is_older"),
+        "rows_after": _last_known_size() + F.count("is_older"),
+        "entry_id": F.lit(since.entry_id + 1),
+        "run_id": F.lit(run_id),
+        "feed": F.lit(feed.name),
+        "finished_at": F.localtimestamp(),
+        "counted_version": F.lit(table.version()),
+    }
+    if feed.rollups:
+        known.append(store.table(feed.rollups[-1].target).read(reach).select(feed.series, F.lit(1).alias("week")))
+        counts["weekly_rows"] = F.count("week")
+    if "response_id" in participants.columns:
+        counts["response_id"] = F.max("response_id")
+    entries = stack(known).groupBy(feed.series).agg(*[value.alias(name) for name, value in counts.items()])
     ledger.append(entries, run_label(feed, run_id))
 
 
+def _last_known_size() -> Column:
+    counted_at = F.when(F.col("rows_after").isNotNull(), F.col("entry_id"))
+    return F.coalesce(F.max_by("rows_after", counted_at), F.lit(0))
+
+
 def series_state(ledger: DataFrame, feed: Feed) -> DataFrame:
     """Per series of the feed: its finished runs as ``run_count`` and its last known size as ``stored_rows``.
 
     A replayed run counts once, and a run that added nothing counts too.
     """
-    counted_at = F.when(F.col("rows_after").isNotNull(), F.col("entry_id"))
     return (
         ledger.where(F.col("feed") == feed.name)
         .groupBy(feed.series)
-        .agg(
-            F.count_distinct("run_id").alias("run_count"),
-            F.coalesce(F.max_by("rows_after", counted_at), F.lit(0)).alias("stored_rows"),
-        )
+        .agg(F.count_distinct("run_id").alias("run_count"), _last_known_size().alias("stored_rows"))
     )
 
 
@@ -126,12 +148,17 @@ def load_stats(ledger: DataFrame) -> DataFrame:
 def growth_by_run(ledger: DataFrame, run_ids: Sequence[str]) -> DataFrame:
     """The size of each series before and after each of ``run_ids``, which ``run_number`` counts from 1.
 
-    A series is listed from the first of these runs that left it a row, also for later runs that passed it by.
-    ``run_count`` tells how many of them it has taken part in so far.
+    A series is its ``series_id``, or ``requested`` for a list of regions. It is listed from the first of these
+    runs in which it ``took_part``, also for later ones that passed it by. ``run_count`` tells how many of them it
+    has taken part in so far.
     """
-    key = ["feed", "series_id"]
-    numbered = _by_series_id(ledger).where(F.col("run_id").isin(*run_ids))
-    numbered = numbered.withColumn("entered_in", F.array_position(F.lit(list(run_ids)), F.col("run_id")))
+    key = ["feed", "series_id", "requested"]
+    numbered = ledger.where(F.col("run_id").isin(*run_ids)).withColumns(
+        {
+            "series_id": F.coalesce("location_id", "region_key"),
+            "entered_in": F.array_position(F.lit(list(run_ids)), F.col("run_id")),
+        }
+    )
     in_order = Window.partitionBy(*key).orderBy("entered_in")
     next_entry = F.lead("entered_in", default=len(run_ids) + 1).over(in_order)
     took_part = F.col("run_number") == F.col("entered_in")
@@ -140,7 +167,6 @@ def growth_by_run(ledger: DataFrame, run_ids: Sequence[str]) -> DataFrame:
         numbered.withColumn("run_count", F.row_number().over(in_order))
         .withColumn("stands_for", F.sequence("entered_in", next_entry - 1))
         .withColumn("run_number", F.explode("stands_for"))
-        .where(F.col("rows_after") > 0)
         .select(
             F.col("run_number").cast("int"),
             *key,
@@ -149,6 +175,7 @@ def growth_by_run(ledger: DataFrame, run_ids: Sequence[str]) -> DataFrame:
             (F.col("rows_after") - rows_before).alias("rows_added"),
             "weekly_rows",
             "run_count",
+            took_part.alias("took_part"),
         )
     )
 

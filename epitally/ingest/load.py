@@ -5,10 +5,11 @@ anywhere is simply started again under the same run id.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from epitally.ingest import ledger
@@ -26,17 +27,23 @@ def quarantine_rejects(store: Store, delivery: Delivery, run_id: str) -> None:
         store.table(QUARANTINE).upsert(delivery.rejects, ledger.run_label(delivery.feed, run_id))
 
 
+def precedes_in_stream(stream: str) -> Callable[[Column], Column]:
+    """Whether a row has a lower ``source_id`` than the stored one, which a batch of this stream has written."""
+    return lambda stored: (F.col("source_id") < stored["source_id"]) & stored["run_id"].startswith(f"{stream}-")
+
+
 def store_rows(store: Store, delivery: Delivery, run_id: str) -> None:
-    """Append the delivery's new days or weeks. Stored ones are never revised."""
+    """Append the delivery's new days or weeks. Later records never revise stored ones."""
     rows = delivery.rows.withColumn("run_id", F.lit(run_id))
-    store.table(delivery.feed.table).insert_if_absent(rows, ledger.run_label(delivery.feed, run_id))
+    precedes = precedes_in_stream(delivery.stream) if delivery.stream else None
+    store.table(delivery.feed.table).insert_if_absent(rows, ledger.run_label(delivery.feed, run_id), precedes)
 
 
 def store_and_roll_up(store: Store, delivery: Delivery, run_id: str) -> None:
     """Store the delivery's rows and refresh the feed's weekly table, without the bookkeeping of a whole ``load``."""
     store_rows(store, delivery, run_id)
-    if delivery.feed.weekly:
-        delivery.feed.weekly.catch_up(store)
+    for rollup in delivery.feed.rollups:
+        rollup.catch_up(store)
 
 
 def load(store: Store, delivery: Delivery, run_id: str) -> bool:
@@ -45,15 +52,15 @@ def load(store: Store, delivery: Delivery, run_id: str) -> bool:
     if ledger.is_recorded(store, feed, run_id):
         log.info("Run %s of %s has finished before; skipping it", run_id, feed.name)
         return False
+    # A blank table takes every row, so it can stand in for the delivery, which is then needed only once.
     was_blank = store.table(feed.table).is_blank()
-    with cached(*delivery.reused):
-        steps = (store_and_roll_up, quarantine_rejects)
-        run_together(store.spark, *[partial(step, store, delivery, run_id) for step in steps])
-        participants = delivery.participants
+    participants = delivery.participants
+    with cached(*delivery.reused, *([delivery.rows] if participants is None and not was_blank else [])):
+        steps = [partial(step, store, delivery, run_id) for step in (store_and_roll_up, quarantine_rejects)]
+        since, *_ = run_together(store.spark, partial(ledger.position, store, feed), *steps)
         if participants is None:
-            # A blank table has taken every row, and is cheaper to read than the delivery.
-            participants = (store.read(feed.table) if was_blank else delivery.rows).select(feed.series).distinct()
-        ledger.record_run(store, feed, participants, run_id)
+            participants = (store.read(feed.table) if was_blank else delivery.rows).select(feed.series)
+        ledger.record_run(store, feed, participants, run_id, since)
     log.info("Run %s of %s finished", run_id, feed.name)
     return True
 
@@ -89,15 +96,20 @@ def collect_all(store: Store, deliveries: Sequence[Delivery], run_id: str) -> Co
     names = [delivery.feed.name for delivery in deliveries]
     if len(set(names)) < len(names):
         raise ValueError(f"A run takes one delivery per feed, not {names}")
+    return run_feeds(store, {each.feed.name: partial(load, store, each, run_id) for each in deliveries}, run_id)
+
+
+def run_feeds(store: Store, loads: Mapping[str, Callable[[], object]], run_id: str) -> Collection:
+    """Create any missing tables and make the ``loads``, given by feed name, side by side and each to its end."""
     store.ensure_tables()
 
-    def attempt(delivery: Delivery) -> Exception | None:
+    def attempt(name: str) -> Exception | None:
         try:
-            load(store, delivery, run_id)
+            loads[name]()
         except Exception as error:
-            log.exception("Run %s of %s failed", run_id, delivery.feed.name)
+            log.exception("Run %s of %s failed", run_id, name)
             return error
         return None
 
-    errors = run_together(store.spark, *[partial(attempt, delivery) for delivery in deliveries])
-    return Collection(run_id, {name: error for name, error in zip(names, errors) if error is not None})
+    errors = run_together(store.spark, *[partial(attempt, name) for name in loads])
+    return Collection(run_id, {name: error for name, error in zip(loads, errors) if error is not None})

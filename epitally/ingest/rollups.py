@@ -1,64 +1,74 @@
 """Weekly tables, and how they follow the daily tables they are derived from."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitally.functions.measures import fahrenheit
-from epitally.functions.weeks import monday_of, monday_week
-from epitally.operators.keyed import last_per_key, sharing_key
+from epitally.functions.weeks import monday_of, monday_week, week_id_of
+from epitally.operators.keyed import stack
 from epitally.operators.series import cumulative_to_delta
 from epitally.sources.records import TEMPERATURES
-from epitally.store import Derivation, layouts
+from epitally.store import Derivation, Store, layouts
 from epitally.study import STUDY, Study
 
 
-def _first_monday(gained: DataFrame, day: str, study: Study) -> Column:
-    """The start of the earliest week of the study that gained a day, as a constant that scans can filter by."""
-    monday = gained.where(study.covers_day(day)).select(monday_of(F.min(day))).first()[0]
-    return F.lit(monday).cast("date")
+def case_weeks(days: DataFrame, study: Study = STUDY) -> DataFrame:
+    """New cases per region and Monday week, from a whole daily table.
+
+    Totals before the study are no baseline, and weeks that sum to zero or less are kept.
+    """
+    in_study = days.where(study.covers_day("report_day"))
+    growth = cumulative_to_delta(in_study, "region_key", "report_day", "cases", "new_cases")
+    weeks = growth.groupBy("region_key", monday_week("report_day").alias("week_id"))
+    return weeks.agg(F.sum("new_cases").alias("weekly_cases"))
 
 
-def _case_context(days: DataFrame, gained: DataFrame, study: Study) -> DataFrame:
-    """The recent totals of the regions that gained days. Of older ones only the last matters, as a baseline."""
-    totals = days.where(F.col("cases").isNotNull()).select("region_key", "report_day", "cases", "is_new")
-    is_recent = F.col("report_day") >= _first_monday(gained, "report_day", study)
-    baselines = last_per_key(totals.where(~is_recent), ["region_key"], "report_day")
-    return sharing_key(totals.where(is_recent).unionByName(baselines), gained, "region_key")
+def stored_case_weeks(store: Store) -> DataFrame:
+    """A store's weekly case table in the shape of ``case_weeks``. An unreadable hand-kept week has a null id."""
+    weeks = store.read(layouts.CASES_WEEKLY)
+    return weeks.select("region_key", week_id_of("week_code").alias("week_id"), "weekly_cases")
 
 
-def _weather_context(days: DataFrame, gained: DataFrame, study: Study) -> DataFrame:
-    """The recent days of the locations that gained any."""
-    recent = days.where(F.col("obs_day") >= _first_monday(gained, "obs_day", study))
-    return sharing_key(recent, gained, "location_id")
+def _whole_week(day: Column) -> tuple[Column, Column]:
+    return monday_of(day), F.date_add(monday_of(day), 6)
 
 
-def affected_case_weeks(days: DataFrame, study: Study) -> DataFrame:
-    """New cases per region and Monday week, for the weeks that a day marked ``is_new`` has a say in.
+def _changed_week_ends(days: DataFrame, stored: DataFrame, study: Study) -> DataFrame:
+    """The weeks that gained a day, and those whose new cases change because the total before them did.
 
-    A late total also changes the growth of the next reported day, which may lie weeks later. Totals
-    before the study are no baseline, and weeks that sum to zero or less are kept.
+    Daily growth telescopes: a week's new cases are its closing total less that of the week before with any
+    total, however long ago that was. So only the weeks that gained a day need their days.
     """
-    in_study = days.where(study.covers_day("report_day"))
-    growth = cumulative_to_delta(
-        in_study, "region_key", "report_day", "cases", "new_cases", carry={"follows_new": "is_new"}
-    )
+    dated = days.where(study.covers_day("report_day")).withColumn("week_id", monday_week("report_day"))
+    reported_on = F.when(F.col("cases").isNotNull(), F.col("report_day"))
+    gained = F.bool_or("is_new")
+    opening = F.when(F.count("cases") > 1, F.min_by("cases", reported_on))
+    earlier = Window.partitionBy("region_key").orderBy("week_id").rowsBetween(Window.unboundedPreceding, -1)
+    baseline = F.coalesce(F.last("closing_total", ignorenulls=True).over(earlier), "opening_total")
     return (
-        growth.groupBy("region_key", monday_week("report_day").alias("week_id"))
+        stack([dated, stored])
+        .repartition("region_key")
+        .groupBy("region_key", "week_id")
         .agg(
-            F.sum("new_cases").alias("weekly_cases"),
-            F.bool_or(F.col("is_new") | F.col("follows_new")).alias("affected"),
+            gained.alias("gained"),
+            F.when(gained, opening).otherwise(F.max("opening_total")).alias("opening_total"),
+            F.when(gained, F.max_by("cases", reported_on)).otherwise(F.max("closing_total")).alias("closing_total"),
+            F.max("weekly_cases").alias("cases_before"),
+            F.bool_or(F.col("had_cases") | F.col("weekly_cases").isNotNull()).alias("had_cases"),
         )
-        .where("affected")
-        .drop("affected")
+        .withColumn("weekly_cases", F.col("closing_total") - baseline)
+        .where(F.col("gained") | ~F.col("weekly_cases").eqNullSafe(F.col("cases_before")))
     )
 
 
-def case_weeks(days: DataFrame, study: Study = STUDY) -> DataFrame:
-    """The whole weekly case table that follows from a daily one."""
-    return affected_case_weeks(days.withColumn("is_new", F.lit(True)), study)
+def _published_weeks(week_ends: DataFrame, stored: DataFrame, study: Study) -> DataFrame:
+    """The weeks that have new cases. One that lost its only total to a correction is withdrawn."""
+    lacks_cases = F.col("weekly_cases").isNull()
+    published = week_ends.where(~lacks_cases | F.col("had_cases"))
+    return published.withColumns({"week_code": F.col("week_id"), "hidden": lacks_cases})
 
 
-def affected_weather_weeks(days: DataFrame, study: Study) -> DataFrame:
+def _changed_weather_weeks(days: DataFrame, stored: DataFrame, study: Study) -> DataFrame:
     """Mean Fahrenheit temperatures per location and Monday week, for weeks with a day marked ``is_new``.
 
     Each mean skips its own missing values. ``tmin_f`` and ``tmax_f`` are means of the daily extremes.
@@ -72,9 +82,11 @@ def affected_weather_weeks(days: DataFrame, study: Study) -> DataFrame:
             F.bool_or("is_new").alias("affected"),
         )
         .where("affected")
-        .drop("affected")
     )
 
 
-WEEKLY_CASES = Derivation(layouts.CASES_DAILY, layouts.CASES_WEEKLY, _case_context, affected_case_weeks)
-WEEKLY_WEATHER = Derivation(layouts.WEATHER_DAILY, layouts.WEATHER_WEEKLY, _weather_context, affected_weather_weeks)
+WEEKLY_CASES = (
+    Derivation(layouts.CASES_DAILY, layouts.CASES_WEEK_ENDS, _changed_week_ends, _whole_week),
+    Derivation(layouts.CASES_WEEK_ENDS, layouts.CASES_WEEKLY, _published_weeks),
+)
+WEEKLY_WEATHER = (Derivation(layouts.WEATHER_DAILY, layouts.WEATHER_WEEKLY, _changed_weather_weeks, _whole_week),)

@@ -1,23 +1,23 @@
 """Operators that give rows a fixed shape and one row per key."""
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+@cache
+def _fields(schema: str) -> list[tuple[str, str]]:
+    return [(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(schema)]
+
+
 def conform_columns(rows: DataFrame, schema: str) -> DataFrame:
     """Keep the columns of ``schema``, in its order and types. A column that ``rows`` lacks is null."""
     present = set(rows.columns)
-    return rows.select(
-        *[
-            (F.col(field.name) if field.name in present else F.lit(None))
-            .cast(field.dataType.simpleString())
-            .alias(field.name)
-            for field in StructType.fromDDL(schema)
-        ]
+    return rows.selectExpr(
+        *[f"CAST({f'`{name}`' if name in present else 'NULL'} AS {kind}) AS `{name}`" for name, kind in _fields(schema)]
     )
 
 
@@ -41,11 +41,6 @@ def sharing_key(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return rows.join(others.select(key).distinct(), key, "left_semi")
 
 
-def on_same_days(rows: DataFrame, others: DataFrame, day: str) -> DataFrame:
-    """``sharing_key`` for a date column. The calendar bounds the days, so ``rows`` need not be shuffled."""
-    return rows.join(F.broadcast(others.select(day).distinct()), day, "left_semi")
-
-
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -1,20 +1,25 @@
 """Jobs that load feeds into a new scratch store and return what the store then holds."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epitally.folders import scratch_folder
 from epitally.functions.measures import landing_delay
-from epitally.functions.weeks import parse_day
+from epitally.functions.statistics import clamp
+from epitally.functions.weeks import parse_day, week_id_of
 from epitally.ingest import feeds
 from epitally.ingest.history import ILI_HISTORY, merge_ili_revisions
 from epitally.ingest.ledger import growth_by_run
 from epitally.ingest.load import collect_all, load, store_and_roll_up, store_rows
-from epitally.ingest.rollups import case_weeks
-from epitally.operators.keyed import align
+from epitally.ingest.rollups import case_weeks, stored_case_weeks
+from epitally.ingest.upkeep import adopt, replay_ili_quarantine
+from epitally.operators.keyed import align, stack
 from epitally.plans.inputs import Inputs
 from epitally.session import run_together
+from epitally.sources.landing import read_response_files, save_response_files
 from epitally.sources.tables import read_table, split_by_arrival
 from epitally.store import Layout, Store, layouts
 
@@ -38,10 +43,6 @@ def _on_time_and_late(rows: DataFrame, date_text: str) -> tuple[DataFrame, DataF
     return rows.where(~is_late), rows.where(is_late)
 
 
-def _hand_kept_weeks(inputs: Inputs) -> DataFrame:
-    return inputs.table("provisional_weeks").withColumnRenamed("entered_cases", "weekly_cases")
-
-
 def stored_ili(store: Store) -> DataFrame:
     """A store's ILI table without its bookkeeping columns."""
     return store.read(layouts.ILI_WEEKLY).select("region_key", "week_date", "week_id", "num_ili")
@@ -56,7 +57,7 @@ def weekly_new_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the reported running totals and turn them into each region's new cases per Monday week."""
     store = Store.scratch(spark)
     load(store, feeds.from_case_reports(read_table(spark, data_dir, "case_reports")), "full")
-    return store.read(layouts.CASES_WEEKLY)
+    return stored_case_weeks(store)
 
 
 def weekly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +78,7 @@ def load_cases_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the case service's raw responses into daily totals, and return the weekly new cases."""
     store = Store.scratch(spark)
     load(store, feeds.from_case_responses(read_table(spark, data_dir, "case_responses")), "full")
-    return store.read(layouts.CASES_WEEKLY)
+    return stored_case_weeks(store)
 
 
 def load_ili_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +95,8 @@ def collect_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     halves = [_early_and_rest(inputs.table(name)) for name in ("weather_readings", "case_responses", "ili_responses")]
     for run_id, *arrived in zip(run_ids, *halves):
         collect_all(store, feeds.from_services(*arrived, inputs.regions()), run_id).raise_on_failure()
-    return growth_by_run(store.read(layouts.LOAD_LEDGER), run_ids).drop("run_count")
+    runs = growth_by_run(store.read(layouts.LOAD_LEDGER), run_ids)
+    return runs.where(F.col("rows_after") > 0).drop("requested", "run_count", "took_part")
 
 
 def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,8 +116,8 @@ def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_weekly_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge computed weekly cases into the hand-kept weekly table, and tell what became of each row."""
     inputs = Inputs(spark, data_dir)
-    table = Store.scratch(spark).table(layouts.HAND_KEPT_CASES_WEEKLY)
-    table.append(_hand_kept_weeks(inputs), "hand-kept")
+    table = Store.scratch(spark).table(layouts.CASES_WEEKLY)
+    table.append(inputs.table("provisional_weeks").withColumnRenamed("entered_cases", "weekly_cases"), "hand-kept")
     hand_kept = table.version()
     table.upsert(case_weeks(inputs.case_totals()).withColumnRenamed("week_id", "week_code"), "computed")
     return table.compare_with(hand_kept).drop("weekly_cases_before")
@@ -133,6 +135,7 @@ def refresh_weekly_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         weekly.compare_with(before)
         .where(~cases_before.eqNullSafe(cases_after))
+        .withColumn("week_id", week_id_of("week_code"))
         .select("region_key", "week_id", cases_before.alias("cases_before"), cases_after.alias("cases_after"))
     )
 
@@ -186,17 +189,63 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def ensure_and_audit_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take over the two tables of an earlier installation, create the missing ones, and audit before and after."""
     inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
-    hand_kept = layouts.HAND_KEPT_CASES_WEEKLY
-    run_together(
-        spark,
-        lambda: store.table(hand_kept).append(_hand_kept_weeks(inputs), "taken-over"),
-        lambda: store.table(layouts.LOAD_LEDGER).append(inputs.table("load_ledger"), "taken-over"),
+    adopt(store, inputs.table("provisional_weeks"), inputs.table("load_ledger"))
+    before = store.audit().select("table_name", F.col("present").alias("present_before"))
+    store.ensure_tables()
+    return before.join(store.audit(strict=True).withColumnRenamed("present", "present_after"), "table_name")
+
+
+def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the case reports of 2020 and 2021 quarter by quarter, compact, load the rest, and list the tables."""
+    store, reports = Store.scratch(spark), read_table(spark, data_dir, "case_reports")
+    load_number = clamp(4 * (F.year("landed_at") - 2020) + F.quarter("landed_at"), 1, 9)
+
+    def make_loads(into: Store, numbers: range) -> None:
+        for number in numbers:
+            load(into, feeds.from_case_reports(reports.where(load_number == number)), str(number))
+
+    make_loads(store, range(1, 9))
+    store.compact()
+    # The eighth load comes again, and the compacted ledger turns it away.
+    make_loads(Store(spark, store.folder), range(8, 10))
+    listed = {
+        layouts.CASES_DAILY: ("report_day", "cases"),
+        layouts.CASES_WEEKLY: ("week_code", "weekly_cases"),
+        layouts.LOAD_LEDGER: ("run_id", "rows_after"),
+    }
+    return stack(
+        store.read(layout)
+        .select(F.lit(layout.name), "region_key", F.col(row_key).cast("string"), value)
+        .toDF("table_name", "region_key", "row_key", "value")
+        for layout, (row_key, value) in listed.items()
     )
-    required = [hand_kept if layout.name == hand_kept.name else layout for layout in layouts.REQUIRED]
-    before = store.audit(required).select("table_name", F.col("present").alias("present_before"))
-    store.ensure_tables(required)
-    after = store.audit(required, strict=True).withColumnRenamed("present", "present_after")
-    return before.join(after, "table_name")
+
+
+def read_saved_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save both services' bodies as bare JSON files, load a store from those alone, and list its days and weeks."""
+    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
+
+    def saved(table: str) -> DataFrame:
+        folder = scratch_folder(spark, "landing")
+        save_response_files(inputs.table(table), folder)
+        return read_response_files(spark, folder, table)
+
+    cases, ili = run_together(spark, partial(saved, "case_responses"), partial(saved, "ili_responses"))
+    deliveries = [feeds.from_case_responses(cases), feeds.from_ili_responses(ili, inputs.regions())]
+    collect_all(store, deliveries, "saved").raise_on_failure()
+    return stack(
+        store.read(feed.table)
+        .select(F.lit(feed.name), *feed.table.key, value, "source_id")
+        .toDF("feed", "region_key", "stored_day", "value", "response_id")
+        for feed, value in ((feeds.CASES, "cases"), (feeds.ILI, "num_ili"))
+    )
+
+
+def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the ILI reports, then offer the quarantined ones again with misspelt codes resolved, and tell their fate."""
+    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
+    load(store, feeds.from_ili_reports(inputs.table("ili_reports"), inputs.regions()), "full")
+    return replay_ili_quarantine(store, inputs.regions(), "replay")
 
 
 def ili_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """What the jobs in ``loading`` return, in DuckDB SQL."""
 
+from epitally.plans.reading_sql import QUARANTINE_RECORDS
 from epitally.plans.shared_sql import CASE_RESPONSES, CASES, ILI, ILI_RESPONSES, WEATHER, monday_week_of, weeks_of
 
 _MEANS = "avg(tavg * 9 / 5 + 32) AS tavg_f, avg(tmin * 9 / 5 + 32) AS tmin_f, avg(tmax * 9 / 5 + 32) AS tmax_f"
@@ -97,3 +98,53 @@ openings AS (
 SELECT region_key, epiweek, (row_number() OVER versions)::INT AS version_number, num_ili, landed_at AS valid_from,
        lead(landed_at) OVER versions AS valid_to
 FROM openings WINDOW versions AS (PARTITION BY region_key, epiweek ORDER BY report_id)"""
+
+COMPACT_STORE = f"""
+WITH {CASES},
+offered AS (
+    SELECT *, least(greatest(date_diff('quarter', DATE '2020-01-01', landed_at) + 1, 1), 9) AS load_number
+    FROM dated_cases),
+stored AS (
+    FROM offered QUALIFY row_number() OVER (PARTITION BY region_key, report_day ORDER BY load_number, report_id) = 1),
+loads AS (SELECT DISTINCT region_key, load_number AS number FROM offered)
+SELECT 'cases_daily' AS table_name, region_key, report_day::VARCHAR AS row_key, cases AS value FROM stored
+UNION ALL SELECT 'cases_weekly', region_key, week_id::VARCHAR, weekly_cases FROM ({weeks_of("stored")})
+UNION ALL SELECT 'load_ledger', region_key, number::VARCHAR, count(*)
+FROM loads JOIN stored USING (region_key) WHERE load_number <= number GROUP BY ALL"""
+
+READ_SAVED_RESPONSES = f"""
+WITH case_responses AS (SELECT * REPLACE (200 AS http_status) FROM main.case_responses),
+ili_responses AS (SELECT * REPLACE (200 AS http_status) FROM main.ili_responses),
+{CASE_RESPONSES}, {ILI_RESPONSES}
+SELECT 'cases' AS feed, region_key, report_day AS stored_day, cases AS value, response_id FROM fetched_days
+UNION ALL SELECT 'ili', region_key, week_date, num_ili, response_id FROM valid_entries
+QUALIFY row_number() OVER (PARTITION BY region_key, week_date ORDER BY response_id, src_pos) = 1"""
+
+
+def _tidied(code: str) -> str:
+    return f"translate(trim({code}, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+
+REPLAY_QUARANTINE = f"""
+WITH {ILI},
+held AS (
+    SELECT DISTINCT report_id, epiweek, num_ili, coalesce(
+        (SELECT min(region_key) FROM health_regions listed WHERE listed.region_code = sent.region_code),
+        (SELECT min(region_key) FROM health_regions listed
+         WHERE {_tidied("listed.region_code")} = {_tidied("sent.region_code")})) AS region_key
+    FROM ili_reports sent WHERE report_id IN (SELECT record_id FROM ({QUARANTINE_RECORDS}) WHERE feed = 'ili')),
+final AS (
+    FROM (SELECT region_key, epiweek, week_date, num_ili, report_id, 1 AS turn FROM ili_weeks
+          UNION ALL SELECT region_key, epiweek, week_date, num_ili, report_id, 2
+          FROM held JOIN epiweeks USING (epiweek))
+    QUALIFY row_number() OVER (PARTITION BY region_key, epiweek ORDER BY turn, report_id) = 1),
+weeks AS (
+    SELECT *, if(epiweek BETWEEN 100000 AND 999999, make_date(epiweek // 100 % 10000, 1, 4), NULL) AS fourth,
+           year(fourth + (3 - dayofweek(fourth) + 7 * (epiweek % 100 - 1))::INT) = year(fourth) AS is_real
+    FROM held)
+SELECT weeks.report_id, region_key,
+       CASE WHEN region_key IS NULL THEN 'unknown_region' WHEN is_real IS NOT TRUE THEN 'bad_epiweek'
+            WHEN final.report_id IS NULL THEN 'out_of_range' WHEN final.report_id = weeks.report_id THEN 'added'
+            ELSE 'already_stored' END AS outcome,
+       week_date, final.num_ili
+FROM weeks LEFT JOIN final USING (region_key, epiweek)"""

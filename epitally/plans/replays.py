@@ -4,10 +4,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from epitally.ingest.rollups import stored_case_weeks
 from epitally.plans.inputs import Inputs
 from epitally.plans.loading import stored_ili, stored_weekly_weather
 from epitally.store import Store
-from epitally.store.layouts import CASES_WEEKLY
 from epitally.streaming import alerts, boards, ingest, pairing
 from epitally.streaming.runner import replay
 
@@ -16,14 +16,14 @@ def stream_weekly_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily totals and weekly new cases current while the case reports arrive."""
     inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
     replay(partial(ingest.ingest_case_reports, store), case_reports=inputs.table("case_reports"))
-    return store.read(CASES_WEEKLY)
+    return stored_case_weeks(store)
 
 
 def stream_cases_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vet, flatten and store the case responses as they arrive, and keep the weekly new cases current."""
     inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
     replay(partial(ingest.ingest_case_responses, store), case_responses=inputs.table("case_responses"))
-    return store.read(CASES_WEEKLY)
+    return stored_case_weeks(store)
 
 
 def stream_weekly_weather(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,13 @@ from epitally.sources.tables import read_table
 from epitally.store import Store
 from epitally.study import STUDY
 
+NAMED_REGIONS = ("aa00", "nat", "aa00-001", "zz")
+
+
+def _reports(inputs: Inputs) -> list[feeds.Delivery]:
+    cases = feeds.from_case_reports(inputs.table("case_reports"))
+    return [cases, feeds.from_ili_reports(inputs.table("ili_reports"), inputs.regions())]
+
 
 def _collect_and_publish(inputs: Inputs, deliveries: list[feeds.Delivery]) -> DataFrame:
     store = Store.scratch(inputs.spark)
@@ -26,8 +33,7 @@ def _unstored_report(inputs: Inputs) -> DataFrame:
 def seasonal_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the case and ILI reports, then publish every region's weekly series against summers and winters."""
     inputs = Inputs(spark, data_dir)
-    cases = feeds.from_case_reports(inputs.table("case_reports"))
-    return _collect_and_publish(inputs, [cases, feeds.from_ili_reports(inputs.table("ili_reports"), inputs.regions())])
+    return _collect_and_publish(inputs, _reports(inputs))
 
 
 def collect_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +43,13 @@ def collect_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _collect_and_publish(inputs, feeds.from_services(*arrived, inputs.regions()))
 
 
+def region_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the case and ILI reports, then read a few named regions' series and say which are empty or unknown."""
+    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
+    collect_all(store, _reports(inputs), "full").raise_on_failure()
+    return report.region_series(store, inputs.regions(), NAMED_REGIONS)
+
+
 def cases_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the hand-kept weekly case table as dated series of positive values."""
     weeks = read_table(spark, data_dir, "provisional_weeks").withColumnRenamed("entered_cases", "weekly_cases")

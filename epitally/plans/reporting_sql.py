@@ -67,3 +67,15 @@ means AS (
 SELECT disease, region_key, max(mean) FILTER (season = 'winter') AS winter_mean,
        max(mean) FILTER (season = 'summer') AS summer_mean, winter_mean / summer_mean AS ratio
 FROM means GROUP BY disease, region_key"""
+
+REGION_SERIES = f"""
+WITH {_REPORT},
+named AS (
+    SELECT region_code, region_key, unnest(['covid', 'flu']) AS disease
+    FROM (SELECT unnest(['aa00', 'nat', 'aa00-001', 'zz']) AS region_code) LEFT JOIN health_regions USING (region_code))
+SELECT region_code, region_key, disease, week_id, week_start, value,
+       CASE WHEN region_key IS NULL THEN 'unknown_region' WHEN n_weeks IS NULL THEN 'no_data'
+            WHEN value IS NULL THEN 'nothing_positive' END AS notice
+FROM named
+LEFT JOIN (SELECT disease, region_key, count(*) AS n_weeks FROM series GROUP BY ALL) USING (disease, region_key)
+LEFT JOIN dated USING (disease, region_key)"""

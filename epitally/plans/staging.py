@@ -1,14 +1,24 @@
 """Jobs around staged backfills and the ledger that steers them."""
 
+import uuid
+from datetime import date
+from itertools import zip_longest
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epitally.analytics.report import reportable_weeks
 from epitally.ingest import backfill, ledger
 from epitally.ingest.backfill import STAGES
+from epitally.ingest.feeds import CASES, ILI, ILI_REQUESTS
+from epitally.ingest.upkeep import adopt
 from epitally.plans.inputs import Inputs
 from epitally.sources.tables import read_table
 from epitally.store import Store
-from epitally.store.layouts import LOAD_LEDGER
+from epitally.store.layouts import CASES_WEEKLY, LOAD_LEDGER
+
+# Each of these calls sees what arrived before its day. One more call sees everything.
+CALL_DAYS = (date(2021, 1, 1), date(2021, 7, 1), date(2022, 1, 1), date(2022, 7, 1), date(2023, 1, 1))
 
 
 def staged_backfill_cases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +48,47 @@ def staged_backfill_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def collect_next_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Advance all three feeds by one stage every half year, as their data arrives, and report each of six calls."""
+    inputs, folder = Inputs(spark, data_dir), Store.scratch(spark).folder
+    arrivals = {"weather_readings": "landed_at", "case_responses": "fetched_at", "ili_responses": "fetched_at"}
+    run_ids = [f"call-{number}" for number in range(1, len(CALL_DAYS) + 2)]
+    for run_id, day in zip_longest(run_ids, CALL_DAYS):
+        seen = [
+            inputs.table(name).where(F.col(arrived_at) < F.lit(day).cast("timestamp_ntz") if day else F.lit(True))
+            for name, arrived_at in arrivals.items()
+        ]
+        backfill.advance_all(Store(spark, folder), *seen, inputs.regions(), run_id).raise_on_failure()
+    passed_by = F.when(F.col("run_count") < STAGES.total_runs, "waiting").otherwise("complete")
+    return ledger.growth_by_run(Store(spark, folder).read(LOAD_LEDGER), run_ids).select(
+        F.col("run_number").alias("call_number"),
+        F.when(F.col("feed") == ILI_REQUESTS.name, ILI.name).otherwise(F.col("feed")).alias("feed"),
+        "series_id",
+        "requested",
+        F.when(F.col("took_part"), "loaded").otherwise(passed_by).alias("outcome"),
+        "run_count",
+        "rows_before",
+        "rows_after",
+        "weekly_rows",
+    )
+
+
+def take_over_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adopt an earlier installation, make two more of its staged case loads, and report old and new weeks together."""
+    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
+    adopt(store, inputs.table("provisional_weeks"), inputs.table("load_ledger"))
+    store.ensure_tables()
+    weekly = store.table(CASES_WEEKLY)
+    origin = F.when(F.col("version") > weekly.version(), "loaded").otherwise("adopted")
+    # The earlier installation may have used any run id.
+    backfill.advance_case_reports(store, inputs.table("case_reports"), uuid.uuid4().hex)
+    store.compact()
+    backfill.advance_case_reports(store, inputs.table("case_reports"), uuid.uuid4().hex)
+    weeks = reportable_weeks(weekly.current().withColumn("origin", origin), "week_code", "weekly_cases", "origin")
+    state = ledger.series_state(store.read(LOAD_LEDGER), CASES).withColumnRenamed("stored_rows", "next_offset")
+    return weeks.join(state, "region_key", "left").fillna({"run_count": 0, "next_offset": 0})
+
+
 def run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every known series how many loads have finished and what its next run will do."""
     inputs = Inputs(spark, data_dir)

@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Loads repeat a few hundred generated classes; the default cache of 100 would compile them every run.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A part of a daily table has a folder per month; listing a few hundred is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every expression takes longer than building the plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

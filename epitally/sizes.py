@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from epitally.folders import total_bytes
+
 # Narrowing a table down to what a batch touches takes extra steps, which pay off from this ratio on.
 SMALL_BATCH_RATIO = 5
 
@@ -16,7 +18,8 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def dwarfs(table: DataFrame, batch: DataFrame) -> bool:
-    """Whether ``table`` is many times the size of ``batch``."""
-    table_bytes = estimated_bytes(table)
-    return table_bytes > 0 and table_bytes > SMALL_BATCH_RATIO * estimated_bytes(batch)
+def dwarfs(folder: str, batch: DataFrame) -> bool:
+    """Whether the files in ``folder`` are many times the size of all that ``batch`` is made from."""
+    sources = batch._jdf.queryExecution().analyzed().collectLeaves()
+    batch_bytes = sum(int(sources.apply(place).stats().sizeInBytes()) for place in range(sources.size()))
+    return total_bytes(batch.sparkSession, folder) > SMALL_BATCH_RATIO * batch_bytes

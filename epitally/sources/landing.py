@@ -1,11 +1,16 @@
 """Landing folders, where senders and fetchers leave files."""
 
-from collections.abc import Sequence
+import hashlib
+import uuid
+from collections.abc import Iterator, Sequence
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from epitally.folders import full_uri, make_folder
 from epitally.operators.keyed import conform_columns
 from epitally.sources.tables import SCHEMAS
 
@@ -17,6 +22,8 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# Folder names must fit any file system, and Spark has a name of its own for a partition without a value.
+_LONGEST_NAME, _UNNAMED = 200, "__HIVE_DEFAULT_PARTITION__"
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -41,6 +48,31 @@ def read_csv(spark: SparkSession, folder: str, table: str, columns: Sequence[str
     return conform_columns(rows, SCHEMAS[table])
 
 
+def save_response_files(fetched: DataFrame, folder: str) -> None:
+    """Save the bodies of ``case_responses`` or ``ili_responses`` as the bare files that ``read_response_files`` reads.
+
+    A null or empty body leaves no file. Each file appears whole, by a rename, so repeats and retries do no harm.
+    A list of regions that is too long for a folder name is shortened, and ends in a digest.
+    """
+    series, uri = fetched.columns[1], full_uri(fetched.sparkSession, folder)
+
+    def save(responses: Iterator[Row]) -> None:
+        file_system, root = FileSystem.from_uri(uri)
+        for response_id, of_series, body in responses:
+            name = quote(str(of_series), safe=",") or _UNNAMED
+            if len(name) > _LONGEST_NAME:
+                name = f"{name[:_LONGEST_NAME]}~{hashlib.sha256(name.encode()).hexdigest()[:16]}"
+            place = f"{root}/{series}={name}"
+            file_system.create_dir(place)
+            pending = f"{place}/_{uuid.uuid4().hex}"
+            with file_system.open_output_stream(pending) as stream:
+                stream.write(body)
+            file_system.move(pending, f"{place}/{response_id}.json")
+
+    make_folder(fetched.sparkSession, folder)
+    fetched.where(F.col("body") != "").select("response_id", series, F.col("body").cast("binary")).foreachPartition(save)
+
+
 def read_response_files(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read saved response bodies as ``case_responses`` or ``ili_responses``.
 

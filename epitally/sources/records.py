@@ -4,9 +4,10 @@ Senders repeat and revise records. The first record to arrive for a day or week
 is missing, so that a figure never changes once it has been published.
 """
 
+import string
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epitally.functions.binding import once
@@ -72,10 +73,25 @@ def with_ili_dates(rows: DataFrame) -> DataFrame:
     return dated.withColumn("week_id", sunday_week("week_date"))
 
 
+def tidied_code() -> Column:
+    """``region_code`` without surrounding spaces, and with A-Z in lower case."""
+    return F.translate(F.trim("region_code"), string.ascii_uppercase, string.ascii_lowercase)
+
+
+def likely_regions(regions: DataFrame) -> DataFrame:
+    """The ``likely_key`` of each ``tidied`` code: the lowest of the regions that have it."""
+    return regions.groupBy(tidied_code().alias("tidied")).agg(F.min("region_key").alias("likely_key"))
+
+
 def check_ili(rows: DataFrame, regions: DataFrame, row_id: Sequence[str]) -> DataFrame:
     """Give ILI rows their region key and dates, or a ``reject_reason`` and the ``bad_value``."""
+    return with_ili_verdict(lookup_region_key(rows, regions, row_id))
+
+
+def with_ili_verdict(rows: DataFrame) -> DataFrame:
+    """``check_ili`` for rows whose ``region_key`` has been looked up."""
     unknown, unreal = F.col("region_key").isNull(), F.col("week_date").isNull()
-    return with_ili_dates(lookup_region_key(rows, regions, row_id)).withColumns(
+    return with_ili_dates(rows).withColumns(
         {
             "reject_reason": F.when(unknown, "unknown_region").when(unreal, "bad_epiweek"),
             "bad_value": F.when(unknown, F.col("region_code")).when(unreal, F.col("epiweek").cast("string")),

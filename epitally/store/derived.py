@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epitally.sizes import dwarfs
+from epitally.operators.keyed import sharing_key
+from epitally.store.reach import EVERYWHERE, Span
 from epitally.store.store import Store
 from epitally.store.table import Layout
 from epitally.study import Study
@@ -16,17 +17,17 @@ _COVERS = "through-"
 
 @dataclass(frozen=True)
 class Derivation:
-    """How the revisable table ``target`` follows the append-only table ``source``.
+    """How the revisable table ``target`` follows the table ``source``, which has the same series.
 
-    ``derive(rows, study)`` turns source rows, among which the gained ones are marked by ``is_new``, into the
-    target rows to upsert. After a small gain, ``context(rows, gained, study)`` first narrows the source down
-    to what is needed for that.
+    ``derive(rows, stored, study)`` gives the target rows to upsert. ``rows`` are the source rows that were
+    gained, marked by ``is_new``, and at least those of the same series within the ``span`` of their days.
+    Without a span there are no others. ``stored`` has at least the target's rows of those series.
     """
 
     source: Layout
     target: Layout
-    context: Callable[[DataFrame, DataFrame, Study], DataFrame]
-    derive: Callable[[DataFrame, Study], DataFrame]
+    derive: Callable[[DataFrame, DataFrame, Study], DataFrame]
+    span: Span | None = None
 
     def catch_up(self, store: Store) -> None:
         """Bring the target up to date.
@@ -40,8 +41,13 @@ class Derivation:
         latest = source.version()
         if latest <= covered:
             return
-        history, gained = source.history(), source.history(after=covered)
-        rows = history.withColumn("is_new", F.col("version") > covered).drop("version")
-        if covered and dwarfs(history, gained):
-            rows = self.context(rows, gained, store.study)
-        target.upsert(self.derive(rows, store.study), f"{_COVERS}{latest}")
+        rows = gained = source.current(after=covered)
+        reach = EVERYWHERE
+        if covered and self.span:
+            reach = source.reach(gained, self.span)
+            rows = source.current(reach)
+        stored = target.read(reach)
+        if reach is not EVERYWHERE:
+            rows, stored = (sharing_key(each, gained, self.source.key[0]) for each in (rows, stored))
+        marked = rows.withColumn("is_new", F.col("version") > covered).drop("version")
+        target.upsert(self.derive(marked, stored, store.study), f"{_COVERS}{latest}")

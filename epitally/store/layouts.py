@@ -10,15 +10,19 @@ CASES_DAILY = Layout(
     "cases_daily",
     f"region_key BIGINT, report_day DATE, cases BIGINT, {LINEAGE}",
     key=("region_key", "report_day"),
+    day="report_day",
 )
-CASES_WEEKLY = Layout(
-    "cases_weekly",
-    "region_key BIGINT, week_id INT, weekly_cases BIGINT",
+# What a load needs to know of the weeks that it does not touch: the last total, the first one if there are
+# several, and the new cases, which are null until there are two totals to compare.
+CASES_WEEK_ENDS = Layout(
+    "cases_week_ends",
+    "region_key BIGINT, week_id INT, opening_total BIGINT, closing_total BIGINT, weekly_cases BIGINT, "
+    "had_cases BOOLEAN",
     key=("region_key", "week_id"),
     revisable=True,
 )
-# The weekly table of a store that was kept by hand, where a week is whatever text was typed in.
-HAND_KEPT_CASES_WEEKLY = Layout(
+# A derived week's code is its id in six digits. A week that was kept by hand has whatever was typed in.
+CASES_WEEKLY = Layout(
     "cases_weekly",
     "region_key BIGINT, week_code STRING, weekly_cases BIGINT",
     key=("region_key", "week_code"),
@@ -28,6 +32,7 @@ WEATHER_DAILY = Layout(
     "weather_daily",
     f"location_id BIGINT, obs_day DATE, tavg DOUBLE, tmin DOUBLE, tmax DOUBLE, {LINEAGE}",
     key=("location_id", "obs_day"),
+    day="obs_day",
 )
 WEATHER_WEEKLY = Layout(
     "weather_weekly",
@@ -39,6 +44,7 @@ ILI_WEEKLY = Layout(
     "ili_weekly",
     f"region_key BIGINT, week_date DATE, week_id INT, epiweek INT, num_ili BIGINT, {LINEAGE}",
     key=("region_key", "week_date"),
+    day="week_date",
 )
 # A staged ILI backfill follows each requested list of regions separately.
 ILI_BY_REQUEST = Layout(
@@ -46,12 +52,16 @@ ILI_BY_REQUEST = Layout(
     f"requested STRING, {ILI_WEEKLY.columns}",
     key=("requested", "region_key", "week_date"),
 )
-# One entry per run and series. The feed decides which of the three series columns is filled.
+# One entry per run and series. The feed decides which of the three series columns is filled. A staged run names
+# the response that it used. The counts cover the feed's table through the version ``counted_version``.
 LOAD_LEDGER = Layout(
     "load_ledger",
     "entry_id BIGINT, run_id STRING, feed STRING, region_key BIGINT, location_id BIGINT, requested STRING, "
-    "rows_before BIGINT, rows_after BIGINT, weekly_rows BIGINT, finished_at TIMESTAMP_NTZ",
+    "rows_before BIGINT, rows_after BIGINT, weekly_rows BIGINT, finished_at TIMESTAMP_NTZ, response_id BIGINT, "
+    "counted_version INT",
 )
 QUARANTINE = Layout("quarantine", REJECT_COLUMNS, key=("source", "record_id", "src_pos"), revisable=True)
 
 REQUIRED = (LOAD_LEDGER, WEATHER_DAILY, WEATHER_WEEKLY, CASES_DAILY, CASES_WEEKLY, ILI_WEEKLY)
+# Loads make the others when they need them.
+LOADED = (*REQUIRED, CASES_WEEK_ENDS, ILI_BY_REQUEST, QUARANTINE)

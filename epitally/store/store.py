@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from epitally.folders import scratch_folder
 from epitally.operators.keyed import stack
 from epitally.session import run_together
-from epitally.store.layouts import REQUIRED
+from epitally.store.layouts import LOADED, REQUIRED
 from epitally.store.table import Layout, Table
 from epitally.study import STUDY, Study
 
@@ -37,7 +38,7 @@ class Store:
 
     def table(self, layout: Layout) -> Table:
         """The table with this layout, whether or not it exists yet."""
-        return Table(self.spark, f"{self.folder}/{layout.name}", layout)
+        return Table(self.spark, f"{self.folder}/{layout.name}", layout, self.study)
 
     def read(self, layout: Layout) -> DataFrame:
         """The current rows of a table."""
@@ -47,6 +48,10 @@ class Store:
         """Create the missing tables empty and leave the others as they are."""
         run_together(self.spark, *[self.table(layout).create for layout in layouts])
 
+    def compact(self, layouts: Sequence[Layout] = LOADED, min_parts: int = 2) -> None:
+        """Merge the parts of each table that has ``min_parts`` or more. No row changes, even if this stops midway."""
+        run_together(self.spark, *[partial(self.table(layout).compact, min_parts) for layout in layouts])
+
     def require(self, layouts: Sequence[Layout] = REQUIRED) -> None:
         """Raise one ``MissingTablesError`` that names every missing table."""
         missing = [layout.name for layout in layouts if not self.table(layout).exists()]

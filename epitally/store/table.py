@@ -3,20 +3,25 @@
 Parquet files cannot be changed, and rewriting a table for every load would cost as much as the table is
 large. So each write adds one numbered *part*, a folder that holds only the rows of that write. A part
 counts once Spark has left its ``_SUCCESS`` file there, which makes every write all or nothing. Where
-parts repeat a key, readers take the latest. Nothing is ever overwritten or deleted.
+parts repeat a key, readers take the latest. Nothing is ever overwritten or deleted: a row is withdrawn by
+writing it again with the column ``hidden`` set.
 
+The parts of a dated table have a subfolder per month, so a small batch opens only the months that it touches.
 Each key needs a single writer at a time.
 """
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitally import folders
-from epitally.operators.keyed import conform_columns, last_per_key, on_same_days
+from epitally.operators.keyed import conform_columns, last_per_key
 from epitally.sizes import dwarfs
+from epitally.store.reach import CORRECTIONS, EVERYWHERE, Reach, Span, month_folder, reach_of, same_day
+from epitally.study import STUDY, Study
 
 _LABEL = r"[A-Za-z0-9_.-]+"
 _PART_NAME = re.compile(rf"(?P<version>[0-9]+)-(?P<kind>rows|snapshot|schema)-(?P<label>{_LABEL})")
@@ -24,12 +29,16 @@ _PART_NAME = re.compile(rf"(?P<version>[0-9]+)-(?P<kind>rows|snapshot|schema)-(?
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's name, columns and key. Only a ``revisable`` table lets later rows replace earlier ones."""
+    """A table's name, columns and key, which starts with the series.
+
+    Only a ``revisable`` table takes upserts. A table with a ``day`` column is filed by its month.
+    """
 
     name: str
     columns: str
     key: tuple[str, ...] = ()
     revisable: bool = False
+    day: str | None = None
 
 
 @dataclass(frozen=True, order=True)
@@ -45,20 +54,19 @@ class Part:
 class Table:
     """A table in a folder. It keeps no state of its own: every call looks at the files."""
 
-    def __init__(self, spark: SparkSession, folder: str, layout: Layout) -> None:
+    def __init__(self, spark: SparkSession, folder: str, layout: Layout, study: Study = STUDY) -> None:
         self.spark = spark
         self.folder = folder
         self.layout = layout
+        self.study = study
+        # Under another layout a key column would read as null, and distinct rows would silently merge.
+        self._key_marker = "-".join(["_key", *layout.key])
 
     def parts(self) -> list[Part]:
         """The finished parts from the last snapshot on, oldest first."""
-        parts = []
-        for part in sorted(self._started_parts(), reverse=True):
-            if folders.exists(self.spark, f"{part.path}/_SUCCESS"):
-                parts.append(part)
-                if part.kind == "snapshot":
-                    break
-        return parts[::-1]
+        finished = folders.glob(self.spark, self.folder, "*/_SUCCESS")
+        parts = [part for part in self._started_parts() if f"{part.path}/_SUCCESS" in finished]
+        return parts[max((place for place, part in enumerate(parts) if part.kind == "snapshot"), default=0) :]
 
     def exists(self) -> bool:
         """Whether the table was created or written to."""
@@ -72,33 +80,46 @@ class Table:
         """The number of the last finished write; 0 if there is none."""
         return max((part.version for part in self.parts()), default=0)
 
-    def read(self) -> DataFrame:
-        """The current rows. A missing table reads as an empty one."""
-        return self._current(self._parts_with_rows()).drop("version")
+    def read(self, reach: Reach = EVERYWHERE) -> DataFrame:
+        """The current rows, or those within a ``reach``. A missing table reads as an empty one."""
+        return self.current(reach).drop("version")
+
+    def current(self, reach: Reach = EVERYWHERE, after: int = 0, with_hidden: bool = False) -> DataFrame:
+        """The current rows that were written after version ``after``, with the ``version`` that wrote them."""
+        rows = self._latest(self._parts_with_rows(after), reach).where(f"version > {after}")
+        return rows if with_hidden else rows.where("hidden IS NOT TRUE").drop("hidden")
 
-    def history(self, after: int = 0) -> DataFrame:
-        """The rows written after version ``after``, replaced ones too, with the ``version`` that wrote them."""
-        parts = [part for part in self._parts_with_rows() if part.version > after]
-        return self._scan(parts).where(F.col("version") > after)
+    def additions(self, after: int = 0) -> DataFrame:
+        """The rows written after version ``after``, replaced ones too, but not corrections; with their ``version``."""
+        parts = self._parts_with_rows(after)
+        rows = self._scan([part.path for part in parts]).where(f"version > {after} AND corrects IS NOT TRUE")
+        return rows.drop("hidden", "corrects")
+
+    def reach(self, batch: DataFrame, span: Span = same_day) -> Reach:
+        """Where the rows are that ``batch`` has to do with. Only a small batch is worth the look."""
+        if not dwarfs(self.folder, batch):
+            return EVERYWHERE
+        return reach_of(batch, self.layout.key[0], self.layout.day, span)
 
     def compare_with(self, version: int) -> DataFrame:
         """The current rows, with each value as it was at ``version`` in ``<column>_before``.
 
         ``outcome`` tells whether later writes ``inserted``, ``replaced`` or ``kept`` the row.
         """
-        rows = self.history()
-        values = [name for name in rows.columns if name not in (*self.layout.key, "version")]
+        rows = self._scan([part.path for part in self._parts_with_rows()]).drop("corrects")
+        values = [name for name in rows.columns if name not in (*self.layout.key, "version", "hidden")]
         earlier = F.when(F.col("version") <= version, F.col("version"))
         outcome = (
             F.when(F.min("version") > version, "inserted")
             .when(F.max("version") > version, "replaced")
             .otherwise("kept")
         )
-        return rows.groupBy(*self.layout.key).agg(
-            *[F.max_by(name, "version").alias(name) for name in values],
+        compared = rows.groupBy(*self.layout.key).agg(
+            *[F.max_by(name, "version").alias(name) for name in (*values, "hidden")],
             *[F.max_by(name, earlier).alias(f"{name}_before") for name in values],
             outcome.alias("outcome"),
         )
+        return compared.where("hidden IS NOT TRUE").drop("hidden")
 
     def create(self) -> None:
         """Create the table empty, with its declared schema, unless it exists."""
@@ -107,17 +128,26 @@ class Table:
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add ``rows`` as they are. ``label`` names the write in its folder name."""
-        self._write(conform_columns(rows, self.layout.columns), "rows", label)
+        if absent := set(self.layout.key) - set(rows.columns):
+            raise ValueError(f"Rows for {self.layout.name} lack the key columns {sorted(absent)}")
+        self._write(conform_columns(rows, f"{self.layout.columns}, hidden BOOLEAN, corrects BOOLEAN"), "rows", label)
 
-    def insert_if_absent(self, rows: DataFrame, label: str) -> None:
-        """Add the rows whose key is new and leave stored rows untouched. ``rows`` must be unique by key."""
-        key = list(self.layout.key)
-        stored = self.history().select(*key)
-        days = [name for name, kind in stored.dtypes if kind == "date"]
-        if days and dwarfs(stored, rows):
-            # A second look at a small batch is cheap, and keeps all other days of the table out of the shuffle.
-            stored = on_same_days(stored, rows, days[0])
-        self.append(rows.join(stored, key, "left_anti"), label)
+    def insert_if_absent(
+        self, rows: DataFrame, label: str, precedes: Callable[[Column], Column] | None = None
+    ) -> None:
+        """Add the rows whose key is new and leave stored rows untouched. ``rows`` must be unique by key.
+
+        In a dated table, ``precedes(stored)`` may pick out rows that should have come before the stored row
+        with their key. Those are written as corrections, and take its place.
+        """
+        if self.is_blank():
+            return self.append(rows, label)
+        key, stored = list(self.layout.key), self.read(self.reach(rows))
+        if precedes is None:
+            return self.append(rows.join(stored, key, "left_anti"), label)
+        compared = rows.join(stored.select(*key, F.struct("*").alias("stored")), key, "left")
+        marked = compared.withColumn("corrects", F.col("stored").isNotNull())
+        return self.append(marked.where(~F.col("corrects") | precedes(F.col("stored"))), label)
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Replace rows with a matching key, insert the others, keep the rest. ``rows`` must be unique by key."""
@@ -125,47 +155,72 @@ class Table:
             raise ValueError(f"Rows of {self.layout.name} are never revised")
         self.append(rows, label)
 
-    def compact(self) -> None:
-        """Merge all parts into one, so that reads are plain scans again.
+    def compact(self, min_parts: int = 2) -> None:
+        """Merge all parts into one if there are ``min_parts`` of them, so that reads are plain scans again.
 
-        Run it while nothing else writes. Folders with a lower number are not read any more, and a
-        retention policy may expire them.
+        Run it while nothing else writes to the table. Folders with a lower number are not read any more, and
+        a retention policy may expire them.
         """
         parts = self._parts_with_rows()
-        if len(parts) < 2:
-            return
-        # Under another layout a missing key column would read as null, and distinct rows would be merged.
-        absent = set(self.layout.key) - set(self.spark.read.parquet(parts[0].path).columns)
-        if absent:
-            raise ValueError(f"{self.folder} was written without the key columns {sorted(absent)}")
-        self._write(self._current(parts), "snapshot", parts[-1].label)
-
-    def _current(self, parts: list[Part]) -> DataFrame:
-        rows = self._scan(parts)
-        return last_per_key(rows, self.layout.key, "version") if self.layout.revisable and len(parts) > 1 else rows
+        if len(parts) >= min_parts:
+            self._write(self._latest(parts, EVERYWHERE), "snapshot", parts[-1].label)
+
+    def _latest(self, parts: list[Part], reach: Reach) -> DataFrame:
+        """Each key's latest row. Only keys that were written again are resolved; the others pass through."""
+        key = list(self.layout.key)
+
+        def scan(paths: list[str]) -> DataFrame:
+            return reach.narrow(self._scan(paths), self.layout.day)
+
+        if self.layout.revisable and len(parts) > 1:
+            settled, later = (scan(self._paths(some, reach.months)) for some in (parts[:1], parts[1:]))
+            if not dwarfs(parts[0].path, later):
+                return last_per_key(settled.unionByName(later).drop("corrects"), key, "version")
+        elif self.layout.day and (corrections := self._paths(parts, [CORRECTIONS])):
+            settled, later = scan(self._paths(parts, reach.months)), scan(corrections)
+        else:
+            return scan(self._paths(parts, reach.months)).drop("corrects")
+        untouched = settled.join(later, [settled[name].eqNullSafe(later[name]) for name in key], "left_anti")
+        return untouched.unionByName(last_per_key(later, key, "version")).drop("corrects")
 
     def _started_parts(self) -> list[Part]:
-        names = (_PART_NAME.fullmatch(name) for name in folders.list_names(self.spark, self.folder))
-        return [
-            Part(int(name["version"]), name["kind"], name["label"], f"{self.folder}/{name.string}")
-            for name in names
-            if name
-        ]
-
-    def _parts_with_rows(self) -> list[Part]:
-        return [part for part in self.parts() if part.kind != "schema"]
-
-    def _scan(self, parts: list[Part]) -> DataFrame:
-        schema = f"{self.layout.columns}, version INT"
-        if not parts:
+        names = folders.list_names(self.spark, self.folder)
+        matches = [match for match in map(_PART_NAME.fullmatch, names) if match]
+        if matches and self._key_marker not in names:
+            raise ValueError(f"{self.folder} was not written with the key {list(self.layout.key)}")
+        return sorted(
+            Part(int(name["version"]), name["kind"], name["label"], f"{self.folder}/{name.string}") for name in matches
+        )
+
+    def _parts_with_rows(self, after: int = 0) -> list[Part]:
+        return [part for part in self.parts() if part.kind != "schema" and part.version > after]
+
+    def _paths(self, parts: list[Part], months: list[str] | None) -> list[str]:
+        whole = [part.path for part in parts]
+        if months is None or not self.layout.day:
+            return whole
+        found = folders.glob(self.spark, self.folder, f"*/month={{{','.join(months)}}}")
+        return sorted(path for path in found if path.rpartition("/")[0] in whole)
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        schema = f"{self.layout.columns}, hidden BOOLEAN, corrects BOOLEAN, version INT"
+        if not paths:
             return conform_columns(self.spark.range(0).limit(0), schema)
-        return self.spark.read.schema(schema).parquet(*[part.path for part in parts])
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"Use only letters, digits and '_.-' to name a write or run, not {label!r}")
         version = max((part.version for part in self._started_parts()), default=0) + 1
+        if version == 1:
+            folders.make_folder(self.spark, f"{self.folder}/{self._key_marker}")
         if kind == "rows":
             rows = rows.withColumn("version", F.lit(version))
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = rows.write
+        if self.layout.day and kind != "schema":
+            month = month_folder(self.layout.day, self.study)
+            month = F.when(F.col("corrects"), CORRECTIONS).otherwise(month) if kind == "rows" else month
+            filed = rows.withColumn("month", month).hint("rebalance", "month")
+            writer = filed.sortWithinPartitions("month", *self.layout.key).write.partitionBy("month")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.folder}/{version:06d}-{kind}-{label}")

@@ -1,15 +1,14 @@
 """Outbreak alerts that are raised, corrected and withdrawn while ILI reports arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from epitally.analytics.ili import ALERT_COLUMNS, BASELINE_WEEKS, baseline_window, with_outbreak_score
 from epitally.ingest.feeds import from_ili_reports
-from epitally.ingest.load import load
-from epitally.operators.keyed import sharing_key
 from epitally.store import Derivation, Layout, Store
 from epitally.store.layouts import ILI_WEEKLY
+from epitally.streaming.ingest import load_batch
 from epitally.streaming.runner import for_each_batch
 from epitally.study import Study
 
@@ -27,34 +26,28 @@ def standing_alerts(store: Store) -> DataFrame:
     return store.read(ILI_ALERTS).where("is_alert").select(*ALERT_COLUMNS)
 
 
-def _weeks_in_reach(weeks: DataFrame, gained: DataFrame, study: Study) -> DataFrame:
-    """The weeks of the regions that gained any, from the baseline of the earliest gain on."""
-    earliest = gained.select(F.date_sub(F.min("week_date"), 7 * BASELINE_WEEKS)).first()[0]
-    return sharing_key(weeks.where(F.col("week_date") >= F.lit(earliest)), gained, "region_key")
+def _scored_with(week: Column) -> tuple[Column, Column]:
+    """From the start of a week's baseline to the last week that has it in its own."""
+    return F.date_sub(week, 7 * BASELINE_WEEKS), F.date_add(week, 7 * BASELINE_WEEKS)
 
 
-def refresh_alerts(store: Store) -> None:
+def _changed_alerts(weeks: DataFrame, stored: DataFrame, study: Study) -> DataFrame:
     """Score the newly stored ILI weeks, and score again the weeks that have one of them in their baseline."""
     key = list(ILI_ALERTS.key)
-    raised = standing_alerts(store).select(*key, F.lit(True).alias("was_alert"))
-
-    def changed_alerts(weeks: DataFrame, study: Study) -> DataFrame:
-        return (
-            with_outbreak_score(weeks)
-            .withColumn("affected", F.col("is_new") | F.bool_or("is_new").over(baseline_window()))
-            .where("affected")
-            .join(raised, key, "left")
-            .where(F.col("is_alert") | F.col("was_alert"))
-        )
-
-    Derivation(ILI_WEEKLY, ILI_ALERTS, _weeks_in_reach, changed_alerts).catch_up(store)
+    return (
+        with_outbreak_score(weeks)
+        .withColumn("affected", F.col("is_new") | F.bool_or("is_new").over(baseline_window()))
+        .where("affected")
+        .join(stored.select(*key, F.col("is_alert").alias("was_alert")), key, "left")
+        .where(F.col("is_alert") | F.col("was_alert"))
+    )
 
 
 def watch_for_outbreaks(store: Store, regions: DataFrame, reports: DataFrame) -> DataStreamWriter:
     """Store a stream of ILI reports and bring the alert table up to date after each batch."""
 
     def process(batch: DataFrame, run_id: str) -> None:
-        load(store, from_ili_reports(batch, regions, store.study), run_id)
-        refresh_alerts(store)
+        load_batch(store, from_ili_reports(batch, regions, store.study), "ili_reports", run_id)
+        Derivation(ILI_WEEKLY, ILI_ALERTS, _changed_alerts, _scored_with).catch_up(store)
 
     return for_each_batch(reports, store, "ili_reports", process)

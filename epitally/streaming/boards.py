@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from epitally.operators.keyed import on_same_days
 from epitally.sources.records import dated_case_reports
 from epitally.sources.responses import Gate, gate_case_responses, gate_ili_responses
 from epitally.store import Derivation, Layout, Store
+from epitally.store.reach import same_day
 from epitally.streaming.runner import for_each_batch
 from epitally.study import Study
 
@@ -21,6 +21,7 @@ FETCH_LOG = Layout(
     "fetch_log",
     "feed STRING, response_id BIGINT, fetch_day DATE, is_rejected BOOLEAN, body_bytes BIGINT",
     key=("feed", "response_id"),
+    day="fetch_day",
 )
 FEED_HEALTH = Layout(
     "feed_health",
@@ -50,16 +51,14 @@ def track_latest_totals(store: Store, reports: DataFrame) -> DataStreamWriter:
     return for_each_batch(board, store, "latest_totals", store.table(LATEST_TOTALS).upsert).outputMode("update")
 
 
-def _touched_days(logged: DataFrame, gained: DataFrame, study: Study) -> DataFrame:
-    return on_same_days(logged, gained, "fetch_day")
-
-
-def _count_fetches(logged: DataFrame, study: Study) -> DataFrame:
-    return logged.groupBy(*FEED_HEALTH.key).agg(
+def _count_fetches(logged: DataFrame, stored: DataFrame, study: Study) -> DataFrame:
+    days = logged.groupBy(*FEED_HEALTH.key).agg(
         F.count("*").alias("n_responses"),
         F.count_if("is_rejected").alias("n_rejected"),
         F.sum("body_bytes").alias("body_bytes"),
+        F.bool_or("is_new").alias("affected"),
     )
+    return days.where("affected")
 
 
 def track_feed_health(store: Store, case_responses: DataFrame, ili_responses: DataFrame) -> DataStreamWriter:
@@ -81,7 +80,7 @@ def track_feed_health(store: Store, case_responses: DataFrame, ili_responses: Da
 
     def process(batch: DataFrame, run_id: str) -> None:
         store.table(FETCH_LOG).insert_if_absent(batch.distinct(), run_id)
-        Derivation(FETCH_LOG, FEED_HEALTH, _touched_days, _count_fetches).catch_up(store)
+        Derivation(FETCH_LOG, FEED_HEALTH, _count_fetches, same_day).catch_up(store)
 
     both = fetches("cases", case_responses, gate_case_responses).unionByName(
         fetches("ili", ili_responses, gate_ili_responses)

@@ -1,10 +1,11 @@
 """The loads of ``epitally.ingest`` as streams: each batch is one run, recorded once in the ledger.
 
-As in any load, a stored day or week is never revised, and what cannot be stored goes to the quarantine
-without stopping the stream. A late day corrects the weeks it belongs to, however late it is.
+The record with the lowest id stands for its day or week, in whichever batch it comes. What cannot be stored
+goes to the quarantine without stopping the stream. A late day corrects the weeks it belongs to, however late.
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,11 +16,21 @@ from epitally.ingest.load import load
 from epitally.store import Store
 from epitally.streaming.runner import for_each_batch
 
+# Between two batches, a table of the feed is compacted once it has this many parts.
+MAX_PARTS = 100
+
 
 def _ingest(
     store: Store, stream: DataFrame, name: str, deliver: Callable[[DataFrame], feeds.Delivery]
 ) -> DataStreamWriter:
-    return for_each_batch(stream, store, name, lambda batch, run_id: load(store, deliver(batch), run_id))
+    return for_each_batch(stream, store, name, lambda batch, run_id: load_batch(store, deliver(batch), name, run_id))
+
+
+def load_batch(store: Store, delivery: feeds.Delivery, stream: str, run_id: str) -> None:
+    """Load one batch of the named stream, first compacting the feed's own tables if they are due."""
+    feed = delivery.feed
+    store.compact([feed.table, *(rollup.target for rollup in feed.rollups)], MAX_PARTS)
+    load(store, replace(delivery, stream=stream), run_id)
 
 
 def ingest_case_reports(store: Store, reports: DataFrame) -> DataStreamWriter:

@@ -7,22 +7,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from epitally.functions.measures import landing_delay
+from epitally.ingest.load import precedes_in_stream
 from epitally.operators.keyed import first_per_key, stack
+from epitally.operators.skew import join_skewed
 from epitally.session import run_together
 from epitally.sources.records import dated_case_reports, dated_readings
 from epitally.store import Layout, Store
+from epitally.store.layouts import LINEAGE
+from epitally.store.reach import Reach, reach_of
 from epitally.streaming.runner import for_each_batch
 
 TIMELY_TOTALS = Layout(
-    "timely_totals", "region_key BIGINT, obs_day DATE, cases BIGINT, run_id STRING", key=("region_key", "obs_day")
+    "timely_totals",
+    f"region_key BIGINT, obs_day DATE, cases BIGINT, {LINEAGE}",
+    key=("region_key", "obs_day"),
+    day="obs_day",
 )
 TIMELY_READINGS = Layout(
-    "timely_readings", "location_id BIGINT, obs_day DATE, tavg DOUBLE, run_id STRING", key=("location_id", "obs_day")
+    "timely_readings",
+    f"location_id BIGINT, obs_day DATE, tavg DOUBLE, {LINEAGE}",
+    key=("location_id", "obs_day"),
+    day="obs_day",
 )
 CASE_WEATHER_PAIRS = Layout(
     "case_weather_pairs",
     "location_id BIGINT, obs_day DATE, region_key BIGINT, cases BIGINT, tavg DOUBLE",
     key=("location_id", "obs_day"),
+    revisable=True,
 )
 
 
@@ -31,14 +42,16 @@ def pair_cases_with_weather(
 ) -> DataStreamWriter:
     """Write a pair as soon as a location's reading and its region's total for the same day are both known.
 
-    Only rows that landed within ``max_delay_days`` of their day take part, and of those the first per day.
+    Only rows that landed within ``max_delay_days`` of their day take part, and of those the lowest id per day.
     They wait for their partner in tables, so that one feed may stall for any time without losing a pair.
     """
 
-    def remember(side: Layout, dated: DataFrame, arrival: str, run_id: str) -> None:
+    def remember(side: Layout, dated: DataFrame, arrival: str, run_id: str) -> DataFrame:
         timely = dated.where(landing_delay("obs_day").between(0, max_delay_days))
-        first = first_per_key(timely, side.key, arrival).withColumn("run_id", F.lit(run_id))
-        store.table(side).insert_if_absent(first, run_id)
+        first = first_per_key(timely.withColumnRenamed(arrival, "source_id"), side.key, "source_id")
+        precedes = precedes_in_stream(CASE_WEATHER_PAIRS.name)
+        store.table(side).insert_if_absent(first.withColumn("run_id", F.lit(run_id)), run_id, precedes)
+        return timely
 
     def process(batch: DataFrame, run_id: str) -> None:
         pairs = store.table(CASE_WEATHER_PAIRS)
@@ -46,22 +59,25 @@ def pair_cases_with_weather(
             return
         # A row has only its own feed's date text, so dating the batch also tells the two feeds apart.
         totals = dated_case_reports(batch, store.study).withColumnRenamed("report_day", "obs_day")
-        run_together(
+        timely = run_together(
             store.spark,
             partial(remember, TIMELY_TOTALS, totals, "report_id", run_id),
             partial(remember, TIMELY_READINGS, dated_readings(batch, store.study), "reading_id", run_id),
         )
-        pairs.append(_completed_pairs(store, locations, run_id), run_id)
+        days = reach_of(stack(timely), series="obs_day", day="obs_day")
+        pairs.upsert(_completed_pairs(store, locations, days, run_id), run_id)
+
+    return for_each_batch(stack([reports, readings]), store, CASE_WEATHER_PAIRS.name, process)
 
-    return for_each_batch(stack([reports, readings]), store, "case_weather_pairs", process)
 
+def _completed_pairs(store: Store, locations: DataFrame, days: Reach, run_id: str) -> DataFrame:
+    """The pairs that have a side which this run stored, all of which lie within ``days``.
 
-def _completed_pairs(store: Store, locations: DataFrame, run_id: str) -> DataFrame:
-    """The pairs that have a side which this run stored. Each join has only new rows on one side."""
-    is_new = F.col("run_id") == run_id
-    totals = store.read(TIMELY_TOTALS)
-    readings = store.read(TIMELY_READINGS).join(locations.select("location_id", "region_key"), "location_id")
-    return stack(
-        left.drop("run_id").join(right.drop("run_id"), list(TIMELY_TOTALS.key))
-        for left, right in ((readings.where(is_new), totals), (readings.where(~is_new), totals.where(is_new)))
+    One day of the nation meets the readings of all its locations, so such keys are salted.
+    """
+    totals, readings = (
+        store.table(side).read(days).withColumn(name, F.col("run_id") == run_id).drop("run_id", "source_id")
+        for side, name in ((TIMELY_TOTALS, "new_total"), (TIMELY_READINGS, "new_reading"))
     )
+    placed = readings.join(locations.select("location_id", "region_key"), "location_id")
+    return join_skewed(placed, totals, TIMELY_TOTALS.key, ["location_id"], "inner").where("new_total OR new_reading")

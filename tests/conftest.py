@@ -9,7 +9,13 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        # Tests run thousands of tiny jobs, on which the optimizing compiler costs more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    }
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -19,16 +25,28 @@ def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
 
 
-@pytest.fixture(params=[0, 1000], ids=["small batches", "large batches"])
+@pytest.fixture(params=[0, 10**9], ids=["small batches", "large batches"])
 def any_batch_size(request, monkeypatch):
     """Run a test once with every batch treated as small against its table, and once as large."""
     monkeypatch.setattr(sizes, "SMALL_BATCH_RATIO", request.param)
 
 
+def _sample_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder of sample tables")
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """A realistic set of input tables with about 80 regions."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_sample_dir():
+    """Tables of ten times that size, for measuring accuracy."""
+    return _sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

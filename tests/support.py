@@ -3,6 +3,7 @@
 import math
 from contextlib import contextmanager
 from datetime import date, datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -85,8 +86,8 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
 def run_sql(sql, data_dir):
     """Run DuckDB SQL over a folder of input tables and give an Arrow table."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         return pa.table(connection.sql(sql))
 
 

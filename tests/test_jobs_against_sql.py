@@ -2,6 +2,7 @@
 
 import importlib
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 
 import pytest
 
@@ -22,22 +23,25 @@ SALTING_JOBS = [
     "region_hierarchy_rollup",
     "nearby_weekly_temperature",
     "hotspot_clusters",
+    "replay_quarantine",
+    "stream_cases_with_weather",
 ]
 CASES = [(name, setting) for setting in ("awkward", "sample", "empty") for name in STATED_JOBS]
 CASES += [(name, "no_broadcast") for name in SALTING_JOBS]
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, awkward_dir, sample_dir, empty_dir):
+def comparisons(request, spark, awkward_dir, empty_dir):
     """The selected comparisons, started side by side because one job on small tables leaves most cores idle."""
     no_broadcast = spark.newSession()
     no_broadcast.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     arguments = {
         "awkward": (spark, awkward_dir),
-        "sample": (spark, sample_dir),
         "empty": (spark, empty_dir),
         "no_broadcast": (no_broadcast, awkward_dir),
     }
+    with suppress(pytest.skip.Exception):
+        arguments["sample"] = (spark, request.getfixturevalue("sample_dir"))
 
     def compare(name, setting):
         job, (session, data_dir) = jobs()[name], arguments[setting]
@@ -45,11 +49,13 @@ def comparisons(request, spark, awkward_dir, sample_dir, empty_dir):
 
     selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(max_workers=4)
-    yield {case: pool.submit(compare, *case) for case in selected}
+    yield {case: pool.submit(compare, *case) for case in selected if case[1] in arguments}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("case", CASES, ids="-".join)
 def test_a_job_returns_the_rows_of_its_sql(comparisons, case):
+    if case not in comparisons:
+        pytest.skip("Set TEST_DATA_DIR to the folder of sample tables")
     rows_compared = comparisons[case].result()
     assert rows_compared > 0 or "empty" in case

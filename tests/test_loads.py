@@ -3,15 +3,18 @@ import math
 import random
 from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from epitally import Store, Study
+from epitally.analytics.report import stored_report
 from epitally.ingest import backfill, feeds, ledger
 from epitally.ingest.history import ILI_HISTORY, merge_ili_revisions
 from epitally.ingest.load import CollectionError, collect_all, load, store_and_roll_up, store_rows
-from epitally.ingest.rollups import case_weeks
+from epitally.ingest.rollups import case_weeks, stored_case_weeks
+from epitally.ingest.upkeep import adopt, replay_ili_quarantine
 from epitally.store import layouts
 from tests.awkward import REGIONS
 from tests.support import LANDED, day, frame, rows_of
@@ -42,7 +45,7 @@ def totals(spark, days_and_cases, region=1):
 
 
 def weeks_in(store):
-    return dict(rows_of(store.read(layouts.CASES_WEEKLY), "week_id", "weekly_cases"))
+    return dict(rows_of(stored_case_weeks(store), "week_id", "weekly_cases"))
 
 
 def ledger_of(store):
@@ -55,7 +58,7 @@ def test_a_late_day_rewrites_just_its_week_and_that_of_the_next_report(spark, st
     assert weeks_in(store) == WEEKS
     load(store, totals(spark, LATE_TOTALS), "b")
     assert weeks_in(store) == WEEKS_AFTER_LATE_TOTALS
-    assert rows_of(store.table(layouts.CASES_WEEKLY).history(after=1), "week_id") == [(202101,), (202102,)]
+    assert rows_of(store.table(layouts.CASES_WEEKLY).additions(after=1), "week_code") == [("202101",), ("202102",)]
     assert rows_of(store.read(layouts.QUARANTINE), "reject_reason", "bad_value") == [("bad_date", "someday")]
 
 
@@ -109,7 +112,7 @@ def test_loading_in_scattered_pieces_ends_like_one_load(spark, store, seed):
     for piece in (reports[:300], reports[450:600], reports[300:450], reports[600:-3], reports[-3:]):
         store_and_roll_up(store, feeds.from_case_reports(frame(spark, "case_reports", piece)), "piece")
     at_once = case_weeks(feeds.from_case_reports(frame(spark, "case_reports", reports)).rows)
-    assert rows_of(store.read(layouts.CASES_WEEKLY)) == rows_of(at_once)
+    assert rows_of(stored_case_weeks(store)) == rows_of(at_once)
 
 
 def test_a_store_rolls_up_its_own_study_period(spark, store):
@@ -196,7 +199,7 @@ def test_a_backfill_takes_four_batches_then_everything_and_can_be_repeated(spark
             2: [25, 30, 30, 30, 30, 30],
             3: [24, 48, 72, 96, 129, 129],
         }
-    assert rows_of(store.read(layouts.CASES_WEEKLY).groupBy("region_key").sum("weekly_cases")) == [
+    assert rows_of(stored_case_weeks(store).groupBy("region_key").sum("weekly_cases")) == [
         (1, 129), (2, 29), (3, 128)
     ]
 
@@ -242,3 +245,64 @@ def test_revisions_merge_the_same_in_overlapping_loads(spark, store):
         (3, 5, landed[4], landed[5]),
         (4, 6, landed[5], None),
     ]
+
+
+@pytest.mark.parametrize("feed", [feeds.CASES, feeds.WEATHER], ids=lambda feed: feed.name)
+def test_a_one_row_load_opens_no_daily_file_of_an_untouched_month(spark, store, feed):
+    def deliver(numbers):
+        days = [(n, 1, str(day("2021-01-01") + timedelta(n))) for n in numbers]
+        if feed is feeds.CASES:
+            return feeds.from_case_reports(frame(spark, "case_reports", [(*each, each[0], LANDED) for each in days]))
+        readings = [(*each, 1.0, 0.0, 2.0, LANDED) for each in days]
+        return feeds.from_weather_readings(frame(spark, "weather_readings", readings))
+
+    load(store, deliver([*range(120), *range(220, 700)]), "history")
+    # Deliberately corrupted: reading any of these files would fail the load.
+    months = list(Path(store.table(feed.table).folder).glob("*/month=*/*.parquet"))
+    for path in months:
+        path.write_bytes(bytes(path.stat().st_size))
+    load(store, deliver([166]), "sixteenth-of-june")
+    assert len(months) == 21 and ledger_of(store)[1][:3] == ("sixteenth-of-june", 600, 601)
+    if feed is feeds.CASES:
+        assert (weeks_in(store)[202124], weeks_in(store)[202132]) == (166 - 119, 226 - 166)
+
+
+@pytest.mark.parametrize("names", ["ffffff", "abcdef"], ids=["one name", "new names"])
+def test_a_backfill_goes_on_in_later_calls(spark, store, names):
+    arrived, sizes = [], []
+    for response_id, name in zip([50, 10, 20, 30, 40, 60], names):
+        arrived.append((response_id, 1, LANDED, 200, history_body(range(110 + response_id))))
+        runs = backfill.backfill_cases(store, frame(spark, "case_responses", arrived), name)
+        sizes.append(dict(rows_of(runs, "response_id", "rows_after"))[response_id])
+    assert sizes == [25, 50, 75, 100, 150, 150]
+
+
+def test_an_adopted_store_advances_its_offsets_and_keeps_its_hand_kept_weeks(spark, store):
+    hand_kept = [(1, "20217", 70), (1, "202103", 1), (1, "202050", 5), (1, "tbd", 9)]
+    entries = [(900, "old", "weather", None, 1, 0, 0, LANDED)]
+    adopt(store, frame(spark, "provisional_weeks", hand_kept), frame(spark, "load_ledger", entries))
+    store.ensure_tables()
+    readings = [(n, 1, str(day("2021-01-01") + timedelta(n)), 1.0, 0.0, 2.0, LANDED) for n in range(90)]
+    backfill.backfill_weather(store, frame(spark, "weather_readings", readings), ["a", "b", "c"])
+    assert rows_of(ledger.load_stats(store.read(layouts.LOAD_LEDGER)), "run_number", "rows_after") == [
+        (1, 0), (2, 25), (3, 50), (4, 75)
+    ]
+    load(store, totals(spark, [("2020-12-15", 1), ("2021-01-18", 61)]), "d")
+    assert rows_of(stored_report(store, frame(spark, "seasons", [])), "week_id", "value") == [
+        (202050, 5), (202103, 60), (202107, 70)
+    ]
+
+
+def test_a_replay_releases_what_it_can_read_and_changes_no_stored_week(spark, store):
+    sent = [("NAT", 202101), ("nat", 202101), (" nat", 202102), ("Nat", 202102), ("NAT", 202153), ("zz", 202101)]
+    reports = frame(spark, "ili_reports", [(n, *each, n, LANDED) for n, each in enumerate([*sent, ("NAT", 201901)])])
+    regions = frame(spark, "health_regions", REGIONS)
+    load(store, feeds.from_ili_reports(reports, regions), "a")
+    assert [outcome for _, outcome in rows_of(replay_ili_quarantine(store, regions, "b"), "report_id", "outcome")] == [
+        "already_stored", "added", "already_stored", "bad_epiweek", "unknown_region", "out_of_range"
+    ]
+    replay_ili_quarantine(store, regions, "c")
+    assert rows_of(store.read(layouts.ILI_WEEKLY), "epiweek", "num_ili") == [(202101, 1), (202102, 2)]
+    assert rows_of(store.read(layouts.QUARANTINE), "record_id", "reject_reason") == [
+        (4, "bad_epiweek"), (5, "unknown_region")
+    ]

@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 from pathlib import Path
 from xml.etree import ElementTree
@@ -9,14 +10,15 @@ from epitally.analytics import charts, report
 from epitally.plans import reporting, reporting_sql
 from epitally.store import MissingTablesError
 from epitally.store.layouts import CASES_WEEKLY, ILI_WEEKLY
-from tests.awkward import SEASONS
+from tests.awkward import REGIONS, SEASONS
 from tests.support import day, frame, rows_of, run_sql, settings
 
 CASE_WEEKS = [(1, 202152, 1_000), (1, 202200, 234_567), (1, 202215, 7), (1, 202216, 0), (1, 202217, -3), (1, 202254, 9)]
 
 
 def small_report(spark):
-    cases, ili = frame(spark, CASES_WEEKLY.columns, CASE_WEEKS), frame(spark, ILI_WEEKLY.columns, [])
+    cases = frame(spark, "region_key BIGINT, week_id INT, weekly_cases BIGINT", CASE_WEEKS)
+    ili = frame(spark, ILI_WEEKLY.columns, [])
     return report.seasonal_report(cases, ili, frame(spark, "seasons", SEASONS))
 
 
@@ -39,7 +41,7 @@ def test_a_report_names_every_table_that_is_missing(spark, store, tmp_path):
 def test_a_report_is_sorted_across_its_files(spark, store, tmp_path):
     store.ensure_tables()
     weeks = [(region, 202130 - number, 5) for number in range(20) for region in (3, 1, 2)]
-    store.table(CASES_WEEKLY).upsert(frame(spark, CASES_WEEKLY.columns, weeks), "load")
+    store.table(CASES_WEEKLY).upsert(frame(spark, CASES_WEEKLY.columns.replace("STRING", "INT"), weeks), "load")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         report.publish_report(store, frame(spark, "seasons", []), str(tmp_path / "report"), region_keys=[1, 3])
     files = sorted(Path(tmp_path, "report").glob("*.parquet"))
@@ -73,3 +75,21 @@ def test_the_figures_of_the_report_can_be_read_back_from_the_charts(spark, awkwa
             week, figure = caption.text.split(": ")
             drawn[chart.disease, chart.region_key, week] = int(figure.replace(",", ""))
     assert drawn == expected
+
+
+def test_named_regions_are_filtered_at_the_scan_and_their_empty_series_are_named(spark, store, caplog, capsys):
+    store.ensure_tables()
+    weeks = frame(spark, CASES_WEEKLY.columns, [(1, "202101", 5), (1, "202102", 0), (2, "202101", -1), (3, "202101", 9)])
+    store.table(CASES_WEEKLY).upsert(weeks, "a")
+    series = report.region_series(store, frame(spark, "health_regions", REGIONS), ["aa", "nat", "AA ", "aa"])
+    assert rows_of(series, "region_code", "disease", "value", "notice") == [
+        ("AA ", "covid", None, "unknown_region"),
+        ("AA ", "flu", None, "unknown_region"),
+        ("aa", "covid", 5, None),
+        ("aa", "flu", None, "no_data"),
+        ("nat", "covid", None, "nothing_positive"),
+        ("nat", "flu", None, "no_data"),
+    ]
+    assert len(caplog.messages) == 5 and "No covid series for region 'nat': nothing_positive" in caplog.messages
+    series.explain("formatted")
+    assert re.search(r"PushedFilters: .*In\(region_key, \[1,2\]\)", capsys.readouterr().out)

@@ -34,6 +34,27 @@ def test_case_responses_get_the_first_reason_that_applies(spark):
     assert [reason for _, reason in rows_of(gated, "response_id", "reject_reason")] == [each[2] for each in verdicts]
 
 
+@pytest.mark.parametrize(
+    "gate, table, series, body",
+    [
+        (responses.gate_case_responses, "case_responses", 1, CASES_BODY),
+        (responses.gate_ili_responses, "ili_responses", "nat", ILI_BODY),
+    ],
+)
+def test_no_tail_can_pass_a_body_off_as_one_json_object(spark, gate, table, series, body):
+    tails = [',"x":1', ',"complete":true} junk', f",{body}", f'],"x":[{body}', ',{"message":"seal"}]} junk', ","]
+    bodies = [*(body + tail for tail in tails), body[:-1] + ', "x": NaN}', body[:-1] + ', "x": -Infinity}', f"[{body}"]
+    gated = gate(frame(spark, table, [(1, series, LANDED, 200, each) for each in bodies]))
+    assert rows_of(gated, "reject_reason") == [("bad_json",)] * len(bodies)
+
+
+def test_a_string_that_spells_an_entry_is_none(spark):
+    entry = {"date": "2021-01-01", "cases": 5}
+    body = json.dumps({"actualsTimeseries": [json.dumps(entry), entry, [entry]]})
+    gated = responses.gate_case_responses(frame(spark, "case_responses", [(1, 1, LANDED, 200, body)]))
+    assert rows_of(responses.case_entries(gated), "src_pos", "cases") == [(0, None), (1, 5), (2, None)]
+
+
 def test_an_ili_error_keeps_the_message_of_the_service(spark):
     rows = [(1, "nat", LANDED, 304, ILI_BODY), (2, "nat", LANDED, 200, '{"result": -2, "message": "none \\u2013 yet"}')]
     gated = responses.gate_ili_responses(frame(spark, "ili_responses", rows))
@@ -105,6 +126,15 @@ def test_saved_bodies_read_as_successful_responses(spark, tmp_path):
     assert rows_of(entries) == [(41, "aa,nat", 0, "nat", 202101, 7)]
 
 
+def test_bodies_are_saved_unchanged_whatever_their_series_is_called(spark, tmp_path):
+    sent = [(-1, "a/b=c %", ILI_BODY), *[(2, "", "é\r\n")] * 2, (3, "x," * 300, "{"), (4, "a", ""), (5, "a", None)]
+    fetched = frame(spark, "ili_responses", [(key, codes, LANDED, 500, body) for key, codes, body in sent])
+    landing.save_response_files(fetched, str(tmp_path))
+    files = landing.read_response_files(spark, str(tmp_path), "ili_responses")
+    saved = rows_of(files, "response_id", "body", "requested")
+    assert [row[:2] for row in saved] == [(-1, ILI_BODY), (2, "é\r\n"), (3, "{")] and saved[0][2] == "a/b=c %"
+
+
 @pytest.mark.parametrize("ids", [[], [5], [-(2**63), 0, 0, 2**63 - 1], list(range(10))])
 def test_splitting_by_arrival_keeps_every_row_in_order(spark, ids):
     parts = split_by_arrival(frame(spark, "id BIGINT", [(each,) for each in ids]), 3)

@@ -29,7 +29,7 @@ def test_the_first_write_of_a_key_stays_and_its_files_are_untouched(spark, store
 
 @pytest.mark.usefixtures("any_batch_size")
 def test_a_dated_key_is_new_unless_all_of_it_is_stored(spark, store):
-    table = store.table(Layout("dated", "id BIGINT, day DATE, value BIGINT", key=("id", "day")))
+    table = store.table(Layout("dated", "id BIGINT, day DATE, value BIGINT", key=("id", "day"), day="day"))
     days = F.date_from_unix_date((F.col("id") % 100).cast("int"))
     table.append(spark.range(5_000).withColumns({"day": days, "value": F.col("id")}), "history")
     offered = [(1, day("1970-01-02"), -1), (1, day("1970-01-03"), -2), (1, day("2021-01-01"), -3)]
@@ -80,18 +80,33 @@ def test_compaction_keeps_the_rows_and_needs_no_older_part(spark, store):
         table.upsert(frame(spark, COLUMNS, rows), "load")
     table.compact()
     assert all("snapshot" in path for path in table.read().inputFiles())
-    assert rows_of(table.history(after=1)) == [(2, "c", 2)]
+    assert rows_of(table.additions(after=1)) == [(2, "c", 2)]
     table.upsert(frame(spark, COLUMNS, [(1, "d")]), "load")
     assert rows_of(table.read()) == [(1, "d"), (2, "c")]
 
 
-def test_a_table_is_not_compacted_under_another_layout(spark, store):
-    hand_kept = store.table(layouts.HAND_KEPT_CASES_WEEKLY)
+def test_a_table_is_neither_read_nor_written_under_another_key(spark, store):
+    weekly = store.table(layouts.CASES_WEEKLY)
     for code in ("202101", "tbd"):
-        hand_kept.upsert(frame(spark, hand_kept.layout.columns, [(1, code, 5)]), "entered")
-    with pytest.raises(ValueError, match="week_id"):
-        store.table(layouts.CASES_WEEKLY).compact()
-    assert hand_kept.read().count() == 2
+        weekly.upsert(frame(spark, weekly.layout.columns, [(1, code, 5)]), "entered")
+    other = store.table(Layout(weekly.layout.name, "region_key BIGINT, week_id INT", key=("region_key", "week_id")))
+    for use in (other.read, other.compact):
+        with pytest.raises(ValueError, match="week_id"):
+            use()
+    with pytest.raises(ValueError, match="week_code"):
+        weekly.upsert(frame(spark, other.layout.columns, [(1, 202101)]), "derived")
+    assert weekly.read().count() == 2
+
+
+def test_a_small_upsert_is_resolved_without_grouping_the_table(spark, store):
+    table = store.table(REVISABLE)
+    ids = spark.range(20_000).select(F.nullif("id", F.lit(0)).alias("id"), F.hex(F.xxhash64("id")).alias("value"))
+    table.upsert(ids, "large")
+    table.upsert(frame(spark, f"{COLUMNS}, hidden BOOLEAN", [(None, "a", None), (1, "b", False), (2, "c", True)]), "few")
+    assert table.read()._jdf.queryExecution().optimizedPlan().nodeName() == "Union"
+    for _ in range(2):
+        assert rows_of(table.read().where("coalesce(id, 0) < 3")) == [(None, "a"), (1, "b")]
+        table.compact()
 
 
 def test_a_strict_audit_names_every_missing_table(store):

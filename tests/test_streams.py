@@ -1,15 +1,20 @@
 from datetime import datetime
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from epitally.ingest import ledger
+from epitally.ingest import feeds, ledger
+from epitally.ingest.load import load
+from epitally.ingest.rollups import stored_case_weeks
+from epitally.plans import replays, replays_sql
+from epitally.session import run_together
 from epitally.sources.landing import read_stream
 from epitally.store import layouts
-from epitally.streaming import alerts, boards, ingest, pairing
+from epitally.streaming import alerts, boards, ingest, pairing, runner
 from epitally.streaming.runner import drain
 from tests.awkward import LOCATIONS, REGIONS
-from tests.support import LANDED, day, frame, rows_of
+from tests.support import LANDED, assert_matches_sql, day, frame, rows_of
 
 
 class Landing:
@@ -36,7 +41,7 @@ def test_a_batch_that_failed_is_loaded_once_on_restart(store, landing, monkeypat
     writer = ingest.ingest_case_reports(store, landing.stream("case_reports"))
     landing.deliver("case_reports", (1, 1, "2021-01-04", 10, LANDED), (2, 1, "2021-01-18", 40, LANDED))
     drain(writer)
-    assert rows_of(store.read(layouts.CASES_WEEKLY)) == [(1, 202103, 30)]
+    assert rows_of(stored_case_weeks(store)) == [(1, 202103, 30)]
 
     record_run = ledger.record_run
 
@@ -51,7 +56,7 @@ def test_a_batch_that_failed_is_loaded_once_on_restart(store, landing, monkeypat
         drain(writer)
     drain(writer)
     drain(writer)
-    assert rows_of(store.read(layouts.CASES_WEEKLY)) == [(1, 202102, 5), (1, 202103, 25)]
+    assert rows_of(stored_case_weeks(store)) == [(1, 202102, 5), (1, 202103, 25)]
     assert rows_of(store.read(layouts.LOAD_LEDGER), "rows_before", "rows_after") == [(0, 2), (2, 3)]
 
 
@@ -109,3 +114,32 @@ def test_a_pair_is_written_when_its_second_side_arrives(spark, store, landing):
         (1, day("2021-05-30"), 1, 10, 20.0),
         (2, day("2021-05-31"), 1, None, 21.0),
     ]
+
+
+@pytest.mark.usefixtures("any_batch_size")
+def test_a_lower_id_in_a_later_batch_wins_but_not_against_a_batch_load(spark, store, landing, monkeypatch):
+    monkeypatch.setattr(ingest, "MAX_PARTS", 3)
+    load(store, feeds.from_case_reports(frame(spark, "case_reports", [(9, 1, "2021-01-04", 10, LANDED)])), "batch")
+    writer = ingest.ingest_case_reports(store, landing.stream("case_reports"))
+    deliveries = [
+        [(3, "2021-01-11", 99), (6, "2021-03-01", 100), (7, "2021-05-03", 120)],
+        [(1, "2021-01-04", 0), (2, "2021-01-11", 20), (8, "2021-05-03", 0)],
+        [(5, "2021-03-01", None)],
+    ]
+    for sent in deliveries:
+        landing.deliver("case_reports", *[(number, 1, text, cases, LANDED) for number, text, cases in sent])
+        drain(writer)
+    assert rows_of(stored_case_weeks(store)) == [(1, 202102, 10), (1, 202118, 100)]
+    assert rows_of(store.read(layouts.LOAD_LEDGER), "entry_id", "rows_after", "weekly_rows")[-1] == (4, 4, 2)
+    assert store.table(layouts.CASES_DAILY).parts()[0].kind == "snapshot"
+
+
+def test_deliveries_that_land_in_reverse_give_the_same_tables(spark, awkward_dir, monkeypatch):
+    def compare(name):
+        result = getattr(replays, f"stream_{name}")(spark, awkward_dir)
+        return assert_matches_sql(result, getattr(replays_sql, f"STREAM_{name.upper()}"), awkward_dir)
+
+    in_order = runner.split_by_arrival
+    monkeypatch.setattr(runner, "split_by_arrival", lambda feed, parts: in_order(feed, parts)[::-1])
+    names = ["weekly_cases", "cases_ingest", "weekly_weather", "ili_ingest", "cases_with_weather", "ili_alerts"]
+    assert all(run_together(spark, *[partial(compare, name) for name in names]))
