@@ -1,5 +1,7 @@
 """Looking after a store between loads: taking over an older one, and giving quarantined records a second chance."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +24,10 @@ def adopt(store: Store, provisional_weeks: DataFrame, ledger: DataFrame) -> None
     Every row is kept as it is. Later loads go on from the ledger's counts, and a week that they derive replaces
     only the row with exactly its six digits. A table that has rows already is left alone.
     """
-    inherited = {CASES_WEEKLY: provisional_weeks.withColumnRenamed("entered_cases", "weekly_cases"), LOAD_LEDGER: ledger}
-    blank = [table for table in map(store.table, inherited) if table.is_blank()]
-    run_together(store.spark, *[lambda to=table: to.append(inherited[to.layout], "adopted") for table in blank])
+    weeks = provisional_weeks.withColumnRenamed("entered_cases", "weekly_cases")
+    inherited = [(store.table(CASES_WEEKLY), weeks), (store.table(LOAD_LEDGER), ledger)]
+    writes = [partial(table.append, rows, "adopted") for table, rows in inherited if table.is_blank()]
+    run_together(store.spark, *writes)
 
 
 def replay_ili_quarantine(store: Store, regions: DataFrame, run_id: str) -> DataFrame:

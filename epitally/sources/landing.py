@@ -70,7 +70,8 @@ def save_response_files(fetched: DataFrame, folder: str) -> None:
             file_system.move(pending, f"{place}/{response_id}.json")
 
     make_folder(fetched.sparkSession, folder)
-    fetched.where(F.col("body") != "").select("response_id", series, F.col("body").cast("binary")).foreachPartition(save)
+    bodies = fetched.where(F.col("body") != "").select("response_id", series, F.col("body").cast("binary"))
+    bodies.foreachPartition(save)
 
 
 def read_response_files(spark: SparkSession, folder: str, table: str) -> DataFrame:

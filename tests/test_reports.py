@@ -79,8 +79,8 @@ def test_the_figures_of_the_report_can_be_read_back_from_the_charts(spark, awkwa
 
 def test_named_regions_are_filtered_at_the_scan_and_their_empty_series_are_named(spark, store, caplog, capsys):
     store.ensure_tables()
-    weeks = frame(spark, CASES_WEEKLY.columns, [(1, "202101", 5), (1, "202102", 0), (2, "202101", -1), (3, "202101", 9)])
-    store.table(CASES_WEEKLY).upsert(weeks, "a")
+    weeks = [(1, "202101", 5), (1, "202102", 0), (2, "202101", -1), (3, "202101", 9)]
+    store.table(CASES_WEEKLY).upsert(frame(spark, CASES_WEEKLY.columns, weeks), "a")
     series = report.region_series(store, frame(spark, "health_regions", REGIONS), ["aa", "nat", "AA ", "aa"])
     assert rows_of(series, "region_code", "disease", "value", "notice") == [
         ("AA ", "covid", None, "unknown_region"),

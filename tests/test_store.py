@@ -102,7 +102,8 @@ def test_a_small_upsert_is_resolved_without_grouping_the_table(spark, store):
     table = store.table(REVISABLE)
     ids = spark.range(20_000).select(F.nullif("id", F.lit(0)).alias("id"), F.hex(F.xxhash64("id")).alias("value"))
     table.upsert(ids, "large")
-    table.upsert(frame(spark, f"{COLUMNS}, hidden BOOLEAN", [(None, "a", None), (1, "b", False), (2, "c", True)]), "few")
+    changes = [(None, "a", None), (1, "b", False), (2, "c", True)]
+    table.upsert(frame(spark, f"{COLUMNS}, hidden BOOLEAN", changes), "few")
     assert table.read()._jdf.queryExecution().optimizedPlan().nodeName() == "Union"
     for _ in range(2):
         assert rows_of(table.read().where("coalesce(id, 0) < 3")) == [(None, "a"), (1, "b")]
