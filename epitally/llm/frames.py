@@ -67,8 +67,13 @@ def unpack(rows: DataFrame, name: str) -> DataFrame:
 
 
 def bounded_sample(rows: DataFrame, limit: int, *key: str) -> DataFrame:
-    """At most ``limit`` rows, drawn by a hash of ``key`` so that every run and retry draws the same."""
-    return rows.orderBy(F.xxhash64(*key), *key).limit(limit)
+    """At most ``limit`` rows, drawn by a hash of ``key`` so that every run and retry draws the same.
+
+    A filter first leaves some twice as many, so that the partitions do not each send ``limit`` rows to one task.
+    """
+    draw = F.xxhash64(*key)
+    share = (2 * limit + 100) / max(rows.count(), 1)
+    return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw, *key).limit(limit)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int) -> DataFrame:
