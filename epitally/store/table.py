@@ -86,7 +86,7 @@ class Table:
 
     def current(self, reach: Reach = EVERYWHERE, after: int = 0, with_hidden: bool = False) -> DataFrame:
         """The current rows that were written after version ``after``, with the ``version`` that wrote them."""
-        rows = self._latest(self._parts_with_rows(after), reach).where(f"version > {after}")
+        rows = self._latest(self._parts_with_rows(after), reach).where(f"version > {after}").drop("corrects")
         return rows if with_hidden else rows.where("hidden IS NOT TRUE").drop("hidden")
 
     def additions(self, after: int = 0) -> DataFrame:
@@ -175,13 +175,13 @@ class Table:
         if self.layout.revisable and len(parts) > 1:
             settled, later = (scan(self._paths(some, reach.months)) for some in (parts[:1], parts[1:]))
             if not dwarfs(parts[0].path, later):
-                return last_per_key(settled.unionByName(later).drop("corrects"), key, "version")
+                return last_per_key(settled.unionByName(later), key, "version")
         elif self.layout.day and (corrections := self._paths(parts, [CORRECTIONS])):
             settled, later = scan(self._paths(parts, reach.months)), scan(corrections)
         else:
-            return scan(self._paths(parts, reach.months)).drop("corrects")
+            return scan(self._paths(parts, reach.months))
         untouched = settled.join(later, [settled[name].eqNullSafe(later[name]) for name in key], "left_anti")
-        return untouched.unionByName(last_per_key(later, key, "version")).drop("corrects")
+        return untouched.unionByName(last_per_key(later, key, "version"))
 
     def _started_parts(self) -> list[Part]:
         names = folders.list_names(self.spark, self.folder)

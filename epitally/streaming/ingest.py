@@ -27,10 +27,9 @@ def _ingest(
 
 
 def load_batch(store: Store, delivery: feeds.Delivery, stream: str, run_id: str) -> None:
-    """Load one batch of the named stream, first compacting the feed's own tables if they are due."""
-    feed = delivery.feed
-    store.compact([feed.table, *(rollup.target for rollup in feed.rollups)], MAX_PARTS)
+    """Load one batch of the named stream, and compact the feed's own tables if they are due."""
     load(store, replace(delivery, stream=stream), run_id)
+    store.compact([delivery.feed.table, *(rollup.target for rollup in delivery.feed.rollups)], MAX_PARTS)
 
 
 def ingest_case_reports(store: Store, reports: DataFrame) -> DataStreamWriter:
