@@ -50,7 +50,7 @@ def tag_of(word: str, lexicon: dict[str, int]) -> int:
     return next((lexicon[entry] for entry in entries_for(word) if entry in lexicon), PLAIN)
 
 
-def learn_insults(examples: DataFrame, chance: float = 1e-6, max_candidates: int = 2_000) -> list[str]:
+def learn_insults(examples: DataFrame, chance: float = 1e-4, max_candidates: int = 2_000) -> list[str]:
     """Entries that explain the ``toxic`` examples (lower-case ``text``) which the built-in insults do not.
 
     Most of a candidate's evidence is from toxic texts, and so much more than their share that the Chernoff
