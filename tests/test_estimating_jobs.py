@@ -159,6 +159,8 @@ def test_phases_follow_each_other_without_gaps(spark, data_dir):
 
 def test_reproduction_numbers_lie_inside_their_intervals(spark, data_dir):
     days = to_pandas(modelling.reproduction_number(spark, data_dir))
+    assert (days.r_mean.isna() == days.reason.notna()).all()
+    days = days[days.reason.isna()]
     assert ((days.r_low > 0) & (days.r_low < days.r_mean) & (days.r_mean < days.r_high)).all()
     assert days.r_mean.median() == pytest.approx(1, abs=0.3)
 
