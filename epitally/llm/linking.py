@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epitally.llm.arrays import from_lists
-from epitally.llm.frames import stage
+from epitally.llm.frames import stage, stage_ids
 from epitally.operators.graph import connected_components
 from epitally.operators.skew import join_skewed
 
@@ -25,82 +25,100 @@ def link_within_groups(
 ) -> DataFrame:
     """The ``component`` of every ``node`` that is linked to another, named by its lowest node.
 
-    ``sets`` gives each ``node`` its distinct ``elements``, at least one. ``members`` puts a ``node`` of that
-    ``size`` into a ``group``. Two members of a group are linked if their Jaccard similarity reaches
-    ``similarity``. Scratch tables go to ``folder``.
+    ``sets`` gives each ``node`` its distinct ``elements``, at least one. Nodes are linked if their Jaccard
+    similarity reaches ``similarity``. ``members`` puts a ``node`` of that ``size`` into any number of groups,
+    so that linked nodes always share a ``group``. Scratch tables go to ``folder``.
 
-    A group of up to ``block_size`` members is one tile. A larger one is first dealt into blocks in two
-    independent ways, which joins a mass of near copies with linear work. Only the members that this leaves
-    outside the group's largest component are then compared with all the others, so no link is lost.
+    A group of up to ``block_size`` members is one tile. The members of larger groups are first dealt into two
+    random tiles each, which joins a mass of near copies with linear work. Only those that this leaves outside
+    their group's largest component are then compared with all the others, so no link is lost.
     """
     members = members.select("group", "node", F.ceil(F.col("size") / _ELEMENTS_PER_PLACE).alias("places"))
-    blocks_for = F.ceil(F.sum("places") / block_size).alias("n_blocks")
-    groups = members.groupBy("group").agg(blocks_for, F.count("*").alias("n")).where("n > 1").drop("n")
-    members = join_skewed(members, stage(groups, "groups", folder), ["group"], ["node"], "inner")
-    members = stage(members, "members", folder)
-
-    links = stage(_links(_blocks(members), sets, similarity), "links", folder)
-    components = stage(_components(links), "components", folder)
-    large = members.where("n_blocks > 1")
+    large = members.groupBy("group").agg(_blocks_for(F.col("places"), block_size).alias("n_blocks"))
+    large = stage_ids(large.where("n_blocks > 1"), "large", folder)
+    members = join_skewed(members, large, ["group"], ["node"])
+    in_large = members.where("n_blocks > 1")
+
+    blocks = members.where("n_blocks IS NULL").select(F.col("group").alias("block"), "node").union(_dealt(in_large))
+    components = _components(stage_ids(_links(_tiles(blocks), sets, similarity), "links", folder), folder)
     if large.isEmpty():
         return components
-    placed = large.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    tiles = _outsider_tiles(stage(placed, "placed", folder), block_size, folder)
-    further = stage(_links(tiles, sets, similarity), "links", folder)
-    if further.isEmpty():
+    crowds = _undecided_crowds(in_large, components, folder)
+    if crowds.isEmpty():
         return components
-    known = components.select(F.col("component").alias("src"), F.col("node").alias("dst"))
-    return stage(_components(known.unionByName(further)), "components", folder)
+    further = stage_ids(_links(_outsider_tiles(crowds, block_size), sets, similarity), "links", folder)
+    return components if further.isEmpty() else _components(components.toDF("dst", "src").unionByName(further), folder)
+
+
+def _blocks_for(places: Column, block_size: int) -> Column:
+    return F.ceil(F.sum(places) / block_size)
+
 
+def _dealt(members: DataFrame) -> DataFrame:
+    """Two blocks for each node, each in one of its groups. With k groups to choose from, it uses 1/k of the blocks."""
 
-def _block(n_blocks: str, deal: Column | int = 0) -> Column:
-    return F.pmod(F.xxhash64("group", "node", F.lit(deal)), F.col(n_blocks))
+    def block(deal: int) -> Column:
+        draw = F.xxhash64("group", "node", F.lit(deal))
+        n_used = F.ceil(F.min_by("n_blocks", draw) / F.count("*"))
+        return F.xxhash64(F.min_by("group", draw), F.lit(deal), F.pmod(F.xxhash64(F.min(draw)), n_used))
 
+    dealt = members.groupBy("node").agg(F.array(block(0), block(1)).alias("blocks"))
+    return dealt.select(F.explode("blocks").alias("block"), "node")
 
-def _blocks(members: DataFrame) -> DataFrame:
-    """A tile for each block of each group. Blocks with the same members, which are common, are one tile."""
-    blocks = (
-        members.withColumn("deal", F.explode(F.sequence(F.lit(0), (F.col("n_blocks") > 1).cast("int"))))
-        .groupBy("group", "deal", _block("n_blocks", F.col("deal")))
+
+def _tiles(blocks: DataFrame) -> DataFrame:
+    """A tile for each block of two or more. Blocks with the same members, which are common, are one tile."""
+    distinct = (
+        blocks.groupBy("block")
         .agg(F.sort_array(F.collect_list("node")).alias("nodes"))
+        .where(F.size("nodes") > 1)
         .select("nodes")
         .distinct()
     )
-    tiles = blocks.withColumn("tile", F.xxhash64("nodes")).select("tile", F.explode("nodes").alias("node"))
+    tiles = distinct.withColumn("tile", F.xxhash64("nodes")).select("tile", F.explode("nodes").alias("node"))
     return tiles.withColumns({"component": F.col("node"), "probes": F.lit(True)})
 
 
-def _outsider_tiles(members: DataFrame, block_size: int, folder: str) -> DataFrame:
-    """Tiles that pair each block of a group's outsiders with each block of the whole group."""
-    outside = (
-        members.groupBy("group", "component")
+def _undecided_crowds(members: DataFrame, components: DataFrame, folder: str) -> DataFrame:
+    """The members of groups that are not one component yet. Those with one largest component are a ``crowd``."""
+    placed = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    undecided = (
+        placed.groupBy("group", "component")
         .agg(F.sum("places").alias("places"))
         .groupBy("group")
-        .agg(
-            F.max(F.struct("places", "component"))["component"].alias("largest"),
-            F.ceil((F.sum("places") - F.max("places")) / block_size).alias("n_outer"),
-        )
-        .where("n_outer > 0")
+        .agg(F.max(F.struct("places", "component"))["component"].alias("crowd"), F.count("*").alias("n_components"))
+        .where("n_components > 1")
+    )
+    crowds = join_skewed(placed, stage_ids(undecided, "undecided", folder), ["group"], ["node"], "inner")
+    return stage_ids(crowds.select("crowd", "node", "component", "places").distinct(), "crowds", folder)
+
+
+def _outsider_tiles(crowds: DataFrame, block_size: int) -> DataFrame:
+    """Tiles that pair each block of a crowd's outsiders with each block of the whole crowd."""
+    is_outsider = F.col("component") != F.col("crowd")
+    shapes = crowds.groupBy("crowd").agg(
+        _blocks_for(F.when(is_outsider, F.col("places")), block_size).alias("n_rows"),
+        _blocks_for(F.col("places"), block_size).alias("n_columns"),
     )
-    members = join_skewed(members, stage(outside, "outside", folder), ["group"], ["node"], "inner")
+    members = join_skewed(crowds, shapes, ["crowd"], ["node"], "inner")
 
-    def every(n_blocks: str) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(n_blocks) - 1))
+    def spread(rows: DataFrame, own: str, across: str, probes: bool) -> DataFrame:
+        copies = rows.withColumn(across, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(f"n_{across}s") - 1)))
+        return copies.withColumns({own: F.pmod(F.xxhash64("node"), f"n_{own}s"), "probes": F.lit(probes)})
 
-    outsiders = members.where("component != largest").withColumn("column", every("n_blocks"))
-    outsiders = outsiders.withColumns({"row": _block("n_outer"), "probes": F.lit(True)})
-    others = members.withColumn("row", every("n_outer"))
-    others = others.withColumns({"column": _block("n_blocks"), "probes": F.lit(False)})
-    tile = F.xxhash64("group", "row", "column").alias("tile")
-    return outsiders.unionByName(others).select(tile, "node", "component", "probes")
+    outsiders = spread(members.where(is_outsider), "row", "column", probes=True)
+    everyone = spread(members, "column", "row", probes=False)
+    tile = F.xxhash64("crowd", "row", "column").alias("tile")
+    return outsiders.unionByName(everyone).select(tile, "node", "component", "probes")
 
 
 def _links(tiles: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
     def link_tile(tile: pa.Table) -> pa.Table:
         return _spanning_links(tile, similarity)
 
-    filled = tiles.join(sets, "node").select("tile", "component", "probes", "elements")
-    return filled.groupBy("tile").applyInArrow(link_tile, "src bigint, dst bigint").distinct()
+    # Spark's estimates ignore that a node is in many tiles, so they are no ground for a broadcast.
+    filled = tiles.hint("shuffle_hash").join(sets, "node").select("tile", "component", "probes", "elements")
+    return filled.groupBy("tile").applyInArrow(link_tile, "src bigint, dst bigint")
 
 
 def _spanning_links(tile: pa.Table, similarity: Fraction) -> pa.Table:
@@ -125,5 +143,6 @@ def _spanning_links(tile: pa.Table, similarity: Fraction) -> pa.Table:
     return pa.table({"src": after[after != before], "dst": before[after != before]})
 
 
-def _components(links: DataFrame) -> DataFrame:
-    return connected_components(links.withColumn("graph", F.lit(0)), "graph").select("node", "component")
+def _components(links: DataFrame, folder: str) -> DataFrame:
+    found = connected_components(links.withColumn("graph", F.lit(0)), "graph", n_edges=links.count())
+    return stage(found.select("node", "component"), "components", folder)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from epitally.folders import passing_folder
 from epitally.llm.arrays import offsets_of, run_starts, scramble, to_lists, to_struct
-from epitally.llm.frames import doc_id, map_texts, stage, text_bytes, with_fields
+from epitally.llm.frames import beside_texts, doc_id, map_texts, stage, stage_ids, text_bytes, with_fields
 from epitally.llm.linking import link_within_groups
 from epitally.llm.words import LOWER_CASE, split_words
 from epitally.operators.skew import join_skewed
@@ -60,24 +60,24 @@ def near_duplicate_groups(
         needed = match_threshold(coordinates, similarity, miss_rate)
         clusters = _colliding(distinct, coordinates, needed, block_size, folder)
         shingles = map_texts(F.col("text"), partial(_shingle_lists, shingle_words=shingle_words), "array<bigint>")
-        sets = texts.withColumnRenamed("doc_id", "node").join(clusters, "node")
+        sets = texts.withColumnRenamed("doc_id", "node").join(beside_texts(clusters), "node")
         sets = sets.select(F.col("component").alias("group"), "node", shingles.alias("elements"))
         sets = stage(sets.withColumn("size", F.size("elements")), "sets", folder).where("size > 0")
         members = _able_to_link(sets, threshold, block_size, folder)
         components = link_within_groups(members, sets.select("node", "elements"), threshold, block_size, folder)
 
         lowest = F.coalesce("component", "node").alias("lowest")
-        classes = stage(distinct.join(components, "node", "left").select("fingerprint", lowest), "classes", folder)
+        classes = stage_ids(distinct.join(components, "node", "left").select("fingerprint", lowest), "classes", folder)
         grouped = join_skewed(sketches.drop("signature"), classes, ["fingerprint"], ["doc_id"])
         component = F.when(F.col("doc_id").isNotNull(), F.coalesce("lowest", "doc_id")).alias("component_id")
-        groups = stage(grouped.select("doc_id", "n_shingles", component), "duplicates")
+        groups = stage_ids(grouped.select("doc_id", "n_shingles", component), "duplicates")
     return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def drop_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:
     """``docs`` without those that ``near_duplicate_groups`` does not keep; all columns stay unchanged."""
     copies = near_duplicate_groups(docs, **options).where(~F.col("kept")).select(F.col("doc_id").alias("copy_id"))
-    return docs.join(copies, docs["doc_id"] == copies["copy_id"], "left_anti")
+    return docs.join(beside_texts(copies), docs["doc_id"] == copies["copy_id"], "left_anti")
 
 
 def match_threshold(coordinates: int, similarity: float, miss_rate: float) -> int:
@@ -92,18 +92,19 @@ def match_threshold(coordinates: int, similarity: float, miss_rate: float) -> in
 def _colliding(signatures: DataFrame, coordinates: int, needed: int, block_size: int, folder: str) -> DataFrame:
     """The components of the nodes whose signatures agree in ``needed`` coordinates or more."""
     keys = F.transform("signature", lambda value, coordinate: value.cast("bigint") * coordinates + coordinate)
-    posted = signatures.select("node", keys.alias("elements"))
-    postings = posted.select("node", F.explode_outer("elements").alias("group"))
+    postings = signatures.select("node", F.explode_outer(keys).alias("group"))
     lengths = postings.groupBy("group").agg(F.count("*").alias("length")).where("length > 1")
     # Lists that hold only the document itself are its shortest: they use up its prefix and need no merging.
     prefixes = (
-        join_skewed(postings, stage(lengths, "lengths", folder), ["group"], ["node"], "inner")
+        join_skewed(postings, stage_ids(lengths, "lengths", folder), ["group"], ["node"], "inner")
         .groupBy("node")
         .agg(F.sort_array(F.collect_list(F.struct("length", "group"))).alias("lists"))
         .where(F.size("lists") >= needed)
-        .select("node", F.inline(F.slice("lists", 1, F.size("lists") - needed + 1)))
+        .select("node", F.slice("lists.group", 1, F.size("lists") - needed + 1).alias("prefix"))
     )
-    members = stage(prefixes.select("group", "node", F.lit(coordinates).alias("size")), "prefixes", folder)
+    candidates = stage_ids(signatures.join(prefixes, "node").drop("fingerprint"), "prefixes", folder)
+    members = candidates.select("node", F.explode("prefix").alias("group"), F.lit(coordinates).alias("size"))
+    posted = candidates.select("node", keys.alias("elements"))
     return link_within_groups(members, posted, Fraction(needed, 2 * coordinates - needed), block_size, folder)
 
 
@@ -114,7 +115,7 @@ def _able_to_link(sets: DataFrame, similarity: Fraction, block_size: int, folder
     heavily edited copies of a text, which would otherwise each be compared with all the others.
     """
     large = sets.groupBy("group").agg(F.count("*").alias("n"), F.min("size").alias("smallest"))
-    large = stage(large.where(F.col("n") > block_size), "large", folder)
+    large = stage_ids(large.where(F.col("n") > block_size), "large", folder)
     members = sets.select("group", "node", "size")
     if large.isEmpty():
         return members
@@ -131,7 +132,7 @@ def _able_to_link(sets: DataFrame, similarity: Fraction, block_size: int, folder
     least_union = F.col("private") + F.greatest(most_common, "smallest")
     hopeless = most_common * similarity.denominator < least_union * similarity.numerator
     able = members.join(private, "node", "left").where(~F.coalesce(hopeless, F.lit(False)))
-    return stage(able.select(*members.columns), "able", folder)
+    return stage_ids(able.select(*members.columns), "able", folder)
 
 
 def _shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:

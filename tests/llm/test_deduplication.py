@@ -56,7 +56,8 @@ def test_links_between_the_blocks_of_a_sparse_group_are_found(spark, tmp_path):
 
 def test_the_threshold_is_inclusive_and_odd_rows_have_their_stated_result(spark):
     rows = [(1, "a b c d e"), (2, "A\tb c d e f"), (3, "a b c d e f g h"), (4, "É"), (5, "é"), (6, "é")]
-    rows += [(7, None), (8, ""), (9, " "), (None, "a b c d e"), (2, rows[1][1]), (10, VERY_LONG), (11, f"x {VERY_LONG}")]
+    rows += [(7, None), (8, ""), (9, " "), (None, "a b c d e"), (2, rows[1][1])]
+    rows += [(10, VERY_LONG), (11, f"x {VERY_LONG}")]
     docs = frame(spark, DOCS, rows).withColumns({"kept": F.lit(0), "node": F.lit(0), "copy_id": F.lit(1)})
     assert rows_of(near_duplicate_groups(docs, shingle_words=2)) == [
         (None, 4, None, True),
