@@ -33,13 +33,27 @@ def join_skewed(
 ) -> DataFrame:
     """Left or inner join of ``rows``, which ``row_id`` tells apart, to a ``lookup`` with few rows per key.
 
-    A lookup that is small enough is broadcast. Otherwise the rows of each large key are salted into slices,
-    and that key's lookup rows are repeated for every slice. Exact copies share a slice; if there are very
-    many, Spark's adaptive execution splits it further.
+    A lookup that is small enough is broadcast; any other takes a ``join_salted``.
     """
-    key = list(key)
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), key, how)
+        return rows.join(F.broadcast(lookup), list(key), how)
+    return join_salted(rows, lookup, key, row_id, how, slice_rows)
+
+
+def join_salted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    row_id: Sequence[str],
+    how: str = "left",
+    slice_rows: int = SLICE_ROWS,
+) -> DataFrame:
+    """``join_skewed`` for a lookup of any size.
+
+    The rows of each large key are salted into slices, and that key's lookup rows are repeated for every slice.
+    Exact copies share a slice; if there are very many, Spark's adaptive execution splits it further.
+    """
+    key = list(key)
     drawn = _one_row_per_slice(rows, key, row_id, slice_rows)
     n_slices = F.broadcast(drawn.groupBy(*key).agg(F.count("*").alias("n_slices")).where(F.col("n_slices") > 1))
     of_key = F.coalesce("n_slices", F.lit(1))
