@@ -70,17 +70,17 @@ def without_spikes(totals: DataFrame, study: Study = STUDY) -> DataFrame:
 def with_credible_growth(daily: DataFrame, reach: int = 7, leap: float = 5) -> DataFrame:
     """``daily`` new cases, but null where the step between two totals says nothing about incidence.
 
-    That is so for a fall, and for a sudden rise that mirrors a fall within ``reach`` reports. The first and last
-    total have no second neighbour to expose them, so there it is so for a lone rise by the factor ``leap``.
+    That is so for a fall, for a sudden rise that mirrors a fall within ``reach`` reports, and for a rise of more
+    than ``leap`` times any other within that reach. The last is a backlog, or an error in the first or last
+    total, which has no second neighbour to expose it.
     """
     in_order = Window.partitionBy("region_key").orderBy("report_day")
     step = F.col("new_cases")
     nearby_fall = -F.min(step).over(in_order.rowsBetween(-reach, reach))
     stands_out = step > 2.0 * F.greatest(F.lag(step).over(in_order), F.lead(step).over(in_order), F.lit(0))
     mirrors_fall = stands_out & step.between(nearby_fall / 2, nearby_fall * 2.0)
-    factor = F.try_divide(F.col("cases") + 1.0, F.col("cases") - step + 1.0)
-    before, after = F.lag(factor).over(in_order), F.lead(factor).over(in_order)
-    lone_leap = (before.isNull() | after.isNull()) & (factor >= leap * F.coalesce(before, after))
+    nearby_rise = F.greatest(*[F.max(step).over(in_order.rowsBetween(*side)) for side in ((-reach, -1), (1, reach))])
+    lone_leap = step > leap * (F.abs(nearby_rise) + 1.0)
     return daily.withColumn("new_cases", F.when((step < 0) | mirrors_fall | lone_leap, None).otherwise(step))
 
 
