@@ -6,6 +6,8 @@ from epitally.folders import total_bytes
 
 # Narrowing a table down to what a batch touches takes extra steps, which pay off from this ratio on.
 SMALL_BATCH_RATIO = 5
+# By Spark's own reckoning, opening a file costs as much as reading this many bytes.
+FILE_OPEN_BYTES = 4 << 20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -18,8 +20,17 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """The size of all that ``rows`` are made from. Unlike an estimate, it does not multiply at every join."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(place).stats().sizeInBytes()) for place in range(sources.size()))
+
+
 def dwarfs(folder: str, batch: DataFrame) -> bool:
-    """Whether the files in ``folder`` are many times the size of all that ``batch`` is made from."""
-    sources = batch._jdf.queryExecution().analyzed().collectLeaves()
-    batch_bytes = sum(int(sources.apply(place).stats().sizeInBytes()) for place in range(sources.size()))
-    return total_bytes(batch.sparkSession, folder) > SMALL_BATCH_RATIO * batch_bytes
+    """Whether the files in ``folder`` are many times the size of ``batch``."""
+    return total_bytes(batch.sparkSession, folder) > SMALL_BATCH_RATIO * source_bytes(batch)
+
+
+def worth_splitting(rows: DataFrame) -> bool:
+    """Whether reading all of ``rows`` would cost more than opening one more file."""
+    return source_bytes(rows) >= FILE_OPEN_BYTES

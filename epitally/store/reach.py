@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from epitally.functions.weeks import month_number
 from epitally.study import Study
 
-# Two folders stand beside those of the months, and every read includes them. Stray dates would otherwise
-# scatter into thousands of tiny files, and corrections have to be found without reading.
-OUTSIDE_STUDY, CORRECTIONS = "other", "corrections"
+# Two folders stand beside those of the months, and every read includes them. Tiny writes and dates outside the
+# study would otherwise scatter into many tiny files, and corrections have to be found without reading.
+UNFILED, CORRECTIONS = "unfiled", "corrections"
 
 # From a day of a batch to the first and the last day that matter for it.
 Span = Callable[[Column], tuple[Column, Column]]
@@ -24,7 +24,7 @@ def same_day(day: Column) -> tuple[Column, Column]:
 
 def month_folder(day: str, study: Study) -> Column:
     """The name under which a row of this day is filed, such as ``202103``."""
-    return F.when(study.covers_day(day), (F.year(day) * 100 + F.month(day)).cast("string")).otherwise(OUTSIDE_STUDY)
+    return F.when(study.covers_day(day), (F.year(day) * 100 + F.month(day)).cast("string")).otherwise(UNFILED)
 
 
 @dataclass(frozen=True)
@@ -59,5 +59,5 @@ def reach_of(batch: DataFrame, series: str, day: str | None = None, span: Span =
     return Reach(
         F.col(series).between(lowest, highest),
         tuple(F.date_from_unix_date(F.lit(each)) for each in days),
-        [OUTSIDE_STUDY, CORRECTIONS, *(f"{number // 12}{number % 12 + 1:02d}" for number in sorted(numbers))],
+        [UNFILED, CORRECTIONS, *(f"{number // 12}{number % 12 + 1:02d}" for number in sorted(numbers))],
     )

@@ -6,21 +6,21 @@ counts once Spark has left its ``_SUCCESS`` file there, which makes every write
 parts repeat a key, readers take the latest. Nothing is ever overwritten or deleted: a row is withdrawn by
 writing it again with the column ``hidden`` set.
 
-The parts of a dated table have a subfolder per month, so a small batch opens only the months that it touches.
-Each key needs a single writer at a time.
+All but the tiniest parts of a dated table have a subfolder per month, so a small batch opens only the months
+that it touches. Each key needs a single writer at a time.
 """
 
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from epitally import folders
 from epitally.operators.keyed import conform_columns, last_per_key
-from epitally.sizes import dwarfs
-from epitally.store.reach import CORRECTIONS, EVERYWHERE, Reach, Span, month_folder, reach_of, same_day
+from epitally.sizes import dwarfs, worth_splitting
+from epitally.store.reach import CORRECTIONS, EVERYWHERE, UNFILED, Reach, Span, month_folder, reach_of, same_day
 from epitally.study import STUDY, Study
 
 _LABEL = r"[A-Za-z0-9_.-]+"
@@ -208,6 +208,15 @@ class Table:
             return conform_columns(self.spark.range(0).limit(0), schema)
         return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
+    def _by_month(self, rows: DataFrame, kind: str) -> DataFrameWriter:
+        month = F.when(F.col("corrects") & F.lit(kind == "rows"), CORRECTIONS)
+        if worth_splitting(rows):
+            month = month.otherwise(month_folder(self.layout.day, self.study))
+            rows = rows.withColumn("month", month).hint("rebalance", "month")
+        else:
+            rows = rows.withColumn("month", month.otherwise(UNFILED))
+        return rows.sortWithinPartitions("month", *self.layout.key).write.partitionBy("month")
+
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"Use only letters, digits and '_.-' to name a write or run, not {label!r}")
@@ -216,11 +225,6 @@ class Table:
             folders.make_folder(self.spark, f"{self.folder}/{self._key_marker}")
         if kind == "rows":
             rows = rows.withColumn("version", F.lit(version))
-        writer = rows.write
-        if self.layout.day and kind != "schema":
-            month = month_folder(self.layout.day, self.study)
-            month = F.when(F.col("corrects"), CORRECTIONS).otherwise(month) if kind == "rows" else month
-            filed = rows.withColumn("month", month).hint("rebalance", "month")
-            writer = filed.sortWithinPartitions("month", *self.layout.key).write.partitionBy("month")
+        writer = self._by_month(rows, kind) if self.layout.day and kind != "schema" else rows.write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.folder}/{version:06d}-{kind}-{label}")

@@ -27,8 +27,9 @@ def store(spark, tmp_path):
 
 @pytest.fixture(params=[0, 10**9], ids=["small batches", "large batches"])
 def any_batch_size(request, monkeypatch):
-    """Run a test once with every batch treated as small against its table, and once as large."""
+    """Run a test once with every batch treated as small against a table filed by month, and once as neither."""
     monkeypatch.setattr(sizes, "SMALL_BATCH_RATIO", request.param)
+    monkeypatch.setattr(sizes, "FILE_OPEN_BYTES", request.param)
 
 
 def _sample_tables(scale):

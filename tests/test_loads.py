@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from epitally import Store, Study
+from epitally import Store, Study, sizes
 from epitally.analytics.report import stored_report
 from epitally.ingest import backfill, feeds, ledger
 from epitally.ingest.history import ILI_HISTORY, merge_ili_revisions
@@ -248,7 +248,9 @@ def test_revisions_merge_the_same_in_overlapping_loads(spark, store):
 
 
 @pytest.mark.parametrize("feed", [feeds.CASES, feeds.WEATHER], ids=lambda feed: feed.name)
-def test_a_one_row_load_opens_no_daily_file_of_an_untouched_month(spark, store, feed):
+def test_a_one_row_load_opens_no_daily_file_of_an_untouched_month(spark, store, feed, monkeypatch):
+    monkeypatch.setattr(sizes, "FILE_OPEN_BYTES", 0)
+
     def deliver(numbers):
         days = [(n, 1, str(day("2021-01-01") + timedelta(n))) for n in numbers]
         if feed is feeds.CASES:
