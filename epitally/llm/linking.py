@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from epitally.llm.arrays import from_lists
 from epitally.llm.frames import stage, stage_ids
 from epitally.operators.graph import connected_components
-from epitally.operators.skew import join_skewed
+from epitally.operators.skew import join_salted, join_skewed
 
 # A set takes one place in a block for every so many elements, which bounds a tile's memory however long the texts.
 _ELEMENTS_PER_PLACE = 2_048
@@ -34,14 +34,15 @@ def link_within_groups(
     their group's largest component are then compared with all the others, so no link is lost.
     """
     members = members.select("group", "node", F.ceil(F.col("size") / _ELEMENTS_PER_PLACE).alias("places"))
-    large = members.groupBy("group").agg(_blocks_for(F.col("places"), block_size).alias("n_blocks"))
-    large = stage_ids(large.where("n_blocks > 1"), "large", folder)
-    members = join_skewed(members, large, ["group"], ["node"])
+    n_blocks = _blocks_for(F.col("places"), block_size).alias("n_blocks")
+    groups = members.groupBy("group").agg(n_blocks, F.count("*").alias("n_members")).where("n_members > 1")
+    groups = stage_ids(groups, "groups", folder)
+    members = stage_ids(join_salted(members, groups, ["group"], ["node"], "inner"), "members", folder)
     in_large = members.where("n_blocks > 1")
 
-    blocks = members.where("n_blocks IS NULL").select(F.col("group").alias("block"), "node").union(_dealt(in_large))
+    blocks = members.where("n_blocks = 1").select(F.col("group").alias("block"), "node").union(_dealt(in_large))
     components = _components(stage_ids(_links(_tiles(blocks), sets, similarity), "links", folder), folder)
-    if large.isEmpty():
+    if in_large.isEmpty():
         return components
     crowds = _undecided_crowds(in_large, components, folder)
     if crowds.isEmpty():
@@ -82,6 +83,7 @@ def _tiles(blocks: DataFrame) -> DataFrame:
 def _undecided_crowds(members: DataFrame, components: DataFrame, folder: str) -> DataFrame:
     """The members of groups that are not one component yet. Those with one largest component are a ``crowd``."""
     placed = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = stage_ids(placed, "placed", folder)
     undecided = (
         placed.groupBy("group", "component")
         .agg(F.sum("places").alias("places"))

@@ -16,7 +16,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitally.folders import passing_folder
@@ -95,16 +95,14 @@ def _colliding(signatures: DataFrame, coordinates: int, needed: int, block_size:
     postings = signatures.select("node", F.explode_outer(keys).alias("group"))
     lengths = postings.groupBy("group").agg(F.count("*").alias("length")).where("length > 1")
     # Lists that hold only the document itself are its shortest: they use up its prefix and need no merging.
+    longest_first = Window.partitionBy("node").orderBy(F.desc("length"), "group")
     prefixes = (
         join_skewed(postings, stage_ids(lengths, "lengths", folder), ["group"], ["node"], "inner")
-        .groupBy("node")
-        .agg(F.sort_array(F.collect_list(F.struct("length", "group"))).alias("lists"))
-        .where(F.size("lists") >= needed)
-        .select("node", F.slice("lists.group", 1, F.size("lists") - needed + 1).alias("prefix"))
+        .withColumn("from_longest", F.row_number().over(longest_first))
+        .where(F.col("from_longest") >= needed)
     )
-    candidates = stage_ids(signatures.join(prefixes, "node").drop("fingerprint"), "prefixes", folder)
-    members = candidates.select("node", F.explode("prefix").alias("group"), F.lit(coordinates).alias("size"))
-    posted = candidates.select("node", keys.alias("elements"))
+    members = stage_ids(prefixes.select("group", "node", F.lit(coordinates).alias("size")), "prefixes", folder)
+    posted = signatures.select("node", keys.alias("elements"))
     return link_within_groups(members, posted, Fraction(needed, 2 * coordinates - needed), block_size, folder)
 
 
