@@ -13,10 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epitally.llm.arrays import chain, from_lists, group_lists, offsets_of, run_starts, scramble, to_struct
+from epitally.llm.arrays import chain, from_lists, group_lists, scramble, to_struct
 from epitally.llm.frames import labelled_sample, map_texts, text_bytes, with_fields
 from epitally.llm.minimize import minimize, sigmoid
-from epitally.llm.words import AS_WRITTEN, from_bytes, hash_each, split_words, to_bytes
+from epitally.llm.words import AS_WRITTEN, shape_hashes, split_words
 
 
 @dataclass(frozen=True)
@@ -112,7 +112,7 @@ def _features(texts: pa.Array, n_buckets: int) -> tuple[np.ndarray, np.ndarray,
     words = split_words(texts, AS_WRITTEN)
     text = words.text_numbers()
     in_text = np.arange(len(text)) - words.offsets[text]
-    shape = ~_shape_hashes(words.vocabulary)[words.codes]
+    shape = ~shape_hashes(words.vocabulary)[words.codes]
     echoes = sum(((words.codes == np.roll(words.codes, back)) & (in_text >= back)) << back for back in range(1, 5))
     hashes = [words.hashes(), shape, chain(shape, np.roll(shape, 1) * (in_text > 0)), scramble(echoes.view(np.uint64))]
     cells = np.concatenate([text * n_buckets + (family % n_buckets).view(np.int64) for family in hashes])
@@ -126,17 +126,3 @@ def _feature_lists(texts: pa.Array, n_buckets: int) -> pa.Array:
     return to_struct(
         buckets=group_lists(buckets.astype(np.int32), rows, len(texts)), values=group_lists(values, rows, len(texts))
     )
-
-
-def _shape_hashes(vocabulary: pa.Array) -> np.ndarray:
-    """A hash of each word's shape, in which a run of one kind of character is one: "Hello!!" is "Aa!"."""
-    kinds = np.arange(256, dtype=np.uint8)
-    for first, last in (b"az", b"AZ", b"09"):
-        kinds[first : last + 1] = first
-    kinds[128:] = ord("a")
-    data, bounds = to_bytes(vocabulary)
-    data = kinds[data]
-    opens = run_starts(data)
-    opens[bounds[:-1]] = True
-    shapes = from_bytes(data[opens], offsets_of(opens)[bounds]).dictionary_encode()
-    return hash_each(shapes.dictionary)[shapes.indices.to_numpy()]

@@ -112,6 +112,20 @@ def hash_each(values: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, values.to_numpy(zero_copy_only=False)), np.uint64, len(values))
 
 
+def shape_hashes(vocabulary: pa.Array) -> np.ndarray:
+    """A hash of each word's shape, in which a run of one kind of character is one: "Hello!!" is "Aa!"."""
+    kinds = np.arange(256, dtype=np.uint8)
+    for first, last in (b"az", b"AZ", b"09"):
+        kinds[first : last + 1] = first
+    kinds[128:] = ord("a")
+    data, bounds = to_bytes(vocabulary)
+    data = kinds[data]
+    opens = run_starts(data)
+    opens[bounds[:-1]] = True
+    shapes = from_bytes(data[opens], offsets_of(opens)[bounds]).dictionary_encode()
+    return hash_each(shapes.dictionary)[shapes.indices.to_numpy()]
+
+
 def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Consecutive slices of whole ``texts``. Each holds at most ``chunk_bytes`` besides its last text."""
     before = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
