@@ -159,7 +159,8 @@ def _deal_blocks(spark: SparkSession, quotas: np.ndarray, n_shards: int, seed: i
                 number, shards = np.full(len(block), source), np.full(len(block), shard, np.int32)
                 yield pa.record_batch({"number": number, "block": block, "shard": shards})
 
-    return spark.range(n_shards).mapInArrow(deal, "number bigint, block bigint, shard int")
+    # Spark would take this for as small as the list of shards, and broadcast it.
+    return spark.range(n_shards).mapInArrow(deal, "number bigint, block bigint, shard int").hint("shuffle_hash")
 
 
 def _streams(documents: DataFrame, block_words: int, seed: int) -> DataFrame:
