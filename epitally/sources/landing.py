@@ -51,7 +51,7 @@ def read_csv(spark: SparkSession, folder: str, table: str, columns: Sequence[str
 def save_response_files(fetched: DataFrame, folder: str) -> None:
     """Save the bodies of ``case_responses`` or ``ili_responses`` as the bare files that ``read_response_files`` reads.
 
-    A null or empty body leaves no file. Each file appears whole, by a rename, so repeats and retries do no harm.
+    A null or empty body leaves no file. Each file appears whole, by a rename, and one that exists is left alone.
     A list of regions that is too long for a folder name is shortened, and ends in a digest.
     """
     series, uri = fetched.columns[1], full_uri(fetched.sparkSession, folder)
@@ -63,6 +63,8 @@ def save_response_files(fetched: DataFrame, folder: str) -> None:
             if len(name) > _LONGEST_NAME:
                 name = f"{name[:_LONGEST_NAME]}~{hashlib.sha256(name.encode()).hexdigest()[:16]}"
             place = f"{root}/{series}={name}"
+            if file_system.get_file_info(f"{place}/{response_id}.json").is_file:
+                continue
             file_system.create_dir(place)
             pending = f"{place}/_{uuid.uuid4().hex}"
             with file_system.open_output_stream(pending) as stream:
