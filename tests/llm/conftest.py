@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from tests.llm.corpus import planted_corpus, write_corpus
@@ -11,3 +13,9 @@ def planted_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_corpus_dir(tmp_path_factory):
     return write_corpus(tmp_path_factory.mktemp("no_documents"))
+
+
+@pytest.fixture(scope="session")
+def large_sample_dir(sample_dir):
+    """Tables of ten times the sample's size, for measuring accuracy."""
+    return str(Path(sample_dir).with_name("sf0.1"))
