@@ -3,6 +3,7 @@ import shutil
 from epitally.cli import main
 from epitally.plans import jobs, loading_sql, reporting_sql
 from epitally.plans.loading import stored_ili, stored_weekly_weather
+from epitally.store.layouts import LOAD_LEDGER
 from tests.support import assert_matches_sql
 
 
@@ -24,13 +25,23 @@ def test_collect_compact_report_and_chart(spark, awkward_dir, store, tmp_path, c
     assert sorted(path.name for path in (tmp_path / "charts").iterdir()) == ["covid-2.svg", "flu-2.svg"]
 
 
-def test_a_staged_backfill_ends_like_a_full_load(awkward_dir, store):
-    assert main(
-        ["backfill", "--data", awkward_dir, "--store", store.folder, "--run-id", "fill", "--batch-runs", "1"]
-    ) == 0
+def test_a_backfill_takes_one_stage_per_call_and_ends_like_a_full_load(awkward_dir, store):
+    for run_id in ("batch", "full"):
+        arguments = ["--data", awkward_dir, "--store", store.folder, "--run-id", run_id, "--batch-runs", "1"]
+        assert main(["backfill", *arguments]) == 0
+    sizes = dict(store.read(LOAD_LEDGER).groupBy("run_id").max("rows_after").collect())
+    assert sizes["batch"] <= 25 < sizes["full"]
     assert_matches_sql(stored_weekly_weather(store), loading_sql.WEEKLY_WEATHER, awkward_dir)
 
 
+def test_an_adopted_store_gives_series_and_has_nothing_to_replay(spark, awkward_dir, store, tmp_path, caplog):
+    folders = ["--data", awkward_dir, "--store", store.folder]
+    assert main(["adopt", *folders]) == main(["replay", *folders, "--run-id", "again"]) == 0
+    assert main(["series", *folders, "--out", str(tmp_path / "series"), "--codes", "aa", "zz"]) == 0
+    assert spark.read.parquet(str(tmp_path / "series")).where("region_code = 'aa' AND value > 0").count() > 0
+    assert "No flu series for region 'zz': unknown_region" in caplog.messages
+
+
 def test_a_stream_loads_what_has_landed(awkward_dir, store, tmp_path):
     (tmp_path / "ili_responses").mkdir()
     shutil.copy(f"{awkward_dir}/ili_responses.parquet", tmp_path / "ili_responses")
