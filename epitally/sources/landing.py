@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from epitally.folders import full_uri, make_folder
+from epitally.folders import exists, full_uri, list_names, make_folder
 from epitally.operators.keyed import conform_columns
 from epitally.sources.tables import SCHEMAS
 
@@ -82,6 +82,8 @@ def read_response_files(spark: SparkSession, folder: str, table: str) -> DataFra
     Files are named ``region_key=<key>/<response id>.json`` or ``requested=<codes>/<response id>.json``.
     A saved body counts as status 200, fetched when the file was written.
     """
+    if exists(spark, folder) and not list_names(spark, folder):
+        return spark.createDataFrame([], SCHEMAS[table])
     series = StructType.fromDDL(SCHEMAS[table])[1]
     schema = StructType([StructField("value", StringType()), series])
     files = spark.read.schema(schema).text(folder, wholetext=True, pathGlobFilter="*.json")
