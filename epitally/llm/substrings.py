@@ -11,13 +11,13 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitally.folders import passing_folder
 from epitally.llm.arrays import covered, from_lists, ranges, run_starts
 from epitally.llm.fm_index import PrecedenceIndex
-from epitally.llm.frames import doc_id, group_count, map_chunks, stage, text_bytes
+from epitally.llm.frames import doc_id, group_count, map_chunks, stage, stage_ids, text_bytes
 from epitally.llm.words import AS_WRITTEN, Words, split_words
 from epitally.operators.skew import join_skewed
 
@@ -37,25 +37,18 @@ def remove_repeated_passages(
     of one document and get equal results. A row without an id is neither earlier nor later than any other.
 
     The other parameters shape the work, not the result: anchors span ``anchor_words``, an index holds about
-    ``shard_words``, and an anchor with more than ``crowd`` passages is spread over many tasks.
+    ``shard_words``, and an anchor with more than ``crowd`` passages is spread over many shards.
     """
     spark = docs.sparkSession
     texts = docs.select(doc_id(), text_bytes())
     with passing_folder(spark, "passages") as folder:
         passages = _shared_passages(texts.dropna(), window, min(anchor_words, window), crowd, folder)
-        crowded = F.col("crowded")
-        n_shards = group_count(spark, passages.where(~crowded).select(F.sum("length")).first()[0], shard_words)
+        n_shards = group_count(spark, passages.select(F.sum("length")).first()[0], shard_words)
 
         def match_shard(shard: pa.Table) -> pa.Table:
             return _earlier_matches(shard, window)
 
-        repeats = (
-            passages.where(~crowded)
-            .select(F.pmod("anchor", n_shards).alias("shard"), "doc_id", "start", "text")
-            .groupBy("shard")
-            .applyInArrow(match_shard, _PLACE)
-            .unionByName(_later_copies(passages.where(crowded), folder))
-        )
+        repeats = _sharded(passages, n_shards).groupBy("shard").applyInArrow(match_shard, _PLACE)
         removals = stage(_per_document(repeats, "start", "length"), "removals")
     schema = "doc_id bigint, n_words bigint, n_removed bigint, text binary"
     kept = map_chunks(texts.join(removals, "doc_id", "left"), _remove, schema)
@@ -95,21 +88,32 @@ def _shared_passages(texts: DataFrame, window: int, anchor_words: int, crowd: in
     anchors = stage(map_chunks(texts, find_anchors, f"{_PLACE}, anchor bigint"), "anchors", folder)
     shared = (
         anchors.groupBy("anchor")
-        .agg((F.min("doc_id") < F.max("doc_id")).alias("shared"), (F.count("*") > crowd).alias("crowded"))
+        .agg((F.min("doc_id") < F.max("doc_id")).alias("shared"), F.ceil(F.count("*") / crowd).alias("n_salts"))
         .where("shared")
         .drop("shared")
     )
-    places = join_skewed(anchors, stage(shared, "shared", folder), ["anchor"], ["doc_id", "start"], "inner")
-    wanted = stage(_per_document(places, "start", "length", "anchor", "crowded"), "wanted", folder)
-    schema = f"{_PLACE}, anchor bigint, crowded boolean, text binary"
+    places = join_skewed(anchors, stage_ids(shared, "shared", folder), ["anchor"], ["doc_id", "start"], "inner")
+    wanted = stage(_per_document(places, "start", "length", "anchor", "n_salts"), "wanted", folder)
+    schema = f"{_PLACE}, anchor bigint, n_salts bigint, text binary"
     return stage(map_chunks(texts.join(wanted, "doc_id"), partial(_cut, window=window), schema), "passages", folder)
 
 
-def _later_copies(windows: DataFrame, folder: str) -> DataFrame:
-    """Settle the windows of crowded anchors, which no shard could hold, by a pre-aggregated minimum."""
-    firsts = stage(windows.groupBy("text").agg(F.min("doc_id").alias("first_id")), "firsts", folder)
-    with_first = join_skewed(windows, firsts, ["text"], ["doc_id", "start"], "inner")
-    return with_first.where(F.col("doc_id") > F.col("first_id")).select("doc_id", "start", "length")
+def _sharded(passages: DataFrame, n_shards: int) -> DataFrame:
+    """Send each passage to a shard that also holds the earliest occurrence of each of its windows.
+
+    That is the shard of its anchor, unless the anchor is crowded. Its windows are then salted over many shards,
+    each of which gets a copy of the earliest occurrence. Nothing is earlier than such a copy, so it never matches.
+    """
+    crowded, salt = F.col("n_salts") > 1, F.pmod(F.xxhash64("doc_id", "start"), "n_salts")
+    shard = F.pmod(F.when(crowded, F.xxhash64("text", salt)).otherwise(F.col("anchor")), n_shards).alias("shard")
+    copies = (
+        passages.where(crowded)
+        .groupBy("text", shard)
+        .agg(F.min("doc_id").alias("earliest_here"))
+        .withColumn("doc_id", F.min("earliest_here").over(Window.partitionBy("text")))
+        .where(F.col("doc_id") < F.col("earliest_here"))
+    )
+    return passages.select(shard, "doc_id", "start", "text").union(copies.select("shard", "doc_id", F.lit(0), "text"))
 
 
 def _per_document(places: DataFrame, *columns: str) -> DataFrame:
@@ -150,7 +154,8 @@ def _cut(docs: pa.RecordBatch, window: int) -> pa.RecordBatch:
     """The text of each wanted passage. A crowded passage becomes one row for each of its windows."""
     words = split_words(docs["text"], AS_WRITTEN)
     text, start, length = _places(docs, words)
-    crowded = from_lists(docs["crowded"])[0]
+    n_salts = from_lists(docs["n_salts"])[0]
+    crowded = n_salts > 1
     n_pieces = np.where(crowded, np.maximum(length - window + 1, 0), 1)
     place = np.repeat(np.arange(len(start)), n_pieces)
     start, length = ranges(start, n_pieces), np.where(crowded, window, length)[place]
@@ -160,7 +165,7 @@ def _cut(docs: pa.RecordBatch, window: int) -> pa.RecordBatch:
             "start": start.astype(np.int32),
             "length": length.astype(np.int32),
             "anchor": from_lists(docs["anchor"])[0][place],
-            "crowded": crowded[place],
+            "n_salts": n_salts[place],
             "text": words.joined(ranges(words.offsets[text[place]] + start, length), length),
         }
     )
