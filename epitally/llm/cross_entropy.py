@@ -4,9 +4,8 @@ A target model is counted on the documents that one wants more of, and a backgro
 Both have the same order, smoothing and vocabulary. A document that the target model finds less surprising
 than the background model does has a negative difference, and is worth keeping.
 
-The counts are exact and never gathered in one place. Documents are dealt into blocks. Each block counts its
-own n-grams and sends them, as a few arrays, to the buckets that own them. The buckets add up all blocks and
-send the totals back. A frequent n-gram therefore travels once per block, not once per occurrence.
+Documents are dealt into blocks. Each block counts its own n-grams, learns their totals over the corpus through
+``pooled_counts`` and scores its documents with those. Neither model is ever gathered in one place.
 """
 
 from collections.abc import Callable, Iterator
@@ -19,14 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epitally.folders import passing_folder
-from epitally.llm.arrays import chain, from_lists, offsets_of, run_starts, to_lists
+from epitally.llm.arrays import chain, offsets_of, run_starts
 from epitally.llm.frames import doc_id, group_count, stage, text_bytes
+from epitally.llm.pooled_counts import REQUESTS, even_fan_out, make_requests, pool, read_answers
 from epitally.llm.words import LOWER_CASE, hash_each, split_words
 
 # Stand-ins for the hashes of the edge of a document and of any word outside the vocabulary.
 _EDGE, _UNKNOWN = np.uint64(1), np.uint64(2)
 
-_COUNTS = "target array<bigint>, background array<bigint>"
 _SCORES = "doc_id bigint, n_tokens bigint, target_loss double, background_loss double"
 
 
@@ -38,6 +37,7 @@ def cross_entropy_difference(
     min_count: int = 2,
     prior: float = 100.0,
     block_bytes: int = 3 << 20,
+    max_fan_out: int = 4_096,
 ) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_tokens``, ``target_loss``, ``background_loss`` and ``score``.
 
@@ -48,7 +48,7 @@ def cross_entropy_difference(
 
     Each order backs off to the next lower with the weight of ``prior`` observations, and background counts
     are scaled to the size of the target so that this acts alike on both. A document's own counts are left
-    out when it is scored.
+    out when it is scored. ``block_bytes`` and ``max_fan_out`` shape the work, not the result.
 
     A null or wordless text has no tokens, counts for nothing and has null losses and score. Repeated rows are
     each counted and get equal results. A row without an id is never in the target. With an empty target
@@ -70,85 +70,48 @@ def cross_entropy_difference(
         groups = blocks.groupBy("block").cogroup(known.groupBy("block"))
         return groups.applyInArrow(lambda documents, about: compute(documents, about), schema)
 
-    requests = f"block bigint, bucket bigint, keys array<bigint>, {_COUNTS}"
+    fan_out = even_fan_out(n_blocks, max_fan_out)
     with passing_folder(spark, "counts") as folder:
-        words = stage(_pool(per_block(partial(_count_words, n_buckets=n_blocks), requests)), "words", folder)
+        counted = per_block(partial(_count_words, fan_out=fan_out), REQUESTS)
+        words = stage(pool(counted, n_blocks, fan_out), "words", folder)
         in_vocabulary = F.transform("target", lambda count: count >= min_count).alias("in_vocabulary")
         vocabulary = stage(words.select("block", "bucket", in_vocabulary), "vocabulary")
         n_words = _vocabulary_size(words, min_count)
-    count_grams = partial(_count_grams, order=order, n_buckets=n_blocks)
-    grams = stage(_pool(per_block(count_grams, requests, vocabulary)).drop("owns"), "grams")
+    counted = per_block(partial(_count_grams, order=order, fan_out=fan_out), REQUESTS, vocabulary)
+    grams = stage(pool(counted, n_blocks, fan_out).drop("owns"), "grams")
     score = partial(_score, order=order, n_symbols=n_words + 2, prior=prior)
     losses = per_block(score, _SCORES, vocabulary, grams)
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
-def _pool(requests: DataFrame) -> DataFrame:
-    """Answer each block's counts with the totals over all blocks. Exactly one block ``owns`` each key."""
-
-    def add_up(bucket: pa.Table) -> pa.Table:
-        keys, offsets = from_lists(bucket["keys"])
-        distinct, key = np.unique(keys, return_inverse=True)
-        owner = np.empty(len(distinct), np.int64)
-        owner[key] = np.arange(len(key))
-        answer = {"block": bucket["block"], "bucket": bucket["bucket"]}
-        for model in ("target", "background"):
-            answer[model] = to_lists(_sum_by(key, from_lists(bucket[model])[0])[key], offsets)
-        return pa.table(answer | {"owns": to_lists(owner[key] == np.arange(len(key)), offsets)})
-
-    schema = f"block bigint, bucket bigint, {_COUNTS}, owns array<boolean>"
-    return requests.groupBy("bucket").applyInArrow(add_up, schema)
-
-
 def _vocabulary_size(words: DataFrame, min_count: int) -> int:
     owned = F.filter("target", lambda count, position: F.col("owns")[position] & (count >= min_count))
     return words.select(F.sum(F.size(owned))).first()[0] or 0
 
 
-def _sum_by(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
-    return np.bincount(groups, values).astype(np.int64)
-
-
 def _in_target(docs: pa.Table, notes: pa.Table) -> np.ndarray:
     return pc.is_in(docs["doc_id"], value_set=notes["target_id"].drop_null().combine_chunks()).to_numpy()
 
 
-def _requests(docs: pa.Table, keys: np.ndarray, in_target: np.ndarray, n_buckets: int) -> pa.Table:
-    """Count a block's ``keys`` and cut them into one row per bucket. Buckets own ascending ranges of keys."""
+def _requests(docs: pa.Table, keys: np.ndarray, in_target: np.ndarray, fan_out: int) -> pa.Table:
     distinct, key = np.unique(keys, return_inverse=True)
-    bucket = ((distinct >> 32) * np.uint64(n_buckets) >> 32).view(np.int64)
-    first = np.flatnonzero(run_starts(bucket))
-    offsets = np.append(first, len(distinct))
-    return pa.table(
-        {
-            "block": docs["block"].take(np.zeros_like(first)),
-            "bucket": bucket[first],
-            "keys": to_lists(distinct.view(np.int64), offsets),
-            "target": to_lists(_sum_by(key, in_target), offsets),
-            "background": to_lists(np.bincount(key), offsets),
-        }
-    )
-
-
-def _answers(notes: pa.Table, column: str) -> np.ndarray:
-    """What the buckets answered to a block, in ascending order of its distinct keys."""
-    answers = notes.select(["bucket", column]).drop_null().sort_by("bucket")
-    return from_lists(answers[column])[0]
+    counts = [np.bincount(key[in_target], minlength=len(distinct)), np.bincount(key)]
+    return make_requests(docs["block"][0].as_py() if len(docs) else 0, distinct, counts, fan_out)
 
 
-def _count_words(docs: pa.Table, notes: pa.Table, n_buckets: int) -> pa.Table:
+def _count_words(docs: pa.Table, notes: pa.Table, fan_out: int) -> pa.Table:
     """In how many of a block's documents each word occurs."""
     words = split_words(docs["text"], LOWER_CASE)
     cells = np.sort(words.text_numbers() * len(words.vocabulary) + words.codes)
     text, code = np.divmod(cells[run_starts(cells)], len(words.vocabulary))
-    return _requests(docs, hash_each(words.vocabulary)[code], _in_target(docs, notes)[text], n_buckets)
+    return _requests(docs, hash_each(words.vocabulary)[code], _in_target(docs, notes)[text], fan_out)
 
 
 def _tokens(docs: pa.Table, notes: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of a block's tokens, and the row of each."""
     words = split_words(docs["text"], LOWER_CASE)
     distinct, word = np.unique(hash_each(words.vocabulary), return_inverse=True)
-    hashes = np.where(_answers(notes, "in_vocabulary"), distinct, _UNKNOWN)[word]
+    hashes = np.where(read_answers(notes, "in_vocabulary"), distinct, _UNKNOWN)[word]
     n_tokens = words.counts + (words.counts > 0)
     tokens = np.insert(hashes[words.codes], words.offsets[1:][n_tokens > 0], _EDGE)
     return tokens, np.repeat(np.arange(len(docs)), n_tokens)
@@ -164,10 +127,10 @@ def _grams(tokens: np.ndarray, text: np.ndarray, order: int) -> Iterator[np.ndar
         yield keys
 
 
-def _count_grams(docs: pa.Table, notes: pa.Table, order: int, n_buckets: int) -> pa.Table:
+def _count_grams(docs: pa.Table, notes: pa.Table, order: int, fan_out: int) -> pa.Table:
     tokens, text = _tokens(docs, notes)
     keys = np.concatenate(list(_grams(tokens, text, order)))
-    return _requests(docs, keys, np.tile(_in_target(docs, notes)[text], order + 1), n_buckets)
+    return _requests(docs, keys, np.tile(_in_target(docs, notes)[text], order + 1), fan_out)
 
 
 def _counts_elsewhere(docs: pa.Table, notes: pa.Table, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -176,8 +139,8 @@ def _counts_elsewhere(docs: pa.Table, notes: pa.Table, order: int) -> tuple[np.n
     key = np.unique(np.concatenate(list(_grams(tokens, text, order))), return_inverse=True)[1]
     _, cell, own = np.unique(key * len(docs) + np.tile(text, order + 1), return_inverse=True, return_counts=True)
     own, key = own[cell].reshape(order + 1, len(text)), key.reshape(order + 1, len(text))
-    target = _answers(notes, "target")[key] - own * _in_target(docs, notes)[text]
-    return np.stack([target, _answers(notes, "background")[key] - own]), text
+    target = read_answers(notes, "target")[key] - own * _in_target(docs, notes)[text]
+    return np.stack([target, read_answers(notes, "background")[key] - own]), text
 
 
 def _score(docs: pa.Table, notes: pa.Table, order: int, n_symbols: int, prior: float) -> pa.Table:

@@ -103,7 +103,8 @@ def losses_by_brute_force(docs, targets, order, prior):
     words = {key: text.lower().split() for key, text in docs.items()}
     spread = Counter(word for key in targets for word in set(words[key]))
     vocabulary = {word for word, count in spread.items() if count >= 2}
-    padded = {key: ["<>"] * order + [w if w in vocabulary else "?" for w in each] + ["<>"] for key, each in words.items()}
+    known = {key: [word if word in vocabulary else "?" for word in each] for key, each in words.items()}
+    padded = {key: ["<>"] * order + each + ["<>"] for key, each in known.items()}
     events = {key: [each[end - order : end] for end in range(order + 1, len(each) + 1)] for key, each in padded.items()}
 
     def loss(key, trained_on, size):
@@ -125,16 +126,23 @@ def losses_by_brute_force(docs, targets, order, prior):
         yield key, len(events[key]), target, background, target - background
 
 
-@pytest.mark.parametrize("order", [1, 2, 3])
-def test_losses_are_those_of_two_models_counted_in_memory(spark, order):
+@pytest.mark.parametrize("order, max_fan_out", [(1, 3), (2, 2), (3, 100)])
+def test_losses_are_those_of_two_models_counted_in_memory(spark, order, max_fan_out):
     chance = random.Random(8)
     docs = {key: prose(chance, chance.randrange(1, 25), 6 if key < 20 else 30) for key in range(50)} | {50: "W1 w1"}
     targets = frame(spark, "doc_id BIGINT", [(key,) for key in (*range(12), 3, 25, 777, None)])
-    scored = rows_of(cross_entropy_difference(frame(spark, DOCS, docs.items()), targets, order=order, prior=5))
+    options = {"order": order, "prior": 5, "max_fan_out": max_fan_out}
+    scored = rows_of(cross_entropy_difference(frame(spark, DOCS, docs.items()), targets, **options))
     assert_same_rows(scored, losses_by_brute_force(docs, [*range(12), 25], order, 5))
     assert np.mean([row[-1] for row in scored[12:20]]) < 0 < np.mean([row[-1] for row in scored[30:50]])
 
 
+def test_counts_beyond_a_byte_stay_exact(spark):
+    docs = {key: "a b " * repeats + "a c" for key, repeats in enumerate([1, 254, 255, 256, 700, 3])}
+    scored = cross_entropy_difference(frame(spark, DOCS, docs.items()), spark.range(1, 5).toDF("doc_id"), prior=5)
+    assert_same_rows(rows_of(scored), losses_by_brute_force(docs, range(1, 5), 2, 5))
+
+
 def test_odd_rows_have_their_stated_loss(spark):
     rows = [(None, "a b"), (1, None), (2, "\n"), *[(3, "a b")] * 2, (4, VERY_LONG)]
     docs = frame(spark, DOCS, rows).withColumns({"block": F.lit("x"), "score": F.lit(1)})
