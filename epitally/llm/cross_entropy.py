@@ -21,10 +21,12 @@ from epitally.folders import passing_folder
 from epitally.llm.arrays import chain, offsets_of, run_starts
 from epitally.llm.frames import doc_id, group_count, stage, text_bytes
 from epitally.llm.pooled_counts import REQUESTS, even_fan_out, make_requests, pool, read_answers
-from epitally.llm.words import LOWER_CASE, hash_each, split_words
+from epitally.llm.words import LOWER_CASE, hash_each, shape_hashes, split_words
 
-# Stand-ins for the hashes of the edge of a document and of any word outside the vocabulary.
-_EDGE, _UNKNOWN = np.uint64(1), np.uint64(2)
+# Words outside the vocabulary fall into this many classes by their shape. Their numbers stand in for their hashes,
+# and the next number for the edge of a document.
+UNKNOWN_CLASSES = 256
+_EDGE = np.uint64(UNKNOWN_CLASSES + 1)
 
 _SCORES = "doc_id bigint, n_tokens bigint, target_loss double, background_loss double"
 
@@ -43,8 +45,9 @@ def cross_entropy_difference(
 
     ``target_ids`` lists the ``doc_id`` of the target documents. Tokens are the words between ASCII white
     space with A-Z lower-cased, and the end of the text. The vocabulary is the words that occur in
-    ``min_count`` target documents or more; all others are one unknown word. Losses are in bits per token,
-    and ``score`` is the target loss less the background loss, so lower is more like the target.
+    ``min_count`` target documents or more; of the others only the shape counts, such as letters
+    followed by a comma. Losses are in bits per token, and ``score`` is the target loss less the background
+    loss, so lower is more like the target.
 
     Each order backs off to the next lower with the weight of ``prior`` observations, and background counts
     are scaled to the size of the target so that this acts alike on both. A document's own counts are left
@@ -79,7 +82,7 @@ def cross_entropy_difference(
         n_words = _vocabulary_size(words, min_count)
     counted = per_block(partial(_count_grams, order=order, fan_out=fan_out), REQUESTS, vocabulary)
     grams = stage(pool(counted, n_blocks, fan_out).drop("owns"), "grams")
-    score = partial(_score, order=order, n_symbols=n_words + 2, prior=prior)
+    score = partial(_score, order=order, n_symbols=n_words + UNKNOWN_CLASSES + 1, prior=prior)
     losses = per_block(score, _SCORES, vocabulary, grams)
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
@@ -110,8 +113,9 @@ def _count_words(docs: pa.Table, notes: pa.Table, fan_out: int) -> pa.Table:
 def _tokens(docs: pa.Table, notes: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of a block's tokens, and the row of each."""
     words = split_words(docs["text"], LOWER_CASE)
-    distinct, word = np.unique(hash_each(words.vocabulary), return_inverse=True)
-    hashes = np.where(read_answers(notes, "in_vocabulary"), distinct, _UNKNOWN)[word]
+    hashes = hash_each(words.vocabulary)
+    in_vocabulary = read_answers(notes, "in_vocabulary")[np.unique(hashes, return_inverse=True)[1]]
+    hashes = np.where(in_vocabulary, hashes, shape_hashes(words.vocabulary) % UNKNOWN_CLASSES + 1)
     n_tokens = words.counts + (words.counts > 0)
     tokens = np.insert(hashes[words.codes], words.offsets[1:][n_tokens > 0], _EDGE)
     return tokens, np.repeat(np.arange(len(docs)), n_tokens)

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from epitally.llm import quality
 from epitally.llm.abuse_lexicon import BUILT_IN
-from epitally.llm.cross_entropy import cross_entropy_difference
+from epitally.llm.cross_entropy import UNKNOWN_CLASSES, cross_entropy_difference
 from epitally.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from tests.llm.corpus import DOCS, VERY_LONG, junk, prose
 from tests.support import assert_same_rows, frame, rows_of
@@ -99,11 +100,15 @@ def test_odd_rows_have_their_stated_grade(spark, graded):
     assert rows_of(kept, "doc_id", "selected", "fields") == [(key, "mine", 1) for key in (None, 3, 3, 4)]
 
 
+def shape(word):
+    return "?" + re.sub("[0-9]+", "0", re.sub("[a-z]+", "a", word))
+
+
 def losses_by_brute_force(docs, targets, order, prior):
     words = {key: text.lower().split() for key, text in docs.items()}
     spread = Counter(word for key in targets for word in set(words[key]))
     vocabulary = {word for word, count in spread.items() if count >= 2}
-    known = {key: [word if word in vocabulary else "?" for word in each] for key, each in words.items()}
+    known = {key: [word if word in vocabulary else shape(word) for word in each] for key, each in words.items()}
     padded = {key: ["<>"] * order + each + ["<>"] for key, each in known.items()}
     events = {key: [each[end - order : end] for end in range(order + 1, len(each) + 1)] for key, each in padded.items()}
 
@@ -113,7 +118,7 @@ def losses_by_brute_force(docs, targets, order, prior):
         contexts = Counter(tuple(event[start:-1]) for event in seen for start in range(order))
         scale, bits = size / len(seen), 0
         for event in events[key]:
-            chance = (scale * grams[tuple(event[-1:])] + 1) / (size + len(vocabulary) + 2)
+            chance = (scale * grams[tuple(event[-1:])] + 1) / (size + len(vocabulary) + UNKNOWN_CLASSES + 1)
             for n in range(2, order + 1):
                 gram = tuple(event[-n:])
                 chance = (scale * grams[gram] + prior * chance) / (scale * contexts[gram[:-1]] + prior)
@@ -129,7 +134,8 @@ def losses_by_brute_force(docs, targets, order, prior):
 @pytest.mark.parametrize("order, max_fan_out", [(1, 3), (2, 2), (3, 100)])
 def test_losses_are_those_of_two_models_counted_in_memory(spark, order, max_fan_out):
     chance = random.Random(8)
-    docs = {key: prose(chance, chance.randrange(1, 25), 6 if key < 20 else 30) for key in range(50)} | {50: "W1 w1"}
+    docs = {key: prose(chance, chance.randrange(1, 25), 6 if key < 20 else 30) for key in range(50)}
+    docs[50] = "W1 w1 odd! x9"
     targets = frame(spark, "doc_id BIGINT", [(key,) for key in (*range(12), 3, 25, 777, None)])
     options = {"order": order, "prior": 5, "max_fan_out": max_fan_out}
     scored = rows_of(cross_entropy_difference(frame(spark, DOCS, docs.items()), targets, **options))
