@@ -97,9 +97,10 @@ def search_within(indexed: CodedVectors, queries: DataFrame, k: int, radius: int
     Without a radius this is a search by brute force.
     """
     n_dims = len(indexed.rotation.centre)
-    n_blocks = max(math.ceil(queries.count() * n_dims / tile_values), 1)
+    # Every shard is probed anew and every block copies the vectors, so spare cores are filled by cutting both.
     n_cores = queries.sparkSession.sparkContext.defaultParallelism
-    n_shards = max(math.ceil(indexed.n_rows * n_dims / tile_values), math.ceil(n_cores / n_blocks))
+    n_shards = max(math.ceil(indexed.n_rows * n_dims / tile_values), math.isqrt(n_cores))
+    n_blocks = max(math.ceil(queries.count() * n_dims / tile_values), math.ceil(n_cores / n_shards))
 
     def tiled(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
         fresh = [F.col(name).alias(name) for name in rows.columns]
@@ -154,7 +155,7 @@ def _search_tile(shard: pa.Table, block: pa.Table, n_dims: int, k: int, radius:
             rows = index.within_radius(code) if index else np.arange(len(ids))
             rows = rows[ids[rows] != query_id]
             # Summing row by row gives equal vectors equal scores, which a matrix product does not promise.
-            scores = (matrix[rows] * vector).sum(axis=1) / (lengths[rows] * length)
+            scores = np.einsum("ij,j->i", matrix.take(rows, axis=0), vector) / (lengths[rows] * length)
             best = _highest(scores, k)
             rows = rows[best]
             found.append((np.full(len(rows), query_id), ids[rows], scores[best], hamming(codes[rows], code)))
