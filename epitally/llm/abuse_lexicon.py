@@ -5,8 +5,9 @@ An entry is a lower-case word, or a stem followed by ``*`` for every word that s
 
 import math
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,12 +51,12 @@ def tag_of(word: str, lexicon: dict[str, int]) -> int:
     return next((lexicon[entry] for entry in entries_for(word) if entry in lexicon), PLAIN)
 
 
-def learn_insults(examples: DataFrame, chance: float = 1e-4, max_candidates: int = 2_000) -> list[str]:
+def learn_insults(examples: DataFrame, chance: float = 1e-4) -> list[str]:
     """Entries that explain the ``toxic`` examples (lower-case ``text``) which the built-in insults do not.
 
     Most of a candidate's evidence is from toxic texts, and so much more than their share that the Chernoff
-    bound for that is below ``chance``. Of the ``max_candidates`` least likely, the one that explains most is
-    taken again and again. That keeps out the harmless words of a toxic text that has many near copies.
+    bound for that is below ``chance``. Of all candidates, the one that explains most is taken again and again.
+    That keeps out the harmless words of a toxic text that has many near copies.
     """
     counts = dict(examples.groupBy("toxic").count().collect())
     if len(counts) < 2:
@@ -73,47 +74,58 @@ def learn_insults(examples: DataFrame, chance: float = 1e-4, max_candidates: int
         .agg(F.sum(from_toxic).alias("in_toxic"), F.sum(F.col("evidence") - from_toxic).alias("in_clean"))
         .where((toxic > clean) & (toxic * counts[False] > clean * counts[True]) & (surprise >= -math.log(chance)))
         .where(~F.col("entry").isin(*BUILT_IN))
-        .orderBy(surprise.desc(), "entry")
-        .limit(max_candidates)
     )
-    in_clean = {row.entry: row.in_clean for row in candidates.collect()}
-    known = {entry for entry, tag in BUILT_IN.items() if tag == SLUR}
+    ranked = sorted(candidates.collect(), key=lambda row: (row.in_toxic, len(row.entry), row.entry), reverse=True)
+    in_clean = {row.entry: row.in_clean for row in ranked}
+    known = [entry for entry, tag in BUILT_IN.items() if tag == SLUR]
+    numbers = {entry: number for number, entry in enumerate([*in_clean, *known])}
 
-    def relevant(texts: pa.Array) -> pa.Array:
-        return _evidence(texts, known | set(in_clean))
+    # Every near copy of a long text repeats thousands of candidates, so they are collected as numbers.
+    def numbered(texts: pa.Array) -> pa.Array:
+        found = map(_evidence_of, texts.to_pylist())
+        relevant = ([(numbers[entry], n) for entry, n in pairs if entry in numbers] for pairs in found)
+        return pa.array(relevant, pa.map_(pa.int32(), pa.int8()))
 
-    toxic_texts = examples.where("toxic").select(map_texts(F.col("text"), relevant, "map<string, int>"))
-    return _cover([row[0] for row in toxic_texts.collect()], known, in_clean)
+    toxic_texts = examples.where("toxic").select(map_texts(F.col("text"), numbered, "map<int, tinyint>"))
+    return _cover(toxic_texts.toArrow().column(0).combine_chunks(), known, in_clean)
 
 
-def _evidence(texts: pa.Array, only: set[str] | None = None) -> pa.Array:
-    def of_text(text: str) -> list[tuple[str, int]]:
-        counts = Counter(entry for word in set(TOKEN.findall(text)) for entry in entries_for(word))
-        return [(entry, min(n, _EVIDENCE_PER_TEXT)) for entry, n in counts.items() if only is None or entry in only]
+def _evidence_of(text: str) -> list[tuple[str, int]]:
+    counts = Counter(entry for word in set(TOKEN.findall(text)) for entry in entries_for(word))
+    return [(entry, min(n, _EVIDENCE_PER_TEXT)) for entry, n in counts.items()]
 
-    return pa.array(map(of_text, texts.to_pylist()), pa.map_(pa.string(), pa.int32()))
 
+def _evidence(texts: pa.Array) -> pa.Array:
+    return pa.array(map(_evidence_of, texts.to_pylist()), pa.map_(pa.string(), pa.int32()))
 
-def _cover(toxic_texts: list[dict[str, int]], known: set[str], in_clean: dict[str, int]) -> list[str]:
-    """Greedy set cover: an entry gains what it explains of toxic texts, less its evidence from clean ones."""
-    texts_with = defaultdict(dict)
-    for text, entries in enumerate(toxic_texts):
-        for entry, evidence in entries.items():
-            texts_with[entry][text] = evidence
-    lacking = [max(_EXPLAINED_BY - sum(text.get(entry, 0) for entry in known), 0) for text in toxic_texts]
 
-    def gain(entry: str) -> int:
-        explained = sum(min(evidence, lacking[text]) for text, evidence in texts_with[entry].items())
-        return explained - in_clean[entry]
+def _cover(toxic_texts: pa.MapArray, known: list[str], in_clean: dict[str, int]) -> list[str]:
+    """Greedy set cover: an entry gains what it explains of toxic texts, less its evidence from clean ones.
+
+    A text maps entries to their evidence. They are numbered through ``in_clean`` and then ``known``, and of
+    those with equal gains the first is taken.
+    """
+    offsets, numbers, evidence = map(np.asarray, (toxic_texts.offsets, toxic_texts.keys, toxic_texts.items))
+    candidates = list(in_clean)
+    gains = -np.array([*in_clean.values(), *[0] * len(known)], np.int64)
+    lacking = np.zeros(len(toxic_texts), np.int64)
+
+    def set_lacking(text: int, count: int) -> None:
+        own, count = slice(offsets[text], offsets[text + 1]), max(count, 0)
+        gains[numbers[own]] += np.minimum(evidence[own], count) - np.minimum(evidence[own], lacking[text])
+        lacking[text] = count
 
     def overlap(entry: str, other: str) -> bool:
         return entry in entries_for(other.rstrip("*")) or other in entries_for(entry.rstrip("*"))
 
-    chosen, candidates = [], [entry for entry in in_clean if not any(overlap(entry, other) for other in known)]
-    while candidates := [entry for entry in candidates if gain(entry) > 0]:
-        best = max(candidates, key=lambda entry: (gain(entry), sum(texts_with[entry].values()), len(entry), entry))
-        chosen.append(best)
-        for text, evidence in texts_with[best].items():
-            lacking[text] = max(lacking[text] - evidence, 0)
-        candidates = [entry for entry in candidates if not overlap(entry, best)]
+    for text, own in enumerate(map(slice, offsets, offsets[1:])):
+        set_lacking(text, _EXPLAINED_BY - evidence[own][numbers[own] >= len(candidates)].sum())
+    chosen = []
+    while candidates and gains[best := int(gains[: len(candidates)].argmax())] > 0:
+        gains[best] = 0
+        if not any(overlap(candidates[best], other) for other in (*known, *chosen)):
+            chosen.append(candidates[best])
+            places = np.flatnonzero(numbers == best)
+            for text, explained in zip(np.searchsorted(offsets, places, "right") - 1, evidence[places]):
+                set_lacking(text, lacking[text] - explained)
     return chosen

@@ -66,6 +66,20 @@ def test_an_unknown_insult_is_learned_and_the_other_words_of_a_copied_text_are_n
     assert all((row.score >= 0.5) == (row.doc_id % 9 == 0) for row in score_toxicity(docs, model).collect())
 
 
+def test_a_long_text_with_hundreds_of_near_copies_does_not_crowd_out_a_rarer_insult(spark):
+    # All words here, the insults "zorg..." and "blarf..." included, are made up for the test.
+    chance = random.Random(9)
+    long_text = " ".join("".join(chance.choices("fghjkpqx", k=10)) for _ in range(1_400))
+    toxic = [f"{long_text} zorga zorgb w{key}" for key in range(300)]
+    toxic += [f"{prose(chance, 30)} {stem}a {stem}o" for stem in ("zorg", "blarf") for _ in range(20)]
+    texts = toxic + [prose(chance, 30) for _ in range(700)]
+    labels = frame(spark, "doc_id BIGINT, toxic INT", [(key, int(key < len(toxic))) for key in range(len(texts))])
+    model = fit_toxicity(frame(spark, DOCS, enumerate(texts)), labels)
+    assert model.lexicon.keys() - BUILT_IN.keys() == {"zorg*", "blarf*"}
+    unseen = frame(spark, DOCS, enumerate([f"{prose(chance, 30)} blarfi blarfu", long_text]))
+    assert rows_of(score_toxicity(unseen, model), "doc_id", F.col("score") >= 0.5) == [(0, True), (1, False)]
+
+
 def test_without_labels_the_models_fall_back_to_their_defaults(spark):
     docs, labels = frame(spark, DOCS, [(1, "a")]), frame(spark, "doc_id BIGINT, toxic INT, grade INT", [])
     assert fit_toxicity(docs, labels) == ToxicityModel()
