@@ -146,5 +146,5 @@ def _spanning_links(tile: pa.Table, similarity: Fraction) -> pa.Table:
 
 
 def _components(links: DataFrame, folder: str) -> DataFrame:
-    found = connected_components(links.withColumn("graph", F.lit(0)), "graph", n_edges=links.count())
+    found = connected_components(links.withColumn("graph", F.lit(0)), "graph")
     return stage(found.select("node", "component"), "components", folder)

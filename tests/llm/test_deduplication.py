@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from epitally.llm.linking import link_within_groups
 from epitally.llm.near_duplicates import drop_near_duplicates, match_threshold, near_duplicate_groups
 from epitally.llm.substrings import remove_repeated_passages
+from epitally.operators import graph
 from tests.llm.corpus import DOCS, VERY_LONG, edited, prose
 from tests.support import frame, rows_of, settings
 
@@ -30,6 +31,22 @@ def components_of(sets, similarity):
     return lowest
 
 
+def test_even_few_links_are_solved_in_chunks(spark, tmp_path, monkeypatch):
+    solve = graph._local_components
+
+    def solve_one_chunk(edges, scope):
+        if len(edges) > 100:
+            raise ValueError(f"{len(edges)} links are more than a chunk of 100 one-row batches")
+        return solve(edges, scope)
+
+    monkeypatch.setattr(graph, "_local_components", solve_one_chunk)
+    nodes = spark.range(180).toDF("node").withColumn("group", F.col("node") % 20)
+    members, sets = nodes.withColumn("size", F.lit(1)), nodes.select("node", F.array("group").alias("elements"))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        found = rows_of(link_within_groups(members, sets, Fraction(4, 5), 512, str(tmp_path)))
+    assert found == [(node, node % 20) for node in range(180)]
+
+
 @pytest.mark.parametrize("block_size", [512, 16], ids=["one tile", "many tiles"])
 def test_groups_are_those_of_all_pairs_when_a_third_are_copies_of_one_text(spark, block_size):
     chance = random.Random(2)
