@@ -36,9 +36,11 @@ class Reach:
     months: list[str] | None = None
 
     def narrow(self, rows: DataFrame, day: str | None) -> DataFrame:
-        """The rows within reach. Without a ``day`` column only the series counts."""
+        """The rows within reach. A ``day`` column comes with a ``month``; without them only the series counts."""
         if self.series is not None:
             rows = rows.where(self.series)
+        if day and self.months is not None:
+            rows = rows.where(F.col("month").isin(self.months))
         return rows.where(F.col(day).between(*self.days)) if day and self.days else rows
 
 

@@ -91,8 +91,7 @@ class Table:
 
     def additions(self, after: int = 0) -> DataFrame:
         """The rows written after version ``after``, replaced ones too, but not corrections; with their ``version``."""
-        parts = self._parts_with_rows(after)
-        rows = self._scan([part.path for part in parts]).where(f"version > {after} AND corrects IS NOT TRUE")
+        rows = self._scan(self._parts_with_rows(after)).where(f"version > {after} AND corrects IS NOT TRUE")
         return rows.drop("hidden", "corrects")
 
     def reach(self, batch: DataFrame, span: Span = same_day) -> Reach:
@@ -106,7 +105,7 @@ class Table:
 
         ``outcome`` tells whether later writes ``inserted``, ``replaced`` or ``kept`` the row.
         """
-        rows = self._scan([part.path for part in self._parts_with_rows()]).drop("corrects")
+        rows = self._scan(self._parts_with_rows()).drop("corrects")
         values = [name for name in rows.columns if name not in (*self.layout.key, "version", "hidden")]
         earlier = F.when(F.col("version") <= version, F.col("version"))
         outcome = (
@@ -168,18 +167,17 @@ class Table:
     def _latest(self, parts: list[Part], reach: Reach) -> DataFrame:
         """Each key's latest row. Only keys that were written again are resolved; the others pass through."""
         key = list(self.layout.key)
-
-        def scan(paths: list[str]) -> DataFrame:
-            return reach.narrow(self._scan(paths), self.layout.day)
-
         if self.layout.revisable and len(parts) > 1:
-            settled, later = (scan(self._paths(some, reach.months)) for some in (parts[:1], parts[1:]))
+            settled, later = self._scan(parts[:1], reach), self._scan(parts[1:], reach)
             if not dwarfs(parts[0].path, later):
                 return last_per_key(settled.unionByName(later), key, "version")
-        elif self.layout.day and (corrections := self._paths(parts, [CORRECTIONS])):
-            settled, later = scan(self._paths(parts, reach.months)), scan(corrections)
+        elif self.layout.day and parts:
+            filed = self._filed(parts, reach)
+            settled, later = filed.drop("month"), filed.where(F.col("month") == CORRECTIONS).drop("month")
+            if later.isEmpty():
+                return settled
         else:
-            return scan(self._paths(parts, reach.months))
+            return self._scan(parts, reach)
         untouched = settled.join(later, [settled[name].eqNullSafe(later[name]) for name in key], "left_anti")
         return untouched.unionByName(last_per_key(later, key, "version"))
 
@@ -195,18 +193,20 @@ class Table:
     def _parts_with_rows(self, after: int = 0) -> list[Part]:
         return [part for part in self.parts() if part.kind != "schema" and part.version > after]
 
-    def _paths(self, parts: list[Part], months: list[str] | None) -> list[str]:
-        whole = [part.path for part in parts]
-        if months is None or not self.layout.day:
-            return whole
-        found = folders.glob(self.spark, self.folder, f"*/month={{{','.join(months)}}}")
-        return sorted(path for path in found if path.rpartition("/")[0] in whole)
+    def _scan(self, parts: list[Part], reach: Reach = EVERYWHERE) -> DataFrame:
+        rows = self._filed(parts, reach)
+        return rows.drop("month") if self.layout.day else rows
 
-    def _scan(self, paths: list[str]) -> DataFrame:
+    def _filed(self, parts: list[Part], reach: Reach) -> DataFrame:
+        """The rows of ``parts`` within ``reach``; in a dated table, with the partition column ``month``."""
         schema = f"{self.layout.columns}, hidden BOOLEAN, corrects BOOLEAN, version INT"
-        if not paths:
+        if self.layout.day:
+            schema += ", month STRING"
+        if not parts:
             return conform_columns(self.spark.range(0).limit(0), schema)
-        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        # Each part is a root of its own. Without this option Spark accepts partition folders under one root only.
+        reader = self.spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
+        return reach.narrow(reader.parquet(*(part.path for part in parts)), self.layout.day)
 
     def _by_month(self, rows: DataFrame, kind: str) -> DataFrameWriter:
         month = F.when(F.col("corrects") & F.lit(kind == "rows"), CORRECTIONS)

@@ -4,8 +4,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from epitally import folders
+from epitally import folders, sizes
 from epitally.store import Layout, MissingTablesError, layouts
+from epitally.store.reach import reach_of
 from tests.support import day, frame, rows_of
 
 COLUMNS = "id INT, value STRING"
@@ -37,6 +38,23 @@ def test_a_dated_key_is_new_unless_all_of_it_is_stored(spark, store):
     assert rows_of(table.read().where("id = 1")) == [(1, day("1970-01-02"), 1), *offered[1:]]
 
 
+def test_spark_prunes_the_months_of_all_parts_and_corrections_still_count(spark, store, monkeypatch):
+    monkeypatch.setattr(sizes, "FILE_OPEN_BYTES", 0)
+    columns, days = "id BIGINT, day DATE, value BIGINT", [day(f"2021-0{month}-15") for month in (1, 2, 3)]
+    table = store.table(Layout("dated", columns, key=("id", "day"), day="day"))
+    for keys in ([], [1], [2]):
+        table.insert_if_absent(frame(spark, columns, [(key, each, 0) for key in keys for each in days]), "history")
+    batch = frame(spark, columns, [(1, days[0], 7), (2, days[2], 8)])
+    reach = reach_of(batch, "id", "day")
+    scan = table.read(reach)._jdf.queryExecution().sparkPlan().collectLeaves().head()
+    assert "month" in scan.partitionFilters().toString()
+    reached = [path for path in files_in(table.folder) if path.parent.name != "month=202102"]
+    assert scan.selectedPartitions().totalNumberOfFiles() == len(reached) < len(files_in(table.folder))
+    table.insert_if_absent(batch, "late", precedes=lambda stored: F.lit(True))
+    assert rows_of(table.read(reach)) == [(1, days[0], 7), (1, days[2], 0), (2, days[0], 0), (2, days[2], 8)]
+    assert table.read().count() == table.additions().count() == 6
+
+
 def test_an_upsert_replaces_inserts_and_keeps(spark, store):
     table = store.table(REVISABLE)
     table.upsert(frame(spark, COLUMNS, [(1, "a"), (2, "b")]), "one")
