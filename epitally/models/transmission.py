@@ -13,6 +13,7 @@ from epitally.functions.weeks import monday_of
 from epitally.models.repair import with_credible_growth, without_spikes
 from epitally.operators.series import pack_series, unpack_series
 from epitally.session import ship_with_tasks
+from epitally.sizes import in_small_tasks
 from epitally.study import STUDY, Study
 
 ship_with_tasks(__name__)
@@ -28,7 +29,8 @@ def daily_incidence(totals: DataFrame, study: Study = STUDY) -> DataFrame:
 
     ``new_cases`` is null where a correction or error hides it. ``likely_cases`` has the recent level there.
     """
-    daily = with_credible_growth(daily_new_cases(without_spikes(totals, study), study))
+    by_region = in_small_tasks(totals, "region_key")
+    daily = with_credible_growth(daily_new_cases(without_spikes(by_region, study), study))
     in_order = Window.partitionBy("region_key").orderBy("calendar_day")
     week_so_far = F.when(F.col("new_cases").isNotNull(), F.avg("new_cases").over(in_order.rowsBetween(-6, 0)))
     likely = F.coalesce("new_cases", F.last("level", ignorenulls=True).over(in_order), F.lit(0.0))

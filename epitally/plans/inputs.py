@@ -30,9 +30,9 @@ class Inputs:
         """The list of weather locations."""
         return self.table("weather_locations")
 
-    def case_totals(self) -> DataFrame:
-        """The running total per region and day of the study."""
-        return records.case_days(self.table("case_reports"), self.study)
+    def case_totals(self, small_tasks: bool = False) -> DataFrame:
+        """The running total per region and day of the study; see ``records.case_days``."""
+        return records.case_days(self.table("case_reports"), self.study, small_tasks)
 
     def daily_cases(self) -> DataFrame:
         """New cases per region and reported day."""

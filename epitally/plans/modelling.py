@@ -89,7 +89,8 @@ def cluster_epidemic_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def case_trend_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each region's history into phases of steady growth or decline, and date the turning points."""
-    return transmission.trend_phases(transmission.daily_incidence(Inputs(spark, data_dir).case_totals()))
+    totals = Inputs(spark, data_dir).case_totals(small_tasks=True)
+    return transmission.trend_phases(transmission.daily_incidence(totals))
 
 
 def reproduction_number(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
-"""Size checks that choose between two plans with the same result. They read file sizes, never rows."""
+"""Size checks that choose between plans with the same result. They read file sizes, never rows."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, SparkSession
 
 from epitally.folders import total_bytes
 
@@ -8,6 +10,10 @@ from epitally.folders import total_bytes
 SMALL_BATCH_RATIO = 5
 # By Spark's own reckoning, opening a file costs as much as reading this many bytes.
 FILE_OPEN_BYTES = 4 << 20
+# This much Parquet is about half a million reports, which take some 50 MB in each sort or hash table.
+TASK_SOURCE_BYTES = 4 << 20
+# The size that Spark gives a source that it cannot measure.
+_UNKNOWN_BYTES = 2**63 - 1
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -34,3 +40,19 @@ def dwarfs(folder: str, batch: DataFrame) -> bool:
 def worth_splitting(rows: DataFrame) -> bool:
     """Whether reading all of ``rows`` would cost more than opening one more file."""
     return source_bytes(rows) >= FILE_OPEN_BYTES
+
+
+def task_count(spark: SparkSession, amount: int, per_task: int) -> int:
+    """Enough tasks to give each at most ``per_task`` of an ``amount``, and to keep every core busy."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(amount / per_task))
+
+
+def in_small_tasks(rows: DataFrame, *key: str) -> DataFrame:
+    """Partition ``rows`` by ``key`` so that a larger input makes more tasks instead of larger ones.
+
+    Spark would size the tasks by compressed shuffle bytes, however many sorts and hash tables then hold the rows.
+    """
+    size = source_bytes(rows)
+    if size >= _UNKNOWN_BYTES:
+        return rows.repartition(*key)
+    return rows.repartition(task_count(rows.sparkSession, size, TASK_SOURCE_BYTES), *key)

@@ -15,6 +15,7 @@ from epitally.functions.measures import finite
 from epitally.functions.weeks import epiweek_start, parse_day, sunday_week
 from epitally.operators.keyed import first_per_key
 from epitally.operators.skew import join_skewed
+from epitally.sizes import in_small_tasks
 from epitally.sources.rejects import as_rejects
 from epitally.study import STUDY, Study
 
@@ -33,12 +34,15 @@ def dated_case_reports(reports: DataFrame, study: Study | None = None) -> DataFr
     return with_day(reports, "report_date", "report_day").where(F.col("report_day").isNotNull())
 
 
-def case_days(reports: DataFrame, study: Study | None = None) -> DataFrame:
-    """One running total per region and day, with the report it came from as ``source_id``."""
-    dated = dated_case_reports(reports, study).select(
-        "region_key", "report_day", "cases", F.col("report_id").alias("source_id")
-    )
-    return first_per_key(dated, ["region_key", "report_day"], "source_id")
+def case_days(reports: DataFrame, study: Study | None = None, small_tasks: bool = False) -> DataFrame:
+    """One running total per region and day, with the report it came from as ``source_id``.
+
+    With ``small_tasks`` the reports are dealt out by region and day before they collapse. That shuffles the
+    repeated ones too, but no task has to hold the days of a whole input split.
+    """
+    key = ["region_key", "report_day"]
+    dated = dated_case_reports(reports, study).select(*key, "cases", F.col("report_id").alias("source_id"))
+    return first_per_key(in_small_tasks(dated, *key) if small_tasks else dated, key, "source_id")
 
 
 def dated_readings(readings: DataFrame, study: Study = STUDY) -> DataFrame:

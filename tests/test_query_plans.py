@@ -1,9 +1,11 @@
 """Properties of the physical plans that decide whether a job survives a large input."""
 
 import re
+from pathlib import Path
 
 import pytest
 
+from epitally import sizes
 from epitally.plans import jobs
 from tests.support import settings
 
@@ -67,3 +69,12 @@ def test_a_top_list_is_cut_before_it_is_shuffled(plan_of):
 
 def test_bodies_are_parsed_in_one_place(plan_of):
     assert sum("from_json" in line for line in plan_of("read_cases_feed").splitlines()) == 1
+
+
+@pytest.mark.parametrize("name", ["case_trend_change_points"])
+def test_more_reports_make_more_tasks_instead_of_larger_ones(plan_of, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(sizes, "TASK_SOURCE_BYTES", 1)
+    n_tasks = Path(awkward_dir, "case_reports.parquet").stat().st_size
+    *_, by_region, by_day = plan_of(name).split("Exchange")
+    assert all(f", {n_tasks}), REPARTITION_BY_NUM" in stage for stage in (by_region, by_day))
+    assert "Aggregate" not in by_day
