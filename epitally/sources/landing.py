@@ -3,15 +3,17 @@
 import hashlib
 import uuid
 from collections.abc import Iterator, Sequence
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
-from pyarrow.fs import FileSystem
+import pyarrow as pa
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
-from epitally.folders import exists, full_uri, list_names, make_folder
+from epitally.folders import exists, full_uri, list_names, make_folder, materialize
 from epitally.operators.keyed import conform_columns
+from epitally.sizes import source_bytes, task_count
 from epitally.sources.tables import SCHEMAS
 
 # White space and line breaks inside a value decide whether a date is valid, so both must survive the file.
@@ -24,6 +26,8 @@ _CSV_OPTIONS = {
 }
 # Folder names must fit any file system, and Spark has a name of its own for a partition without a value.
 _LONGEST_NAME, _UNNAMED = 200, "__HIVE_DEFAULT_PARTITION__"
+# A task reads this many bytes of saved bodies, and hands them on in batches of a few files.
+_TASK_BYTES, _BATCH_FILES = 64 << 20, 32
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -81,22 +85,93 @@ def read_response_files(spark: SparkSession, folder: str, table: str) -> DataFra
 
     Files are named ``region_key=<key>/<response id>.json`` or ``requested=<codes>/<response id>.json``.
     A saved body counts as status 200, fetched when the file was written.
+
+    The executors list and read the files, so the driver learns none of their names. Only a file system that
+    PyArrow cannot open is left to Spark's reader, which keeps a list of all files on the driver.
     """
-    if exists(spark, folder) and not list_names(spark, folder):
+    series, uri = StructType.fromDDL(SCHEMAS[table])[1], full_uri(spark, folder)
+    if _arrow_reaches(uri):
+        files = _read_listed(_list_saved(spark, uri, series.name), uri).withColumnRenamed("series", series.name)
+    elif exists(spark, folder) and not list_names(spark, folder):
         return spark.createDataFrame([], SCHEMAS[table])
-    series = StructType.fromDDL(SCHEMAS[table])[1]
-    schema = StructType([StructField("value", StringType()), series])
-    files = spark.read.schema(schema).text(folder, wholetext=True, pathGlobFilter="*.json")
-    responses = files.select(
-        F.substring_index("_metadata.file_name", ".", 1).alias("response_id"),
-        series.name,
-        F.col("_metadata.file_modification_time").alias("fetched_at"),
-        F.lit(200).alias("http_status"),
-        F.col("value").alias("body"),
-    )
+    else:
+        files = _read_whole_texts(spark, folder, series)
+    responses = files.withColumns({"response_id": F.substring_index("file_name", ".", 1), "http_status": F.lit(200)})
     return conform_columns(responses, SCHEMAS[table])
 
 
+def _arrow_reaches(uri: str) -> bool:
+    try:
+        file_system, root = FileSystem.from_uri(uri)
+        return file_system.get_file_info(root).type == FileType.Directory
+    except (pa.ArrowException, OSError):
+        return False
+
+
+def _list_saved(spark: SparkSession, uri: str, series: str) -> DataFrame:
+    """A scratch table with a row per saved body, so that every later step and retry sees the same files."""
+
+    def list_series(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = FileSystem.from_uri(uri)
+        found = file_system.get_file_info(FileSelector(root))
+        places = [each.path for each in found if not each.is_file and each.base_name.startswith(f"{series}=")]
+        # A folder without series folders may hold bodies itself. Their series is null.
+        yield pa.record_batch({"place": places or [root]})
+
+    def is_body(file: FileInfo) -> bool:
+        return file.is_file and file.size > 0 and file.extension == "json" and file.base_name[0] not in "._"
+
+    def list_bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, _ = FileSystem.from_uri(uri)
+        for place in (place for batch in batches for place in batch["place"].to_pylist()):
+            column, _, name = place.rpartition("/")[2].partition("=")
+            of_series = unquote(name) if column == series and name != _UNNAMED else None
+            if files := list(filter(is_body, file_system.get_file_info(FileSelector(place)))):
+                yield pa.record_batch(
+                    {
+                        "series": pa.array([of_series] * len(files), pa.string()),
+                        "path": [file.path for file in files],
+                        "n_bytes": [file.size for file in files],
+                        "written_ms": [file.mtime_ns // 10**6 for file in files],
+                    }
+                )
+
+    places = spark.range(1, numPartitions=1).mapInArrow(list_series, "place STRING")
+    dealt = places.repartition(spark.sparkContext.defaultParallelism, "place")
+    listed = dealt.mapInArrow(list_bodies, "series STRING, path STRING, n_bytes BIGINT, written_ms BIGINT")
+    return materialize(listed, "listing")
+
+
+def _read_listed(listed: DataFrame, uri: str) -> DataFrame:
+    """The listed files with their ``body``. They are dealt out one by one, since a series may hold any share."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, _ = FileSystem.from_uri(uri)
+
+        def body_at(path: str) -> bytes:
+            with file_system.open_input_file(path) as file:
+                return file.read()
+
+        for batch in batches:
+            for start in range(0, batch.num_rows, _BATCH_FILES):
+                files = batch.slice(start, _BATCH_FILES)
+                yield files.append_column("body", pa.array(map(body_at, files["path"].to_pylist()), pa.binary()))
+
+    n_tasks = task_count(listed.sparkSession, listed.select(F.sum("n_bytes")).first()[0] or 0, _TASK_BYTES)
+    schema = StructType([*listed.schema, StructField("body", BinaryType())])
+    files = listed.repartition(n_tasks, "path").mapInArrow(read, schema)
+    return files.withColumns(
+        {"file_name": F.substring_index("path", "/", -1), "fetched_at": F.timestamp_millis("written_ms")}
+    )
+
+
+def _read_whole_texts(spark: SparkSession, folder: str, series: StructField) -> DataFrame:
+    schema = StructType([StructField("body", StringType()), series])
+    files = spark.read.schema(schema).text(folder, wholetext=True, pathGlobFilter="*.json")
+    named = files.select("*", "_metadata.file_name", F.col("_metadata.file_modification_time").alias("fetched_at"))
+    return named.coalesce(task_count(spark, source_bytes(files), _TASK_BYTES))
+
+
 def read_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Follow a landing folder of Parquet files as a stream of the input table ``table``."""
     return spark.readStream.schema(SCHEMAS[table]).parquet(folder)

@@ -139,3 +139,25 @@ def test_bodies_are_saved_unchanged_whatever_their_series_is_called(spark, tmp_p
 def test_splitting_by_arrival_keeps_every_row_in_order(spark, ids):
     parts = split_by_arrival(frame(spark, "id BIGINT", [(each,) for each in ids]), 3)
     assert [each for part in parts for (each,) in rows_of(part)] == ids
+
+
+def test_many_saved_files_take_few_tasks_and_are_listed_by_the_executors(spark, tmp_path):
+    n_files = 100 * spark.sparkContext.defaultParallelism
+    for number in range(n_files):
+        (tmp_path / f"region_key={number // 2}").mkdir(exist_ok=True)
+        (tmp_path / f"region_key={number // 2}" / f"{number}.json").write_text(CASES_BODY)
+    files = landing.read_response_files(spark, str(tmp_path), "case_responses")
+    assert files.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    assert not any(path.endswith(".json") for path in files.inputFiles())
+    assert rows_of(files, "response_id", "region_key", "body") == [(n, n // 2, CASES_BODY) for n in range(n_files)]
+
+
+def test_a_folder_that_only_spark_can_open_gives_the_same_responses(spark, tmp_path, monkeypatch):
+    place = tmp_path / "requested=a%2Fb,nat"
+    place.mkdir()
+    for name, body in {"1.json": "é\r\n{", "2.json": "", "_3.json": "{}", ".4.json": "{}", "5.txt": "{}"}.items():
+        (place / name).write_bytes(body.encode())
+    listed = rows_of(landing.read_response_files(spark, str(tmp_path), "ili_responses"))
+    monkeypatch.setattr(landing, "_arrow_reaches", lambda uri: False)
+    assert rows_of(landing.read_response_files(spark, str(tmp_path), "ili_responses")) == listed
+    assert [row[:2] for row in listed] == [(1, "a/b,nat")]
