@@ -10,10 +10,14 @@ from epitally.functions.statistics import clamp
 from epitally.functions.weeks import monday_week, month_starts, next_month_start, parse_day
 from epitally.operators.series import pack_series
 from epitally.operators.skew import in_sequence
+from epitally.sizes import task_count
 from epitally.sources.records import dated_case_reports, valid_ili, with_ili_dates
 from epitally.sources.responses import accepted_responses, gate_case_responses
 from epitally.study import STUDY, Study
 
+# Comparing two histories takes about 500 bytes of memory per entry.
+ENTRIES_PER_TASK = 250_000
+
 
 def downward_corrections(daily: DataFrame) -> DataFrame:
     """The days on which a running total fell, with the first later day on which it was back at its level."""
@@ -114,15 +118,18 @@ def ili_reporting_triangle(
 
 def payload_changes(fetched: DataFrame) -> DataFrame:
     """Per accepted case response: the days it added, dropped and revised against the region's previous one."""
-    histories = materialize(accepted_responses(gate_case_responses(fetched), "region_key"), "histories")
+    gated = materialize(gate_case_responses(fetched).drop("body"), "histories")
+    # Histories compress many times over, so their entries are a better measure for a task than their bytes.
+    n_tasks = task_count(fetched.sparkSession, gated.select(F.sum("n_records")).first()[0] or 0, ENTRIES_PER_TASK)
+    histories = accepted_responses(gated.repartition(n_tasks, "response_id"), "region_key")
     # Only ids are put in order. The histories follow by id, on which no region is hot.
     ids = in_sequence(histories.drop("entries"), ["region_key"], "response_id", previous={"previous_id": "response_id"})
-    by_id = histories.drop("region_key")
-    followers = ids.join(by_id.toDF("previous_id", "old_entries"), "previous_id").drop("region_key")
-    paired = histories.join(followers, "response_id", "left")
+    earlier = histories.drop("region_key").toDF("previous_id", "old_entries")
+    followers = ids.repartition(n_tasks, "previous_id").join(earlier.hint("merge"), "previous_id").drop("region_key")
+    paired = histories.join(followers.repartition(n_tasks, "response_id").hint("merge"), "response_id", "left")
     response = ["response_id", "region_key", "previous_id"]
     both = F.concat("entries", F.coalesce("old_entries", F.array()))
-    entries = paired.repartition("response_id").select(
+    entries = paired.select(
         *response, F.size("entries").alias("n_new"), F.posexplode(both).alias("place", "entry")
     )
     new_place = F.when(F.col("place") < F.col("n_new"), F.col("place"))

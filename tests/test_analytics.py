@@ -1,11 +1,12 @@
 """Analyses against small cases that were worked out by hand."""
 
+import json
 from datetime import datetime, timedelta
 
 import pytest
 
 from epitally.analytics import cases, ili, panel, quality, revisions, weather
-from tests.support import day, frame, rows_of
+from tests.support import LANDED, day, frame, rows_of
 
 FIRST_SUNDAY_OF_JULY = day("2021-07-04")
 
@@ -89,3 +90,17 @@ def test_nearby_locations_weigh_by_inverse_distance_and_broken_sensors_not_at_al
     distances = [(7, 1, 0.2), (7, 2, 4.0), (7, 3, 0.1)]
     nearest = frame(spark, "region_key BIGINT, location_id BIGINT, distance_km DOUBLE", distances)
     assert rows_of(weather.nearby_weekly_temperature(days, nearest)) == [(7, monday, (32 + 77 / 4) / 1.25, 2, 0.2)]
+
+
+def test_histories_are_compared_in_tasks_that_are_sized_by_their_entries(spark, monkeypatch):
+    monkeypatch.setattr(revisions, "ENTRIES_PER_TASK", 2)
+    n_responses = spark.sparkContext.defaultParallelism + 3
+
+    # Made-up answers of the case service: each drops a day, revises one and adds one.
+    def body(number):
+        return json.dumps({"actualsTimeseries": [{"date": str(week(number + n)), "cases": number} for n in (0, 1)]})
+
+    sent = [(number, 1, LANDED, 200, body(number)) for number in range(n_responses)]
+    changes = revisions.payload_changes(frame(spark, "case_responses", sent))
+    assert changes.rdd.getNumPartitions() == n_responses
+    assert rows_of(changes) == [(0, 1, None, 2, 0, 0), *[(n, 1, n - 1, 1, 1, 1) for n in range(1, n_responses)]]
