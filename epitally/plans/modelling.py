@@ -95,7 +95,8 @@ def case_trend_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reproduction_number(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate per region and day how many further cases each case causes, with a 95% interval."""
-    return transmission.reproduction_number(transmission.daily_incidence(Inputs(spark, data_dir).case_totals()))
+    totals = Inputs(spark, data_dir).case_totals(small_tasks=True)
+    return transmission.reproduction_number(transmission.daily_incidence(totals))
 
 
 def temperature_attributable_illness(spark: SparkSession, data_dir: str) -> DataFrame:

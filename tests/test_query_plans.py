@@ -71,7 +71,7 @@ def test_bodies_are_parsed_in_one_place(plan_of):
     assert sum("from_json" in line for line in plan_of("read_cases_feed").splitlines()) == 1
 
 
-@pytest.mark.parametrize("name", ["case_trend_change_points"])
+@pytest.mark.parametrize("name", ["case_trend_change_points", "reproduction_number"])
 def test_more_reports_make_more_tasks_instead_of_larger_ones(plan_of, awkward_dir, monkeypatch, name):
     monkeypatch.setattr(sizes, "TASK_SOURCE_BYTES", 1)
     n_tasks = Path(awkward_dir, "case_reports.parquet").stat().st_size
