@@ -41,18 +41,27 @@ def _changed_week_ends(days: DataFrame, stored: DataFrame, study: Study) -> Data
     """
     dated = days.where(study.covers_day("report_day")).withColumn("week_id", monday_week("report_day"))
     reported_on = F.when(F.col("cases").isNotNull(), F.col("report_day"))
+    # Days collapse into weeks before they are shuffled, and only the weeks that gained one go on.
+    touched = (
+        dated.groupBy("region_key", "week_id")
+        .agg(
+            F.bool_or("is_new").alias("is_new"),
+            F.when(F.count("cases") > 1, F.min_by("cases", reported_on)).alias("new_opening"),
+            F.max_by("cases", reported_on).alias("new_closing"),
+        )
+        .where("is_new")
+    )
     gained = F.bool_or("is_new")
-    opening = F.when(F.count("cases") > 1, F.min_by("cases", reported_on))
     earlier = Window.partitionBy("region_key").orderBy("week_id").rowsBetween(Window.unboundedPreceding, -1)
     baseline = F.coalesce(F.last("closing_total", ignorenulls=True).over(earlier), "opening_total")
     return (
-        stack([dated, stored])
+        stack([touched, stored])
         .repartition("region_key")
         .groupBy("region_key", "week_id")
         .agg(
             gained.alias("gained"),
-            F.when(gained, opening).otherwise(F.max("opening_total")).alias("opening_total"),
-            F.when(gained, F.max_by("cases", reported_on)).otherwise(F.max("closing_total")).alias("closing_total"),
+            F.when(gained, F.max("new_opening")).otherwise(F.max("opening_total")).alias("opening_total"),
+            F.when(gained, F.max("new_closing")).otherwise(F.max("closing_total")).alias("closing_total"),
             F.max("weekly_cases").alias("cases_before"),
             F.bool_or(F.col("had_cases") | F.col("weekly_cases").isNotNull()).alias("had_cases"),
         )

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitally.folders import scratch_folder
+from epitally.folders import materialize, scratch_folder
 from epitally.functions.measures import landing_delay
 from epitally.functions.statistics import clamp
 from epitally.functions.weeks import parse_day, week_id_of
@@ -199,10 +199,13 @@ def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the case reports of 2020 and 2021 quarter by quarter, compact, load the rest, and list the tables."""
     store, reports = Store.scratch(spark), read_table(spark, data_dir, "case_reports")
     load_number = clamp(4 * (F.year("landed_at") - 2020) + F.quarter("landed_at"), 1, 9)
+    # With a folder per load, each load reads its own reports and not those of all the others too.
+    filed = materialize(reports.withColumn("load_number", load_number), "reports", partition_by="load_number")
 
     def make_loads(into: Store, numbers: range) -> None:
         for number in numbers:
-            load(into, feeds.from_case_reports(reports.where(load_number == number)), str(number))
+            landed = filed.where(F.col("load_number") == number).drop("load_number")
+            load(into, feeds.from_case_reports(landed), str(number))
 
     make_loads(store, range(1, 9))
     store.compact()

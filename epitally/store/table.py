@@ -143,7 +143,8 @@ class Table:
             return self.append(rows, label)
         key, stored = list(self.layout.key), self.read(self.reach(rows))
         if precedes is None:
-            return self.append(rows.join(stored, key, "left_anti"), label)
+            # Sorted keys compress so well that millions of them would pass for small enough to broadcast.
+            return self.append(rows.join(stored.hint("merge"), key, "left_anti"), label)
         compared = rows.join(stored.select(*key, F.struct("*").alias("stored")), key, "left")
         marked = compared.withColumn("corrects", F.col("stored").isNotNull())
         return self.append(marked.where(~F.col("corrects") | precedes(F.col("stored"))), label)
