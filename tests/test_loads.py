@@ -15,6 +15,7 @@ from epitally.ingest.history import ILI_HISTORY, merge_ili_revisions
 from epitally.ingest.load import CollectionError, collect_all, load, store_and_roll_up, store_rows
 from epitally.ingest.rollups import case_weeks, stored_case_weeks
 from epitally.ingest.upkeep import adopt, replay_ili_quarantine
+from epitally.sources import responses
 from epitally.store import layouts
 from tests.awkward import REGIONS
 from tests.support import LANDED, day, frame, rows_of
@@ -308,3 +309,38 @@ def test_a_replay_releases_what_it_can_read_and_changes_no_stored_week(spark, st
     assert rows_of(store.read(layouts.QUARANTINE), "record_id", "reject_reason") == [
         (4, "bad_epiweek"), (5, "unknown_region")
     ]
+
+
+def test_a_later_call_parses_only_new_responses_and_those_in_turn(spark, store, monkeypatch):
+    parsed, gate = [], responses.gate_case_responses
+
+    def noting_gate(fetched):
+        parsed.append([number for (number,) in rows_of(fetched, "response_id")])
+        return gate(fetched)
+
+    monkeypatch.setattr(responses, "gate_case_responses", noting_gate)
+    sent = [(number, 1, LANDED, 500 if number == 1 else 200, history_body(range(90))) for number in range(1, 6)]
+    backfill.backfill_cases(store, frame(spark, "case_responses", sent[:4]), ["a"])
+    runs = backfill.backfill_cases(store, frame(spark, "case_responses", sent), ["b"])
+    assert parsed == [[1, 2, 3, 4], [3, 5]]
+    assert rows_of(runs, "response_id", "rows_added") == [(2, 25), (3, 25), (4, 0), (5, 0)]
+    assert rows_of(store.read(layouts.QUARANTINE), "record_id", "reject_reason") == [(1, "http_error")]
+
+
+def test_a_weather_run_numbers_only_the_days_that_it_may_offer(spark, store, monkeypatch):
+    numbered, materialize = [], backfill.materialize
+
+    def noting_materialize(rows, purpose):
+        written = materialize(rows, purpose)
+        if purpose == "numbered":
+            numbered.append(written.count())
+        return written
+
+    monkeypatch.setattr(backfill, "materialize", noting_materialize)
+    days = [0, 0, *range(400)]
+    readings = [(n, 1, str(day("2021-01-01") + timedelta(each)), 1.0, 0.0, 2.0, LANDED) for n, each in enumerate(days)]
+    stages = backfill.Stages(batch_size=70, batch_runs=1)
+    for run_id in "abc":
+        backfill.backfill_weather(store, frame(spark, "weather_readings", readings * 2), [run_id], stages)
+    assert numbered[0] < 70 + 64 and numbered[1:] == [400, 0]
+    assert rows_of(store.read(layouts.LOAD_LEDGER), "run_id", "rows_after") == [("a", 68), ("b", 400)]
